@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidyward.functions.names import ColumnLike, as_column
+from tidyward.functions.names import ColumnLike, as_column, built_once
 from tidyward.functions.numbers import rounded
 
 # The two notations of the exports: year-month-day and day/month/year.
@@ -17,6 +17,7 @@ DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 DAYS_PER_YEAR = 365.25
 
 
+@built_once
 def mixed_date(text: ColumnLike) -> Column:
     """The day that the whole, unstripped text names in either notation; null if it names none."""
     text = as_column(text)

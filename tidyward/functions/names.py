@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[[ColumnLike], Built]) -> Callable[[ColumnLike], Built]:
+    """Reuse the expression built for a column name. Each node costs calls into the JVM, which add up in wide plans."""
+
+    @lru_cache(maxsize=1024)
+    def for_name(name: str, context: SparkContext) -> Built:
+        return build(name)
+
+    @wraps(build)
+    def reusing(column: ColumnLike) -> Built:
+        return for_name(column, SparkContext._active_spark_context) if isinstance(column, str) else build(column)
+
+    return reusing
 
 
 def quoted(name: str) -> str:
@@ -15,6 +33,7 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+@built_once
 def as_column(column: ColumnLike) -> Column:
     """The column with exactly this name, or the expression itself."""
     return F.col(quoted(column)) if isinstance(column, str) else column

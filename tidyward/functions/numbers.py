@@ -1,7 +1,8 @@
 """Numbers out of text, and the rounding rules of the reports.
 
 Every reader tests the text against a pattern before casting, because Spark's cast also accepts ``3d``, ``inf`` and
-``nan``. Ordinary spellings take a short first branch; the general rule is evaluated only for the rest.
+``nan``. Ordinary spellings take a short first branch. The general rule behind it repeats no subexpression, since the
+JVM stops compiling a generated method that grows too long.
 """
 
 from __future__ import annotations
@@ -11,85 +12,93 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidyward.functions.names import ColumnLike, as_column
-from tidyward.functions.text import SPACE, strip
+from tidyward.functions.names import ColumnLike, as_column, built_once
+from tidyward.functions.text import SPACE, first_match, strip
 
-# A padded plain number. Groups: sign, digits before the point, digits after it, exponent.
-PLAIN_NUMBER = rf"^{SPACE}*+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?{SPACE}*+\z"
+# A plain number: optional sign, ASCII digits with at most one decimal point, optional exponent.
+MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
+EXPONENT = r"(?:[eE][+-]?\d++)?"
 
 # Decorations that amounts carry in the exports: currency and approximation marks.
-AMOUNT_SYMBOLS = r"[$~]"
+AMOUNT_SYMBOLS = "$~"
 AMOUNT_WORD = rf"(?i)(?<!{SPACE}){SPACE}*+aprox"
 
 # The first unsigned decimal in a text, and the first one that a dose unit follows.
-FIRST_NUMBER = r"\d++\.?+\d*+"
-QUANTITY_AND_UNIT = rf"(?i)(?<!\d)({FIRST_NUMBER}){SPACE}*+(mg|g|ml)"
+FIRST_NUMBER = r"(\d++\.?+\d*+)"
+QUANTITY_AND_UNIT = rf"(?i)(?<!\d){FIRST_NUMBER}{SPACE}*+(mg|g|ml)"
 
 _ORDINARY_DECIMAL = r"^\d{1,18}+(?:\.\d*+)?\z"
 _ORDINARY_WHOLE = r"^\d{1,18}+(?:\.0*+)?\z"
+_ONLY_ZEROS = r"(?![\d.]*[1-9])"
+_AT_MOST_19_SIGNIFICANT_DIGITS = r"(?=[0.]*+(?:\d\.?+){1,19}+[0.]*+(?!\d))"
+
+
+def _padded_number(condition: str = "") -> str:
+    """The pattern of a whole text that is a plain number, as group 1, whose mantissa meets a look-ahead."""
+    return rf"^{SPACE}*+([+-]?{condition}{MANTISSA}{EXPONENT}){SPACE}*+\z"
 
 
 def _finite_double(digits: Column) -> Column:
-    value = digits.try_cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    # The remainder by infinity leaves a finite value as it is and turns an overflow into NaN.
+    return F.nanvl(digits.try_cast("double") % math.inf, F.lit(None))
 
 
-def _ordinary_or(text: Column, condition: Column, digits: Column) -> Column:
-    return F.when(text.rlike(_ORDINARY_DECIMAL), text.try_cast("double")).when(condition, _finite_double(digits))
+def _ordinary_or(text: Column, digits: Column) -> Column:
+    return F.when(text.rlike(_ORDINARY_DECIMAL), text.try_cast("double")).otherwise(_finite_double(digits))
 
 
+@built_once
 def plain_number(text: ColumnLike) -> Column:
     """The finite double that the stripped text spells with sign, ASCII digits, point and exponent; else null."""
-    text = as_column(text)
-    return _ordinary_or(text, text.rlike(PLAIN_NUMBER), strip(text))
+    return _ordinary_or(as_column(text), first_match(text, _padded_number()))
 
 
+@built_once
 def amount(text: ColumnLike) -> Column:
     """The plain number left once ``$``, ``~`` and ``aprox`` are gone; else null."""
-    text = as_column(text)
-    bare = F.regexp_replace(F.regexp_replace(text, AMOUNT_SYMBOLS, ""), AMOUNT_WORD, "")
-    return _ordinary_or(text, bare.rlike(PLAIN_NUMBER), strip(bare))
+    bare = as_column(text)
+    for symbol in AMOUNT_SYMBOLS:
+        bare = F.replace(bare, F.lit(symbol))
+    return _ordinary_or(as_column(text), first_match(F.regexp_replace(bare, AMOUNT_WORD, ""), _padded_number()))
 
 
+@built_once
 def first_number(text: ColumnLike) -> Column:
     """The first unsigned decimal anywhere in the text, so ``-5`` gives 5 and ``1,5`` gives 1."""
-    text = as_column(text)
-    return _ordinary_or(text, text.rlike(r"\d"), F.regexp_extract(text, FIRST_NUMBER, 0))
+    return _ordinary_or(as_column(text), first_match(text, FIRST_NUMBER))
 
 
+@built_once
 def whole_number(text: ColumnLike) -> Column:
     """The 64-bit integer that a plain number spells, so ``7``, ``7.0``, `` 007 `` and ``70e-1`` agree; else null.
 
-    The digits are moved as text and never pass through a double, so long ids stay exact.
+    Such an integer is 0, or at least 1 in size with at most 19 significant digits. A ``decimal(38, 19)`` holds every
+    candidate of the second kind exactly, so no id is rounded and no fraction passes for whole.
     """
-    text = as_column(text)
-    sign, integral, fraction, exponent = (F.regexp_extract(text, PLAIN_NUMBER, group) for group in (1, 2, 3, 4))
-    digits = F.rtrim(F.concat(integral, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
-    zeros = F.length(integral) + shift - F.length(digits)
-    # Twenty zeros already overflow, so longer runs need not be written out.
-    padding = F.repeat(F.lit("0"), F.least(zeros, F.lit(20)).try_cast("int"))
+    text = as_column(text).cast("string")
+    exact = strip(text).try_cast("decimal(38, 19)")
+    is_candidate = text.rlike(_padded_number(_AT_MOST_19_SIGNIFICANT_DIGITS))
+    is_whole = is_candidate & (F.abs(strip(text).try_cast("double")) >= 1) & (exact % 1 == 0)
     return (
-        F.when(text.rlike(_ORDINARY_WHOLE), F.substring_index(text, ".", 1))
-        .when(~text.rlike(PLAIN_NUMBER), None)
-        .when(digits == "", "0")
-        .when(zeros >= 0, F.concat(sign, digits, padding))
-        .try_cast("bigint")
+        F.when(text.rlike(_ORDINARY_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
+        .when(is_whole, exact.try_cast("bigint"))
+        .when(text.rlike(_padded_number(_ONLY_ZEROS)), 0)
     )
 
 
+@built_once
 def quantity_and_unit(text: ColumnLike) -> tuple[Column, Column]:
     """The first number followed by mg, g or ml, and that unit in lower case; nulls if there is none."""
-    text = as_column(text)
-    found = text.rlike(QUANTITY_AND_UNIT)
-    quantity, unit = (F.regexp_extract(text, QUANTITY_AND_UNIT, group) for group in (1, 2))
-    return F.when(found, _finite_double(quantity)), F.when(found, F.lower(unit))
+    quantity, unit = (first_match(text, QUANTITY_AND_UNIT, group) for group in (1, 2))
+    return _finite_double(quantity), F.lower(unit)
 
 
+@built_once
 def range_bounds(text: ColumnLike) -> tuple[Column, Column]:
     """The first two hyphen-separated pieces as plain numbers: ``70-140`` gives 70 and 140, ``-4-4`` null and 4."""
-    lower, upper = (F.split_part(as_column(text), F.lit("-"), F.lit(piece)) for piece in (1, 2))
-    return plain_number(lower), plain_number(upper)
+    pieces = (F.split_part(as_column(text), F.lit("-"), F.lit(place)) for place in (1, 2))
+    lower, upper = (_finite_double(first_match(piece, _padded_number())) for piece in pieces)
+    return lower, upper
 
 
 def rounded(value: Column, decimals: int) -> Column:

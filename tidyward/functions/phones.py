@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidyward.functions.names import ColumnLike, as_column
-from tidyward.functions.text import SPACE, is_missing
+from tidyward.functions.text import SPACE, first_match, is_missing
 
 COUNTRY_CODE = "56"
 
@@ -17,7 +17,7 @@ PHONE = rf"^\+?(?:{COUNTRY_CODE})?(\d{{9}})(?:\.0)?\z"
 def phone_number(text: ColumnLike) -> Column:
     """The number as ``+56`` and nine digits, or null if the text holds none."""
     compact = F.regexp_replace(as_column(text), SPACE, "")
-    return F.when(compact.rlike(PHONE), F.regexp_replace(compact, PHONE, f"+{COUNTRY_CODE}$1"))
+    return F.concat(F.lit(f"+{COUNTRY_CODE}"), first_match(compact, PHONE))
 
 
 def phone_status(text: ColumnLike) -> Column:

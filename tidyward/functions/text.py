@@ -7,17 +7,16 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidyward.functions.names import ColumnLike, as_column
+from tidyward.functions.names import ColumnLike, as_column, built_once
 
 # Unicode white space, as a pattern and spelt out.
 SPACE = r"\p{IsWhite_Space}"
-SPACE_CHARACTERS = (
-    " \t\n\x0b\x0c\r\x85\xa0            "
-    "    　"
+SPACE_CHARACTERS = "\t\n\v\f\r\x85" + "".join(
+    character for character in map(chr, range(0x3001)) if unicodedata.category(character).startswith("Z")
 )
 
 # Control characters other than tab, line feed and carriage return.
-CONTROL = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f]"
+CONTROL = r"[\p{Cc}&&[^\t\n\r]]"
 
 # Accented Latin letters and the bare letters they decompose to.
 _BARE_LETTERS = {
@@ -27,31 +26,42 @@ _BARE_LETTERS = {
 }
 
 
+def first_match(text: ColumnLike, pattern: str, group: int = 1) -> Column:
+    """A group of the pattern's first match; null, rather than empty text, if there is no match."""
+    return F.get(F.regexp_extract_all(as_column(text), F.lit(pattern), group), 0)
+
+
+@built_once
 def strip(text: ColumnLike) -> Column:
     """Remove Unicode white space from both ends; ``trim`` would leave tabs and no-break spaces."""
     return F.btrim(as_column(text), F.lit(SPACE_CHARACTERS))
 
 
+@built_once
 def is_blank(text: ColumnLike) -> Column:
     """True for text that is empty or only white space, null for null."""
     return as_column(text).rlike(rf"^{SPACE}*+\z")
 
 
+@built_once
 def is_missing(text: ColumnLike) -> Column:
     """True for null and for blank text."""
     return F.coalesce(is_blank(text), F.lit(True))
 
 
+@built_once
 def empty_to_null(text: ColumnLike) -> Column:
     """Null for the empty text. White space is left alone."""
     return F.nullif(as_column(text), F.lit(""))
 
 
+@built_once
 def without_controls(text: ColumnLike) -> Column:
     """Remove control characters, keeping tabs and line breaks."""
     return F.regexp_replace(as_column(text), CONTROL, "")
 
 
+@built_once
 def label(text: ColumnLike) -> Column:
     """Strip the text and capitalise every run of letters: ``" o'HIGGINS 2b"`` gives ``"O'Higgins 2B"``.
 
@@ -59,13 +69,8 @@ def label(text: ColumnLike) -> Column:
     run of letters and taken out again afterwards, which keeps the work inside generated code.
     """
     text = as_column(text)
-    stripped = strip(text)
-    spaced = F.regexp_replace(stripped, r"\p{L}+", " $0")
-    return (
-        F.when(text.rlike(r"^\P{L}*+\z"), stripped)
-        .when(text.rlike(r"[^\p{L} ]\p{L}"), F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", ""))
-        .otherwise(F.initcap(stripped))
-    )
+    respaced = F.regexp_replace(F.initcap(F.regexp_replace(text, r"\p{L}+", " $0")), r" (?=\p{L})", "")
+    return strip(F.when(text.rlike(r"[^\p{L} ]\p{L}"), respaced).otherwise(F.initcap(text)))
 
 
 def clean_label(text: ColumnLike) -> Column:

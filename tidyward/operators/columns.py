@@ -86,7 +86,7 @@ def coerce_keys(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn ids into bigints, so that their spellings match; unreadable ids into null."""
     types = dict(frame.dtypes)
     pending = [name for name in columns if types.get(name) != "bigint"]
-    return rewrite(frame, pending, lambda name: numbers.whole_number(as_column(name).cast("string")))
+    return rewrite(frame, pending, numbers.whole_number)
 
 
 def fill_constants(frame: DataFrame, fills: Mapping[str, str]) -> DataFrame:

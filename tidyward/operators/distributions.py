@@ -21,6 +21,7 @@ from tidyward.sources.scratch import small_frame
 
 # First-pass bins per factor of e. Real columns fill a few thousand; all doubles together fit in 745,000.
 BINS_PER_E_FOLD = 256
+NULL_BIN = -(2**31)
 
 # The most parts that one pass splits a bin into.
 FAN_OUT = 16_384
@@ -58,12 +59,13 @@ def interpolate(probability: float, size: int, value_at: Callable[[int], float])
 class Distributions:
     """Histograms of the series in a table of ``series`` (int), ``value`` (finite double or null) and weight ``n``.
 
-    The table is scanned once per pass, so it should be cached or stored. There must be few series; for groups that
+    The table is scanned once per pass, so it should be stored. There must be few series; for groups that
     come from the data, use ``tidyward.operators.group_quantiles``.
     """
 
     def __init__(self, values: DataFrame):
-        self._values = values.withColumn("bin", magnitude_bin(F.col("value"), BINS_PER_E_FOLD))
+        first_bin = magnitude_bin(F.col("value"), BINS_PER_E_FOLD).cast("int")
+        self._values = values.withColumn("bin", F.coalesce(first_bin, F.lit(NULL_BIN)))
         bins = self._summarize(self._values.groupBy("series", "bin"))
         nulls = bins["low"].isna()
         self._missing = dict(zip(bins["series"][nulls], bins["size"][nulls]))
@@ -144,8 +146,8 @@ class Distributions:
         """One pass: count the values of ``bins`` one by one where they are few, else in equal steps."""
         ranges = small_frame(
             self._values.sparkSession,
-            bins[["series", "bin", "low", "high", "size"]].astype({"bin": int}).itertuples(index=False),
-            "series int, bin bigint, start double, end double, members bigint",
+            bins[["series", "bin", "low", "high", "size"]].itertuples(index=False),
+            "series int, bin int, start double, end double, members bigint",
         )
         value, start, end = F.col("value"), F.col("start"), F.col("end")
         step = F.floor((value - start) / (end - start) * FAN_OUT)

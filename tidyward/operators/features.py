@@ -110,18 +110,31 @@ def apply_dictionary(frame: DataFrame, value: Column, dictionary: DataFrame, nam
     return spread_join(frame.withColumn("_value", value), codes, "_value", "left", spread_by=order).drop("_value")
 
 
-def label_encode(frame: DataFrame, columns: Sequence[str], unknown: str, order: str) -> DataFrame:
-    """Add ``<column>_encoded``: the value's zero-based place in code-point order, null counting as ``unknown``."""
-    values = {name: F.coalesce(quoted(name), F.lit(unknown)) for name in present(frame, columns)}
-    encoded = frame
-    for name, texts in list_categories(frame, values, MAX_LISTED_CATEGORIES).items():
-        if texts is None:
-            dictionary = build_dictionary(frame, values[name])
-            encoded = apply_dictionary(encoded, values[name], dictionary, f"{name}_encoded", order)
-        else:
-            place = F.array_position(F.lit(texts).cast("array<string>"), values[name])
-            encoded = encoded.withColumn(f"{name}_encoded", (place - 1).cast("int"))
-    return encoded
+@dataclass(frozen=True)
+class LabelCodes:
+    """The values of each column in code-point order, null counting as ``unknown``: a short list or a dictionary."""
+
+    categories: Mapping[str, list[str] | DataFrame]
+    unknown: str
+
+    @classmethod
+    def fit(cls, frame: DataFrame, columns: Sequence[str], unknown: str) -> LabelCodes:
+        """Find the values of all listed columns that the table has."""
+        values = {name: F.coalesce(quoted(name), F.lit(unknown)) for name in present(frame, columns)}
+        listed = list_categories(frame, values, MAX_LISTED_CATEGORIES)
+        too_long = {name: build_dictionary(frame, values[name]) for name, texts in listed.items() if texts is None}
+        return cls({**listed, **too_long}, unknown)
+
+    def transform(self, frame: DataFrame, order: str) -> DataFrame:
+        """Add ``<column>_encoded``, the value's zero-based place; null for a value that was not fitted."""
+        for name, known in self.categories.items():
+            value = F.coalesce(quoted(name), F.lit(self.unknown))
+            if isinstance(known, DataFrame):
+                frame = apply_dictionary(frame, value, known, f"{name}_encoded", order)
+            else:
+                place = F.nullifzero(F.array_position(F.lit(known).cast("array<string>"), value))
+                frame = frame.withColumn(f"{name}_encoded", (place - 1).cast("int"))
+        return frame
 
 
 @dataclass(frozen=True)

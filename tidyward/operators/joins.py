@@ -70,10 +70,8 @@ def attach_rollups(
     parents: DataFrame, key: str, rollups: Sequence[DataFrame], order: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add the columns of each rollup to the parent rows, with 0 where a parent has no value."""
-    for totals in rollups:
-        joined = spread_join(parents, totals, key, "left", spread_by=order, hot=hot)
-        parents = rewrite(joined, (name for name in totals.columns if name != key), or_zero)
-    return parents
+    joined = spread_join(parents, rollups, key, "left", spread_by=order, hot=hot)
+    return rewrite(joined, joined.columns[len(parents.columns) :], or_zero)
 
 
 def with_group_totals(

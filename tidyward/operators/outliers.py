@@ -12,7 +12,7 @@ from tidyward.operators.columns import stack
 from tidyward.operators.distributions import Distributions
 from tidyward.operators.repair import IQR_MULTIPLIER, QUARTILES, fences
 from tidyward.operators.skew import spread_join
-from tidyward.sources.scratch import cached, inline_if_small, materialize, small_frame
+from tidyward.sources.scratch import inline_if_small, materialize, small_frame
 
 Z_LIMIT = 3.0
 
@@ -26,21 +26,20 @@ def repair_until_stable(values: DataFrame, multiplier: float = IQR_MULTIPLIER, m
     ``values`` is a table of series (see ``as_series``). A series ends with the first pass that replaces nothing.
     """
     history = []
-    with cached(values):
-        spread = Distributions(values)
-        active = spread.series
-        for pass_no in range(1, max_passes + 1):
-            if not active:
-                break
-            quartiles = spread.quantiles(list(QUARTILES.values()))
-            moves = {}
-            for series in active:
-                q1, median, q3 = quartiles[series]
-                low, high = fences(q1, q3, multiplier)
-                moves[series] = (low, median, high)
-            moved = spread.move_outside(moves)
-            history += [(series, pass_no, *quartiles[series], moved[series], spread.mean(series)) for series in active]
-            active = [series for series in active if moved[series]]
+    spread = Distributions(materialize(values))
+    active = spread.series
+    for pass_no in range(1, max_passes + 1):
+        if not active:
+            break
+        quartiles = spread.quantiles(list(QUARTILES.values()))
+        moves = {}
+        for series in active:
+            q1, median, q3 = quartiles[series]
+            low, high = fences(q1, q3, multiplier)
+            moves[series] = (low, median, high)
+        moved = spread.move_outside(moves)
+        history += [(series, pass_no, *quartiles[series], moved[series], spread.mean(series)) for series in active]
+        active = [series for series in active if moved[series]]
     return small_frame(
         values.sparkSession,
         history,

@@ -18,7 +18,7 @@ from tidyward.operators.columns import present, rewrite
 from tidyward.operators.distributions import Distributions, as_series, interpolate, ranks_around
 from tidyward.operators.group_quantiles import median_filled_quantiles
 from tidyward.operators.skew import spread_join
-from tidyward.sources.scratch import cached, materialize
+from tidyward.sources.scratch import materialize
 
 STRATEGIES = ("median", "mean")
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -102,10 +102,9 @@ def fit_repairs(tables: Sequence[tuple[DataFrame, Mapping[str, RepairRule]]]) ->
     if not rules:
         return [{} for _ in tables]
     sources = [(frame, [as_column(name) for name in by_column]) for frame, by_column in tables if by_column]
-    with cached(as_series(sources)) as values:
-        spread = Distributions(values)
-        shapes = {i: (spread.size(i), spread.missing(i) if rules[i].strategy else 0) for i in spread.series}
-        observed = spread.values_at({i: _needed_ranks(rules[i], *shape) for i, shape in shapes.items()})
+    spread = Distributions(materialize(as_series(sources)))
+    shapes = {i: (spread.size(i), spread.missing(i) if rules[i].strategy else 0) for i in spread.series}
+    observed = spread.values_at({i: _needed_ranks(rules[i], *shape) for i, shape in shapes.items()})
     repairs = (
         _fit(rule, *shapes[i], spread.mean(i), observed[i]) if i in shapes else Repair() for i, rule in enumerate(rules)
     )

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyward.functions.names import ColumnLike, as_column, quoted
+from tidyward.functions.names import ColumnLike, as_column
 
-# A key is hot from this many rows on, and is then cut into slices of at least ROWS_PER_SLICE rows.
+# A key is hot if it has this many rows and would fill half of an average shuffle partition on its own. It is then
+# cut into slices of at least ROWS_PER_SLICE rows.
 HOT_KEY_ROWS = 50_000
 ROWS_PER_SLICE = 5_000
 
@@ -42,24 +44,25 @@ NO_HOT_KEYS = HotKeys()
 
 def find_hot_keys(frame: DataFrame, key: ColumnLike) -> HotKeys:
     """Estimate from a sample which values of ``key`` hold too many rows for one task."""
-    hottest = (
+    counts = (
         frame.sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(as_column(key).alias("key"))
-        .agg((F.count("*") / SAMPLE_FRACTION).alias("n_rows"))
-        .where(F.col("n_rows") >= HOT_KEY_ROWS)
-        .orderBy(F.desc("n_rows"))
-        .take(MAX_HOT_KEYS)
+        .select(as_column(key).alias("key"))
+        .rollup("key")
+        .agg((F.count("*") / SAMPLE_FRACTION).alias("n_rows"), F.grouping("key").alias("is_total"))
+        .orderBy(F.desc("n_rows"), F.desc("is_total"))
+        .take(1 + MAX_HOT_KEYS)
     )
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hottest = [row for row in counts[1:] if row.n_rows >= max(HOT_KEY_ROWS, counts[0].n_rows / partitions / 2)]
     if not hottest:
         return NO_HOT_KEYS
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(math.ceil(hottest[0].n_rows / ROWS_PER_SLICE), SLICES_PER_PARTITION * partitions)
     return HotKeys(tuple(row.key for row in hottest), slices)
 
 
 def spread_join(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | Sequence[DataFrame],
     key: str,
     how: str,
     *,
@@ -73,19 +76,22 @@ def spread_join(
     right rows of hot keys are repeated per salt. The salt depends on the row alone, so a retried task sends every
     row to the same place. Pass ``hot`` if it is known, or cheaper to find on a stored table than on ``left``.
 
-    The result has the columns of ``left``, then the others of ``right``.
+    The result has the columns of ``left``, then the others of ``right``. Several right tables share one shuffle.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     hot = find_hot_keys(left, key) if hot is None else hot
-    columns = [*left.columns, *(name for name in right.columns if name != key)]
-    right = right.withColumnRenamed(key, "_right_key")
-    left_key, right_key = as_column(key), F.col("_right_key")
-    condition = left_key.eqNullSafe(right_key) if null_safe else left_key == right_key
+    tables = [right] if isinstance(right, DataFrame) else right
+    columns = [*left.columns, *(name for table in tables for name in table.columns if name != key)]
+    left_key, right_key = as_column(key), as_column("_right_key")
+    tables = [table.withColumnRenamed(key, "_right_key") for table in tables]
+    condition = F.equal_null(left_key, right_key) if null_safe else left_key == right_key
     if hot.values:
         salt = F.pmod(F.xxhash64(as_column(spread_by)), F.lit(hot.slices)).cast("int")
-        last_salt = F.when(hot.contain(right_key), hot.slices - 1).otherwise(0)
+        all_salts = F.sequence(F.lit(0), F.when(hot.contain(right_key), hot.slices - 1).otherwise(0))
         left = left.withColumn("_left_salt", F.when(hot.contain(left_key), salt).otherwise(0))
-        right = right.withColumn("_right_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        tables = [table.withColumn("_right_salt", F.explode(all_salts)) for table in tables]
         condition &= F.col("_left_salt") == F.col("_right_salt")
-    return left.join(right, condition, how).select(*map(quoted, columns))
+    for table in tables:
+        left = left.join(table, condition, how).drop("_right_key", "_right_salt")
+    return left.select(*map(as_column, columns))

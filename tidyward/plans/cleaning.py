@@ -7,7 +7,7 @@ removed last. Once the statistics are fitted, cleaning values is row by row, and
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,23 +35,28 @@ def first_rows(rows: DataFrame, table: Table) -> DataFrame:
     return first_per_key(drop_null_keys(rows, table.key), [table.key], ORDER)
 
 
-def fit_amounts(unique_rows: Mapping[Table, DataFrame], settings: Settings = DEFAULTS) -> dict[Table, Repairs]:
-    """Fit the repairs of all amount columns of some de-duplicated raw tables, in passes that they share."""
+def fit_amounts(
+    unique_rows: Mapping[Table, DataFrame], settings: Settings = DEFAULTS, only: Collection[str] | None = None
+) -> dict[Table, Repairs]:
+    """Fit the repairs of all amount columns, or ``only`` some, of typed, de-duplicated tables in shared passes."""
     requests = []
     for table, rows in unique_rows.items():
         names = columns.present(rows, settings.columnas_numericas.get(table.name, ()))
-        requests.append((columns.parse_amounts(rows, names), {name: settings.repair_rule(name) for name in names}))
+        rules = {name: settings.repair_rule(name) for name in names if only is None or name in only}
+        requests.append((rows, rules))
     return dict(zip(unique_rows, fit_repairs(requests)))
 
 
-def clean_values(rows: DataFrame, table: Table, repairs: Repairs, settings: Settings = DEFAULTS) -> DataFrame:
-    """Type, normalise, repair and fill the values of raw rows. No row is dropped, and ``rows`` may be a stream."""
-    rows = (
-        rows.transform(columns.parse_dates, settings.columnas_fecha.get(table.name, ()))
-        .transform(columns.normalize_labels, settings.columnas_categoricas.get(table.name, ()))
-        .transform(columns.parse_amounts, settings.columnas_numericas.get(table.name, ()))
-        .transform(apply_repairs, repairs)
-    )
+def type_values(rows: DataFrame, table: Table, settings: Settings = DEFAULTS) -> DataFrame:
+    """Read the dates and amounts of raw rows. Doing so before a shuffle makes the rows narrower."""
+    dated = columns.parse_dates(rows, settings.columnas_fecha.get(table.name, ()))
+    return columns.parse_amounts(dated, settings.columnas_numericas.get(table.name, ()))
+
+
+def clean_values(typed_rows: DataFrame, table: Table, repairs: Repairs, settings: Settings = DEFAULTS) -> DataFrame:
+    """Normalise, repair and fill the values of typed rows. No row is dropped, and the rows may be a stream."""
+    rows = columns.normalize_labels(typed_rows, settings.columnas_categoricas.get(table.name, ()))
+    rows = apply_repairs(rows, repairs)
     if table == EXAMS:
         rows = (
             rows.transform(columns.normalize_acronyms, ["tipo_examen"], ACRONYMS)
@@ -81,9 +86,10 @@ class Cleaning:
     def fit(cls, raw: Tables, settings: Settings = DEFAULTS, tables: Sequence[Table] = TABLES) -> Cleaning:
         """Fit the amounts of ``tables``, and find the parent ids that hold too many rows for one task."""
         children = [table for table in TABLES if table.parent and table.name in raw]
+        unique = {table: first_rows(type_values(raw[table.name], table, settings), table) for table in tables}
         repairs, *hot = side_by_side(
             next(iter(raw.values())).sparkSession,
-            partial(fit_amounts, {table: first_rows(raw[table.name], table) for table in tables}, settings),
+            partial(fit_amounts, unique, settings),
             *(partial(find_hot_keys, raw[table.name], whole_number(table.parent.key)) for table in children),
         )
         return cls(raw, settings, repairs, dict(zip(children, hot)))
@@ -92,22 +98,25 @@ class Cleaning:
         """The raw rows left after null ids and repeats are dropped."""
         return first_rows(self.raw[table.name], table)
 
-    def kept_rows(self, table: Table, cleaned_parent: DataFrame | None = None) -> DataFrame:
-        """The raw rows that cleaning keeps. Without ``cleaned_parent``, its ids are derived from the raw tables."""
-        rows = self.unique_rows(table)
-        if table.parent is None:
-            return rows
-        parent = self.kept_ids(table.parent) if cleaned_parent is None else cleaned_parent
-        return drop_orphans(rows, table.parent.key, parent, ORDER, self.hot_parents[table])
+    def kept_rows(self, table: Table) -> DataFrame:
+        """The raw rows that cleaning keeps."""
+        return self._without_orphans(self.unique_rows(table), table)
 
     def kept_ids(self, table: Table) -> DataFrame:
         """The own ids of the cleaned table, perhaps repeated or null. Only id columns are read for this."""
         return cleaned_ids(self.kept_rows(table) if table.parent else self.raw[table.name], table)
 
-    def clean_values(self, rows: DataFrame, table: Table) -> DataFrame:
-        """Clean the values of some raw rows of ``table`` under the fitted statistics."""
-        return clean_values(rows, table, self.repairs[table], self.settings)
-
     def cleaned(self, table: Table, cleaned_parent: DataFrame | None = None) -> DataFrame:
-        """The cleaned table. Ids stay text, and each row keeps its order."""
-        return self.clean_values(self.kept_rows(table, cleaned_parent), table)
+        """The cleaned table. Ids stay text, and each row keeps its order.
+
+        Without a stored ``cleaned_parent``, the parent's ids are derived from the raw tables.
+        """
+        unique = first_rows(type_values(self.raw[table.name], table, self.settings), table)
+        kept = self._without_orphans(unique, table, cleaned_parent)
+        return clean_values(kept, table, self.repairs[table], self.settings)
+
+    def _without_orphans(self, rows: DataFrame, table: Table, cleaned_parent: DataFrame | None = None) -> DataFrame:
+        if table.parent is None:
+            return rows
+        parent = self.kept_ids(table.parent) if cleaned_parent is None else cleaned_parent
+        return drop_orphans(rows, table.parent.key, parent, ORDER, self.hot_parents[table])

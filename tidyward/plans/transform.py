@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyward.functions.dates import age_in_years
-from tidyward.functions.names import quoted
+from tidyward.functions.names import as_column
 from tidyward.functions.numbers import or_zero, rounded, whole_number
 from tidyward.operators.columns import coerce_keys, empty_text_to_null, present
-from tidyward.operators.features import OneHot, Scaler, bin_labels, label_encode, threshold_flag
+from tidyward.operators.dedup import drop_null_keys
+from tidyward.operators.features import LabelCodes, OneHot, Scaler, bin_labels, threshold_flag
 from tidyward.operators.joins import attach_rollups, rollup, with_group_totals
 from tidyward.operators.skew import HotKeys, find_hot_keys, spread_join
-from tidyward.plans.cleaning import Repairs, clean_values, first_rows, fit_amounts
-from tidyward.plans.hospital import EXAMS, ORDER, PATIENTS, PRESCRIPTIONS, TABLES, UNKNOWN, VISITS, Table, Tables
+from tidyward.plans.cleaning import clean_values, first_rows, fit_amounts, type_values
+from tidyward.plans.hospital import EXAMS, ORDER, PATIENTS, PRESCRIPTIONS, UNKNOWN, VISITS, Table, Tables
 from tidyward.plans.settings import DEFAULTS, Settings
 from tidyward.plans.warehouse import PATIENT_ORDER, ROW_KEY
 from tidyward.session import for_each, side_by_side
@@ -27,6 +28,21 @@ from tidyward.sources.scratch import materialize
 VISIT_KEYS = (VISITS.key, PATIENTS.key)
 PATIENT_TRAITS = ("fecha_nacimiento", "genero", "prevision", "comuna")
 
+# What integration reads of the three tables that it joins to the visits, besides their order and own id.
+JOINED_COLUMNS = {
+    PATIENTS: PATIENT_TRAITS,
+    EXAMS: (VISITS.key, "resultado"),
+    PRESCRIPTIONS: (VISITS.key, "costo_unitario"),
+}
+
+# The repaired amounts that derived columns draw on.
+AMOUNTS_BEHIND = {
+    "resultado_promedio": ("resultado",),
+    "resultado_fuera_rango": ("resultado",),
+    "costo_medicamentos": ("costo_unitario",),
+    "costo_total": ("costo", "costo_unitario"),
+}
+
 # Age bands in years; each includes its lower edge.
 AGE_EDGES = (0, 18, 35, 60, 80, 120)
 AGE_BANDS = ("Pediátrico", "Joven", "Adulto", "Adulto mayor", "Longevo")
@@ -63,7 +79,8 @@ def prescription_totals(prescriptions: DataFrame) -> DataFrame:
 
 def find_hot_ids(visits: DataFrame) -> dict[str, HotKeys]:
     """For both id columns of a stored visit table, the ids that hold too many rows for one task."""
-    return for_each(visits.sparkSession, VISIT_KEYS, lambda key: find_hot_keys(visits, whole_number(key)))
+    keyed = drop_null_keys(visits, VISITS.key)
+    return for_each(visits.sparkSession, VISIT_KEYS, lambda key: find_hot_keys(keyed, whole_number(key)))
 
 
 @dataclass(frozen=True)
@@ -91,30 +108,34 @@ class VisitContext:
         with_totals = attach_rollups(visits, VISITS.key, totals, ORDER, hot[VISITS.key])
         joined = spread_join(with_totals, self.traits, PATIENTS.key, "inner", spread_by=ORDER, hot=hot[PATIENTS.key])
         in_order = dict.fromkeys([*ROW_KEY, *visits.columns, *self.traits.columns, *with_totals.columns])
-        return joined.select(*map(quoted, in_order))
+        return joined.select(*map(as_column, in_order))
 
 
-def ready_to_join(unique_rows: DataFrame, table: Table, repairs: Repairs, settings: Settings = DEFAULTS) -> DataFrame:
-    """Clean a de-duplicated table but leave its orphans in, since the joins of integration drop them anyway.
+def type_for_joining(rows: DataFrame, table: Table, settings: Settings = DEFAULTS) -> DataFrame:
+    """Type raw rows, including their parent id, which is read from the raw text as the orphan check reads it."""
+    return coerce_keys(type_values(rows, table, settings), [table.parent.key] if table.parent else [])
 
-    The parent id is read from the raw text, as the orphan check would read it.
-    """
-    keyed = coerce_keys(unique_rows, [table.parent.key] if table.parent else [])
-    return clean_values(keyed, table, repairs, settings)
 
+def prepare_joins(
+    raw: Tables, settings: Settings = DEFAULTS, amounts: Collection[str] | None = None
+) -> tuple[dict[Table, DataFrame], dict[str, HotKeys]]:
+    """The four tables cleaned but for their orphans, which the joins drop anyway, and the hot ids of the visits.
 
-def prepare_joins(raw: Tables, settings: Settings = DEFAULTS) -> tuple[dict[Table, DataFrame], dict[str, HotKeys]]:
-    """Fit the cleaning of the raw tables; return each ``ready_to_join``, and the hot ids of the visits."""
-    unique = {table: first_rows(raw[table.name], table) for table in TABLES}
+    Given ``amounts``, only those are repaired.
+    """
     visits = raw[VISITS.name]
+    needed = {VISITS: visits}
+    for table, names in JOINED_COLUMNS.items():
+        needed[table] = raw[table.name].select(ORDER, table.key, *present(raw[table.name], names))
+    unique = {table: first_rows(type_for_joining(rows, table, settings), table) for table, rows in needed.items()}
     repairs, hot = side_by_side(
-        visits.sparkSession, partial(fit_amounts, unique, settings), partial(find_hot_ids, visits)
+        visits.sparkSession, partial(fit_amounts, unique, settings, amounts), partial(find_hot_ids, visits)
     )
-    return {table: ready_to_join(rows, table, repairs[table], settings) for table, rows in unique.items()}, hot
+    return {table: clean_values(rows, table, repairs[table], settings) for table, rows in unique.items()}, hot
 
 
 def integrate_raw(raw: Tables, settings: Settings = DEFAULTS) -> DataFrame:
-    """Clean and integrate the raw tables in one plan, in which columns that nobody reads are never cleaned."""
+    """Clean and integrate the raw tables in one plan, without storing the cleaned tables."""
     tables, hot = prepare_joins(raw, settings)
     return VisitContext.of(tables).integrate(tables[VISITS], hot)
 
@@ -138,22 +159,32 @@ def derive_features(integrated: DataFrame, today: date) -> DataFrame:
     )
 
 
+def featurise_raw(
+    raw: Tables, today: date, settings: Settings = DEFAULTS, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Clean, integrate and featurise in one plan. Given ``columns``, only what those need is fitted and read."""
+    amounts = None if columns is None else {name for wanted in columns for name in AMOUNTS_BEHIND.get(wanted, [wanted])}
+    tables, hot = prepare_joins(raw, settings, amounts)
+    features = derive_features(VisitContext.of(tables).integrate(tables[VISITS], hot), today)
+    return features if columns is None else features.select(*columns)
+
+
 def scale(features: DataFrame) -> DataFrame:
     """Add the standardised amounts and age."""
     return Scaler.fit(features, SCALED_COLUMNS).transform(features)
 
 
-def add_codes(features: DataFrame) -> DataFrame:
-    """Add the codes of gender and insurer."""
-    return label_encode(features, CODED_COLUMNS, UNKNOWN, ORDER)
+def fit_codes(features: DataFrame) -> LabelCodes:
+    """Find the codes of gender and insurer."""
+    return LabelCodes.fit(features, CODED_COLUMNS, UNKNOWN)
 
 
 def encode(features: DataFrame) -> DataFrame:
     """Add the codes, and one boolean column per specialty and age band."""
-    coded, one_hot = side_by_side(
-        features.sparkSession, partial(add_codes, features), partial(OneHot.fit, features, FLAGGED_COLUMNS)
+    codes, one_hot = side_by_side(
+        features.sparkSession, partial(fit_codes, features), partial(OneHot.fit, features, FLAGGED_COLUMNS)
     )
-    return one_hot.as_columns(coded)
+    return one_hot.as_columns(codes.transform(features, ORDER))
 
 
 def add_patient_totals(features: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -178,13 +209,14 @@ class FinalTable:
     def of(cls, features: DataFrame) -> FinalTable:
         """Store the featurised visits once, then fit scaling, codes and flags on the few columns each needs."""
         features = materialize(features)
-        fitted = side_by_side(
+        scaled, codes, one_hot, hot_patients = side_by_side(
             features.sparkSession,
-            lambda: add_codes(scale(features)),
+            partial(scale, features),
+            partial(fit_codes, features),
             partial(OneHot.fit, features, FLAGGED_COLUMNS),
             partial(find_hot_keys, features, PATIENTS.key),
         )
-        return cls(*fitted)
+        return cls(codes.transform(scaled, ORDER), one_hot, hot_patients)
 
     def with_flag_columns(self) -> DataFrame:
         """The table as it is exported, with columns such as ``grupo_etario_Adulto mayor``."""

@@ -50,10 +50,25 @@ def numeric_parse_audit(cells: Cells, n_examples: int = UNPARSEABLE_EXAMPLES) ->
 
 
 def numeric_values(cells: Cells) -> DataFrame:
-    """``series, value, n`` under the reading that ``numeric_parse_audit`` reports for each column."""
-    forced = [row.series for row in cells.weighted().where(_unparseable()).select("series").distinct().collect()]
-    value = F.when(F.col("series").isin(forced), first_number("text")).otherwise(plain_number("text"))
-    return cells.weighted().select("series", value.alias("value"), "n")
+    """``series, value, n``, stored, under the reading that ``numeric_parse_audit`` reports for each column.
+
+    Which reading applies is known only after a whole scan, so that scan stores both wherever they differ.
+    """
+    plain, extracted = plain_number("text"), first_number("text")
+    differs = _unparseable() | ~F.equal_null(plain, extracted)
+    readings = materialize(
+        cells.weighted().select(
+            "series",
+            "n",
+            plain.alias("plain"),
+            F.when(differs, F.struct(extracted.alias("value"))).alias("extracted"),
+        )
+    )
+    has_other = F.isnotnull("extracted")
+    forced = readings.where(has_other & F.isnull("plain")).select("series").distinct().collect()
+    is_forced = F.col("series").isin([row.series for row in forced])
+    value = F.when(has_other & is_forced, F.col("extracted.value")).otherwise(F.col("plain"))
+    return readings.select("series", value.alias("value"), "n")
 
 
 @dataclass(frozen=True)
@@ -74,8 +89,8 @@ class NumericProfile:
 
     @classmethod
     def of_values(cls, values: DataFrame, columns: Mapping[int, ColumnRef]) -> NumericProfile:
-        """Profile a table of ``series, value, n``."""
-        values = materialize(values).where(F.isnotnull("value"))
+        """Profile a stored table of ``series, value, n``."""
+        values = values.where(F.isnotnull("value"))
         spread = Distributions(values)
         centres = small_frame(
             values.sparkSession,
@@ -139,9 +154,9 @@ class NumericProfile:
 def histogram(values: DataFrame, columns: Mapping[int, ColumnRef], n_bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Per series: counts in equal-width bins from its minimum to its maximum, empty bins included.
 
-    The last bin is closed, and a series of equal values is given the width 1.
+    The last bin is closed, and a series of equal values is given the width 1. ``values`` is read twice.
     """
-    values = materialize(values).where(F.isnotnull("value"))
+    values = values.where(F.isnotnull("value"))
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     ranges = values.groupBy("series").agg((F.min("value") - margin).alias("lo"), (F.max("value") + margin).alias("hi"))
     start, width = F.col("lo"), F.col("hi") - F.col("lo")

@@ -25,6 +25,11 @@ UNTIDY_EXAMPLES = 5
 ODD_CHARACTER = rf"[^\p{{L}}\p{{N}}{SPACE}_\-./,+()]"
 
 
+def _normalized() -> Column:
+    """The cell's label. Most distinct texts are ids, dates and amounts, which have no letters and are only stripped."""
+    return F.when(F.col("text").rlike(r"^\P{L}*+\z"), strip("text")).otherwise(label("text"))
+
+
 def _has_edge_space(text: Column) -> Column:
     return text.startswith(" ") | text.endswith(" ")
 
@@ -42,7 +47,7 @@ def most_frequent_texts(counts: DataFrame, limit: int) -> DataFrame:
 
 def categorical_profile(cells: Cells, threshold: int = LOW_CARDINALITY) -> DataFrame:
     """Per column: exact distinct counts before and after normalising. If they differ, its spelling is inconsistent."""
-    n_raw, n_normalized = F.count("text"), F.count_distinct(label("text"))
+    n_raw, n_normalized = F.count("text"), F.count_distinct(_normalized())
     per_column = cells.counts().groupBy("series")
     report = per_column.agg(
         n_raw.alias("n_raw"),
@@ -65,7 +70,7 @@ def approx_distinct_profile(cells: Cells) -> DataFrame:
     report = per_column.agg(
         tally(F.isnotnull("text")).alias("n_values"),
         estimate(F.col("text")).alias("n_raw"),
-        estimate(label("text")).alias("n_normalized"),
+        estimate(_normalized()).alias("n_normalized"),
     )
     return cells.named(report)
 
@@ -82,7 +87,7 @@ def low_cardinality_columns(cells: Cells, threshold: int = LOW_CARDINALITY) -> s
 
 
 def _label_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("series", label("text").alias("value")).agg(F.sum("n").alias("n_rows"))
+    return counts.groupBy("series", _normalized().alias("value")).agg(F.sum("n").alias("n_rows"))
 
 
 def value_distribution(cells: Cells, threshold: int = LOW_CARDINALITY) -> DataFrame:

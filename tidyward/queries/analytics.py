@@ -16,7 +16,7 @@ from tidyward.operators.joins import count_null_safe_matches
 from tidyward.plans import analytics
 from tidyward.plans.exploration import raw_age
 from tidyward.plans.hospital import EXAMS, FEED, ORDER, PATIENTS, PRESCRIPTIONS, UNKNOWN, VISITS, read_table
-from tidyward.plans.transform import VISIT_KEYS
+from tidyward.plans.transform import VISIT_KEYS, VISIT_MONTH, VISIT_YEAR
 from tidyward.plans.warehouse import ROW_KEY, Dataset
 from tidyward.queries.inputs import (
     REPORT_DATE,
@@ -67,38 +67,41 @@ def correlation_matrix(spark: SparkSession, data_dir: str, today: date = REPORT_
 
 def group_summary(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Per specialty of the final table: patients, costs, mean age and share of visits with exams, dearest first."""
-    return analytics.specialty_summary(featurised_visits(spark, data_dir, today))
+    needed = ["especialidad", PATIENTS.key, "costo_total", "edad", "n_examenes"]
+    return analytics.specialty_summary(featurised_visits(spark, data_dir, needed, today))
 
 
 def pivot_mean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mean total cost by specialty and insurer: written in wide form, returned with one row per cell."""
-    table = summaries.CrossTable.of_means(featurised_visits(spark, data_dir), "especialidad", "prevision", "costo_total")
+    needed = ["especialidad", "prevision", "costo_total"]
+    table = summaries.CrossTable.of_means(featurised_visits(spark, data_dir, needed), *needed)
     warehouse_at(spark, output_dir).write(COST_CROSS_TABLE, table.wide())
     return table.long().withColumnRenamed("mean_value", "mean_cost")
 
 
 def block_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean total cost per consecutive block of 100 rows of the final table, and the mean of those means."""
-    blocks = summaries.block_means(featurised_visits(spark, data_dir), "costo_total", ROW_KEY)
+    costs = featurised_visits(spark, data_dir, [*ROW_KEY, "costo_total"])
+    blocks = summaries.block_means(costs, "costo_total", ROW_KEY)
     return blocks.withColumnsRenamed({"first_order": "first_fila", "mean_value": "mean_cost"})
 
 
 def zscore_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many standard deviations the lowest and the highest cleaned visit cost lie from the mean."""
-    return summaries.zscore_range(featurised_visits(spark, data_dir), "costo")
+    return summaries.zscore_range(featurised_visits(spark, data_dir, ["costo"]), "costo")
 
 
 def complete_cases(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Scaled cost, mean result and age of the final table's rows that have all three."""
-    values = featurised_visits(spark, data_dir, today).select(*ROW_KEY, "costo", "resultado_promedio", "edad")
-    values = materialize(values)
+    values = materialize(featurised_visits(spark, data_dir, [*ROW_KEY, "costo", "resultado_promedio", "edad"], today))
     scaled = Scaler.fit(values, ["costo"]).transform(values)
     return columns.complete_cases(scaled, ["costo_scaled", "resultado_promedio", "edad"], keep=ROW_KEY)
 
 
 def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, patients and spending per specialty and month, beside the same month a year earlier."""
-    return with_ascii_names(analytics.monthly_seasonality(featurised_visits(spark, data_dir)))
+    needed = ["especialidad", VISIT_YEAR, VISIT_MONTH, PATIENTS.key, "costo_total"]
+    return with_ascii_names(analytics.monthly_seasonality(featurised_visits(spark, data_dir, needed)))
 
 
 def exams_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:

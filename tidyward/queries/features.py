@@ -39,14 +39,15 @@ def derive_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = REPORT_DATE
 ) -> DataFrame:
     """Store and return the integrated visits with age, age band, total cost, high-result flag, year and month."""
-    return with_ascii_names(warehouse_at(spark, output_dir).write(FEATURES, featurised_visits(spark, data_dir, today)))
+    features = featurised_visits(spark, data_dir, today=today)
+    return with_ascii_names(warehouse_at(spark, output_dir).write(FEATURES, features))
 
 
 def final_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = REPORT_DATE
 ) -> DataFrame:
     """Write the model-ready table with one column per one-hot flag, and return it with the flags as arrays."""
-    final = FinalTable.of(featurised_visits(spark, data_dir, today))
+    final = FinalTable.of(featurised_visits(spark, data_dir, today=today))
     warehouse_at(spark, output_dir).write(FINAL, final.with_flag_columns())
     return with_ascii_names(final.with_flag_arrays())
 
@@ -84,7 +85,7 @@ def child_sum_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feature_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return featurised_visits(spark, data_dir).select(*ROW_KEY, *columns)
+    return featurised_visits(spark, data_dir, [*ROW_KEY, *columns])
 
 
 def attach_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +129,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each integrated visit's gender and insurer with their codes."""
-    return transform.add_codes(materialize(_feature_columns(spark, data_dir, *transform.CODED_COLUMNS)))
+    labels = materialize(_feature_columns(spark, data_dir, *transform.CODED_COLUMNS))
+    return transform.fit_codes(labels).transform(labels, ORDER)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:

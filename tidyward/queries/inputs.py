@@ -37,9 +37,11 @@ def cleaned_table(spark: SparkSession, data_dir: str, table: Table, settings: Se
     return Cleaning.fit(read_raw(spark, data_dir, table.lineage()), settings, [table]).cleaned(table)
 
 
-def featurised_visits(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
-    """The integrated visits with their derived features: the rows of the final table before scaling and encoding."""
-    return transform.derive_features(transform.integrate_raw(read_raw(spark, data_dir)), today)
+def featurised_visits(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, today: date = REPORT_DATE
+) -> DataFrame:
+    """The rows of the final table before scaling and encoding, with all their columns or the listed ones."""
+    return transform.featurise_raw(read_raw(spark, data_dir), today, columns=columns)
 
 
 def with_ascii_names(frame: DataFrame) -> DataFrame:

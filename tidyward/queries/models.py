@@ -7,26 +7,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyward.plans import models
+from tidyward.plans.transform import SCALED_COLUMNS
+from tidyward.plans.warehouse import ROW_KEY
 from tidyward.queries.inputs import featurised_visits, warehouse_at
 
 # Visits from this day on are held out for testing.
 TEST_FROM = date(2025, 1, 1)
 
+_SHARED_COLUMNS = (*ROW_KEY, "fecha", "edad", *models.CATEGORICAL_INPUTS)
+
 
 def visit_cost_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn visit cost from specialty and patient traits, store the model and its errors, and score every visit."""
-    return models.visit_cost_model(featurised_visits(spark, data_dir), test_from, warehouse_at(spark, output_dir))
+    visits = featurised_visits(spark, data_dir, [*_SHARED_COLUMNS, "costo"])
+    return models.visit_cost_model(visits, test_from, warehouse_at(spark, output_dir))
 
 
 def abnormal_result_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn which visits with exams get the high-result flag, store the model and its errors, and score them all."""
-    return models.abnormal_result_model(featurised_visits(spark, data_dir), test_from, warehouse_at(spark, output_dir))
+    visits = featurised_visits(spark, data_dir, [*_SHARED_COLUMNS, "n_examenes", "resultado_fuera_rango"])
+    return models.abnormal_result_model(visits, test_from, warehouse_at(spark, output_dir))
 
 
 def visit_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the visits into five groups of similar cost, result and age, and store the groups' means and sizes."""
-    return models.visit_segments(featurised_visits(spark, data_dir), warehouse_at(spark, output_dir))
+    visits = featurised_visits(spark, data_dir, [*ROW_KEY, *SCALED_COLUMNS])
+    return models.visit_segments(visits, warehouse_at(spark, output_dir))

@@ -45,7 +45,7 @@ def validation_report(
 ) -> DataFrame:
     """Write the final table, check it as written, and write and return the report."""
     warehouse = warehouse_at(spark, output_dir)
-    warehouse.write(FINAL, FinalTable.of(featurised_visits(spark, data_dir, today)).with_flag_columns())
+    warehouse.write(FINAL, FinalTable.of(featurised_visits(spark, data_dir, today=today)).with_flag_columns())
     return warehouse.write(VALIDATION_REPORT, validation.validate(warehouse))
 
 
@@ -64,7 +64,8 @@ def schema_check(spark: SparkSession, data_dir: str, today: date = REPORT_DATE)
 
 
 def _check(spark: SparkSession, data_dir: str, checks: Sequence[Check]) -> DataFrame:
-    visits = featurised_visits(spark, data_dir).drop(*ROW_KEY)
+    checked = [check.column for check in checks]
+    visits = featurised_visits(spark, data_dir, None if None in checked else checked).drop(*ROW_KEY)
     return Inspection.of(visits, checks).check_report().select("check_name", "n_offenders", "pct_offenders", "passed")
 
 

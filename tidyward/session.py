@@ -15,12 +15,17 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+SESSION_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # The JVM only interprets longer methods. Cleaning a very wide table is faster in split ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tidyward").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(options or {})}
-    )
+    builder = SparkSession.builder.appName("tidyward").config(map={**SESSION_OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

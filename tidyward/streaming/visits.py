@@ -20,7 +20,7 @@ from tidyward.operators.dedup import drop_null_keys, last_per_key
 from tidyward.operators.joins import distinct_ids, flag_parents
 from tidyward.operators.repair import Repair
 from tidyward.operators.skew import HotKeys
-from tidyward.plans.cleaning import Cleaning, clean_values
+from tidyward.plans.cleaning import Cleaning, clean_values, type_values
 from tidyward.plans.hospital import FEED_SCHEMA, ORDER, PATIENTS, VISIT_COLUMNS, VISITS, Tables
 from tidyward.plans.settings import DEFAULTS, Settings
 from tidyward.plans.validation import ESSENTIAL_COLUMNS
@@ -61,7 +61,7 @@ class VisitCleaner:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume cleaning ``feed``. Each message number is stored once."""
-        writer = self._clean(feed.dropDuplicates([ORDER])).writeStream.format("parquet").partitionBy("outcome")
+        writer = self._clean(feed).writeStream.format("parquet").partitionBy("outcome")
         return feeds.start(writer.option("path", f"{self._folder}/messages"), self._folder, every)
 
     def cleaned(self) -> DataFrame:
@@ -88,8 +88,9 @@ class VisitCleaner:
             .withColumn("outcome", outcome)
             .withColumn("raw", F.when(F.col("outcome") != "accepted", F.struct(*VISIT_COLUMNS)))
             .drop("has_parent")
+            .dropDuplicates([ORDER])
         )
-        return clean_values(sorted_out, VISITS, repairs, self._settings)
+        return clean_values(type_values(sorted_out, VISITS, self._settings), VISITS, repairs, self._settings)
 
     def _stored(self) -> DataFrame:
         # The schema is given, because the sink holds no file until the first message arrives.
