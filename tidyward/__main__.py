@@ -18,19 +18,20 @@ from tidyward.plans.warehouse import ISSUE_REGISTER, Warehouse
 from tidyward.queries.catalog import QUERIES
 from tidyward.session import build_session
 from tidyward.sources.datasets import MissingDataset
+from tidyward.sources.scratch import temporary_tables
 
 SHOWN_ROWS = 100
 SHOWN_WIDTH = 60
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
-    selection = {"stage": arguments.stage, "from_step": arguments.from_step}
-    run(spark, arguments.input_dir, arguments.output_dir, settings, arguments.today, **selection)
+    options = {"stage": arguments.stage, "from_step": arguments.from_step, "line_breaks": arguments.line_breaks}
+    run(spark, arguments.input_dir, arguments.output_dir, settings, arguments.today, **options)
 
 
 def _explore(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
-    warehouse = Warehouse(spark, arguments.output_dir)
-    reports = explore(read_raw(spark, arguments.input_dir), warehouse, arguments.today, settings)
+    raw = read_raw(spark, arguments.input_dir, line_breaks=arguments.line_breaks)
+    reports = explore(raw, Warehouse(spark, arguments.output_dir), arguments.today, settings)
     reports[ISSUE_REGISTER.name].drop("descripcion").show(SHOWN_ROWS, SHOWN_WIDTH)
 
 
@@ -53,6 +54,12 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("output_dir", help="folder whose datasets are replaced")
     job.add_argument("--today", type=date.fromisoformat, default=date.today(), help="the day to count ages to")
     job.add_argument("--params", action="append", default=[], metavar="FILE", help="parameter file; later ones win")
+    job.add_argument(
+        "--no-line-breaks",
+        dest="line_breaks",
+        action="store_false",
+        help="no field of the CSV files holds a line break, so a large file may be split among tasks",
+    )
 
     runner = commands.add_parser("run", parents=[job], help="diagnose, clean, transform and validate")
     runner.add_argument("--stage", choices=STAGES, help="run only this stage")
@@ -70,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Wrong parameters and missing inputs end it with a message instead of a traceback."""
+    """Run one command. Wrong parameters and wrong folders end it with a message instead of a traceback."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
     try:
@@ -79,9 +86,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tidyward").setLevel(logging.INFO)
+    spark = build_session(arguments.master)
     try:
-        arguments.action(build_session(arguments.master), arguments, settings)
-    except MissingDataset as error:
+        with temporary_tables(spark):
+            arguments.action(spark, arguments, settings)
+    except (MissingDataset, FileExistsError) as error:
         parser.exit(1, f"tidyward: {error}\n")
 
 

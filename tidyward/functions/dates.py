@@ -12,7 +12,7 @@ from tidyward.functions.numbers import rounded
 
 # The two notations of the exports: year-month-day and day/month/year.
 YEAR_FIRST = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
-DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
+DAY_FIRST = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
 
 DAYS_PER_YEAR = 365.25
 
@@ -21,11 +21,10 @@ DAYS_PER_YEAR = 365.25
 def mixed_date(text: ColumnLike) -> Column:
     """The day that the whole, unstripped text names in either notation; null if it names none."""
     text = as_column(text)
-    return (
-        F.when(text.rlike(YEAR_FIRST), text)
-        .when(text.rlike(DAY_FIRST), F.regexp_replace(text, DAY_FIRST, "$3-$2-$1"))
-        .try_cast("date")
-    )
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    reordered = F.concat_ws("-", year, month, day)
+    return F.when(text.rlike(YEAR_FIRST), text).when(text.rlike(DAY_FIRST), reordered).try_cast("date")
 
 
 def age_in_years(birth: ColumnLike, today: date) -> Column:

@@ -43,8 +43,13 @@ def _finite_double(digits: Column) -> Column:
     return F.nanvl(digits.try_cast("double") % math.inf, F.lit(None))
 
 
+def is_ordinary_decimal(text: ColumnLike) -> Column:
+    """Whether the text is just digits with perhaps a fraction, which every reader takes for the same number."""
+    return as_column(text).rlike(_ORDINARY_DECIMAL)
+
+
 def _ordinary_or(text: Column, digits: Column) -> Column:
-    return F.when(text.rlike(_ORDINARY_DECIMAL), text.try_cast("double")).otherwise(_finite_double(digits))
+    return F.when(is_ordinary_decimal(text), text.try_cast("double")).otherwise(_finite_double(digits))
 
 
 @built_once

@@ -18,6 +18,10 @@ SPACE_CHARACTERS = "\t\n\v\f\r\x85" + "".join(
 # Control characters other than tab, line feed and carriage return.
 CONTROL = r"[\p{Cc}&&[^\t\n\r]]"
 
+# Unpadded text in which every run of letters comes first or follows a space, such as "Arritmia, grado 2".
+# The range !-@ holds the ASCII digits and most punctuation.
+_SPACED_WORDS = r"^(?! )(?:\p{L}*+[!-@]*+ (?!\z))*+\p{L}*+[!-@]*+\z"
+
 # Accented Latin letters and the bare letters they decompose to.
 _BARE_LETTERS = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -40,7 +44,8 @@ def strip(text: ColumnLike) -> Column:
 @built_once
 def is_blank(text: ColumnLike) -> Column:
     """True for text that is empty or only white space, null for null."""
-    return as_column(text).rlike(rf"^{SPACE}*+\z")
+    starts_visibly = as_column(text).between("!", "~")
+    return ~starts_visibly & as_column(text).rlike(rf"^{SPACE}*+\z")
 
 
 @built_once
@@ -65,12 +70,12 @@ def without_controls(text: ColumnLike) -> Column:
 def label(text: ColumnLike) -> Column:
     """Strip the text and capitalise every run of letters: ``" o'HIGGINS 2b"`` gives ``"O'Higgins 2B"``.
 
-    ``initcap`` starts a word only after a space. Where a letter follows anything else, a space is put before each
-    run of letters and taken out again afterwards, which keeps the work inside generated code.
+    ``initcap`` starts a word only after a space, which suffices for most labels. In the others, a space is put before
+    each run of letters and taken out again afterwards, which keeps the work inside generated code.
     """
     text = as_column(text)
     respaced = F.regexp_replace(F.initcap(F.regexp_replace(text, r"\p{L}+", " $0")), r" (?=\p{L})", "")
-    return strip(F.when(text.rlike(r"[^\p{L} ]\p{L}"), respaced).otherwise(F.initcap(text)))
+    return F.when(text.rlike(_SPACED_WORDS), F.initcap(text)).otherwise(strip(respaced))
 
 
 def clean_label(text: ColumnLike) -> Column:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyward.operators.columns import stack
 from tidyward.operators.joins import rollup
-from tidyward.operators.skew import HOT_KEY_ROWS, NO_HOT_KEYS, HotKeys, find_hot_keys, spread_join
+from tidyward.operators.skew import HotKeys, find_hot_keys, spread_join
 from tidyward.sources.scratch import materialize
 
 
@@ -33,13 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both_ways = F.inline(F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b"))))
     edges = materialize(edges.where(a != b).select(both_ways).distinct())
     passes = []
-    for seed in count():
-        n_edges = edges.count()
-        if n_edges == 0:
-            break
-        hubs = NO_HOT_KEYS if n_edges < HOT_KEY_ROWS else find_hot_keys(edges, "a")
+    while not edges.isEmpty():
+        hubs = find_hot_keys(edges, "a")
         choices = edges.select(a.alias("node"), F.explode(F.array(a, b)).alias("choice"))
-        lowest = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
+        lowest = F.min_by("choice", F.xxhash64(F.lit(len(passes)), "choice"))
         moves = materialize(choices.groupBy("node").agg(lowest.alias("leader")))
         passes.append((moves, hubs))
         moved = _follow(_follow(edges, "a", moves, "b", hubs), "b", moves, "a", hubs)

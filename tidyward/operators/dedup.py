@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyward.functions.names import quoted
@@ -36,6 +36,20 @@ def distinct_rows(frame: DataFrame, order: str) -> DataFrame:
     )
 
 
+def count_copies(frame: DataFrame, columns: Sequence[str], traits: Mapping[str, Column]) -> DataFrame:
+    """One row per distinct content of ``columns``, nulls being equal: its ``n_copies`` and some ``traits`` of it.
+
+    A 128-bit digest is shuffled in place of each row. Among a trillion different rows, the odds that any two share
+    one are about 1e-15.
+    """
+    names = [quoted(name) for name in columns]
+    # The hash skips nulls, so their places are hashed as well.
+    content = F.struct(F.array(*map(F.isnull, names)), *names)
+    digest = [F.xxhash64(F.lit(seed), content).alias(f"_digest_{seed}") for seed in (1, 2)]
+    grouped = frame.groupBy(*digest, *(trait.alias(name) for name, trait in traits.items()))
+    return grouped.agg(F.count("*").alias("n_copies")).select(*traits, "n_copies")
+
+
 def first_per_numeric_key(frame: DataFrame, key: str, order: str) -> DataFrame:
     """The first row per whole-number key, with the key's ``n_rows`` and ``n_spellings``.
 

@@ -92,9 +92,8 @@ def list_categories(frame: DataFrame, values: Mapping[str, Column], limit: int)
     if not values:
         return {}
     cells = frame.select(F.posexplode(F.array(*values.values())).alias("slot", "value")).na.drop().distinct()
-    first = top_per_group(cells, ["slot"], ["value"], limit + 1)
-    found = dict(first.groupBy("slot").agg(in_position_order("value")).collect())
-    listed = {name: found.get(slot, []) for slot, name in enumerate(values)}
+    found = sorted(top_per_group(cells, ["slot"], ["value"], limit + 1).collect())
+    listed = {name: [row.value for row in found if row.slot == slot] for slot, name in enumerate(values)}
     return {name: texts if len(texts) <= limit else None for name, texts in listed.items()}
 
 

@@ -2,17 +2,20 @@
 
 A wanted rank is chased through three ever finer partitions of the number line. Each level keeps only the part that
 holds the rank, and no level has more than a few million parts even if a group holds every possible double. That
-bounds every window, whereas ``percentile`` keeps all distinct values of a group in one task's memory.
+bounds every window, whereas ``percentile`` keeps all distinct values of a group in one task's memory. A small table
+of counts is bounded as it is, and goes straight to the last level.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyward.operators.distributions import magnitude_bin
+from tidyward.sources.scratch import is_small
 
 # Bins per factor of e at the first two levels; the third level is the values themselves.
 COARSE_BINS = 2**10
@@ -39,11 +42,11 @@ def _order_statistics(counts: DataFrame, keys: Sequence[str], ranks: Sequence[Co
     The ranks are zero-based expressions over ``size``, the number of values, and ``missing``, that of nulls.
     """
     value, part, n = F.col("value"), F.col("part"), F.col("n")
-    coarse, fine = magnitude_bin(value, COARSE_BINS), magnitude_bin(value, FINE_BINS)
+    levels = [value] if is_small(counts) else [magnitude_bin(value, COARSE_BINS), magnitude_bin(value, FINE_BINS), value]
     group = Window.partitionBy(*keys)
     n_values = F.sum(F.when(part.isNotNull(), n).otherwise(0))
     holders = (
-        counts.groupBy(*keys, coarse.alias("part"))
+        counts.groupBy(*keys, levels[0].alias("part"))
         .agg(F.sum(n).alias("n"))
         .withColumns(
             {
@@ -57,7 +60,8 @@ def _order_statistics(counts: DataFrame, keys: Sequence[str], ranks: Sequence[Co
         .where(part.isNotNull() & (F.col("rank") >= 0) & (F.col("rank") < n))
         .drop("n", "before")
     )
-    holders = _descend(_descend(holders, counts, keys, coarse, fine), counts, keys, fine, value)
+    for outer, inner in pairwise(levels):
+        holders = _descend(holders, counts, keys, outer, inner)
     found = F.map_from_entries(F.collect_list(F.struct("slot", "part")))
     return holders.groupBy(*keys, "size", "missing").agg(found.alias("found"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyward.functions.names import as_column, quoted
@@ -12,6 +12,7 @@ from tidyward.functions.numbers import or_zero
 from tidyward.operators.columns import coerce_keys, rewrite
 from tidyward.operators.dedup import drop_null_keys
 from tidyward.operators.skew import HotKeys, spread_join
+from tidyward.sources.scratch import materialize
 
 
 def distinct_ids(frame: DataFrame, key: str) -> DataFrame:
@@ -19,6 +20,14 @@ def distinct_ids(frame: DataFrame, key: str) -> DataFrame:
     return drop_null_keys(coerce_keys(frame.select(quoted(key)), [key]), key).distinct()
 
 
+def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``stored`` whose unique bigint ``key`` occurs in ``batch``.
+
+    Narrowing a large table like this before an outer or anti join means that a small batch never shuffles it.
+    """
+    return stored.join(distinct_ids(batch, key), key, "left_semi").select(*map(quoted, stored.columns))
+
+
 def _join_parent_ids(
     child: DataFrame, key: str, parent: DataFrame, how: str, order: str, hot: HotKeys | None
 ) -> DataFrame:
@@ -85,3 +94,22 @@ def with_group_totals(
     if key not in frame.columns:
         return frame
     return spread_join(frame, rollup(frame, key, measures), key, "left", spread_by=order, hot=hot)
+
+
+def store_with_group_totals(
+    frame: DataFrame, key: str, measures: Mapping[str, Column], order: str, hot: HotKeys
+) -> DataFrame:
+    """``with_group_totals`` for rows that are to be stored and read several times. ``measures`` are bare aggregates.
+
+    The totals come from a window over key and salt, which reuses the shuffle of a ``spread_join`` on the same key
+    just before. That leaves the few ``hot`` keys with totals per slice, so theirs are summed from the stored rows.
+    """
+    slices = Window.partitionBy(quoted(key), *([hot.salt(key, order)] if hot.values else []))
+    per_slice = {name: F.when(F.isnotnull(quoted(key)), measure.over(slices)) for name, measure in measures.items()}
+    stored = materialize(frame.withColumns(per_slice))
+    if not hot.values:
+        return stored
+    whole = {f"_whole_{name}": measure for name, measure in measures.items()}
+    patched = stored.join(F.broadcast(rollup(stored.where(hot.contain(key)), key, whole)), key, "left")
+    totals = {name: F.coalesce(f"_whole_{name}", name) for name in measures}
+    return patched.withColumns(totals).select(*map(quoted, stored.columns))

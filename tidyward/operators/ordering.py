@@ -1,4 +1,4 @@
-"""Positions in an order, without ever sorting a table or a large group in one task."""
+"""Positions in an order, without ever sorting a large table or a large group in one task."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyward.functions.names import ColumnLike, as_column, quoted
-from tidyward.sources.scratch import materialize, small_frame
+from tidyward.sources.scratch import is_small, materialize, small_frame
 
 
 def top_per_group(
@@ -32,8 +32,13 @@ def in_position_order(value: ColumnLike, position: str = "position") -> Column:
 def with_ordinal(frame: DataFrame, order: Sequence[ColumnLike], name: str, start: int = 0) -> DataFrame:
     """Number all rows consecutively from ``start`` in ``order``, which must leave no ties.
 
-    The rows are sorted into ranges and numbered within each; one count per range gives the offsets.
+    The rows are stored, because sorting reads them twice. Unless they turn out to be few, they are then sorted into
+    ranges and numbered within each; one count per range gives the offsets.
     """
+    frame = materialize(frame)
+    if is_small(frame):
+        in_order = frame.coalesce(1).sortWithinPartitions(*map(as_column, order))
+        return in_order.withColumn(name, F.monotonically_increasing_id() + start)
     ranges = materialize(
         frame.orderBy(*map(as_column, order)).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}

@@ -93,7 +93,7 @@ def _fit(rule: RepairRule, size: int, n_filled: int, mean: float, observed: Mapp
 
 
 def fit_repairs(tables: Sequence[tuple[DataFrame, Mapping[str, RepairRule]]]) -> list[dict[str, Repair]]:
-    """Fit exact repairs for the numeric columns of several tables; per table, the repairs by column.
+    """Fit exact repairs for the numeric columns of several stored tables; per table, the repairs by column.
 
     All columns share the same few passes, and the quartiles of a filled column come from the passes that find its
     fill value.
@@ -102,7 +102,7 @@ def fit_repairs(tables: Sequence[tuple[DataFrame, Mapping[str, RepairRule]]]) ->
     if not rules:
         return [{} for _ in tables]
     sources = [(frame, [as_column(name) for name in by_column]) for frame, by_column in tables if by_column]
-    spread = Distributions(materialize(as_series(sources)))
+    spread = Distributions(as_series(sources))
     shapes = {i: (spread.size(i), spread.missing(i) if rules[i].strategy else 0) for i in spread.series}
     observed = spread.values_at({i: _needed_ranks(rules[i], *shape) for i, shape in shapes.items()})
     repairs = (
@@ -118,7 +118,10 @@ def apply_repairs(frame: DataFrame, repairs: Mapping[str, Repair]) -> DataFrame:
 
 def repair_columns(frame: DataFrame, columns: Sequence[str], rule: RepairRule) -> DataFrame:
     """Fit ``rule`` on each of the numeric ``columns`` and apply it. No row is dropped."""
-    (repairs,) = fit_repairs([(frame, dict.fromkeys(present(frame, columns), rule))])
+    columns = present(frame, columns)
+    if not columns:
+        return frame
+    (repairs,) = fit_repairs([(materialize(frame.select(*map(quoted, columns))), dict.fromkeys(columns, rule))])
     return apply_repairs(frame, repairs)
 
 

@@ -10,40 +10,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyward.functions.names import ColumnLike, as_column
+from tidyward.sources.scratch import is_small
 
 # A key is hot if it has this many rows and would fill half of an average shuffle partition on its own. It is then
 # cut into slices of at least ROWS_PER_SLICE rows.
 HOT_KEY_ROWS = 50_000
-ROWS_PER_SLICE = 5_000
+ROWS_PER_SLICE = 2_000
+SLICES_PER_PARTITION = 8
 
-# Beyond the hottest 200 keys, each holds under 0.5% of the rows and is joined unsalted.
-MAX_HOT_KEYS = 200
+# Beyond the hottest 1,000 keys, each holds under 0.1% of the rows and is joined unsalted.
+MAX_HOT_KEYS = 1_000
 
 SAMPLE_FRACTION = 0.01
-SLICES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """Key values, perhaps including null, whose rows are spread over ``slices`` tasks.
 
-    They decide only where rows are joined; any choice gives the same result.
+    They decide only where rows are processed; any choice gives the same result.
     """
 
     values: tuple = ()
     slices: int = 1
 
-    def contain(self, key: Column) -> Column:
+    def contain(self, key: ColumnLike) -> Column:
         """Whether ``key`` is one of the hot values."""
-        listed = key.isin([value for value in self.values if value is not None])
-        return listed | key.isNull() if None in self.values else listed
+        listed = as_column(key).isin([value for value in self.values if value is not None])
+        return listed | as_column(key).isNull() if None in self.values else listed
+
+    def salt(self, key: ColumnLike, spread_by: ColumnLike) -> Column:
+        """A row's slice: 0 unless its key is hot, else a hash of ``spread_by``, which should differ from row to row.
+
+        The salt depends on the row alone, so a retried task sends every row to the same place.
+        """
+        return F.when(self.contain(key), F.pmod(F.hash(as_column(spread_by)), self.slices)).otherwise(0)
 
 
 NO_HOT_KEYS = HotKeys()
 
 
 def find_hot_keys(frame: DataFrame, key: ColumnLike) -> HotKeys:
-    """Estimate from a sample which values of ``key`` hold too many rows for one task."""
+    """Estimate from a sample which values of ``key`` hold too many rows for one task. A small table has none."""
+    if is_small(frame):
+        return NO_HOT_KEYS
     counts = (
         frame.sample(SAMPLE_FRACTION, seed=0)
         .select(as_column(key).alias("key"))
@@ -72,9 +82,8 @@ def spread_join(
 ) -> DataFrame:
     """Inner or left join on ``key``, where ``left`` may be skewed and ``right`` has few rows per key.
 
-    Left rows of a hot key are salted with a hash of ``spread_by``, which should differ from row to row, and only the
-    right rows of hot keys are repeated per salt. The salt depends on the row alone, so a retried task sends every
-    row to the same place. Pass ``hot`` if it is known, or cheaper to find on a stored table than on ``left``.
+    Left rows of a hot key are salted by ``spread_by``, and only the right rows of hot keys are repeated per salt.
+    Pass ``hot`` if it is known, or cheaper to find on a stored table than on ``left``.
 
     The result has the columns of ``left``, then the others of ``right``. Several right tables share one shuffle.
     """
@@ -82,16 +91,13 @@ def spread_join(
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     hot = find_hot_keys(left, key) if hot is None else hot
     tables = [right] if isinstance(right, DataFrame) else right
-    columns = [*left.columns, *(name for table in tables for name in table.columns if name != key)]
-    left_key, right_key = as_column(key), as_column("_right_key")
     tables = [table.withColumnRenamed(key, "_right_key") for table in tables]
+    left_key, right_key = as_column(key), as_column("_right_key")
     condition = F.equal_null(left_key, right_key) if null_safe else left_key == right_key
     if hot.values:
-        salt = F.pmod(F.xxhash64(as_column(spread_by)), F.lit(hot.slices)).cast("int")
         all_salts = F.sequence(F.lit(0), F.when(hot.contain(right_key), hot.slices - 1).otherwise(0))
-        left = left.withColumn("_left_salt", F.when(hot.contain(left_key), salt).otherwise(0))
         tables = [table.withColumn("_right_salt", F.explode(all_salts)) for table in tables]
-        condition &= F.col("_left_salt") == F.col("_right_salt")
+        condition &= hot.salt(key, spread_by) == F.col("_right_salt")
     for table in tables:
         left = left.join(table, condition, how).drop("_right_key", "_right_salt")
-    return left.select(*map(as_column, columns))
+    return left

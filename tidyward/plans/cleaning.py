@@ -2,30 +2,37 @@
 
 The order of the steps decides the result. Repeats are dropped by raw id text; medians and fences are taken after
 that but before orphans go; a child is checked against its cleaned parent, so orphans cascade; control characters are
-removed last. Once the statistics are fitted, cleaning values is row by row, and is done only for the rows that stay.
+removed last.
+
+All that needs no statistics is done in one pass per table and stored, with orphans only flagged. The statistics are
+fitted on the stored amounts, and what then remains to be done is a filter and a projection.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidyward.functions.numbers import whole_number
 from tidyward.operators import columns
 from tidyward.operators.dedup import drop_null_keys, first_per_key
-from tidyward.operators.joins import drop_orphans
+from tidyward.operators.joins import flag_parents
 from tidyward.operators.repair import Repair, apply_repairs, fit_repairs
 from tidyward.operators.skew import HotKeys, find_hot_keys
-from tidyward.plans.hospital import EXAMS, ORDER, PRESCRIPTIONS, TABLES, Table, Tables
+from tidyward.plans.hospital import EXAMS, ORDER, PATIENTS, PRESCRIPTIONS, TABLES, VISITS, Table, Tables
 from tidyward.plans.settings import DEFAULTS, Settings
-from tidyward.session import side_by_side
+from tidyward.session import for_each
+from tidyward.sources.scratch import materialize
 
 # Exam types that stay in upper case.
 ACRONYMS = ("TAC", "PCR", "ECG")
 
+# Tables that are cleaned side by side. Visits need not wait for patients, since cleaning keeps every patient id.
+_WAVES = ((PATIENTS, VISITS), (EXAMS, PRESCRIPTIONS))
+
 # The fitted repairs of one table, by column.
 Repairs = Mapping[str, Repair]
 
@@ -35,28 +42,13 @@ def first_rows(rows: DataFrame, table: Table) -> DataFrame:
     return first_per_key(drop_null_keys(rows, table.key), [table.key], ORDER)
 
 
-def fit_amounts(
-    unique_rows: Mapping[Table, DataFrame], settings: Settings = DEFAULTS, only: Collection[str] | None = None
-) -> dict[Table, Repairs]:
-    """Fit the repairs of all amount columns, or ``only`` some, of typed, de-duplicated tables in shared passes."""
-    requests = []
-    for table, rows in unique_rows.items():
-        names = columns.present(rows, settings.columnas_numericas.get(table.name, ()))
-        rules = {name: settings.repair_rule(name) for name in names if only is None or name in only}
-        requests.append((rows, rules))
-    return dict(zip(unique_rows, fit_repairs(requests)))
-
-
-def type_values(rows: DataFrame, table: Table, settings: Settings = DEFAULTS) -> DataFrame:
-    """Read the dates and amounts of raw rows. Doing so before a shuffle makes the rows narrower."""
-    dated = columns.parse_dates(rows, settings.columnas_fecha.get(table.name, ()))
-    return columns.parse_amounts(dated, settings.columnas_numericas.get(table.name, ()))
-
-
-def clean_values(typed_rows: DataFrame, table: Table, repairs: Repairs, settings: Settings = DEFAULTS) -> DataFrame:
-    """Normalise, repair and fill the values of typed rows. No row is dropped, and the rows may be a stream."""
-    rows = columns.normalize_labels(typed_rows, settings.columnas_categoricas.get(table.name, ()))
-    rows = apply_repairs(rows, repairs)
+def tidy_values(rows: DataFrame, table: Table, settings: Settings = DEFAULTS) -> DataFrame:
+    """Type, normalise and fill raw values; amounts are read but not yet repaired. The rows may be a stream."""
+    rows = (
+        rows.transform(columns.parse_dates, settings.columnas_fecha.get(table.name, ()))
+        .transform(columns.parse_amounts, settings.columnas_numericas.get(table.name, ()))
+        .transform(columns.normalize_labels, settings.columnas_categoricas.get(table.name, ()))
+    )
     if table == EXAMS:
         rows = (
             rows.transform(columns.normalize_acronyms, ["tipo_examen"], ACRONYMS)
@@ -68,55 +60,85 @@ def clean_values(typed_rows: DataFrame, table: Table, repairs: Repairs, settings
     return columns.strip_control_chars(columns.fill_constants(rows, settings.imputacion_categorica))
 
 
-def cleaned_ids(kept_rows: DataFrame, table: Table) -> DataFrame:
-    """The own ids of some raw rows, spelt as in the cleaned table."""
-    return columns.strip_control_chars(kept_rows.select(table.key))
+def amount_columns(rows: DataFrame, table: Table, settings: Settings = DEFAULTS) -> list[str]:
+    """The columns of ``rows`` that hold amounts."""
+    return columns.present(rows, settings.columnas_numericas.get(table.name, ()))
 
 
-@dataclass(frozen=True)
-class Cleaning:
-    """The cleaning of one set of raw tables, with its statistics fitted. All methods only build plans."""
+def fit_amounts(tidy: Mapping[Table, DataFrame], settings: Settings = DEFAULTS) -> dict[Table, Repairs]:
+    """Fit the repairs of all amounts in de-duplicated, tidied and stored tables, in passes that they share."""
+    requests = [
+        (rows, {name: settings.repair_rule(name) for name in amount_columns(rows, table, settings)})
+        for table, rows in tidy.items()
+    ]
+    return dict(zip(tidy, fit_repairs(requests)))
 
-    raw: Tables
-    settings: Settings
-    repairs: Mapping[Table, Repairs]
-    hot_parents: Mapping[Table, HotKeys]
 
-    @classmethod
-    def fit(cls, raw: Tables, settings: Settings = DEFAULTS, tables: Sequence[Table] = TABLES) -> Cleaning:
-        """Fit the amounts of ``tables``, and find the parent ids that hold too many rows for one task."""
-        children = [table for table in TABLES if table.parent and table.name in raw]
-        unique = {table: first_rows(type_values(raw[table.name], table, settings), table) for table in tables}
-        repairs, *hot = side_by_side(
-            next(iter(raw.values())).sparkSession,
-            partial(fit_amounts, unique, settings),
-            *(partial(find_hot_keys, raw[table.name], whole_number(table.parent.key)) for table in children),
-        )
-        return cls(raw, settings, repairs, dict(zip(children, hot)))
+def find_hot_parents(raw: Tables, table: Table) -> HotKeys:
+    """The parent ids that hold too many of the table's rows for one task."""
+    return find_hot_keys(raw[table.name], whole_number(table.parent.key))
+
+
+def screen(raw: Tables, table: Table, cleaned_parent: DataFrame | None = None) -> DataFrame:
+    """The first raw row of each id, with ``has_parent``: whether cleaning keeps it.
 
-    def unique_rows(self, table: Table) -> DataFrame:
-        """The raw rows left after null ids and repeats are dropped."""
-        return first_rows(self.raw[table.name], table)
+    Without ``cleaned_parent``, the parent's ids are derived from the raw tables.
+    """
+    rows = first_rows(raw[table.name], table)
+    if table.parent is None:
+        return rows.withColumn("has_parent", F.lit(True))
+    parent = kept_ids(raw, table.parent) if cleaned_parent is None else cleaned_parent
+    return flag_parents(rows, table.parent.key, parent, ORDER, find_hot_parents(raw, table))
 
-    def kept_rows(self, table: Table) -> DataFrame:
-        """The raw rows that cleaning keeps."""
-        return self._without_orphans(self.unique_rows(table), table)
 
-    def kept_ids(self, table: Table) -> DataFrame:
-        """The own ids of the cleaned table, perhaps repeated or null. Only id columns are read for this."""
-        return cleaned_ids(self.kept_rows(table) if table.parent else self.raw[table.name], table)
+def kept_ids(raw: Tables, table: Table) -> DataFrame:
+    """The own ids of the cleaned table, perhaps repeated or null. Only id columns are read for this."""
+    rows = screen(raw, table).where("has_parent") if table.parent else raw[table.name]
+    return columns.strip_control_chars(rows.select(table.key))
 
-    def cleaned(self, table: Table, cleaned_parent: DataFrame | None = None) -> DataFrame:
-        """The cleaned table. Ids stay text, and each row keeps its order.
 
-        Without a stored ``cleaned_parent``, the parent's ids are derived from the raw tables.
+@dataclass(frozen=True)
+class Cleaning:
+    """Some tables under cleaning: their ``screened`` rows, tidied and stored, and the repairs fitted on those."""
+
+    screened: Mapping[Table, DataFrame]
+    repairs: Mapping[Table, Repairs]
+
+    @classmethod
+    def of(
+        cls,
+        raw: Tables,
+        settings: Settings = DEFAULTS,
+        tables: Collection[Table] = TABLES,
+        *,
+        parents: Mapping[Table, DataFrame] | None = None,
+        only: Collection[str] | None = None,
+        trace: Callable[[Table], Column] | None = None,
+    ) -> Cleaning:
+        """Clean ``tables``.
+
+        Args:
+            parents: tables that are cleaned already. Of other ancestors, ``raw`` must hold at least the ids.
+            only: clean and store just these raw columns.
+            trace: gives a struct over a table's raw columns, which is stored with each row as ``trace``.
         """
-        unique = first_rows(type_values(self.raw[table.name], table, self.settings), table)
-        kept = self._without_orphans(unique, table, cleaned_parent)
-        return clean_values(kept, table, self.repairs[table], self.settings)
-
-    def _without_orphans(self, rows: DataFrame, table: Table, cleaned_parent: DataFrame | None = None) -> DataFrame:
-        if table.parent is None:
-            return rows
-        parent = self.kept_ids(table.parent) if cleaned_parent is None else cleaned_parent
-        return drop_orphans(rows, table.parent.key, parent, ORDER, self.hot_parents[table])
+        screened: dict[Table, DataFrame] = {}
+        kept = dict(parents or {})
+
+        def store(table: Table) -> DataFrame:
+            rows = screen(raw, table, kept.get(table.parent))
+            rows = rows.withColumn("trace", trace(table)) if trace else rows
+            if only is not None:
+                own_id = [table.key] if any(child.parent == table for child in tables) else []
+                rows = rows.drop(*set(raw[table.name].columns).difference(only, own_id))
+            return materialize(tidy_values(rows, table, settings))
+
+        spark = next(iter(raw.values())).sparkSession
+        for wave in _WAVES:
+            kept |= {table: rows.where("has_parent") for table, rows in screened.items()}
+            screened |= for_each(spark, [table for table in wave if table in tables], store)
+        return cls(screened, fit_amounts(screened, settings))
+
+    def cleaned(self, table: Table) -> DataFrame:
+        """The cleaned table. Ids stay text, and each row keeps its order."""
+        return apply_repairs(self.screened[table].where("has_parent").drop("has_parent", "trace"), self.repairs[table])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from datetime import date
 from functools import partial
 
@@ -19,8 +20,11 @@ from tidyward.plans.warehouse import ISSUE_REGISTER, Dataset, Warehouse
 from tidyward.profiling import dates, keys, numeric, structure, text, types
 from tidyward.profiling.cells import Cells, tally
 from tidyward.profiling.numeric import Measure, NumericProfile
-from tidyward.session import for_each
-from tidyward.sources.scratch import small_frame
+from tidyward.session import background
+from tidyward.sources.scratch import small_frame, temporary_tables
+
+# How to build each of some reports, by name.
+Reports = Mapping[str, Callable[[], DataFrame]]
 
 NUMERIC_COLUMNS = (*ID_COLUMNS, *AMOUNT_COLUMNS)
 BIRTH_DATE = ("pacientes", "fecha_nacimiento")
@@ -43,12 +47,13 @@ def raw_age(birth_text: str, today: date) -> Column:
     return age_in_years(mixed_date(birth_text), today)
 
 
-def histogram(cells: Cells, today: date) -> DataFrame:
-    """Histograms of the numeric columns and of patient age."""
+def histogram(cells: Cells, today: date, numeric_values: DataFrame | None = None) -> DataFrame:
+    """Histograms of the numeric columns and of patient age. Pass the ``numeric_values`` if they are already stored."""
     numbers, births = cells.only(NUMERIC_COLUMNS), cells.only([BIRTH_DATE])
-    ages = births.weighted().select("series", raw_age("text", today).alias("value"), "n")
+    values = numeric.numeric_values(numbers) if numeric_values is None else numeric_values
+    ages = births.counts().select("series", raw_age("text", today).alias("value"), "n")
     names = {**numbers.columns, **{series: (table, "edad") for series, (table, _) in births.columns.items()}}
-    return numeric.histogram(numeric.numeric_values(numbers).union(ages), names)
+    return numeric.histogram(values.union(ages), names)
 
 
 def business_range_audit(cells: Cells, today: date) -> DataFrame:
@@ -104,27 +109,26 @@ def issue_register(cells: Cells, categorical_profile: DataFrame | None = None) -
     )
 
 
-def _reports(cells: Cells, today: date, settings: Settings) -> dict[str, Callable[[], DataFrame]]:
-    raw, numbers, days = cells.tables, cells.only(NUMERIC_COLUMNS), cells.only(DATE_COLUMNS)
-    distributions = NumericProfile.of(numbers)
-    z_limit, multiplier = settings.umbral_outliers_z, settings.umbral_outliers_iqr
+def _row_reports(raw: Tables) -> Reports:
+    return {
+        "duplicate_profile": partial(keys.duplicate_profile, raw, KEYS, ORDER),
+        "duplicate_key_rows": partial(keys.duplicate_key_rows, raw, KEYS, ORDER),
+        "structure_profile": partial(structure.structure_profile, raw, ORDER),
+        "head_tail": partial(structure.head_tail, raw, ORDER),
+    }
+
+
+def _cell_reports(cells: Cells, today: date) -> Reports:
+    days = cells.only(DATE_COLUMNS)
     return {
         "categorical_profile": partial(text.categorical_profile, cells),
+        "type_suggestions": partial(types.type_suggestions, cells),
         "top_values": partial(text.top_values, cells),
         "value_distribution": partial(text.value_distribution, cells),
         "string_quality": partial(text.string_quality, cells),
-        "type_suggestions": partial(types.type_suggestions, cells),
-        "histogram": partial(histogram, cells, today),
-        "duplicate_profile": partial(keys.duplicate_profile, raw, KEYS, ORDER),
-        "duplicate_key_rows": partial(keys.duplicate_key_rows, raw, KEYS, ORDER),
         "orphan_report": partial(keys.orphan_report, cells, PARENT_IDS),
-        "structure_profile": partial(structure.structure_profile, raw, ORDER),
-        "head_tail": partial(structure.head_tail, raw, ORDER),
         "null_profile": partial(structure.null_profile, cells),
-        "numeric_parse_audit": partial(numeric.numeric_parse_audit, numbers),
-        "numeric_summary": distributions.summary,
-        "outlier_counts": partial(distributions.outlier_counts, z_limit, multiplier),
-        "box_stats": partial(distributions.box_stats, multiplier),
+        "numeric_parse_audit": partial(numeric.numeric_parse_audit, cells.only(NUMERIC_COLUMNS)),
         "business_range_audit": partial(business_range_audit, cells, today),
         "date_format_census": partial(dates.date_format_census, days),
         "date_profile": partial(dates.date_profile, days, today),
@@ -132,16 +136,37 @@ def _reports(cells: Cells, today: date, settings: Settings) -> dict[str, Callabl
     }
 
 
+def _distribution_reports(cells: Cells, today: date, settings: Settings) -> Reports:
+    profile = NumericProfile.of(cells.only(NUMERIC_COLUMNS))
+    return {
+        "histogram": partial(histogram, cells, today, profile.values),
+        "numeric_summary": profile.summary,
+        "outlier_counts": partial(profile.outlier_counts, settings.umbral_outliers_z, settings.umbral_outliers_iqr),
+        "box_stats": partial(profile.box_stats, settings.umbral_outliers_iqr),
+    }
+
+
 def explore(raw: Tables, warehouse: Warehouse, today: date, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
     """Profile the raw tables from every angle, replace the stored reports, and return them by name.
 
     The distinct texts of every column are counted once; most reports read those counts instead of the tables.
     """
-    cells = Cells.of(raw, ORDER).with_stored_counts()
-    reports = _reports(cells, today, settings)
-    stored = for_each(warehouse.spark, reports, lambda name: warehouse.write(Dataset(name), reports[name]()))
-    issues = warehouse.write(ISSUE_REGISTER, issue_register(cells, stored["categorical_profile"]))
-    return {**stored, ISSUE_REGISTER.name: issues}
+    writes: dict[str, Future] = {}
+
+    def write(dataset: Dataset, build: Callable[[], DataFrame]) -> DataFrame:
+        return warehouse.write(dataset, build())
+
+    with temporary_tables(warehouse.spark), background(warehouse.spark) as start:
+
+        def publish(reports: Reports) -> None:
+            writes.update({name: start(partial(write, Dataset(name), build)) for name, build in reports.items()})
+
+        publish(_row_reports(raw))
+        cells = Cells.of(raw, ORDER).with_stored_counts()
+        publish(_cell_reports(cells, today))
+        publish(_distribution_reports(cells, today, settings))
+        issues = warehouse.write(ISSUE_REGISTER, issue_register(cells, writes["categorical_profile"].result()))
+    return {**{name: written.result() for name, written in writes.items()}, ISSUE_REGISTER.name: issues}
 
 
 def report_sizes(reports: Mapping[str, DataFrame]) -> DataFrame:

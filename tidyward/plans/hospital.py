@@ -91,18 +91,21 @@ FEED = "consultas_nuevas"
 FEED_SCHEMA = ", ".join([f"{ORDER} bigint", "recibido timestamp", *(f"{name} string" for name in VISIT_COLUMNS)])
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, line_breaks: bool = True) -> DataFrame:
     """Read ``<name>.parquet``, which must have the order column, or else the raw export ``<name>.csv``.
 
-    An export is parsed once into the shared folder, which also fixes its row numbers.
+    An export is parsed once into the shared folder, which also fixes its row numbers. See ``read_export`` for
+    ``line_breaks``.
     """
     if files.exists(spark, f"{folder}/{name}.parquet"):
         return spark.read.parquet(f"{folder}/{name}.parquet")
     if files.exists(spark, f"{folder}/{name}.csv"):
-        return materialize(read_export(spark, f"{folder}/{name}.csv", ORDER))
+        return materialize(read_export(spark, f"{folder}/{name}.csv", ORDER, line_breaks))
     raise MissingDataset(f"{folder} has neither {name}.parquet nor {name}.csv")
 
 
-def read_raw(spark: SparkSession, folder: str, tables: Sequence[Table] = TABLES) -> dict[str, DataFrame]:
+def read_raw(
+    spark: SparkSession, folder: str, tables: Sequence[Table] = TABLES, line_breaks: bool = True
+) -> dict[str, DataFrame]:
     """Read the raw tables in ``folder``."""
-    return for_each(spark, (table.name for table in tables), lambda name: read_table(spark, folder, name))
+    return for_each(spark, (table.name for table in tables), lambda name: read_table(spark, folder, name, line_breaks))

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -44,7 +44,7 @@ class Task:
     name: str
     target: str
     output: str
-    learner: Estimator
+    learner: LinearRegression | LogisticRegression
     score: Column
     categories: Sequence[str]
 
@@ -53,7 +53,18 @@ def _model_inputs(categories: Sequence[str]) -> dict[str, Column]:
     """Categories as ``column=value`` tokens, where null is a value and unseen ones are ignored, and a usable age."""
     tokens = F.array(*(F.concat_ws("=", F.lit(name), name) for name in categories))
     age = F.col("edad")
-    return {"tokens": tokens, "age": F.when((age >= AGE_EDGES[0]) & (age < AGE_EDGES[-1]), age).otherwise(0.0)}
+    return {"tokens": tokens, "age": F.when((age >= AGE_EDGES[0]) & (age < AGE_EDGES[-1]), F.rint(age)).otherwise(0.0)}
+
+
+def _weighted_examples(task: Task, training: DataFrame) -> DataFrame:
+    """Merge rows with equal inputs into one of greater weight, so that the learner's passes do not grow with the data.
+
+    The fit stays the same if a regression gets their mean target and a classifier gets one row per class.
+    """
+    weight = F.count("*").alias("weight")
+    if isinstance(task.learner, LogisticRegression):
+        return training.groupBy("tokens", "age", task.target).agg(weight)
+    return training.groupBy("tokens", "age").agg(F.avg(task.target).alias(task.target), weight)
 
 
 def held_out_errors(scored: DataFrame, target: str, output: str) -> DataFrame:
@@ -74,7 +85,7 @@ def _learn(task: Task, visits: DataFrame, test_from: date, warehouse: Warehouse)
     held_out = F.coalesce(F.col("fecha") >= test_from, F.lit(False)).alias("held_out")
     stored = materialize(visits.select(*ROW_KEY, held_out, task.target, *task.categories, "edad"))
     rows = stored.withColumns(_model_inputs(task.categories))
-    training = rows.where(~F.col("held_out"))
+    training = materialize(_weighted_examples(task, rows.where(~F.col("held_out"))))
     if training.isEmpty():
         scored = rows.withColumn(task.output, F.lit(None).cast("double"))
     else:
@@ -94,7 +105,7 @@ def _learn(task: Task, visits: DataFrame, test_from: date, warehouse: Warehouse)
 
 def visit_cost_model(features: DataFrame, test_from: date, warehouse: Warehouse) -> DataFrame:
     """Predict a visit's cost from its specialty and its patient's traits, by ridge regression."""
-    learner = LinearRegression(labelCol="costo", regParam=1e-3, solver="normal")
+    learner = LinearRegression(labelCol="costo", weightCol="weight", regParam=1e-3, solver="normal")
     task = Task("visit_cost_model", "costo", "prediction", learner, F.col("prediction"), CATEGORICAL_INPUTS)
     return _learn(task, features.where(F.isnotnull("costo")), test_from, warehouse)
 
@@ -102,13 +113,22 @@ def visit_cost_model(features: DataFrame, test_from: date, warehouse: Warehouse)
 def abnormal_result_model(features: DataFrame, test_from: date, warehouse: Warehouse) -> DataFrame:
     """Predict how likely a visit with exams is to get the high-result flag, by logistic regression."""
     target = "resultado_fuera_rango"
-    learner = LogisticRegression(labelCol=target, regParam=1e-3, tol=1e-4)
+    learner = LogisticRegression(labelCol=target, weightCol="weight", regParam=1e-3, tol=1e-4)
     probability = or_zero(F.get(vector_to_array(F.col("probability")), 1))
     task = Task("abnormal_result_model", target, "probability", learner, probability, (*CATEGORICAL_INPUTS, "exams"))
     visits = features.where("n_examenes > 0").withColumn("exams", F.least("n_examenes", F.lit(MANY_EXAMS)))
     return _learn(task, visits, test_from, warehouse)
 
 
+def _fit_segments(points: DataFrame, n_segments: int) -> KMeansModel:
+    k_means = KMeans(k=n_segments, predictionCol="segment", seed=0, tol=1e-2)
+    model = k_means.fit(points)
+    if len(model.clusterCenters()) == n_segments:
+        return model
+    # Where few points differ, the usual two steps of seeding can overlook some of them.
+    return k_means.setInitSteps(2 * n_segments).fit(points)
+
+
 def visit_segments(features: DataFrame, warehouse: Warehouse, n_segments: int = N_SEGMENTS) -> DataFrame:
     """Split the visits by k-means on their scaled columns, and store each segment's mean and size.
 
@@ -120,7 +140,7 @@ def visit_segments(features: DataFrame, warehouse: Warehouse, n_segments: int =
     if points.isEmpty():
         assigned = points.withColumn("segment", F.lit(0))
     else:
-        assigned = KMeans(k=n_segments, predictionCol="segment", seed=0, tol=1e-2).fit(points).transform(points)
+        assigned = _fit_segments(points, n_segments).transform(points)
     means = warehouse.write(
         SEGMENT_MEANS,
         assigned.groupBy("segment").agg(F.count("*").alias("n_rows"), *(F.avg(a).alias(f"mean_{a}") for a in axes)),

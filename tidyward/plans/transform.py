@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyward.functions.dates import age_in_years
-from tidyward.functions.names import as_column
-from tidyward.functions.numbers import or_zero, rounded, whole_number
-from tidyward.operators.columns import coerce_keys, empty_text_to_null, present
-from tidyward.operators.dedup import drop_null_keys
+from tidyward.functions.names import as_column, quoted
+from tidyward.functions.numbers import or_zero, rounded
+from tidyward.operators.columns import coerce_keys, empty_text_to_null, present, rewrite
 from tidyward.operators.features import LabelCodes, OneHot, Scaler, bin_labels, threshold_flag
-from tidyward.operators.joins import attach_rollups, rollup, with_group_totals
+from tidyward.operators.joins import attach_rollups, rollup, store_with_group_totals, with_group_totals
+from tidyward.operators.repair import apply_repairs
 from tidyward.operators.skew import HotKeys, find_hot_keys, spread_join
-from tidyward.plans.cleaning import clean_values, first_rows, fit_amounts, type_values
-from tidyward.plans.hospital import EXAMS, ORDER, PATIENTS, PRESCRIPTIONS, UNKNOWN, VISITS, Table, Tables
+from tidyward.plans.cleaning import amount_columns, first_rows, fit_amounts, tidy_values
+from tidyward.plans.hospital import EXAMS, ORDER, PATIENTS, PRESCRIPTIONS, TABLES, UNKNOWN, VISITS, Table, Tables
 from tidyward.plans.settings import DEFAULTS, Settings
 from tidyward.plans.warehouse import PATIENT_ORDER, ROW_KEY
 from tidyward.session import for_each, side_by_side
@@ -28,21 +28,13 @@ from tidyward.sources.scratch import materialize
 VISIT_KEYS = (VISITS.key, PATIENTS.key)
 PATIENT_TRAITS = ("fecha_nacimiento", "genero", "prevision", "comuna")
 
-# What integration reads of the three tables that it joins to the visits, besides their order and own id.
+# What integration reads of the three tables that it joins to the visits.
 JOINED_COLUMNS = {
-    PATIENTS: PATIENT_TRAITS,
+    PATIENTS: (ORDER, PATIENTS.key, *PATIENT_TRAITS),
     EXAMS: (VISITS.key, "resultado"),
     PRESCRIPTIONS: (VISITS.key, "costo_unitario"),
 }
 
-# The repaired amounts that derived columns draw on.
-AMOUNTS_BEHIND = {
-    "resultado_promedio": ("resultado",),
-    "resultado_fuera_rango": ("resultado",),
-    "costo_medicamentos": ("costo_unitario",),
-    "costo_total": ("costo", "costo_unitario"),
-}
-
 # Age bands in years; each includes its lower edge.
 AGE_EDGES = (0, 18, 35, 60, 80, 120)
 AGE_BANDS = ("Pediátrico", "Joven", "Adulto", "Adulto mayor", "Longevo")
@@ -53,11 +45,28 @@ HIGH_RESULT = 200
 VISIT_YEAR = "año_consulta"
 VISIT_MONTH = "mes_consulta"
 
+# The columns that ``derive_features`` and ``add_patient_totals`` add.
+DERIVED_COLUMNS = ("edad", "grupo_etario", "costo_total", "resultado_fuera_rango", VISIT_YEAR, VISIT_MONTH)
+PATIENT_TOTALS = ("gasto_total_paciente", "n_consultas_paciente", "costo_promedio_consulta")
+
+# The amounts and visit columns that other columns are computed from.
+COMPUTED_FROM = {
+    "resultado_promedio": ("resultado",),
+    "resultado_fuera_rango": ("resultado",),
+    "costo_medicamentos": ("costo_unitario",),
+    "costo_total": ("costo", "costo_unitario"),
+    VISIT_YEAR: ("fecha",),
+    VISIT_MONTH: ("fecha",),
+}
+
 # The columns that are standardised, given codes, and given one-hot flags.
 SCALED_COLUMNS = ("costo", "resultado_promedio", "costo_total", "edad", "costo_medicamentos")
 CODED_COLUMNS = ("genero", "prevision")
 FLAGGED_COLUMNS = ("especialidad", "grupo_etario")
 
+# The ids that hold too many visits for one task, by id column.
+HotIds = Mapping[str, HotKeys]
+
 
 def patient_traits(patients: DataFrame) -> DataFrame:
     """What a cleaned patient row adds to a visit, by whole-number id."""
@@ -77,10 +86,10 @@ def prescription_totals(prescriptions: DataFrame) -> DataFrame:
     return rollup(coerce_keys(prescriptions, [VISITS.key]), VISITS.key, measures)
 
 
-def find_hot_ids(visits: DataFrame) -> dict[str, HotKeys]:
-    """For both id columns of a stored visit table, the ids that hold too many rows for one task."""
-    keyed = drop_null_keys(visits, VISITS.key)
-    return for_each(visits.sparkSession, VISIT_KEYS, lambda key: find_hot_keys(keyed, whole_number(key)))
+def find_hot_ids(visits: DataFrame) -> HotIds:
+    """Find the hot visit and patient ids of a stored visit table."""
+    keyed = coerce_keys(visits, VISIT_KEYS)
+    return for_each(visits.sparkSession, VISIT_KEYS, partial(find_hot_keys, keyed))
 
 
 @dataclass(frozen=True)
@@ -98,7 +107,7 @@ class VisitContext:
             patient_traits(cleaned[PATIENTS]), exam_totals(cleaned[EXAMS]), prescription_totals(cleaned[PRESCRIPTIONS])
         )
 
-    def integrate(self, visits: DataFrame, hot: Mapping[str, HotKeys]) -> DataFrame:
+    def integrate(self, visits: DataFrame, hot: HotIds) -> DataFrame:
         """One row per visit and patient row with its id, with the totals of its exams and prescriptions.
 
         A cleaned visit always has a patient. Visits that have none drop out here, as do the children of no visit.
@@ -111,32 +120,50 @@ class VisitContext:
         return joined.select(*map(as_column, in_order))
 
 
-def type_for_joining(rows: DataFrame, table: Table, settings: Settings = DEFAULTS) -> DataFrame:
-    """Type raw rows, including their parent id, which is read from the raw text as the orphan check reads it."""
-    return coerce_keys(type_values(rows, table, settings), [table.parent.key] if table.parent else [])
+def tidy_for_joining(rows: DataFrame, table: Table, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tidy raw rows and make their ids whole numbers. The parent id is read untidied, as the orphan check reads it."""
+    linked = coerce_keys(rows, [table.parent.key] if table.parent else [])
+    return coerce_keys(tidy_values(linked, table, settings), [table.key])
+
+
+def repair_for_joining(
+    tidy: Mapping[Table, DataFrame], settings: Settings = DEFAULTS
+) -> tuple[dict[Table, DataFrame], HotIds]:
+    """Repair the amounts of tidied and stored tables, and find the hot ids of the visits among them."""
+    visits = tidy[VISITS]
+    repairs, hot = side_by_side(visits.sparkSession, partial(fit_amounts, tidy, settings), partial(find_hot_ids, visits))
+    return {table: apply_repairs(rows, repairs[table]) for table, rows in tidy.items()}, hot
 
 
 def prepare_joins(
-    raw: Tables, settings: Settings = DEFAULTS, amounts: Collection[str] | None = None
-) -> tuple[dict[Table, DataFrame], dict[str, HotKeys]]:
+    raw: Tables, settings: Settings = DEFAULTS, only: Collection[str] | None = None
+) -> tuple[dict[Table, DataFrame], HotIds]:
     """The four tables cleaned but for their orphans, which the joins drop anyway, and the hot ids of the visits.
 
-    Given ``amounts``, only those are repaired.
+    Each table is de-duplicated once, and stored if something is fitted on it. Given ``only``, other columns of the
+    visits are left out and other amounts are not repaired.
     """
+
+    def wanted(names: Sequence[str]) -> list[str]:
+        return [name for name in names if only is None or name in (*only, ORDER, *VISIT_KEYS)]
+
     visits = raw[VISITS.name]
-    needed = {VISITS: visits}
-    for table, names in JOINED_COLUMNS.items():
-        needed[table] = raw[table.name].select(ORDER, table.key, *present(raw[table.name], names))
-    unique = {table: first_rows(type_for_joining(rows, table, settings), table) for table, rows in needed.items()}
-    repairs, hot = side_by_side(
-        visits.sparkSession, partial(fit_amounts, unique, settings, amounts), partial(find_hot_ids, visits)
-    )
-    return {table: clean_values(rows, table, repairs[table], settings) for table, rows in unique.items()}, hot
+    read = {**JOINED_COLUMNS, VISITS: wanted(visits.columns)}
+    fitted = [table for table in TABLES if table == VISITS or wanted(amount_columns(raw[table.name], table, settings))]
+
+    def prepare(table: Table) -> DataFrame:
+        unique = first_rows(raw[table.name], table)
+        rows = tidy_for_joining(unique.select(*map(quoted, present(unique, read[table]))), table, settings)
+        return materialize(rows) if table in fitted else rows
+
+    tidy = for_each(visits.sparkSession, TABLES, prepare)
+    repaired, hot = repair_for_joining({table: tidy[table] for table in fitted}, settings)
+    return tidy | repaired, hot
 
 
-def integrate_raw(raw: Tables, settings: Settings = DEFAULTS) -> DataFrame:
-    """Clean and integrate the raw tables in one plan, without storing the cleaned tables."""
-    tables, hot = prepare_joins(raw, settings)
+def integrate_raw(raw: Tables, settings: Settings = DEFAULTS, only: Collection[str] | None = None) -> DataFrame:
+    """Clean and integrate the raw tables without writing the cleaned tables. See ``prepare_joins`` for ``only``."""
+    tables, hot = prepare_joins(raw, settings, only)
     return VisitContext.of(tables).integrate(tables[VISITS], hot)
 
 
@@ -146,15 +173,20 @@ def age_band(age: Column) -> Column:
 
 
 def derive_features(integrated: DataFrame, today: date) -> DataFrame:
-    """Add age as of ``today``, age band, total cost, the high-result flag, and year and month of the visit."""
-    birth = F.col("fecha_nacimiento") if "fecha_nacimiento" in integrated.columns else F.lit(None)
-    calendar = {VISIT_YEAR: F.year("fecha"), VISIT_MONTH: F.month("fecha")} if "fecha" in integrated.columns else {}
+    """Add age as of ``today``, age band, total cost, the high-result flag, and year and month of the visit.
+
+    A column that the table lacks counts as null.
+    """
+    birth, day, cost = (
+        F.col(name) if name in integrated.columns else F.lit(None) for name in ("fecha_nacimiento", "fecha", "costo")
+    )
     return integrated.withColumn("edad", age_in_years(birth, today)).withColumns(
         {
             "grupo_etario": age_band(F.col("edad")),
-            "costo_total": or_zero("costo") + or_zero("costo_medicamentos"),
+            "costo_total": or_zero(cost) + or_zero("costo_medicamentos"),
             "resultado_fuera_rango": threshold_flag(F.col("resultado_promedio"), HIGH_RESULT),
-            **calendar,
+            VISIT_YEAR: F.year(day),
+            VISIT_MONTH: F.month(day),
         }
     )
 
@@ -162,11 +194,11 @@ def derive_features(integrated: DataFrame, today: date) -> DataFrame:
 def featurise_raw(
     raw: Tables, today: date, settings: Settings = DEFAULTS, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Clean, integrate and featurise in one plan. Given ``columns``, only what those need is fitted and read."""
-    amounts = None if columns is None else {name for wanted in columns for name in AMOUNTS_BEHIND.get(wanted, [wanted])}
-    tables, hot = prepare_joins(raw, settings, amounts)
-    features = derive_features(VisitContext.of(tables).integrate(tables[VISITS], hot), today)
-    return features if columns is None else features.select(*columns)
+    """Clean, integrate and featurise. Given ``columns``, only what those need is read, stored and fitted."""
+    if columns is None:
+        return derive_features(integrate_raw(raw, settings), today)
+    sources = {source for name in columns for source in COMPUTED_FROM.get(name, [name])}
+    return derive_features(integrate_raw(raw, settings, sources), today).select(*columns)
 
 
 def scale(features: DataFrame) -> DataFrame:
@@ -179,49 +211,60 @@ def fit_codes(features: DataFrame) -> LabelCodes:
     return LabelCodes.fit(features, CODED_COLUMNS, UNKNOWN)
 
 
+def fit_flags(features: DataFrame) -> OneHot:
+    """Find the specialties and age bands that get a flag."""
+    return OneHot.fit(features, FLAGGED_COLUMNS)
+
+
 def encode(features: DataFrame) -> DataFrame:
     """Add the codes, and one boolean column per specialty and age band."""
-    codes, one_hot = side_by_side(
-        features.sparkSession, partial(fit_codes, features), partial(OneHot.fit, features, FLAGGED_COLUMNS)
-    )
+    codes, one_hot = side_by_side(features.sparkSession, partial(fit_codes, features), partial(fit_flags, features))
     return one_hot.as_columns(codes.transform(features, ORDER))
 
 
-def add_patient_totals(features: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def _patient_measures() -> dict[str, Column]:
+    return dict(zip(PATIENT_TOTALS, (F.sum("costo_total"), F.count(VISITS.key), F.avg("costo_total"))))
+
+
+def _round_mean_cost(visits: DataFrame) -> DataFrame:
+    return rewrite(visits, ["costo_promedio_consulta"], lambda name: rounded(F.col(name), 2))
+
+
+def add_patient_totals(features: DataFrame) -> DataFrame:
     """Add to each visit its patient's total spending, number of visits and mean cost."""
-    measures = {
-        "gasto_total_paciente": F.sum("costo_total"),
-        "n_consultas_paciente": F.count(VISITS.key),
-        "costo_promedio_consulta": rounded(F.avg("costo_total"), 2),
-    }
-    return with_group_totals(features, PATIENTS.key, measures, ORDER, hot)
+    return _round_mean_cost(with_group_totals(features, PATIENTS.key, _patient_measures(), ORDER))
 
 
 @dataclass(frozen=True)
 class FinalTable:
-    """The model-ready table, which can give its one-hot flags as columns or as arrays."""
+    """The model-ready table as a projection of stored rows, which can give its one-hot flags as columns or arrays."""
 
     coded: DataFrame
     one_hot: OneHot
-    hot_patients: HotKeys
 
     @classmethod
-    def of(cls, features: DataFrame) -> FinalTable:
-        """Store the featurised visits once, then fit scaling, codes and flags on the few columns each needs."""
-        features = materialize(features)
-        scaled, codes, one_hot, hot_patients = side_by_side(
-            features.sparkSession,
-            partial(scale, features),
-            partial(fit_codes, features),
-            partial(OneHot.fit, features, FLAGGED_COLUMNS),
-            partial(find_hot_keys, features, PATIENTS.key),
-        )
-        return cls(codes.transform(scaled, ORDER), one_hot, hot_patients)
+    def of(cls, context: VisitContext, visits: DataFrame, hot: HotIds, today: date) -> FinalTable:
+        """Store the featurised visits with their patient's totals, then fit scaling, codes and flags on them."""
+        features = derive_features(context.integrate(visits, hot), today)
+        stored = store_with_group_totals(features, PATIENTS.key, _patient_measures(), ORDER, hot[PATIENTS.key])
+        fits = (partial(fit, stored) for fit in (scale, fit_codes, fit_flags))
+        scaled, codes, one_hot = side_by_side(visits.sparkSession, *fits)
+        return cls(codes.transform(_round_mean_cost(scaled), ORDER), one_hot)
+
+    @classmethod
+    def from_raw(cls, raw: Tables, today: date, settings: Settings = DEFAULTS) -> FinalTable:
+        """Clean, integrate and featurise the raw tables without writing the datasets in between."""
+        tables, hot = prepare_joins(raw, settings)
+        return cls.of(VisitContext.of(tables), tables[VISITS], hot, today)
 
     def with_flag_columns(self) -> DataFrame:
         """The table as it is exported, with columns such as ``grupo_etario_Adulto mayor``."""
-        return add_patient_totals(self.one_hot.as_columns(self.coded), self.hot_patients)
+        return self._totals_last(self.one_hot.as_columns(self.coded))
 
     def with_flag_arrays(self) -> DataFrame:
         """The table under a schema that does not depend on the data."""
-        return add_patient_totals(self.one_hot.as_arrays(self.coded), self.hot_patients)
+        return self._totals_last(self.one_hot.as_arrays(self.coded))
+
+    @staticmethod
+    def _totals_last(table: DataFrame) -> DataFrame:
+        return table.select(*map(as_column, sorted(table.columns, key=lambda name: name in PATIENT_TOTALS)))

@@ -22,11 +22,16 @@ def tally(condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, F.col("n"))))
 
 
+def per_series(constants: Mapping[int, str | float], data_type: str) -> Column:
+    """The constant that is listed for a row's ``series``."""
+    listed = [constants.get(series) for series in range(max(constants, default=0) + 1)]
+    return F.get(F.lit(listed).cast(f"array<{data_type}>"), "series")
+
+
 def with_names(report: DataFrame, columns: Mapping[int, ColumnRef]) -> DataFrame:
     """Replace the number in ``series`` by a leading ``table_name`` and ``column_name``."""
-    by_series = [columns.get(series, ("", "")) for series in range(max(columns, default=0) + 1)]
-    tables, names = (F.get(F.lit(list(texts)), "series") for texts in zip(*by_series))
-    return report.select(tables.alias("table_name"), names.alias("column_name"), "*").drop("series")
+    table, name = (per_series({series: ref[part] for series, ref in columns.items()}, "string") for part in (0, 1))
+    return report.select(table.alias("table_name"), name.alias("column_name"), "*").drop("series")
 
 
 @dataclass(frozen=True)

@@ -8,14 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyward.functions.numbers import first_number, or_zero, plain_number
+from tidyward.functions.numbers import first_number, is_ordinary_decimal, or_zero, plain_number
 from tidyward.operators.columns import stack
 from tidyward.operators.distributions import Distributions
 from tidyward.operators.outliers import Z_LIMIT
 from tidyward.operators.repair import IQR_MULTIPLIER, QUARTILES, fences
-from tidyward.profiling.cells import Cells, ColumnRef, tally, with_names
+from tidyward.profiling.cells import Cells, ColumnRef, per_series, tally, with_names
 from tidyward.profiling.text import most_frequent_texts
-from tidyward.sources.scratch import materialize, small_frame
+from tidyward.sources.scratch import materialize
 
 UNPARSEABLE_EXAMPLES = 5
 HISTOGRAM_BINS = 30
@@ -52,18 +52,11 @@ def numeric_parse_audit(cells: Cells, n_examples: int = UNPARSEABLE_EXAMPLES) ->
 def numeric_values(cells: Cells) -> DataFrame:
     """``series, value, n``, stored, under the reading that ``numeric_parse_audit`` reports for each column.
 
-    Which reading applies is known only after a whole scan, so that scan stores both wherever they differ.
+    Which reading applies is known only after a whole scan, so that scan stores both wherever they may differ.
     """
-    plain, extracted = plain_number("text"), first_number("text")
-    differs = _unparseable() | ~F.equal_null(plain, extracted)
-    readings = materialize(
-        cells.weighted().select(
-            "series",
-            "n",
-            plain.alias("plain"),
-            F.when(differs, F.struct(extracted.alias("value"))).alias("extracted"),
-        )
-    )
+    other = F.when(~is_ordinary_decimal("text"), F.struct(first_number("text").alias("value")))
+    both = cells.weighted().select("series", "n", plain_number("text").alias("plain"), other.alias("extracted"))
+    readings = materialize(both)
     has_other = F.isnotnull("extracted")
     forced = readings.where(has_other & F.isnull("plain")).select("series").distinct().collect()
     is_forced = F.col("series").isin([row.series for row in forced])
@@ -75,12 +68,15 @@ def numeric_values(cells: Cells) -> DataFrame:
 class NumericProfile:
     """Stored numeric series with their mean and exact quartiles, shared by the reports below.
 
-    A series without values appears in no report.
+    The four figures are expressions of ``series``. A series without values appears in no report.
     """
 
     columns: Mapping[int, ColumnRef]
     values: DataFrame
-    centres: DataFrame
+    mean: Column
+    q1: Column
+    median: Column
+    q3: Column
 
     @classmethod
     def of(cls, cells: Cells) -> NumericProfile:
@@ -92,63 +88,53 @@ class NumericProfile:
         """Profile a stored table of ``series, value, n``."""
         values = values.where(F.isnotnull("value"))
         spread = Distributions(values)
-        centres = small_frame(
-            values.sparkSession,
-            [(i, spread.mean(i), *found) for i, found in spread.quantiles(list(QUARTILES.values())).items()],
-            "series int, mean_value double, q1 double, median_value double, q3 double",
-        )
-        return cls(columns, values, centres)
+        centres = {i: (spread.mean(i), *found) for i, found in spread.quantiles(list(QUARTILES.values())).items()}
+        figures = (per_series({i: found[place] for i, found in centres.items()}, "double") for place in range(4))
+        return cls(columns, values, *figures)
 
-    def _beside(self, figures: DataFrame) -> DataFrame:
-        """The values, each with the one row of ``figures`` for its series."""
-        return self.values.join(F.broadcast(figures), "series")
+    def _report(self, *measures: Column) -> DataFrame:
+        return with_names(self.values.groupBy("series").agg(*measures), self.columns)
 
-    def _spread(self) -> DataFrame:
-        distance = F.col("value") - F.col("mean_value")
+    def _deviation(self, degrees_lost: int) -> Column:
+        distance = F.col("value") - self.mean
         squares = F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.sum(distance * distance * F.col("n")))
-        per_series = self._beside(self.centres).groupBy("series")
-        return per_series.agg(
-            *(F.first(name).alias(name) for name in ("mean_value", "q1", "median_value", "q3")),
-            F.sum("n").alias("n_values"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            squares.alias("squares"),
-        )
+        return F.sqrt(F.try_divide(squares, F.sum("n") - degrees_lost))
 
     def summary(self) -> DataFrame:
         """Per column: count, range, mean, exact median and sample standard deviation."""
-        sample_sd = F.sqrt(F.try_divide("squares", F.col("n_values") - 1))
-        report = self._spread().select(
-            "series", "n_values", "min_value", "max_value", "mean_value", "median_value", sample_sd.alias("sample_sd")
+        return self._report(
+            F.sum("n").alias("n_values"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            self.mean.alias("mean_value"),
+            self.median.alias("median_value"),
+            self._deviation(1).alias("sample_sd"),
         )
-        return with_names(report, self.columns)
 
     def outlier_counts(self, z_limit: float = Z_LIMIT, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
         """Per column: the values beyond ``z_limit`` population deviations, and those beyond the quartile fences."""
-        value, deviation = F.col("value"), F.sqrt(F.col("squares") / F.col("n_values"))
-        far = (deviation > 0) & (F.abs(value - F.col("mean_value")) > deviation * z_limit)
-        per_series = self._beside(self._spread()).groupBy("series")
-        report = per_series.agg(
+        deviation = per_series(dict(self.values.groupBy("series").agg(self._deviation(0)).collect()), "double")
+        value = F.col("value")
+        return self._report(
             F.sum("n").alias("n_values"),
-            tally(far).alias("n_z_outliers"),
-            tally(~value.between(*fences(F.col("q1"), F.col("q3"), multiplier))).alias("n_iqr_outliers"),
+            tally((deviation > 0) & (F.abs(value - self.mean) > deviation * z_limit)).alias("n_z_outliers"),
+            tally(~value.between(*fences(self.q1, self.q3, multiplier))).alias("n_iqr_outliers"),
         )
-        return with_names(report, self.columns)
 
     def box_stats(self, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
         """Per column: quartiles, whiskers (the extreme values within the fences) and the counts beyond them."""
         value = F.col("value")
-        low, high = fences(F.col("q1"), F.col("q3"), multiplier)
+        low, high = fences(self.q1, self.q3, multiplier)
         inside = F.when(value.between(low, high), value)
-        per_series = self._beside(self.centres).groupBy("series")
-        report = per_series.agg(
-            *(F.first(name).alias(name) for name in ("q1", "median_value", "q3")),
+        return self._report(
+            self.q1.alias("q1"),
+            self.median.alias("median_value"),
+            self.q3.alias("q3"),
             F.min(inside).alias("whisker_low"),
             F.max(inside).alias("whisker_high"),
             tally(value < low).alias("n_below"),
             tally(value > high).alias("n_above"),
         )
-        return with_names(report, self.columns)
 
 
 def histogram(values: DataFrame, columns: Mapping[int, ColumnRef], n_bins: int = HISTOGRAM_BINS) -> DataFrame:

@@ -5,14 +5,14 @@ Texts are counted first and normalised afterwards, so a label is title-cased onc
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyward.functions.numbers import percent
 from tidyward.functions.text import CONTROL, SPACE, clean_label, fingerprint, label, repair_encoding, strip
 from tidyward.operators.ordering import in_position_order, top_per_group
 from tidyward.operators.sketches import distinct_sketch
-from tidyward.profiling.cells import Cells, ColumnRef, tally
+from tidyward.profiling.cells import Cells, tally
 from tidyward.sources.scratch import materialize
 
 # A column with at most this many distinct raw texts has low cardinality.
@@ -26,8 +26,8 @@ ODD_CHARACTER = rf"[^\p{{L}}\p{{N}}{SPACE}_\-./,+()]"
 
 
 def _normalized() -> Column:
-    """The cell's label. Most distinct texts are ids, dates and amounts, which have no letters and are only stripped."""
-    return F.when(F.col("text").rlike(r"^\P{L}*+\z"), strip("text")).otherwise(label("text"))
+    """The cell's label. Most distinct texts are ids, dates and amounts, whose digits and punctuation stay as they are."""
+    return F.when(F.col("text").rlike(r"^[!-@]*\z"), F.col("text")).otherwise(label("text"))
 
 
 def _has_edge_space(text: Column) -> Column:
@@ -70,44 +70,43 @@ def approx_distinct_profile(cells: Cells) -> DataFrame:
     report = per_column.agg(
         tally(F.isnotnull("text")).alias("n_values"),
         estimate(F.col("text")).alias("n_raw"),
-        estimate(_normalized()).alias("n_normalized"),
+        # Two texts have the same label if they have the same stripped lower case, which is cheaper to find.
+        estimate(F.lower(strip("text"))).alias("n_normalized"),
     )
     return cells.named(report)
 
 
-def low_cardinality_columns(cells: Cells, threshold: int = LOW_CARDINALITY) -> set[ColumnRef]:
-    """The columns with at most ``threshold`` distinct texts, found without shuffling the texts of the others.
+def _commonest_values(counts: DataFrame, threshold: int, limit: int) -> DataFrame:
+    """At least the ``limit`` commonest normalised values of each column, and whether it has ``low_cardinality``.
 
-    A sketch rules out the columns that are far above the threshold, and only the rest are counted exactly.
+    Each value but null has a spelling, so the first ``threshold + 2`` values are enough to tell that. A column of low
+    cardinality has no more than those, so for it ``n_listed_rows`` is the number of all its rows.
     """
-    estimates = cells.weighted().groupBy("series").agg(F.approx_count_distinct("text")).collect()
-    doubtful = cells.only(cells.columns[series] for series, estimate in estimates if estimate <= 2 * threshold)
-    exact = doubtful.counts().groupBy("series").agg(F.count("text")).collect()
-    return {cells.columns[series] for series, n_texts in exact if n_texts <= threshold}
-
-
-def _label_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("series", _normalized().alias("value")).agg(F.sum("n").alias("n_rows"))
+    values = counts.groupBy("series", _normalized().alias("value")).agg(
+        F.sum("n").alias("n_rows"), F.count("text").alias("n_spellings")
+    )
+    listed = top_per_group(values, ["series"], [F.desc("n_rows"), "value"], max(threshold + 2, limit))
+    column = Window.partitionBy("series")
+    return listed.withColumns(
+        {"low_cardinality": F.sum("n_spellings").over(column) <= threshold, "n_listed_rows": F.sum("n_rows").over(column)}
+    )
 
 
 def value_distribution(cells: Cells, threshold: int = LOW_CARDINALITY) -> DataFrame:
-    """For each low-cardinality column: the rows per normalised value, and their percentage of all rows."""
-    few = cells.only(low_cardinality_columns(cells, threshold))
-    report = (
-        _label_counts(few.counts())
-        .groupBy("series")
-        .agg(F.sum("n_rows").alias("total"), F.collect_list(F.struct("value", "n_rows")).alias("values"))
-        .select("series", "total", F.inline("values"))
-        .where(F.isnotnull("value"))
-        .select("series", "value", "n_rows", percent("n_rows", "total").alias("pct"))
-    )
-    return cells.named(report)
+    """For each low-cardinality column: the rows per normalised value, and their percentage of all rows.
+
+    A sketch first rules out the columns that are far above the threshold, so their texts are never shuffled.
+    """
+    estimates = cells.weighted().groupBy("series").agg(F.approx_count_distinct("text")).collect()
+    candidates = cells.only(cells.columns[series] for series, estimate in estimates if estimate <= 2 * threshold)
+    listed = _commonest_values(candidates.counts(), threshold, 0).where(F.col("low_cardinality") & F.isnotnull("value"))
+    return cells.named(listed.select("series", "value", "n_rows", percent("n_rows", "n_listed_rows").alias("pct")))
 
 
 def top_values(cells: Cells, threshold: int = LOW_CARDINALITY, limit: int = TOP_VALUES) -> DataFrame:
     """For each high-cardinality column: its most frequent normalised values, ties in code-point order."""
-    many = cells.only(set(cells.columns.values()) - low_cardinality_columns(cells, threshold))
-    top = top_per_group(_label_counts(many.texts()), ["series"], [F.desc("n_rows"), "value"], limit)
+    listed = _commonest_values(cells.texts(), threshold, limit)
+    top = listed.where(~F.col("low_cardinality") & (F.col("position") <= limit))
     return cells.named(top.select("series", "position", "value", "n_rows"))
 
 

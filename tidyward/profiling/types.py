@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidyward.functions.dates import mixed_date
 from tidyward.functions.numbers import plain_number
-from tidyward.functions.text import label, strip
+from tidyward.functions.text import SPACE, label, strip
 from tidyward.profiling.cells import Cells, tally
 from tidyward.profiling.numeric import unparseable_texts
 from tidyward.profiling.text import most_frequent_texts
@@ -36,10 +36,12 @@ def _first_look(cells: Cells) -> DataFrame:
     mostly_dates = tally(F.isnotnull("day")) * 100 >= n_values * DATE_PERCENT
     # Different numbers or days are different values, so a column with plenty of either is no category.
     variety = F.approx_count_distinct(F.coalesce(number, F.unix_date("day")))
+    answers = "|".join(word for pair in BOOLEAN_PAIRS for word in pair)
+    is_answer = F.col("text").rlike(rf"(?iu)^{SPACE}*+(?:{answers}){SPACE}*+\z")
     parsed = (
         cells.weighted()
         .where(F.isnotnull("text"))
-        .withColumns({"number": plain_number("text"), "word": F.lower(strip("text"))})
+        .withColumns({"number": plain_number("text"), "word": F.when(is_answer, F.lower(strip("text"))).otherwise("")})
         .withColumn("day", F.when(number.isNull(), mixed_date("text")))
     )
     return parsed.groupBy("series").agg(

@@ -106,12 +106,14 @@ def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exams_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of cleaned results outside their own normal range, per exam type and laboratory."""
-    return analytics.exams_out_of_range(cleaned_table(spark, data_dir, EXAMS))
+    needed = ["tipo_examen", "laboratorio", "resultado", "valor_referencia"]
+    return analytics.exams_out_of_range(cleaned_table(spark, data_dir, EXAMS, needed))
 
 
 def dose_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doses, durations and prices per drug, with grams and milligrams on one scale."""
-    return analytics.dose_comparison(cleaned_table(spark, data_dir, PRESCRIPTIONS))
+    needed = ["medicamento", "dosis", "duracion_dias", "costo_unitario"]
+    return analytics.dose_comparison(cleaned_table(spark, data_dir, PRESCRIPTIONS, needed))
 
 
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyward.plans import cleaning_reports
-from tidyward.plans.cleaning import Cleaning
 from tidyward.plans.hospital import EXAMS, PATIENTS, PRESCRIPTIONS, VISITS, Table, read_raw
 from tidyward.plans.settings import DEFAULTS, Settings
 from tidyward.plans.warehouse import CLEANED
 from tidyward.queries.inputs import cleaned_table, warehouse_at
-from tidyward.sources.scratch import materialize
+from tidyward.sources.scratch import temporary_tables
 
 # A more lenient cleaning: fill costs with the mean, tolerate wider extremes, and name a missing specialty as such.
 LENIENT_OVERRIDES = {
@@ -24,7 +23,7 @@ LENIENT_OVERRIDES = {
 
 
 def _clean(table: Table, spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings) -> DataFrame:
-    cleaned = materialize(cleaned_table(spark, data_dir, table, settings))
+    cleaned = cleaned_table(spark, data_dir, table, settings=settings)
     warehouse_at(spark, output_dir).write(CLEANED[table], cleaned)
     return cleaned
 
@@ -76,10 +75,11 @@ def cleaning_quarantine(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def repair_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and list every cleaned amount that is a substitute rather than a measurement."""
-    log = cleaning_reports.repair_log(Cleaning.fit(read_raw(spark, data_dir)))
-    return warehouse_at(spark, output_dir).write(cleaning_reports.REPAIR_LOG, log)
+    with temporary_tables(spark):
+        log = cleaning_reports.repair_log(read_raw(spark, data_dir))
+        return warehouse_at(spark, output_dir).write(cleaning_reports.REPAIR_LOG, log)
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, centre, spread and range of each amount before and after cleaning."""
-    return cleaning_reports.cleaning_impact(Cleaning.fit(read_raw(spark, data_dir)))
+    return cleaning_reports.cleaning_impact(read_raw(spark, data_dir))

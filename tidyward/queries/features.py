@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from tidyward.functions.dates import age_in_years
 from tidyward.operators import joins
 from tidyward.operators.columns import coerce_keys
-from tidyward.operators.features import OneHot
 from tidyward.plans import transform
 from tidyward.plans.hospital import EXAMS, ORDER, PATIENTS, PRESCRIPTIONS, VISITS, read_raw
 from tidyward.plans.run import run
-from tidyward.plans.transform import FinalTable
+from tidyward.plans.transform import JOINED_COLUMNS, PATIENT_TOTALS, FinalTable
 from tidyward.plans.warehouse import FEATURES, FINAL, INTEGRATED, PATIENT_ORDER, ROW_KEY
 from tidyward.queries.inputs import (
     REPORT_DATE,
@@ -25,29 +24,29 @@ from tidyward.queries.inputs import (
     warehouse_at,
     with_ascii_names,
 )
-from tidyward.sources.scratch import materialize
-
-PATIENT_TOTALS = ("gasto_total_paciente", "n_consultas_paciente", "costo_promedio_consulta")
+from tidyward.sources.scratch import materialize, temporary_tables
 
 
 def integrate_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the cleaned visits with their patient's traits and their exam and prescription totals."""
-    return warehouse_at(spark, output_dir).write(INTEGRATED, transform.integrate_raw(read_raw(spark, data_dir)))
+    with temporary_tables(spark):
+        return warehouse_at(spark, output_dir).write(INTEGRATED, transform.integrate_raw(read_raw(spark, data_dir)))
 
 
 def derive_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = REPORT_DATE
 ) -> DataFrame:
     """Store and return the integrated visits with age, age band, total cost, high-result flag, year and month."""
-    features = featurised_visits(spark, data_dir, today=today)
-    return with_ascii_names(warehouse_at(spark, output_dir).write(FEATURES, features))
+    with temporary_tables(spark):
+        features = featurised_visits(spark, data_dir, today=today)
+        return with_ascii_names(warehouse_at(spark, output_dir).write(FEATURES, features))
 
 
 def final_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = REPORT_DATE
 ) -> DataFrame:
     """Write the model-ready table with one column per one-hot flag, and return it with the flags as arrays."""
-    final = FinalTable.of(featurised_visits(spark, data_dir, today=today))
+    final = FinalTable.from_raw(read_raw(spark, data_dir), today)
     warehouse_at(spark, output_dir).write(FINAL, final.with_flag_columns())
     return with_ascii_names(final.with_flag_arrays())
 
@@ -70,18 +69,18 @@ def run_single_stage(
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw visit with the traits of the cleaned patient rows that have its patient id; nulls if none has."""
     visits = coerce_keys(raw_table(spark, data_dir, VISITS).select(ORDER, PATIENTS.key), [PATIENTS.key])
-    traits = transform.patient_traits(cleaned_table(spark, data_dir, PATIENTS))
+    traits = transform.patient_traits(cleaned_table(spark, data_dir, PATIENTS, JOINED_COLUMNS[PATIENTS]))
     return joins.lookup_join(visits, traits, PATIENTS.key, [PATIENT_ORDER, *transform.PATIENT_TRAITS], ORDER)
 
 
 def child_mean_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visit with cleaned exams: their mean result and their number."""
-    return transform.exam_totals(cleaned_table(spark, data_dir, EXAMS))
+    return transform.exam_totals(cleaned_table(spark, data_dir, EXAMS, JOINED_COLUMNS[EXAMS]))
 
 
 def child_sum_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visit with cleaned prescriptions: their summed unit prices and their number."""
-    return transform.prescription_totals(cleaned_table(spark, data_dir, PRESCRIPTIONS))
+    return transform.prescription_totals(cleaned_table(spark, data_dir, PRESCRIPTIONS, JOINED_COLUMNS[PRESCRIPTIONS]))
 
 
 def _feature_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -96,7 +95,7 @@ def attach_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_years(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Each cleaned patient's age."""
-    patients = cleaned_table(spark, data_dir, PATIENTS)
+    patients = cleaned_table(spark, data_dir, PATIENTS, [ORDER, "fecha_nacimiento"])
     return patients.select(ORDER, "fecha_nacimiento", age_in_years("fecha_nacimiento", today).alias("edad"))
 
 
@@ -136,7 +135,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each integrated visit's specialty and age band with their one-hot flags."""
     labels = materialize(_feature_columns(spark, data_dir, *transform.FLAGGED_COLUMNS))
-    return OneHot.fit(labels, transform.FLAGGED_COLUMNS).as_arrays(labels)
+    return transform.fit_flags(labels).as_arrays(labels)
 
 
 def entity_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,11 @@ def raw_cells(spark: SparkSession, data_dir: str, columns: Sequence[ColumnRef] |
     return Cells.of(read_raw(spark, data_dir, tables), ORDER).only(columns)
 
 
-def cleaned_table(spark: SparkSession, data_dir: str, table: Table, settings: Settings = DEFAULTS) -> DataFrame:
-    """One cleaned table. Of its ancestors only the ids are read."""
-    return Cleaning.fit(read_raw(spark, data_dir, table.lineage()), settings, [table]).cleaned(table)
+def cleaned_table(
+    spark: SparkSession, data_dir: str, table: Table, only: Sequence[str] | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """One cleaned table, or what ``only`` some of its raw columns become. Of its ancestors just the ids are read."""
+    return Cleaning.of(read_raw(spark, data_dir, table.lineage()), settings, [table], only=only).cleaned(table)
 
 
 def featurised_visits(

@@ -49,5 +49,5 @@ def refresh_final_dataset(
 def apply_fitted_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the cost scaler and specialty codes on cleaned history, and apply them unchanged to the feed."""
     fitted = FittedFeatures(spark, output_folder(spark, output_dir))
-    fitted.fit(cleaned_table(spark, data_dir, VISITS))
+    fitted.fit(cleaned_table(spark, data_dir, VISITS, ["costo", "especialidad"]))
     return fitted.apply(read_table(spark, data_dir, FEED))

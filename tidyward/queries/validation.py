@@ -8,22 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyward.operators.checks import Check, Inspection
-from tidyward.operators.columns import present
 from tidyward.plans import transform, validation
 from tidyward.plans.cleaning import Cleaning
 from tidyward.plans.hospital import TABLES, VISITS, read_raw
 from tidyward.plans.transform import FinalTable
-from tidyward.plans.warehouse import (
-    BEFORE_AFTER,
-    DIAGNOSTIC_REPORT,
-    FEATURES,
-    FINAL,
-    INTEGRATED,
-    ROW_KEY,
-    VALIDATION_REPORT,
-)
+from tidyward.plans.warehouse import BEFORE_AFTER, DIAGNOSTIC_REPORT, FINAL, ROW_KEY, VALIDATION_REPORT
 from tidyward.queries.inputs import REPORT_DATE, featurised_visits, warehouse_at
-from tidyward.sources.scratch import materialize
+from tidyward.session import side_by_side
+from tidyward.sources.scratch import materialize, temporary_tables
 
 
 def diagnostic_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,10 +26,13 @@ def diagnostic_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def before_after(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return what cleaning does to each table's rows, null cells and repeats."""
-    raw = read_raw(spark, data_dir)
-    cleaning = Cleaning.fit(raw)
-    report = validation.before_after(raw, {table.name: cleaning.cleaned(table) for table in TABLES})
-    return warehouse_at(spark, output_dir).write(BEFORE_AFTER, report)
+    with temporary_tables(spark):
+        raw = read_raw(spark, data_dir)
+        cleaning, diagnosis = side_by_side(
+            spark, lambda: Cleaning.of(raw), lambda: materialize(validation.diagnostic_report(raw))
+        )
+        report = validation.before_after(diagnosis, {table.name: cleaning.cleaned(table) for table in TABLES})
+        return warehouse_at(spark, output_dir).write(BEFORE_AFTER, report)
 
 
 def validation_report(
@@ -45,22 +40,16 @@ def validation_report(
 ) -> DataFrame:
     """Write the final table, check it as written, and write and return the report."""
     warehouse = warehouse_at(spark, output_dir)
-    warehouse.write(FINAL, FinalTable.of(featurised_visits(spark, data_dir, today=today)).with_flag_columns())
-    return warehouse.write(VALIDATION_REPORT, validation.validate(warehouse))
+    with temporary_tables(spark):
+        written = warehouse.write(FINAL, FinalTable.from_raw(read_raw(spark, data_dir), today).with_flag_columns())
+    return warehouse.write(VALIDATION_REPORT, validation.validate(written, warehouse))
 
 
 def schema_check(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Which of the columns that a model needs the raw, the integrated and the featurised visits have."""
     raw = read_raw(spark, data_dir)
-    integrated = transform.integrate_raw(raw)
-    needed = (*validation.REQUIRED_COLUMNS, "fecha_nacimiento", "costo_medicamentos")
-    integrated = materialize(integrated.select(*present(integrated, needed)))
-    layers = {
-        VISITS.name: raw[VISITS.name],
-        INTEGRATED.name: integrated,
-        FEATURES.name: transform.derive_features(integrated, today),
-    }
-    return validation.schema_check(layers)
+    features = transform.featurise_raw(raw, today, columns=validation.REQUIRED_COLUMNS)
+    return validation.schema_check(raw[VISITS.name], features)
 
 
 def _check(spark: SparkSession, data_dir: str, checks: Sequence[Check]) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -12,6 +14,7 @@ from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Action = Callable[[], Any]
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -20,6 +23,10 @@ SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     # The JVM only interprets longer methods. Cleaning a very wide table is faster in split ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One run generates several hundred classes, many of them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every expression doubles the time that building a wide plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -29,13 +36,32 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions concurrently, so that the tail of one does not leave the cluster idle.
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Action], Future]]:
+    """Give a function that starts a Spark action and returns at once, so that the cluster is not left idle.
 
-    Results come in the order of the actions. A failure is raised once all of them have ended.
+    Actions begin in the order given. Leaving the block waits for all of them and raises the first one's failure.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
+    started: list[Future] = []
+
+    def start(action: Action) -> Future:
+        future = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+        started.append(future)
+        return future
+
+    try:
+        yield start
+    finally:
+        pool.shutdown()
+        for future in started:
+            future.result()
+
+
+def side_by_side(spark: SparkSession, *actions: Action) -> list[Any]:
+    """Run independent Spark actions concurrently and return their results in order."""
+    with background(spark) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidyward.functions.names import as_column
+from tidyward.sources.files import check_replaceable
 from tidyward.sources.scratch import small_frame
 
 # Words that stand for a missing value in raw files.
@@ -26,6 +29,7 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with CSV files. Null and empty text both become an empty field."""
+    check_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").options(
         **_DIALECT,
         lineSep="\n",
@@ -36,13 +40,9 @@ def write_csv(frame: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine=True)
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote, character for character. No word counts as missing."""
-    return _reader(spark).options(lineSep="\n", mode="FAILFAST").schema(schema).csv(path)
+    return spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST").schema(schema).csv(path)
 
 
 def unless_marker(text: Column) -> Column:
@@ -50,20 +50,23 @@ def unless_marker(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
-def read_export(spark: SparkSession, path: str, order: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, order: str, line_breaks: bool = True) -> DataFrame:
     """Read a raw export, one file or a folder of them, with every column as text and markers as null.
 
-    The added bigint column ``order`` rises with the file's name and the row's place in the file. Fields may hold
-    quoted line breaks, so files are read in parallel but not split: deliver a large export as many files.
+    The added bigint column ``order`` rises with the file's name and the row's place in the file.
+
+    If fields may hold quoted ``line_breaks``, files are read in parallel but cannot be split, so a large export must
+    come as many files. Without them, a file of any size is split among the tasks.
     """
-    rows = _reader(spark).csv(path)
-    names = sorted(file.rpartition("/")[2] for file in rows.inputFiles())
-    files = small_frame(spark, enumerate(names), "_file_no bigint, _file string")
+    rows = spark.read.options(**_DIALECT, multiLine=line_breaks).csv(path)
+    names = sorted((file.rpartition("/")[2] for file in rows.inputFiles()), key=unquote)
+    numbers_per_file = 2**62 // max(len(names), 1)
+    starts = small_frame(spark, [(name, i * numbers_per_file) for i, name in enumerate(names)], "_file string, _start long")
+    # A task reads fewer rows than a split has bytes, so the numbers of one split stay below those of the next.
+    in_file = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << ROW_BITS)
+    texts = (unless_marker(as_column(name)).alias(name) for name in rows.columns)
     return (
-        rows.withColumns({"_file": F.col("_metadata.file_name"), "_row": F.monotonically_increasing_id()})
-        .join(files, "_file", "left")
-        .select(
-            (F.shiftleft("_file_no", ROW_BITS) + F.col("_row") % (1 << ROW_BITS)).alias(order),
-            *(unless_marker(as_column(name)).alias(name) for name in rows.columns),
-        )
+        rows.withColumns({"_file": F.col("_metadata.file_name"), "_in_file": in_file})
+        .join(starts, "_file", "left")
+        .select((F.col("_start") + F.col("_in_file")).alias(order), *texts)
     )

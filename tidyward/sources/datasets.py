@@ -30,6 +30,7 @@ def write_dataset(frame: DataFrame, path: str, file_format: Format = "parquet")
     if file_format == "csv":
         write_csv(frame, path)
     else:
+        files.check_replaceable(spark, path)
         frame.write.mode("overwrite").parquet(path)
     manifest = {"format": file_format, "schema": frame.schema.jsonValue()}
     files.publish_text(spark, f"{path}/{MANIFEST}", json.dumps(manifest))

@@ -5,28 +5,40 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is free or a folder of Spark's own output, so that a mistyped path destroys nothing."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return
+    written_by_spark = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_*,.*}")
+    n_own = len(system.listStatus(location, written_by_spark)) if system.isDirectory(location) else 0
+    if n_own < len(system.listStatus(location)):
+        raise FileExistsError(f"{path} holds files that are not the output of an earlier run; choose another folder")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -36,7 +48,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = location.suffix(".draft")
     stream = system.create(draft, True)
     try:

@@ -1,4 +1,4 @@
-"""Keeping intermediate results: in the cluster's shared folder, in the cache, or inside the plan when tiny."""
+"""Keeping intermediate results: in the cluster's shared folder, or inside the plan when they are tiny."""
 
 from __future__ import annotations
 
@@ -6,12 +6,20 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidyward.sources.files import locate
+
+# One task works through a table of this many stored bytes in seconds. It is also Spark's default broadcast limit.
+SMALL_TABLE_BYTES = 10 * 2**20
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -34,21 +42,34 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder and return a scan of it.
 
     The table survives lost executors, cuts the lineage, lets later passes read only the columns they need, and
-    gives the planner a true size to choose joins by.
+    gives the planner a true size to choose joins by. Inside ``temporary_tables`` it lasts until that block ends.
     """
-    path = new_folder(frame.sparkSession, "table")
+    spark, folder = frame.sparkSession, _temporary_folder.get()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "table")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``frame`` for the passes made inside the block, and release it afterwards."""
-    frame.persist()
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables that ``materialize`` writes inside the block in a new folder, and remove that folder after it.
+
+    This suits a job or a streaming batch that stores its results: nothing used afterwards may scan those tables.
+    """
+    folder = new_folder(spark, "temporary")
+    outer = _temporary_folder.set(folder)
     try:
-        yield frame
+        yield
     finally:
-        frame.unpersist()
+        _temporary_folder.reset(outer)
+        system, location = locate(spark, folder)
+        system.delete(location, True)
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether all files that ``frame`` reads hold at most ``SMALL_TABLE_BYTES``. Runs no job; unknown is not small."""
+    scans = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size())) <= SMALL_TABLE_BYTES
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

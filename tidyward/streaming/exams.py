@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyward.functions.numbers import whole_number
-from tidyward.operators.joins import distinct_ids, flag_parents
+from tidyward.operators.joins import distinct_ids, drop_orphans, flag_parents, matching
 from tidyward.plans.hospital import ORDER, VISITS
-from tidyward.session import side_by_side
 from tidyward.sources.scratch import materialize
 from tidyward.sources.versions import VersionedTable
 from tidyward.streaming import feeds
@@ -21,14 +18,14 @@ class OrphanWatch:
     """Releases each exam once its visit has been seen, whichever of the two comes first. Nothing expires.
 
     A stream-to-stream join would keep every exam in state for good, with all exams of a standing order in one
-    partition. Here only the exams that still wait are carried from batch to batch.
+    partition. Instead, two tables are only appended to: the visit ids seen, and a log in which an exam stands once
+    with its status on arrival and, if it had to wait, once more when it is released.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
+        self._folder = folder
         self._visit_ids = VersionedTable(spark, f"{folder}/visit_ids")
-        self._waiting = VersionedTable(spark, f"{folder}/waiting_exams")
-        self._settled = VersionedTable(spark, f"{folder}/settled_exams")
+        self._log = VersionedTable(spark, f"{folder}/exam_log")
 
     def start(self, exams: DataFrame, visits: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume watching the two streams of raw rows."""
@@ -36,24 +33,34 @@ class OrphanWatch:
         arrivals = exams.select(visit_id, F.struct("*").alias("exam")).unionByName(
             visits.select(visit_id), allowMissingColumns=True
         )
-        return feeds.start(arrivals.writeStream.foreachBatch(self._apply), self._folder, every)
+        return feeds.start(feeds.per_batch(arrivals, self._apply), self._folder, every)
+
+    def released(self) -> DataFrame:
+        """The exams whose visit has arrived, each once, with their whole-number ``visit_id``."""
+        return self._log.read().where("status = 'released'")
 
     def exams(self) -> DataFrame:
-        """Every exam so far, with its whole-number ``visit_id`` and ``status``: released, waiting or no_id."""
-        return self._settled.read().unionByName(self._waiting.read())
+        """Every exam so far with its current ``status``: ``released``, ``waiting`` or ``no_id``."""
+        log = self._log.read()
+        released = log.where("status = 'released'")
+        return released.unionByName(log.where("status != 'released'").join(released.select(ORDER), ORDER, "left_anti"))
 
     def _apply(self, arrivals: DataFrame, batch: int) -> None:
         arrivals = materialize(arrivals)
-        self._visit_ids.add(distinct_ids(arrivals.where(F.isnull("exam")), "visit_id"), batch)
+        new_ids = distinct_ids(arrivals.where(F.isnull("exam")), "visit_id")
+        has_history = self._log.exists(before=batch)
+        if has_history:
+            known_ids = materialize(matching(self._visit_ids.read(before=batch), arrivals, "visit_id"))
+            new_ids = new_ids.join(known_ids, "visit_id", "left_anti")
+        new_ids = self._visit_ids.add(new_ids, batch)
+
         exams = arrivals.where(F.isnotnull("exam")).select("exam.*", "visit_id")
-        if self._waiting.exists(before=batch):
-            exams = exams.unionByName(self._waiting.read(before=batch).drop("status"))
-        seen = self._visit_ids.read().join(distinct_ids(exams, "visit_id"), "visit_id", "left_semi")
+        flagged = flag_parents(exams, "visit_id", new_ids.union(known_ids) if has_history else new_ids, ORDER)
         status = F.when(F.isnull("visit_id"), "no_id").when(F.col("has_parent"), "released").otherwise("waiting")
-        flagged = flag_parents(exams, "visit_id", seen, ORDER)
-        sorted_out = materialize(flagged.withColumn("status", status).drop("has_parent"))
-        side_by_side(
-            self._spark,
-            partial(self._settled.add, sorted_out.where("status != 'waiting'"), batch),
-            partial(self._waiting.replace, sorted_out.where("status = 'waiting'"), batch),
-        )
+        entries = flagged.withColumn("status", status).drop("has_parent")
+        if has_history:
+            # An id is new only once, so an exam that waited for it is released only once.
+            held = self._log.read(before=batch).where("status = 'waiting'")
+            freed = drop_orphans(held, "visit_id", new_ids, ORDER)
+            entries = entries.unionByName(freed.withColumn("status", F.lit("released")))
+        self._log.add(entries, batch)

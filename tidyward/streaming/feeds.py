@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidyward.plans.hospital import FEED_SCHEMA
+from tidyward.sources.scratch import temporary_tables
 
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 10_000
@@ -24,6 +27,16 @@ def read_landing(
     return landing_reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
+def per_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands each batch and its number to ``store``, and then removes that batch's scratch tables."""
+
+    def process(rows: DataFrame, batch: int) -> None:
+        with temporary_tables(rows.sparkSession):
+            store(rows, batch)
+
+    return stream.writeStream.foreachBatch(process)
+
+
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a query that keeps its progress in ``folder`` and goes on from there when it is started again.
 

@@ -26,7 +26,7 @@ class FileIngest:
     def start(self, landing_dir: str, every: str | None = None, line_separator: str = "\n") -> StreamingQuery:
         """Start or resume watching ``landing_dir``. Files must appear there whole, as they do when moved in."""
         lines = scan_lines(feeds.landing_reader(self._spark), landing_dir, line_separator)
-        return feeds.start(lines.writeStream.foreachBatch(self._load), self._folder, every)
+        return feeds.start(feeds.per_batch(lines, self._load), self._folder, every)
 
     def _load(self, lines: DataFrame, batch: int) -> None:
         delivery = Delivery.parse(number_lines(lines), PRESCRIPTION_COLUMNS)

@@ -17,16 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tidyward.functions.numbers import amount, or_zero, percent, whole_number
 from tidyward.operators.checks import FAILED, NULL_PERCENT_LIMIT, in_words
 from tidyward.operators.dedup import drop_null_keys, last_per_key
-from tidyward.operators.joins import distinct_ids, flag_parents
-from tidyward.operators.repair import Repair
+from tidyward.operators.joins import distinct_ids, flag_parents, matching
+from tidyward.operators.repair import Repair, apply_repairs
 from tidyward.operators.skew import HotKeys
-from tidyward.plans.cleaning import Cleaning, clean_values, type_values
+from tidyward.plans.cleaning import amount_columns, find_hot_parents, first_rows, fit_amounts, kept_ids, tidy_values
 from tidyward.plans.hospital import FEED_SCHEMA, ORDER, PATIENTS, VISIT_COLUMNS, VISITS, Tables
 from tidyward.plans.settings import DEFAULTS, Settings
 from tidyward.plans.validation import ESSENTIAL_COLUMNS
 from tidyward.session import side_by_side
 from tidyward.sources.datasets import read_dataset, write_dataset
-from tidyward.sources.scratch import cached, materialize, small_frame
+from tidyward.sources.scratch import materialize, small_frame, temporary_tables
 from tidyward.sources.versions import VersionedTable
 from tidyward.streaming import feeds
 
@@ -48,16 +48,19 @@ class VisitCleaner:
 
     def freeze(self, raw: Tables) -> None:
         """Fit on the raw patients and visits, and store what every later start of the stream reads."""
-        cleaning = Cleaning.fit(raw, self._settings, [VISITS])
-        hot = cleaning.hot_parents[VISITS]
-        repairs = {name: astuple(repair) for name, repair in cleaning.repairs[VISITS].items()}
+        visits = first_rows(raw[VISITS.name], VISITS)
+        amounts = tidy_values(visits.select(*amount_columns(visits, VISITS, self._settings)), VISITS, self._settings)
+        patient_ids = distinct_ids(kept_ids(raw, PATIENTS), PATIENTS.key)
+        with temporary_tables(self._spark):
+            fitted, hot, _ = side_by_side(
+                self._spark,
+                lambda: fit_amounts({VISITS: materialize(amounts)}, self._settings),
+                partial(find_hot_parents, raw, VISITS),
+                partial(write_dataset, patient_ids, f"{self._folder}/patient_ids"),
+            )
+        repairs = {name: astuple(repair) for name, repair in fitted[VISITS].items()}
         statistics = small_frame(self._spark, [(repairs, hot.values, hot.slices)], self._STATISTICS_SCHEMA)
-        patient_ids = distinct_ids(cleaning.kept_ids(PATIENTS), PATIENTS.key)
-        side_by_side(
-            self._spark,
-            partial(write_dataset, statistics, f"{self._folder}/statistics"),
-            partial(write_dataset, patient_ids, f"{self._folder}/patient_ids"),
-        )
+        write_dataset(statistics, f"{self._folder}/statistics")
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume cleaning ``feed``. Each message number is stored once."""
@@ -90,7 +93,7 @@ class VisitCleaner:
             .drop("has_parent")
             .dropDuplicates([ORDER])
         )
-        return clean_values(type_values(sorted_out, VISITS, self._settings), VISITS, repairs, self._settings)
+        return apply_repairs(tidy_values(sorted_out, VISITS, self._settings), repairs)
 
     def _stored(self) -> DataFrame:
         # The schema is given, because the sink holds no file until the first message arrives.
@@ -114,7 +117,7 @@ class QualityMonitor:
             .groupBy("arrival_day")
             .agg(F.count("*").alias("n_messages"), *(F.count_if(name).alias(name) for name in ESSENTIAL_COLUMNS))
         )
-        return feeds.start(daily.writeStream.outputMode("update").foreachBatch(self._store), self._folder, every)
+        return feeds.start(feeds.per_batch(daily, self._store).outputMode("update"), self._folder, every)
 
     def results(self) -> DataFrame:
         """The current outcome per day and column."""
@@ -127,10 +130,8 @@ class QualityMonitor:
             .withColumn("pct_null", percent("n_null", "n_messages"))
             .withColumn("estado", in_words(F.col("pct_null") < self._percent_limit))
         )
-        # Counting also commits the stream's state when a replayed batch is already stored and is not written again.
-        with cached(checks):
-            n_failed = checks.where(F.col("estado") == FAILED).count()
-            self._results.add(checks, batch)
+        # The stream commits its state only if the batch is computed, which ``add`` would skip for a replayed one.
+        n_failed = self._results.add(materialize(checks), batch).where(F.col("estado") == FAILED).count()
         if n_failed:
             log.warning("batch %d: %d daily null-rate checks fail", batch, n_failed)
 
@@ -151,7 +152,7 @@ class PatientTotals:
         """Start or resume following ``feed``. A visit's message with the highest number counts, whenever it comes."""
         ids = (whole_number(key).alias(key) for key in (VISITS.key, PATIENTS.key))
         messages = feed.select(ORDER, *ids, amount("costo").alias("costo"))
-        return feeds.start(messages.writeStream.foreachBatch(self._apply), self._folder, every)
+        return feeds.start(feeds.per_batch(messages, self._apply), self._folder, every)
 
     def totals(self) -> DataFrame:
         """One row per patient with at least one current visit."""
@@ -163,7 +164,7 @@ class PatientTotals:
         if not self._visits.exists(before=batch):
             return newest.withColumn("former_patient", F.lit(None).cast("bigint"))
         newest = materialize(newest)
-        former = self._visits.read(before=batch).join(newest, VISITS.key, "left_semi")
+        former = matching(self._visits.read(before=batch), newest, VISITS.key)
         former = former.select(VISITS.key, ORDER, PATIENTS.key).toDF(VISITS.key, "former_order", "former_patient")
         is_newer = F.isnull("former_order") | (F.col(ORDER) > F.col("former_order"))
         return newest.join(former, VISITS.key, "left").where(is_newer).select(*newest.columns, "former_patient")
