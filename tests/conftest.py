@@ -12,19 +12,20 @@ from pyspark.sql import SparkSession
 
 from tests.odd_rows import ODD_ROWS
 from tidyward.session import build_session
-from tidyward.sources.scratch import small_frame
+from tidyward.sources import scratch
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     options = {
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # On tables this small, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", options)
+    session = build_session("local[4]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -32,7 +33,7 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def table(spark):
     """Build a table from a schema and rows."""
-    return lambda schema, rows: small_frame(spark, rows, schema)
+    return lambda schema, rows: scratch.small_frame(spark, rows, schema)
 
 
 @pytest.fixture
@@ -49,6 +50,27 @@ def set_option(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def as_if_large(monkeypatch, set_option):
+    """Take the paths meant for large tables: nothing counts as small, and nothing is broadcast for its size."""
+    monkeypatch.setattr(scratch, "SMALL_TABLE_BYTES", -1)
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run a test on the paths for small tables and again on those for large ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture(scope="session")
+def scratch_files(spark):
+    """List what this session has left in the shared folder."""
+    folder = Path(scratch.new_folder(spark, "probe").removeprefix("file:")).parent
+    return lambda: set(folder.glob("*"))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -31,8 +31,8 @@ def test_salting_never_changes_the_result(table, how, null_safe, hot):
     assert_rows(spread_join(left, right, "k", how, spread_by="fila", hot=HotKeys(hot, 5), null_safe=null_safe), expected)
 
 
-def test_keys_with_a_third_of_the_rows_are_spread_over_all_tasks(spark, set_option):
-    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_keys_with_a_third_of_the_rows_are_spread_over_all_tasks(spark, as_if_large, set_option):
+    set_option("spark.sql.shuffle.partitions", 8)
     set_option("spark.sql.adaptive.enabled", False)
     number = F.col("id")
     left = spark.range(600_000).withColumn("k", F.when(number % 3 == 0, 1).when(number % 3 == 1, number))
@@ -54,8 +54,7 @@ def test_keys_with_a_third_of_the_rows_are_spread_over_all_tasks(spark, set_opti
     ],
     ids=["final_dataset", "cleaning_quarantine", "null_safe_lookup_join"],
 )
-def test_whole_jobs_give_the_same_rows_when_salted_and_shuffled(spark, odd_dir, monkeypatch, set_option, query, sql):
-    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_salted_jobs_give_the_same_rows(spark, odd_dir, as_if_large, monkeypatch, set_option, query, sql):
     set_option("spark.sql.shuffle.partitions", 40)
     for name, value in {"HOT_KEY_ROWS": 2, "ROWS_PER_SLICE": 3, "SAMPLE_FRACTION": 1.0}.items():
         monkeypatch.setattr(skew, name, value)
@@ -77,6 +76,14 @@ def test_group_totals_leave_null_keys_without(table):
     assert joins.with_group_totals(rows, "absent", {"total": F.sum("v")}, "fila") is rows
 
 
+@pytest.mark.parametrize("hot", [(), (1,), (1, 9, None)])
+def test_stored_group_totals_cover_all_slices_of_a_hot_key(table, hot):
+    keys = [1] * 30 + [2] * 3 + [None] * 4
+    rows = table("fila int, k int", list(enumerate(keys)))
+    totals = joins.store_with_group_totals(rows, "k", {"n": F.count("*")}, "fila", HotKeys(hot, 7))
+    assert_rows(totals, [(fila, key, key and keys.count(key)) for fila, key in enumerate(keys)])
+
+
 def test_correlations_equal_those_of_the_multiplied_join(table):
     source = random.Random(5)
 

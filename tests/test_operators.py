@@ -25,6 +25,12 @@ def test_null_equals_null_but_not_empty_text_among_copies(table):
     assert_rows(dedup.distinct_rows(rows, "fila"), [(1, None, 2), (2, "", 1)])
 
 
+def test_copies_differ_in_the_place_of_a_null_or_of_a_boundary(table):
+    contents = [("x", None), (None, "x"), ("x", ""), ("", "x"), ("ab", "c"), ("a", "bc"), (None, None), (None, None)]
+    copies = dedup.count_copies(table("a string, b string", contents), ["a", "b"], {})
+    assert_rows(copies, [(1,)] * 6 + [(2,)])
+
+
 def test_column_operators_take_any_name_and_skip_absent_ones(table):
     rows = table("`a.b` string, `c``d` string", [(" x-y ", "$5"), (None, None)])
     cleaned = (
@@ -58,7 +64,7 @@ def test_cells_that_do_not_fit_a_declared_type_are_counted(table):
         casting.apply_types(rows, ["x"], {"x": "money"})
 
 
-def test_ordinals_run_on_across_partitions(spark, set_option):
+def test_ordinals_run_on_across_partitions(spark, set_option, either_size):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
     numbered = with_ordinal(spark.range(0, 7000, 7).repartition(5), [F.desc("id")], "place", start=1)
     assert_rows(numbered, [(7000 - 7 * place, place) for place in range(1, 1001)])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tidyward.session import side_by_side
 from tidyward.sources import scratch, versions
 from tidyward.sources.csv import read_export
 from tidyward.sources.datasets import MissingDataset, read_dataset, write_dataset
@@ -39,6 +40,27 @@ def test_an_unfinished_dataset_counts_as_missing(spark, tmp_path):
         read_dataset(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+@pytest.mark.parametrize("target", [".", "pacientes.csv"])
+def test_foreign_files_are_never_replaced(spark, tmp_path, file_format, target):
+    (tmp_path / "pacientes.csv").write_text("id\n1\n")
+    with pytest.raises(FileExistsError):
+        write_dataset(spark.range(1), str(tmp_path / target), file_format)
+    assert (tmp_path / "pacientes.csv").read_text() == "id\n1\n"
+
+
+def test_an_export_without_line_breaks_is_split_and_keeps_its_order(spark, tmp_path, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", 2000)
+    set_option("spark.sql.files.openCostInBytes", 0)
+    for name, numbers in (("a.csv", range(5000)), ("b.csv", range(5000, 5020)), ("c.csv", range(5020, 6000))):
+        (tmp_path / name).write_text("n\n" + "".join(f"{number}\n" for number in numbers))
+    export = read_export(spark, str(tmp_path), "fila", line_breaks=False).withColumn("task", F.spark_partition_id())
+    rows = sorted(export.collect())
+    assert [int(row.n) for row in rows] == list(range(6000))
+    assert len({row.fila for row in rows}) == 6000
+    assert len({row.task for row in rows}) > 10
+
+
 def test_an_export_is_read_as_text_in_file_order(spark, tmp_path):
     (tmp_path / "b ñ.csv").write_text("id,note\n" + "".join(f"b{i},NA\n" for i in range(500)))
     (tmp_path / "a.csv").write_bytes('﻿id,note\r\n007," two\nlines "\r\n\r\na2\r\n'.encode())
@@ -115,6 +137,23 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(scratch.shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_temporary_tables_go_with_their_block_and_others_stay(spark, scratch_files):
+    lasting = scratch.materialize(spark.range(3))
+    before = scratch_files()
+    with pytest.raises(KeyError), scratch.temporary_tables(spark):
+        side_by_side(spark, lambda: scratch.materialize(lasting))
+        assert scratch_files() > before
+        raise KeyError
+    assert scratch_files() == before
+    assert lasting.count() == 3
+
+
+def test_size_is_judged_by_all_that_a_plan_reads(spark):
+    few, many = scratch.materialize(spark.range(3)), spark.range(10**9)
+    assert scratch.is_small(few)
+    assert not scratch.is_small(few.join(many.where("id < 3"), "id"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -46,7 +46,7 @@ def test_quantiles_of_series(series, monkeypatch, fan_out):
     assert spread.values_at(thirds) == {i: {rank: sorted(SHAPES[i])[rank]} for i, (rank,) in thirds.items()}
 
 
-def test_quantiles_of_groups(series):
+def test_quantiles_of_groups(series, either_size):
     counts = series.groupBy("series", "value").agg(F.sum("n").alias("n"))
     found = group_quantiles(counts, ["series"], {f"p{i}": p for i, p in enumerate(PROBABILITIES)}).collect()
     expected = {i: pytest.approx(np.quantile(values, PROBABILITIES), rel=1e-14, abs=0) for i, values in enumerate(SHAPES)}
@@ -73,7 +73,7 @@ def test_filling_first_narrows_the_fences(table):
     assert_rows(repair.repair_columns(frame, ["v"], RepairRule("median", 1.5)), [(1.0,), (2.0,), (3.0,), (2.5,), (2.5,)])
 
 
-def test_repair_within_many_groups(table):
+def test_repair_within_many_groups(table, either_size):
     groups = [
         [None if random.random() < gaps else float(random.integers(-6, 7) ** 3) for _ in range(size)]
         for size in range(1, 40)

@@ -1,4 +1,4 @@
-"""The command line: ``python -m tidyward run``, ``explore`` and ``query``."""
+"""The command line: ``python -m tidyward run``, ``explore``, ``query`` and ``list``."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from tidyward.plans.hospital import read_raw
 from tidyward.plans.run import STAGES, STEP_NAMES, run
 from tidyward.plans.settings import DEFAULTS, Settings
 from tidyward.plans.warehouse import ISSUE_REGISTER, Warehouse
-from tidyward.queries.catalog import QUERIES
+from tidyward.queries.catalog import QUERIES, describe_queries
 from tidyward.session import build_session
 from tidyward.sources.datasets import MissingDataset
 from tidyward.sources.scratch import temporary_tables
@@ -47,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="tidyward", description="Turn dirty hospital exports into model-ready data.")
     parser.add_argument("--master", help="Spark master, such as local[8]; by default the one of spark-submit")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     job = argparse.ArgumentParser(add_help=False)
     job.add_argument("input_dir", help="folder with the four raw tables, as <table>.csv or <table>.parquet")
@@ -69,10 +69,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("explore", parents=[job], help="profile the raw tables").set_defaults(action=_explore)
 
     query = commands.add_parser("query", help="show the result of one ready-made query")
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="a name that the command 'list' prints")
     query.add_argument("input_dir", help="folder with the raw tables")
     query.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet instead")
     query.set_defaults(action=_query, params=[])
+
+    commands.add_parser("list", help="list the ready-made queries")
     return parser
 
 
@@ -80,6 +82,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Wrong parameters and wrong folders end it with a message instead of a traceback."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
+    if arguments.command == "list":
+        print(describe_queries())
+        return
     try:
         settings = reduce(Settings.overlay_file, arguments.params, DEFAULTS)
     except (OSError, ValueError) as error:

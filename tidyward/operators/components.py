@@ -38,8 +38,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.min_by("choice", F.xxhash64(F.lit(len(passes)), "choice"))
         moves = materialize(choices.groupBy("node").agg(lowest.alias("leader")))
         passes.append((moves, hubs))
-        moved = _follow(_follow(edges, "a", moves, "b", hubs), "b", moves, "a", hubs)
-        edges = materialize(moved.where(a != b).distinct())
+        moved = edges.withColumn("_edge", F.hash(a, b))
+        for end in ("a", "b"):
+            moved = _follow(moved, end, moves, "_edge", hubs)
+        edges = materialize(moved.where(a != b).select(a, b).distinct())
 
     # A name that a pass gave out and the next pass does not list belongs to a finished component.
     leaders = edges.select(a.alias("node"), b.alias("leader"))

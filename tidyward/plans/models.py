@@ -137,7 +137,8 @@ def visit_segments(features: DataFrame, warehouse: Warehouse, n_segments: int =
     axes = [f"{name}_scaled" for name in SCALED_COLUMNS]
     points = scale(materialize(features.select(*ROW_KEY, *SCALED_COLUMNS))).fillna(0.0, axes)
     points = points.withColumn("features", array_to_vector(F.array(*axes)))
-    if points.isEmpty():
+    # Scaling puts points that are all equal at the origin, and k-means fails on a single point.
+    if points.where(F.greatest(*map(F.abs, axes)) > 0).isEmpty():
         assigned = points.withColumn("segment", F.lit(0))
     else:
         assigned = _fit_segments(points, n_segments).transform(points)

@@ -15,3 +15,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def describe_queries() -> str:
+    """One line per query: its name and what it returns."""
+    width = max(map(len, QUERIES))
+    return "\n".join(f"{name:{width}}  {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())

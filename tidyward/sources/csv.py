@@ -21,10 +21,14 @@ MISSING_MARKERS = (
 # A file with quoted line breaks is read by one task, so written files are kept to this many rows.
 ROWS_PER_FILE = 1_000_000
 
+# The list of an export's files is broadcast up to this length.
+MAX_BROADCAST_FILES = 1_000_000
+
 # monotonically_increasing_id() keeps a task's row count in its lowest 33 bits.
 ROW_BITS = 33
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
+# Quotes are doubled. Left to its default, the last option would drop a NUL character that stands next to a quote.
+_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -67,6 +71,6 @@ def read_export(spark: SparkSession, path: str, order: str, line_breaks: bool =
     texts = (unless_marker(as_column(name)).alias(name) for name in rows.columns)
     return (
         rows.withColumns({"_file": F.col("_metadata.file_name"), "_in_file": in_file})
-        .join(starts, "_file", "left")
+        .join(F.broadcast(starts) if len(names) <= MAX_BROADCAST_FILES else starts, "_file", "left")
         .select((F.col("_start") + F.col("_in_file")).alias(order), *texts)
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidyward.operators.dedup import last_per_key
 from tidyward.sources import files
 from tidyward.sources.datasets import MissingDataset, is_stored, read_dataset, write_dataset
+from tidyward.sources.scratch import small_frame
 
 # A keyed table is compacted when readers would have to merge more versions than this.
 MAX_LIVE_VERSIONS = 32
@@ -26,12 +27,13 @@ class VersionedTable:
     Added rows take the place of stored rows with the same ``key``; without a key they are appended. Either way a
     write costs in proportion to the new rows, not to the table. A version counts once its write has finished and is
     never touched again, so a streaming job that passes its batch number as ``version`` can replay a batch safely.
-    There must be one writer at a time.
+    There must be one writer at a time. Given a ``schema``, the table reads as empty until its first write.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
+    schema: str | None = None
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any version, or any below ``before``, is complete."""
@@ -40,6 +42,8 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as of the newest version, or of the newest below ``before``."""
         folders = list(self._live(before).values())
+        if not folders and self.schema:
+            return small_frame(self.spark, [], self.schema)
         if not folders:
             raise MissingDataset(f"no complete version at {self.path}")
         snapshot = read_dataset(self.spark, folders.pop()) if folders[-1].endswith("snapshot") else None

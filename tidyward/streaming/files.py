@@ -13,15 +13,21 @@ from tidyward.sources.deliveries import Delivery, number_lines, scan_lines
 from tidyward.sources.versions import VersionedTable
 from tidyward.streaming import feeds
 
+RECORD_SCHEMA = "archivo string, line_no bigint, " + ", ".join(f"{name} string" for name in PRESCRIPTION_COLUMNS)
+REJECTED_SCHEMA = "archivo string, line_no bigint, linea string"
+LOAD_REPORT_SCHEMA = (
+    "archivo string, n_lines bigint, n_empty bigint, n_rejected bigint, n_accepted bigint, n_null_ids bigint"
+)
+
 
 class FileIngest:
     """Loads each file of a landing folder once, into ``records``, ``rejected`` lines and a ``load_report`` per file."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self.records = VersionedTable(spark, f"{folder}/records")
-        self.rejected = VersionedTable(spark, f"{folder}/rejected_lines")
-        self.load_report = VersionedTable(spark, f"{folder}/load_report")
+        self.records = VersionedTable(spark, f"{folder}/records", schema=RECORD_SCHEMA)
+        self.rejected = VersionedTable(spark, f"{folder}/rejected_lines", schema=REJECTED_SCHEMA)
+        self.load_report = VersionedTable(spark, f"{folder}/load_report", schema=LOAD_REPORT_SCHEMA)
 
     def start(self, landing_dir: str, every: str | None = None, line_separator: str = "\n") -> StreamingQuery:
         """Start or resume watching ``landing_dir``. Files must appear there whole, as they do when moved in."""

@@ -34,6 +34,10 @@ log = logging.getLogger(__name__)
 
 SECONDS_PER_DAY = 86_400
 
+DAILY_SCHEMA = "arrival_day date, column_name string, n_messages bigint, n_null bigint, pct_null double, estado string"
+CURRENT_VISIT_SCHEMA = f"{ORDER} bigint, {VISITS.key} bigint, {PATIENTS.key} bigint, costo double"
+TOTALS_SCHEMA = f"{PATIENTS.key} bigint, n_visits bigint, total_cost double, mean_cost double"
+
 
 class VisitCleaner:
     """Cleans messages as they arrive, under cost statistics and patient ids frozen from the historical export.
@@ -106,7 +110,7 @@ class QualityMonitor:
 
     def __init__(self, spark: SparkSession, folder: str, percent_limit: float = NULL_PERCENT_LIMIT):
         self._folder, self._percent_limit = folder, percent_limit
-        self._results = VersionedTable(spark, f"{folder}/daily_checks", ["arrival_day", "column_name"])
+        self._results = VersionedTable(spark, f"{folder}/daily_checks", ["arrival_day", "column_name"], DAILY_SCHEMA)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume monitoring ``feed``. Each message number counts once."""
@@ -145,8 +149,8 @@ class PatientTotals:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._visits = VersionedTable(spark, f"{folder}/current_visits", [VISITS.key])
-        self._totals = VersionedTable(spark, f"{folder}/patient_totals", [PATIENTS.key])
+        self._visits = VersionedTable(spark, f"{folder}/current_visits", [VISITS.key], CURRENT_VISIT_SCHEMA)
+        self._totals = VersionedTable(spark, f"{folder}/patient_totals", [PATIENTS.key], TOTALS_SCHEMA)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following ``feed``. A visit's message with the highest number counts, whenever it comes."""
@@ -161,10 +165,7 @@ class PatientTotals:
     def _changed_visits(self, messages: DataFrame, batch: int) -> DataFrame:
         """The batch's messages that become current, each with the patient that the visit had before."""
         newest = last_per_key(drop_null_keys(messages, VISITS.key), [VISITS.key], ORDER)
-        if not self._visits.exists(before=batch):
-            return newest.withColumn("former_patient", F.lit(None).cast("bigint"))
-        newest = materialize(newest)
-        former = matching(self._visits.read(before=batch), newest, VISITS.key)
+        former = matching(self._visits.read(before=batch), messages, VISITS.key)
         former = former.select(VISITS.key, ORDER, PATIENTS.key).toDF(VISITS.key, "former_order", "former_patient")
         is_newer = F.isnull("former_order") | (F.col(ORDER) > F.col("former_order"))
         return newest.join(former, VISITS.key, "left").where(is_newer).select(*newest.columns, "former_patient")
@@ -180,4 +181,4 @@ class PatientTotals:
             F.avg("costo").alias("mean_cost"),
         )
         # A patient left without visits gets a row of nulls, which hides the earlier totals.
-        self._totals.add(touched.join(totals.join(touched, PATIENTS.key, "left_semi"), PATIENTS.key, "left"), batch)
+        self._totals.add(touched.join(matching(totals, patients, PATIENTS.key), PATIENTS.key, "left"), batch)
