@@ -27,6 +27,10 @@ def without_controls(text: str) -> str:
     return "".join(character for character in text if character in "\t\n\r" or unicodedata.category(character) != "Cc")
 
 
+def clean_label(text: str) -> str:
+    return without_controls(label(text))
+
+
 def plain_number(text: str) -> float | None:
     text = strip(text)
     return float(text) if NUMBER.fullmatch(text) and math.isfinite(float(text)) else None
@@ -42,9 +46,13 @@ def first_number(text: str) -> float | None:
 
 
 def whole_number(text: str) -> int | None:
-    if not NUMBER.fullmatch(strip(text)):
+    parts = NUMBER.fullmatch(strip(text))
+    if parts and Decimal(parts[1]) == 0:
+        return 0
+    # Decimal refuses exponents that are far out of range.
+    if not parts or not 0.1 < abs(float(parts[0])) < 1e20:
         return None
-    value = Decimal(strip(text))
+    value = Decimal(parts[0])
     return int(value) if -(2**63) <= value < 2**63 and value == value.to_integral_value() else None
 
 

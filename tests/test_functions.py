@@ -42,6 +42,7 @@ def date_like_texts():
         (numbers.whole_number, random_texts(NUMBER_PIECES, 6, 30_000)),
         (text.strip, random_texts(LABEL_PIECES, 5)),
         (text.label, random_texts(LABEL_PIECES, 10)),
+        (text.clean_label, random_texts(LABEL_PIECES, 10)),
         (text.without_controls, random_texts(LABEL_PIECES, 5)),
         (dates.mixed_date, date_like_texts()),
         (phones.phone_number, random_texts(PHONE_PIECES, 5)),
@@ -82,6 +83,7 @@ def test_long_texts_are_read_whole(evaluate):
     assert evaluate(numbers.amount, [f"{padding}5{padding}aprox", f"5{padding}x"]) == [5.0, None]
     assert evaluate(numbers.first_number, [f"{padding}5", "9" * 200_000]) == [5.0, None]
     assert evaluate(text.label, ["a-b " * 50_000]) == [("A-B " * 50_000).strip()]
+    assert evaluate(text.clean_label, ["ab, " * 50_000 + "c"]) == ["Ab, " * 50_000 + "C"]
 
 
 def test_doses(evaluate):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tidyward.operators import casting, checks, columns, dedup, features, summaries
+from tidyward.functions.text import label
+from tidyward.operators import casting, checks, columns, dedup, features, spellings, summaries
 from tidyward.operators.checks import Inspection
 from tidyward.operators.features import LabelCodes, OneHot, Scaler
 from tidyward.operators.ordering import with_ordinal
@@ -45,6 +46,14 @@ def test_column_operators_take_any_name_and_skip_absent_ones(table):
     assert_rows(columns.complete_cases(cleaned, ["c`d"], keep=["a.b"]), [("X-Y", 5.0)])
 
 
+def test_spellings_that_the_lookup_table_lacks_are_rewritten_too(table, as_if_large, monkeypatch):
+    monkeypatch.setattr(spellings, "MAX_SPELLINGS", 2)
+    texts = [" often", "OFTEN", "less-often", "long " * 100] * 300 + ["rare", "", None]
+    rows = table("`a.b` string, c string", zip(texts, reversed(texts)))
+    labels = [text and text.strip().title() for text in texts]
+    assert_rows(spellings.rewrite_spellings(rows, ["a.b", "c", "absent"], label, rows), zip(labels, reversed(labels)))
+
+
 def test_types_are_inferred_from_every_cell_and_dates_stay_text(table):
     names = ["whole", "decimal", "flag", "day", "mixed", "void"]
     rows = table(

@@ -14,6 +14,11 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of_main_input(plan: str) -> int:
+    """The main input is the leftmost one, so the lines above its scan are all that its rows pass through."""
+    return plan.partition("FileScan")[0].count("Exchange")
+
+
 def columns_read(plans: list[str], table: str) -> set[str]:
     scans = re.findall(r"FileScan parquet \[(.*?)\].*?Location: .*?\[(.*?)\]", "\n".join(plans), re.DOTALL)
     return {name for names, path in scans if path.endswith(f"/{table}.parquet") for name in re.findall(r"(\w+)#", names)}
@@ -41,9 +46,7 @@ def plans_of(spark, small_dir, as_if_large, set_option, monkeypatch):
 def test_the_final_table_shuffles_a_visit_three_times(plans_of, monkeypatch, hot):
     monkeypatch.setattr(transform, "find_hot_keys", lambda *_: hot)
     *tidied, joined, result = plans_of(features.final_dataset)
-    assert [plan.count("Exchange hashpartitioning") for plan in tidied] == [1, 1, 1]
-    # The visits are the leftmost input, so the lines above their scan are all that they pass through.
-    assert joined.partition("FileScan")[0].count("Exchange hashpartitioning") == 2
+    assert list(map(shuffles_of_main_input, [*tidied, joined, result])) == [1, 1, 1, 1, 2, 0]
     assert "SortMergeJoin" not in result
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", "\n".join([*tidied, joined, result]))
 

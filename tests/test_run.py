@@ -8,10 +8,15 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_rows
-from tidyward.__main__ import main
+from tests.visit_rows import feed_of, message
+from tidyward.cli import main
+from tidyward.plans.hospital import EXAM_SCHEMA
+from tidyward.plans.incremental import FinalTableStore, PrescriptionStore
 from tidyward.plans.run import STEPS, inventory, run
 from tidyward.plans.warehouse import Warehouse
 from tidyward.sources.datasets import MissingDataset
+from tidyward.streaming.exams import OrphanWatch
+from tidyward.streaming.visits import VisitCleaner
 
 TODAY = date(2026, 1, 1)
 
@@ -182,6 +187,29 @@ def test_a_query_is_listed_shown_or_saved(spark, raw_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "costs")).count() == 6
 
 
+def test_stores_are_built_on_first_use_and_then_updated(spark, table, raw_dir, tmp_path):
+    store, feed, delivery = (str(tmp_path / name) for name in ("store", "feed", "delivery.csv"))
+    for number in (20, 21):
+        feed_of(table, message(number, str(number), "1", "150")).write.mode("overwrite").parquet(feed)
+        Path(delivery).write_text(f"id_prescripcion\n{number}\n")
+        main(["refresh", str(raw_dir), store, feed])
+        main(["append", str(raw_dir), store, delivery])
+    visits = FinalTableStore(spark, store).final.read().select("id_consulta")
+    assert_rows(visits, zip([10, 11, 12, 13, 20, 21]))
+    prescriptions = PrescriptionStore(spark, store).prescriptions.read().select("id_prescripcion")
+    assert_rows(prescriptions, zip([20, 21, 500, 501, 502]))
+
+
+def test_streams_start_from_the_command_line(spark, table, raw_dir, tmp_path):
+    landing, cleaned, watched = (str(tmp_path / name) for name in ("landing", "cleaned", "watched"))
+    feed_of(table, message(1, "20", "1", "9999")).write.parquet(f"{landing}/consultas")
+    table(EXAM_SCHEMA, [(1, "103", "20.0", *[None] * 6)]).write.parquet(f"{landing}/examenes")
+    main(["stream", "clean_visits", f"{landing}/consultas", cleaned, "--history", str(raw_dir)])
+    assert_rows(VisitCleaner(spark, cleaned).cleaned().select("costo"), [(250.0,)])
+    main(["stream", "orphan_watch", landing, watched])
+    assert_rows(OrphanWatch(spark, watched).released().select("id_examen"), [("103",)])
+
+
 def test_wrong_folders_end_with_a_message(spark, raw_dir, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["explore", str(tmp_path), str(tmp_path)])

@@ -1,103 +1,6 @@
-"""The command line: ``python -m tidyward run``, ``explore``, ``query`` and ``list``."""
-
-from __future__ import annotations
-
-import argparse
-import logging
-from collections.abc import Sequence
-from datetime import date
-from functools import reduce
-
-from pyspark.sql import SparkSession
-
-from tidyward.plans.exploration import explore
-from tidyward.plans.hospital import read_raw
-from tidyward.plans.run import STAGES, STEP_NAMES, run
-from tidyward.plans.settings import DEFAULTS, Settings
-from tidyward.plans.warehouse import ISSUE_REGISTER, Warehouse
-from tidyward.queries.catalog import QUERIES, describe_queries
-from tidyward.session import build_session
-from tidyward.sources.datasets import MissingDataset
-from tidyward.sources.scratch import temporary_tables
-
-SHOWN_ROWS = 100
-SHOWN_WIDTH = 60
-
-
-def _run(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
-    options = {"stage": arguments.stage, "from_step": arguments.from_step, "line_breaks": arguments.line_breaks}
-    run(spark, arguments.input_dir, arguments.output_dir, settings, arguments.today, **options)
-
-
-def _explore(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
-    raw = read_raw(spark, arguments.input_dir, line_breaks=arguments.line_breaks)
-    reports = explore(raw, Warehouse(spark, arguments.output_dir), arguments.today, settings)
-    reports[ISSUE_REGISTER.name].drop("descripcion").show(SHOWN_ROWS, SHOWN_WIDTH)
-
-
-def _query(spark: SparkSession, arguments: argparse.Namespace, _: Settings) -> None:
-    result = QUERIES[arguments.name](spark, arguments.input_dir)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(SHOWN_ROWS, SHOWN_WIDTH)
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="tidyward", description="Turn dirty hospital exports into model-ready data.")
-    parser.add_argument("--master", help="Spark master, such as local[8]; by default the one of spark-submit")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("input_dir", help="folder with the four raw tables, as <table>.csv or <table>.parquet")
-    job.add_argument("output_dir", help="folder whose datasets are replaced")
-    job.add_argument("--today", type=date.fromisoformat, default=date.today(), help="the day to count ages to")
-    job.add_argument("--params", action="append", default=[], metavar="FILE", help="parameter file; later ones win")
-    job.add_argument(
-        "--no-line-breaks",
-        dest="line_breaks",
-        action="store_false",
-        help="no field of the CSV files holds a line break, so a large file may be split among tasks",
-    )
-
-    runner = commands.add_parser("run", parents=[job], help="diagnose, clean, transform and validate")
-    runner.add_argument("--stage", choices=STAGES, help="run only this stage")
-    runner.add_argument("--from-step", choices=STEP_NAMES, help="resume at this step")
-    runner.set_defaults(action=_run)
-
-    commands.add_parser("explore", parents=[job], help="profile the raw tables").set_defaults(action=_explore)
-
-    query = commands.add_parser("query", help="show the result of one ready-made query")
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="a name that the command 'list' prints")
-    query.add_argument("input_dir", help="folder with the raw tables")
-    query.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet instead")
-    query.set_defaults(action=_query, params=[])
-
-    commands.add_parser("list", help="list the ready-made queries")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Wrong parameters and wrong folders end it with a message instead of a traceback."""
-    parser = build_parser()
-    arguments = parser.parse_args(argv)
-    if arguments.command == "list":
-        print(describe_queries())
-        return
-    try:
-        settings = reduce(Settings.overlay_file, arguments.params, DEFAULTS)
-    except (OSError, ValueError) as error:
-        parser.error(str(error))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tidyward").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
-    try:
-        with temporary_tables(spark):
-            arguments.action(spark, arguments, settings)
-    except (MissingDataset, FileExistsError) as error:
-        parser.exit(1, f"tidyward: {error}\n")
+"""Run the command line, as ``python -m tidyward`` or through ``spark-submit``."""
 
+from tidyward.cli import main
 
 if __name__ == "__main__":
     main()

@@ -1,8 +1,8 @@
 """Numbers out of text, and the rounding rules of the reports.
 
 Every reader tests the text against a pattern before casting, because Spark's cast also accepts ``3d``, ``inf`` and
-``nan``. Ordinary spellings take a short first branch. The general rule behind it repeats no subexpression, since the
-JVM stops compiling a generated method that grows too long.
+``nan``. Ordinary spellings take a short first branch. The general rule behind it is kept to few nodes, since the JVM
+stops compiling a generated method that grows too long.
 """
 
 from __future__ import annotations
@@ -49,13 +49,17 @@ def is_ordinary_decimal(text: ColumnLike) -> Column:
 
 
 def _ordinary_or(text: Column, digits: Column) -> Column:
-    return F.when(is_ordinary_decimal(text), text.try_cast("double")).otherwise(_finite_double(digits))
+    return _finite_double(F.when(is_ordinary_decimal(text), text).otherwise(digits))
+
+
+def _digits_if_number(text: Column) -> Column:
+    return F.when(text.rlike(_padded_number()), strip(text))
 
 
 @built_once
 def plain_number(text: ColumnLike) -> Column:
     """The finite double that the stripped text spells with sign, ASCII digits, point and exponent; else null."""
-    return _ordinary_or(as_column(text), first_match(text, _padded_number()))
+    return _ordinary_or(as_column(text), _digits_if_number(as_column(text)))
 
 
 @built_once
@@ -81,14 +85,16 @@ def whole_number(text: ColumnLike) -> Column:
     candidate of the second kind exactly, so no id is rounded and no fraction passes for whole.
     """
     text = as_column(text).cast("string")
-    exact = strip(text).try_cast("decimal(38, 19)")
     is_candidate = text.rlike(_padded_number(_AT_MOST_19_SIGNIFICANT_DIGITS))
-    is_whole = is_candidate & (F.abs(strip(text).try_cast("double")) >= 1) & (exact % 1 == 0)
-    return (
-        F.when(text.rlike(_ORDINARY_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
-        .when(is_whole, exact.try_cast("bigint"))
-        .when(text.rlike(_padded_number(_ONLY_ZEROS)), 0)
+    is_large_enough = F.abs(strip(text).try_cast("double")) >= 1
+    fixed_point = strip(text).try_cast("decimal(38, 19)").cast("string")
+    # The last cast refuses a candidate that still has a fraction.
+    digits = (
+        F.when(text.rlike(_ORDINARY_WHOLE), F.substring_index(text, ".", 1))
+        .when(is_candidate & is_large_enough, F.substring_index(fixed_point, "." + "0" * 19, 1))
+        .when(text.rlike(_padded_number(_ONLY_ZEROS)), "0")
     )
+    return digits.try_cast("bigint")
 
 
 @built_once
@@ -102,7 +108,7 @@ def quantity_and_unit(text: ColumnLike) -> tuple[Column, Column]:
 def range_bounds(text: ColumnLike) -> tuple[Column, Column]:
     """The first two hyphen-separated pieces as plain numbers: ``70-140`` gives 70 and 140, ``-4-4`` null and 4."""
     pieces = (F.split_part(as_column(text), F.lit("-"), F.lit(place)) for place in (1, 2))
-    lower, upper = (_finite_double(first_match(piece, _padded_number())) for piece in pieces)
+    lower, upper = (_finite_double(_digits_if_number(piece)) for piece in pieces)
     return lower, upper
 
 

@@ -15,8 +15,9 @@ SPACE_CHARACTERS = "\t\n\v\f\r\x85" + "".join(
     character for character in map(chr, range(0x3001)) if unicodedata.category(character).startswith("Z")
 )
 
-# Control characters other than tab, line feed and carriage return.
+# Control characters other than tab, line feed and carriage return, as a pattern and spelt out.
 CONTROL = r"[\p{Cc}&&[^\t\n\r]]"
+CONTROL_CHARACTERS = "".join(chr(code) for code in (*range(0x20), *range(0x7F, 0xA0)) if chr(code) not in "\t\n\r")
 
 # Unpadded text in which every run of letters comes first or follows a space, such as "Arritmia, grado 2".
 # The range !-@ holds the ASCII digits and most punctuation.
@@ -63,31 +64,42 @@ def empty_to_null(text: ColumnLike) -> Column:
 @built_once
 def without_controls(text: ColumnLike) -> Column:
     """Remove control characters, keeping tabs and line breaks."""
-    return F.regexp_replace(as_column(text), CONTROL, "")
+    text = as_column(text)
+    return F.when(text.rlike(r"^\P{Cc}*\z"), text).otherwise(F.translate(text, CONTROL_CHARACTERS, ""))
+
+
+def _title_case(text: Column) -> Column:
+    """``initcap`` starts a word only after a space, so one is put before each run of letters and then taken out."""
+    return F.regexp_replace(F.initcap(F.regexp_replace(text, r"\p{L}+", " $0")), r" (?=\p{L})", "")
+
+
+def _initcap_or(text: Column, general: Column) -> Column:
+    return F.when(text.rlike(_SPACED_WORDS), F.initcap(text)).otherwise(general)
 
 
 @built_once
 def label(text: ColumnLike) -> Column:
-    """Strip the text and capitalise every run of letters: ``" o'HIGGINS 2b"`` gives ``"O'Higgins 2B"``.
-
-    ``initcap`` starts a word only after a space, which suffices for most labels. In the others, a space is put before
-    each run of letters and taken out again afterwards, which keeps the work inside generated code.
-    """
-    text = as_column(text)
-    respaced = F.regexp_replace(F.initcap(F.regexp_replace(text, r"\p{L}+", " $0")), r" (?=\p{L})", "")
-    return F.when(text.rlike(_SPACED_WORDS), F.initcap(text)).otherwise(strip(respaced))
+    """Strip the text and capitalise every run of letters: ``" o'HIGGINS 2b"`` gives ``"O'Higgins 2B"``."""
+    return _initcap_or(as_column(text), _title_case(strip(text)))
 
 
+@built_once
 def clean_label(text: ColumnLike) -> Column:
     """The spelling that cleaning gives a label: title case first, then no control characters."""
-    return without_controls(label(text))
+    return _initcap_or(as_column(text), F.regexp_replace(_title_case(strip(text)), CONTROL, ""))
 
 
-def repair_encoding(text: ColumnLike) -> Column:
-    """Undo UTF-8 that was read as Latin-1, so ``"VelquÃ©n"`` gives ``"Velquén"``. Other text is unchanged."""
-    text = as_column(text)
+def _as_utf8(text: Column) -> Column:
     original_bytes = F.when(text.rlike(r"^[\x00-\xff]*+\z"), F.encode(text, "ISO-8859-1"))
-    return F.coalesce(F.try_validate_utf8(original_bytes.cast("string")), text)
+    return F.try_validate_utf8(original_bytes.cast("string"))
+
+
+def repair_encoding(text: ColumnLike) -> Column:
+    """Undo UTF-8 that was read as Latin-1, so ``"VelquÃ©n"`` gives ``"Velquén"``.
+
+    Padding that was added afterwards may have to go for that. Other text is unchanged.
+    """
+    return F.coalesce(_as_utf8(as_column(text)), _as_utf8(strip(text)), as_column(text))
 
 
 def fingerprint(text: ColumnLike) -> Column:

@@ -5,7 +5,7 @@ Each operator is one projection, works on streams as on tables, and skips column
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -42,9 +42,9 @@ def rewrite(frame: DataFrame, columns: Iterable[str], rule: Callable[[str], Colu
     return frame.withColumns(changes) if changes else frame
 
 
-def strip_control_chars(frame: DataFrame) -> DataFrame:
-    """Remove control characters from every text column."""
-    return rewrite(frame, text_columns(frame), text.without_controls)
+def strip_control_chars(frame: DataFrame, skip: Collection[str] = ()) -> DataFrame:
+    """Remove control characters from every text column but those to ``skip``."""
+    return rewrite(frame, [name for name in text_columns(frame) if name not in skip], text.without_controls)
 
 
 def empty_text_to_null(frame: DataFrame) -> DataFrame:

@@ -53,17 +53,21 @@ def ranks_around(probability: float, size: int) -> tuple[int, int]:
 def interpolate(probability: float, size: int, value_at: Callable[[int], float]) -> float:
     """The quantile of ``size`` sorted values, linear between the two around position ``probability * (size - 1)``."""
     below, above = map(value_at, ranks_around(probability, size))
-    return below + (above - below) * (probability * (size - 1) % 1)
+    gap, share = above - below, probability * (size - 1) % 1
+    # Stepping from the nearer of the two rounds as NumPy and pandas do.
+    return below + gap * share if share < 0.5 else above - gap * (1 - share)
 
 
 class Distributions:
     """Histograms of the series in a table of ``series`` (int), ``value`` (finite double or null) and weight ``n``.
 
     The table is scanned once per pass, so it should be stored. There must be few series; for groups that
-    come from the data, use ``tidyward.operators.group_quantiles``.
+    come from the data, use ``tidyward.operators.group_quantiles``. A caller that will ask again near its earlier
+    questions saves passes with a ``margin``: that many bins on either side of a wanted one are split along with it.
     """
 
-    def __init__(self, values: DataFrame):
+    def __init__(self, values: DataFrame, margin: int = 0):
+        self._margin = margin
         first_bin = magnitude_bin(F.col("value"), BINS_PER_E_FOLD).cast("int")
         self._values = values.withColumn("bin", F.coalesce(first_bin, F.lit(NULL_BIN)))
         bins = self._summarize(self._values.groupBy("series", "bin"))
@@ -132,16 +136,21 @@ class Distributions:
     def _split_until_single(self, series: Iterable[int], wanted: Callable[[int], pd.DataFrame]) -> None:
         """Split the bins that ``wanted`` picks from each series until each pick holds one distinct value."""
         while True:
-            picks = [bins[bins["low"] < bins["high"]].drop_duplicates("low") for bins in map(wanted, series)]
-            picks = [bins for bins in picks if len(bins)]
+            picks = {one: bins for one in series if len(bins := self._worth_splitting(one, wanted(one)))}
             if not picks:
                 return
-            parts = self._split(pd.concat(picks))
-            for bins in picks:
-                one = int(bins["series"].iloc[0])
+            parts = self._split(pd.concat(picks.values()))
+            for one, bins in picks.items():
                 pieces = [self._bins[one].drop(bins.index), parts[parts["series"] == one]]
                 self._bins[one] = pd.concat(pieces, ignore_index=True).sort_values("low")
 
+    def _worth_splitting(self, series: int, wanted: pd.DataFrame) -> pd.DataFrame:
+        """Those of the ``wanted`` bins that hold different values, with their margin."""
+        bins = self._bins[series]
+        mixed = bins[bins["low"] < bins["high"]]
+        near = pd.Series(mixed.index.isin(wanted.index)).rolling(2 * self._margin + 1, 1, center=True).max()
+        return mixed[near.to_numpy(bool)]
+
     def _split(self, bins: pd.DataFrame) -> pd.DataFrame:
         """One pass: count the values of ``bins`` one by one where they are few, else in equal steps."""
         ranges = small_frame(

@@ -22,8 +22,8 @@ SCALED_DECIMALS = 4
 # A column with more distinct values than this gets no one-hot flags.
 MAX_ONE_HOT = 15
 
-# Up to this many distinct values, codes are looked up in a literal list; beyond it, in a joined dictionary.
-MAX_LISTED_CATEGORIES = 128
+# Up to this many distinct values, codes are written into the plan; beyond it, they come from a joined dictionary.
+MAX_LISTED_CATEGORIES = 24
 
 
 def bin_labels(value: Column, edges: Sequence[float], labels: Sequence[str], unknown: str | None) -> Column:
@@ -131,8 +131,10 @@ class LabelCodes:
             if isinstance(known, DataFrame):
                 frame = apply_dictionary(frame, value, known, f"{name}_encoded", order)
             else:
-                place = F.nullifzero(F.array_position(F.lit(known).cast("array<string>"), value))
-                frame = frame.withColumn(f"{name}_encoded", (place - 1).cast("int"))
+                code = F.when(value.isNull(), F.lit(None).cast("int"))
+                for place, text in enumerate(known):
+                    code = code.when(value == text, place)
+                frame = frame.withColumn(f"{name}_encoded", code)
         return frame
 
 
@@ -147,19 +149,17 @@ class OneHot:
         """Find the values of all listed columns that the table has, in one scan."""
         return cls(list_categories(frame, {name: as_column(name) for name in present(frame, columns)}, limit))
 
-    def _flags(self, name: str) -> list[Column]:
-        return [F.equal_null(quoted(name), F.lit(text)) for text in self.categories[name] or ()]
-
     def as_arrays(self, frame: DataFrame) -> DataFrame:
         """Add one array of flags ``<column>_onehot`` per column, which keeps the schema independent of the data."""
         arrays = {
-            f"{name}_onehot": (F.lit(None) if texts is None else F.array(*self._flags(name))).cast("array<boolean>")
+            f"{name}_onehot": F.transform(F.lit(texts).cast("array<string>"), as_column(name).eqNullSafe)
             for name, texts in self.categories.items()
         }
-        return frame.select("*", *(flags.alias(name) for name, flags in arrays.items()))
+        return frame.withColumns(arrays)
 
     def as_columns(self, frame: DataFrame) -> DataFrame:
         """Add one boolean column ``<column>_<value>`` per flag."""
-        wanted = [f"{name}_{text}" for name, texts in self.categories.items() for text in texts or ()]
-        flags = [flag for name in self.categories for flag in self._flags(name)]
-        return frame.select("*", *(flag.alias(n) for flag, n in zip(flags, distinct_names(wanted, frame.columns))))
+        pairs = [(name, text) for name, texts in self.categories.items() for text in texts or ()]
+        flags = (F.equal_null(quoted(name), F.lit(text)) for name, text in pairs)
+        names = distinct_names((f"{name}_{text}" for name, text in pairs), taken=frame.columns)
+        return frame.select("*", *(flag.alias(name) for flag, name in zip(flags, names)))

@@ -73,7 +73,8 @@ def _ranks_around(probability: float, size: Column) -> list[Column]:
 
 def _interpolate(probability: float, size: Column, value_at: Callable[[Column], Column]) -> Column:
     below, above = map(value_at, _ranks_around(probability, size))
-    return below + (above - below) * ((size - 1) * probability % 1)
+    gap, share = above - below, (size - 1) * probability % 1
+    return F.when(share < 0.5, below + gap * share).otherwise(above - gap * (1 - share))
 
 
 def _found_at(rank: Column) -> Column:
@@ -100,13 +101,13 @@ def median_filled_quantiles(counts: DataFrame, keys: Sequence[str], probabilitie
     ``r - missing`` and at ``r``.
     """
     size, missing = F.col("size"), F.col("missing")
-    median = _interpolate(0.5, size, _found_at)
 
     def filled_at(rank: Column) -> Column:
-        return F.least(_found_at(rank), F.greatest(_found_at(rank - missing), median))
+        return F.least(_found_at(rank), F.greatest(_found_at(rank - missing), "fill"))
 
     filled_ranks = [rank for p in probabilities.values() for rank in _ranks_around(p, size + missing)]
     ranks = [*_ranks_around(0.5, size), *filled_ranks, *(rank - missing for rank in filled_ranks)]
-    return _order_statistics(counts, keys, ranks).select(
+    groups = _order_statistics(counts, keys, ranks).withColumn("fill", _interpolate(0.5, size, _found_at))
+    return groups.select(
         *keys, *(_interpolate(p, size + missing, filled_at).alias(name) for name, p in probabilities.items())
     )

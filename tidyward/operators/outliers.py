@@ -16,6 +16,9 @@ from tidyward.sources.scratch import inline_if_small, materialize, small_frame
 
 Z_LIMIT = 3.0
 
+# From one repair to the next, quartiles and fences seldom move by more than this many histogram bins.
+REPAIR_MARGIN = 8
+
 # Up to this many groups, their moments are broadcast between passes; beyond it they are stored and joined.
 MAX_BROADCAST_GROUPS = 10_000
 
@@ -26,7 +29,7 @@ def repair_until_stable(values: DataFrame, multiplier: float = IQR_MULTIPLIER, m
     ``values`` is a table of series (see ``as_series``). A series ends with the first pass that replaces nothing.
     """
     history = []
-    spread = Distributions(materialize(values))
+    spread = Distributions(materialize(values), REPAIR_MARGIN)
     active = spread.series
     for pass_no in range(1, max_passes + 1):
         if not active:

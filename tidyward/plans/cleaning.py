@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyward.functions.numbers import whole_number
+from tidyward.functions.text import clean_label
 from tidyward.operators import columns
 from tidyward.operators.dedup import drop_null_keys, first_per_key
 from tidyward.operators.joins import flag_parents
 from tidyward.operators.repair import Repair, apply_repairs, fit_repairs
 from tidyward.operators.skew import HotKeys, find_hot_keys
+from tidyward.operators.spellings import rewrite_spellings
 from tidyward.plans.hospital import EXAMS, ORDER, PATIENTS, PRESCRIPTIONS, TABLES, VISITS, Table, Tables
 from tidyward.plans.settings import DEFAULTS, Settings
 from tidyward.session import for_each
@@ -42,12 +44,18 @@ def first_rows(rows: DataFrame, table: Table) -> DataFrame:
     return first_per_key(drop_null_keys(rows, table.key), [table.key], ORDER)
 
 
-def tidy_values(rows: DataFrame, table: Table, settings: Settings = DEFAULTS) -> DataFrame:
-    """Type, normalise and fill raw values; amounts are read but not yet repaired. The rows may be a stream."""
+def tidy_values(
+    rows: DataFrame, table: Table, settings: Settings = DEFAULTS, source: DataFrame | None = None
+) -> DataFrame:
+    """Type, normalise and fill raw values; amounts are read but not yet repaired. The rows may be a stream.
+
+    Naming the stored table that is their ``source`` speeds up the labels.
+    """
+    labels = settings.columnas_categoricas.get(table.name, ())
     rows = (
         rows.transform(columns.parse_dates, settings.columnas_fecha.get(table.name, ()))
         .transform(columns.parse_amounts, settings.columnas_numericas.get(table.name, ()))
-        .transform(columns.normalize_labels, settings.columnas_categoricas.get(table.name, ()))
+        .transform(rewrite_spellings, labels, clean_label, source)
     )
     if table == EXAMS:
         rows = (
@@ -57,7 +65,7 @@ def tidy_values(rows: DataFrame, table: Table, settings: Settings = DEFAULTS) ->
         )
     if table == PRESCRIPTIONS:
         rows = columns.split_quantity_unit(rows, "dosis", "dosis_valor", "dosis_unidad")
-    return columns.strip_control_chars(columns.fill_constants(rows, settings.imputacion_categorica))
+    return columns.strip_control_chars(columns.fill_constants(rows, settings.imputacion_categorica), skip=labels)
 
 
 def amount_columns(rows: DataFrame, table: Table, settings: Settings = DEFAULTS) -> list[str]:
@@ -131,7 +139,7 @@ class Cleaning:
             if only is not None:
                 own_id = [table.key] if any(child.parent == table for child in tables) else []
                 rows = rows.drop(*set(raw[table.name].columns).difference(only, own_id))
-            return materialize(tidy_values(rows, table, settings))
+            return materialize(tidy_values(rows, table, settings, raw[table.name]))
 
         spark = next(iter(raw.values())).sparkSession
         for wave in _WAVES:

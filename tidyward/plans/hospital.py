@@ -64,7 +64,7 @@ LABEL_COLUMNS = (
     ("medicamentos", "medicamento"),
 )
 
-# The fields of a visit message, and those of a line in a delivered prescription file with their declared types.
+# The data columns of visits and exams, and the fields of a delivered prescription line with their declared types.
 VISIT_COLUMNS = (
     "id_consulta",
     "id_paciente",
@@ -75,6 +75,16 @@ VISIT_COLUMNS = (
     "diagnostico_secundario",
     "costo",
 )
+EXAM_COLUMNS = (
+    "id_examen",
+    "id_consulta",
+    "fecha_examen",
+    "tipo_examen",
+    "resultado",
+    "unidad",
+    "valor_referencia",
+    "laboratorio",
+)
 PRESCRIPTION_TYPES = {
     "id_prescripcion": "double",
     "id_consulta": "double",
@@ -86,6 +96,10 @@ PRESCRIPTION_TYPES = {
 }
 PRESCRIPTION_COLUMNS = tuple(PRESCRIPTION_TYPES)
 
+# Raw visits and exams that are read as streams need a declared schema.
+VISIT_SCHEMA = ", ".join([f"{ORDER} bigint", *(f"{name} string" for name in VISIT_COLUMNS)])
+EXAM_SCHEMA = ", ".join([f"{ORDER} bigint", *(f"{name} string" for name in EXAM_COLUMNS)])
+
 # New and corrected visits. Here ORDER is the sender's message number, and "recibido" the time of first arrival.
 FEED = "consultas_nuevas"
 FEED_SCHEMA = ", ".join([f"{ORDER} bigint", "recibido timestamp", *(f"{name} string" for name in VISIT_COLUMNS)])

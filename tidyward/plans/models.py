@@ -25,7 +25,11 @@ from tidyward.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-CATEGORICAL_INPUTS = ("especialidad", "prevision", "genero", "grupo_etario")
+# The categories that a visit's cost is predicted from, besides the patient's age.
+COST_CATEGORIES = ("especialidad", "prevision", "genero", "grupo_etario")
+
+# What stands in for a missing or impossible age.
+TYPICAL_AGE = 45.0
 
 # Only this many of the commonest categories get a coefficient of their own.
 MAX_CATEGORIES = 512
@@ -52,8 +56,8 @@ class Task:
 def _model_inputs(categories: Sequence[str]) -> dict[str, Column]:
     """Categories as ``column=value`` tokens, where null is a value and unseen ones are ignored, and a usable age."""
     tokens = F.array(*(F.concat_ws("=", F.lit(name), name) for name in categories))
-    age = F.col("edad")
-    return {"tokens": tokens, "age": F.when((age >= AGE_EDGES[0]) & (age < AGE_EDGES[-1]), F.rint(age)).otherwise(0.0)}
+    is_possible = F.col("edad").between(AGE_EDGES[0], AGE_EDGES[-1])
+    return {"tokens": tokens, "age": F.when(is_possible, F.rint("edad")).otherwise(TYPICAL_AGE)}
 
 
 def _weighted_examples(task: Task, training: DataFrame) -> DataFrame:
@@ -106,16 +110,19 @@ def _learn(task: Task, visits: DataFrame, test_from: date, warehouse: Warehouse)
 def visit_cost_model(features: DataFrame, test_from: date, warehouse: Warehouse) -> DataFrame:
     """Predict a visit's cost from its specialty and its patient's traits, by ridge regression."""
     learner = LinearRegression(labelCol="costo", weightCol="weight", regParam=1e-3, solver="normal")
-    task = Task("visit_cost_model", "costo", "prediction", learner, F.col("prediction"), CATEGORICAL_INPUTS)
+    task = Task("visit_cost_model", "costo", "prediction", learner, F.col("prediction"), COST_CATEGORIES)
     return _learn(task, features.where(F.isnotnull("costo")), test_from, warehouse)
 
 
 def abnormal_result_model(features: DataFrame, test_from: date, warehouse: Warehouse) -> DataFrame:
-    """Predict how likely a visit with exams is to get the high-result flag, by logistic regression."""
+    """Predict how likely a visit with exams is to get the high-result flag, by logistic regression.
+
+    The inputs are specialty, age and number of exams. In cross-validation, insurer and gender only added noise.
+    """
     target = "resultado_fuera_rango"
-    learner = LogisticRegression(labelCol=target, weightCol="weight", regParam=1e-3, tol=1e-4)
+    learner = LogisticRegression(labelCol=target, weightCol="weight", regParam=0.02, tol=1e-4)
     probability = or_zero(F.get(vector_to_array(F.col("probability")), 1))
-    task = Task("abnormal_result_model", target, "probability", learner, probability, (*CATEGORICAL_INPUTS, "exams"))
+    task = Task("abnormal_result_model", target, "probability", learner, probability, ("especialidad", "exams"))
     visits = features.where("n_examenes > 0").withColumn("exams", F.least("n_examenes", F.lit(MANY_EXAMS)))
     return _learn(task, visits, test_from, warehouse)
 

@@ -49,8 +49,10 @@ VISIT_MONTH = "mes_consulta"
 DERIVED_COLUMNS = ("edad", "grupo_etario", "costo_total", "resultado_fuera_rango", VISIT_YEAR, VISIT_MONTH)
 PATIENT_TOTALS = ("gasto_total_paciente", "n_consultas_paciente", "costo_promedio_consulta")
 
-# The amounts and visit columns that other columns are computed from.
+# The raw columns that other columns are computed from.
 COMPUTED_FROM = {
+    "edad": ("fecha_nacimiento",),
+    "grupo_etario": ("fecha_nacimiento",),
     "resultado_promedio": ("resultado",),
     "resultado_fuera_rango": ("resultado",),
     "costo_medicamentos": ("costo_unitario",),
@@ -120,10 +122,10 @@ class VisitContext:
         return joined.select(*map(as_column, in_order))
 
 
-def tidy_for_joining(rows: DataFrame, table: Table, settings: Settings = DEFAULTS) -> DataFrame:
+def tidy_for_joining(rows: DataFrame, table: Table, settings: Settings, source: DataFrame) -> DataFrame:
     """Tidy raw rows and make their ids whole numbers. The parent id is read untidied, as the orphan check reads it."""
     linked = coerce_keys(rows, [table.parent.key] if table.parent else [])
-    return coerce_keys(tidy_values(linked, table, settings), [table.key])
+    return coerce_keys(tidy_values(linked, table, settings, source), [table.key])
 
 
 def repair_for_joining(
@@ -140,24 +142,24 @@ def prepare_joins(
 ) -> tuple[dict[Table, DataFrame], HotIds]:
     """The four tables cleaned but for their orphans, which the joins drop anyway, and the hot ids of the visits.
 
-    Each table is de-duplicated once, and stored if something is fitted on it. Given ``only``, other columns of the
-    visits are left out and other amounts are not repaired.
+    Each table is de-duplicated and stored once. Given ``only``, other columns of patients and visits are left out, and
+    exams or prescriptions whose amount is not listed stay an unrepaired plan, which Spark drops if nothing uses it.
     """
 
-    def wanted(names: Sequence[str]) -> list[str]:
-        return [name for name in names if only is None or name in (*only, ORDER, *VISIT_KEYS)]
+    def is_wanted(name: str) -> bool:
+        return only is None or name in (*only, ORDER, *VISIT_KEYS)
 
-    visits = raw[VISITS.name]
-    read = {**JOINED_COLUMNS, VISITS: wanted(visits.columns)}
-    fitted = [table for table in TABLES if table == VISITS or wanted(amount_columns(raw[table.name], table, settings))]
+    unstored = [table for table in (EXAMS, PRESCRIPTIONS) if not all(map(is_wanted, JOINED_COLUMNS[table]))]
 
     def prepare(table: Table) -> DataFrame:
-        unique = first_rows(raw[table.name], table)
-        rows = tidy_for_joining(unique.select(*map(quoted, present(unique, read[table]))), table, settings)
-        return materialize(rows) if table in fitted else rows
-
-    tidy = for_each(visits.sparkSession, TABLES, prepare)
-    repaired, hot = repair_for_joining({table: tidy[table] for table in fitted}, settings)
+        source = raw[table.name]
+        names = present(source, JOINED_COLUMNS.get(table, source.columns))
+        read = [quoted(name) for name in names if table in unstored or is_wanted(name)]
+        rows = tidy_for_joining(first_rows(source, table).select(*read), table, settings, source)
+        return rows if table in unstored else materialize(rows)
+
+    tidy = for_each(raw[VISITS.name].sparkSession, TABLES, prepare)
+    repaired, hot = repair_for_joining({table: tidy[table] for table in TABLES if table not in unstored}, settings)
     return tidy | repaired, hot
 
 

@@ -157,7 +157,7 @@ def merge_label_variants(cells: Cells) -> DataFrame:
     garbled encoding needs. The canonical label is the most frequent undamaged one. No pairs of labels are compared.
     """
     text = F.col("text")
-    damaged = (repair_encoding(text) != text) | strip(text).rlike(rf"{CONTROL}|\p{{M}}|{SPACE}{{2}}")
+    damaged = (strip(repair_encoding(text)) != strip(text)) | strip(text).rlike(rf"{CONTROL}|\p{{M}}|{SPACE}{{2}}")
     labels = materialize(
         cells.texts()
         .groupBy("series", clean_label(text).alias("label"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyward.functions.numbers import amount, first_number, whole_number
-from tidyward.functions.text import label
 from tidyward.operators import columns, outliers, summaries
 from tidyward.operators.correlation import correlate_joined
 from tidyward.operators.features import Scaler
@@ -22,6 +21,7 @@ from tidyward.queries.inputs import (
     REPORT_DATE,
     cleaned_table,
     featurised_visits,
+    labelled_table,
     raw_cells,
     raw_table,
     warehouse_at,
@@ -34,9 +34,7 @@ COST_CROSS_TABLE = Dataset("costo_por_especialidad_y_prevision", file_format="cs
 
 def mean_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean raw visit cost per specialty, cheapest first."""
-    costs = raw_table(spark, data_dir, VISITS).select(
-        label("especialidad").alias("especialidad"), first_number("costo").alias("costo")
-    )
+    costs = labelled_table(spark, data_dir, VISITS, ["especialidad"]).withColumn("costo", first_number("costo"))
     means = summaries.mean_by_category(costs, "especialidad", "costo")
     return means.withColumnsRenamed({"n_values": "n_costs", "mean_value": "mean_cost"})
 
@@ -44,9 +42,9 @@ def mean_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_safe_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw patient rows each raw visit matches per insurer, when missing ids match each other."""
     patient_id = whole_number(PATIENTS.key).alias(PATIENTS.key)
-    insurer = F.coalesce(label("prevision"), F.lit(UNKNOWN)).alias("prevision")
+    insurer = F.coalesce("prevision", F.lit(UNKNOWN)).alias("prevision")
     visits = raw_table(spark, data_dir, VISITS).select(ORDER, patient_id)
-    patients = raw_table(spark, data_dir, PATIENTS).select(ORDER, patient_id, insurer)
+    patients = labelled_table(spark, data_dir, PATIENTS, ["prevision"]).select(ORDER, patient_id, insurer)
     matches = count_null_safe_matches(visits, patients, PATIENTS.key, "prevision", ORDER)
     return matches.fillna({"prevision": UNKNOWN}).withColumnRenamed("first_match", "first_fila_paciente")
 
@@ -135,7 +133,5 @@ def repair_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFram
 
 def zscore_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical cost range of each specialty, found by removing z-score outliers until none is left."""
-    costs = raw_table(spark, data_dir, VISITS).select(
-        ORDER, label("especialidad").alias("especialidad"), amount("costo").alias("costo")
-    )
+    costs = labelled_table(spark, data_dir, VISITS, ["especialidad"]).withColumn("costo", amount("costo"))
     return outliers.clip_by_zscore(costs, "especialidad", "costo", ORDER)

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tidyward.functions.dates import mixed_date
 from tidyward.functions.numbers import amount, whole_number
-from tidyward.functions.text import label
 from tidyward.operators import sketches
 from tidyward.operators.columns import stack
 from tidyward.plans.hospital import AMOUNT_COLUMNS, EXAMS, ORDER, PARENT_IDS, PATIENTS, PRESCRIPTIONS, VISITS, read_raw
 from tidyward.plans.warehouse import Dataset
 from tidyward.profiling import keys, text
-from tidyward.queries.inputs import raw_cells, raw_table, warehouse_at
+from tidyward.queries.inputs import labelled_table, raw_cells, raw_table, warehouse_at
 
 PERCENTS = (1, 25, 50, 75, 99)
 REACH_SUMMARIES = Dataset("patient_reach_summaries")
@@ -47,8 +46,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_patient_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated distinct patients per specialty and year and in total, all from stored per-group summaries."""
-    visits = raw_table(spark, data_dir, VISITS).select(
-        label("especialidad").alias("especialidad"),
+    visits = labelled_table(spark, data_dir, VISITS, ["especialidad"]).select(
+        "especialidad",
         F.year(mixed_date("fecha")).alias("calendar_year"),
         whole_number(PATIENTS.key).alias("patient"),
     )

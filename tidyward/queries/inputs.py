@@ -7,6 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidyward.functions.text import label
+from tidyward.operators.spellings import rewrite_spellings
 from tidyward.plans import transform
 from tidyward.plans.cleaning import Cleaning
 from tidyward.plans.hospital import ORDER, TABLES, Table, read_raw, read_table
@@ -24,6 +26,12 @@ def raw_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_table(spark, data_dir, table.name)
 
 
+def labelled_table(spark: SparkSession, data_dir: str, table: Table, labels: Sequence[str]) -> DataFrame:
+    """One raw table with the columns ``labels`` stripped and title-cased."""
+    rows = raw_table(spark, data_dir, table)
+    return rewrite_spellings(rows, labels, label, rows)
+
+
 def raw_cells(spark: SparkSession, data_dir: str, columns: Sequence[ColumnRef] | None = None) -> Cells:
     """The cells of ``columns``, or of all data columns of the raw tables."""
     if columns is None:

@@ -14,14 +14,12 @@ from tidyward.queries.inputs import featurised_visits, warehouse_at
 # Visits from this day on are held out for testing.
 TEST_FROM = date(2025, 1, 1)
 
-_SHARED_COLUMNS = (*ROW_KEY, "fecha", "edad", *models.CATEGORICAL_INPUTS)
-
 
 def visit_cost_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn visit cost from specialty and patient traits, store the model and its errors, and score every visit."""
-    visits = featurised_visits(spark, data_dir, [*_SHARED_COLUMNS, "costo"])
+    visits = featurised_visits(spark, data_dir, [*ROW_KEY, "fecha", "edad", *models.COST_CATEGORIES, "costo"])
     return models.visit_cost_model(visits, test_from, warehouse_at(spark, output_dir))
 
 
@@ -29,7 +27,8 @@ def abnormal_result_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn which visits with exams get the high-result flag, store the model and its errors, and score them all."""
-    visits = featurised_visits(spark, data_dir, [*_SHARED_COLUMNS, "n_examenes", "resultado_fuera_rango"])
+    needed = [*ROW_KEY, "fecha", "edad", "especialidad", "n_examenes", "resultado_fuera_rango"]
+    visits = featurised_visits(spark, data_dir, needed)
     return models.abnormal_result_model(visits, test_from, warehouse_at(spark, output_dir))
 
 

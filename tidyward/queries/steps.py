@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidyward.functions.dates import mixed_date
 from tidyward.functions.numbers import amount, first_number
 from tidyward.functions.phones import phone_number, phone_status
-from tidyward.functions.text import label
 from tidyward.operators import columns, dedup, joins, repair
 from tidyward.plans.cleaning import ACRONYMS, first_rows
 from tidyward.plans.hospital import (
@@ -22,7 +21,7 @@ from tidyward.plans.hospital import (
     VISITS,
 )
 from tidyward.plans.settings import FILLS
-from tidyward.queries.inputs import output_folder, raw_cells, raw_table
+from tidyward.queries.inputs import labelled_table, output_folder, raw_cells, raw_table
 from tidyward.sources.csv import read_csv, write_csv
 
 VISIT_IDS = ("id_consulta", "id_paciente", "id_medico")
@@ -66,7 +65,7 @@ def strip_control_chars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's specialty and diagnoses, stripped and title-cased."""
-    return columns.normalize_labels(raw_table(spark, data_dir, VISITS).select(ORDER, *VISIT_LABELS), VISIT_LABELS)
+    return labelled_table(spark, data_dir, VISITS, VISIT_LABELS).select(ORDER, *VISIT_LABELS)
 
 
 def normalize_acronyms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +152,9 @@ def replace_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_results_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exam's result, filled and fenced within its exam type, with what was done to it."""
-    exam_type = F.coalesce(label("tipo_examen"), F.lit(UNKNOWN)).alias("exam_type")
-    results = raw_table(spark, data_dir, EXAMS).select(ORDER, exam_type, amount("resultado").alias("resultado"))
+    results = labelled_table(spark, data_dir, EXAMS, ["tipo_examen"]).select(
+        ORDER, F.coalesce("tipo_examen", F.lit(UNKNOWN)).alias("exam_type"), amount("resultado").alias("resultado")
+    )
     return repair.repair_within_groups(results, "exam_type", "resultado", ORDER)
 
 
