@@ -28,7 +28,8 @@ def test_salting_never_changes_the_result(table, how, null_safe, hot):
         matches = [name for other, name in right_rows if other == key and (null_safe or key is not None)]
         expected += [(number, key, name) for name in matches or [None] * (how == "left")]
     left, right = table("fila int, k int", left_rows), table("k int, name string", right_rows)
-    assert_rows(spread_join(left, right, "k", how, spread_by="fila", hot=HotKeys(hot, 5), null_safe=null_safe), expected)
+    joined = spread_join(left, right, "k", how, spread_by="fila", hot=HotKeys(hot, 5), null_safe=null_safe)
+    assert_rows(joined, expected)
 
 
 def test_keys_with_a_third_of_the_rows_are_spread_over_all_tasks(spark, as_if_large, set_option):
@@ -119,8 +120,9 @@ def test_components_of_chains_stars_and_loops(table):
 
 def test_patient_record_groups(spark, odd_dir):
     edges = []
-    for fila, id_text, phone in duckdb_over(odd_dir).sql("SELECT fila, id_paciente, telefono FROM pacientes").fetchall():
-        links = {"id": brute_force.whole_number(id_text or ""), "phone": brute_force.phone_number(phone or ""), "row": fila}
+    patients = duckdb_over(odd_dir).sql("SELECT fila, coalesce(id_paciente, ''), coalesce(telefono, '') FROM pacientes")
+    for fila, id_text, phone in patients.fetchall():
+        links = {"id": brute_force.whole_number(id_text), "phone": brute_force.phone_number(phone), "row": fila}
         edges += [(("row", fila), link) for link in links.items() if link[1] is not None]
     expected = []
     for group in brute_force.components(edges):

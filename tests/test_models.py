@@ -48,7 +48,8 @@ def test_a_model_beats_the_mean_of_the_specialty(features, warehouse, learn, tar
     scored = learn(features, TEST_FROM, warehouse).join(features.select(*ROW_KEY, "especialidad"), list(ROW_KEY))
     rows = scored.fillna({"especialidad": ""}).toArrow().to_pandas()
     training, tested = rows[~rows["held_out"]], rows[rows["held_out"]]
-    guesses = tested["especialidad"].map(training.groupby("especialidad")[target].mean()).fillna(training[target].mean())
+    means = training.groupby("especialidad")[target].mean()
+    guesses = tested["especialidad"].map(means).fillna(training[target].mean())
     model_error, baseline_error = (((guess - tested[target]) ** 2).mean() for guess in (tested[output], guesses))
     assert np.isfinite(rows[output]).all()
     assert len(tested) > 5000 and model_error < baseline_error

@@ -21,7 +21,8 @@ def shuffles_of_main_input(plan: str) -> int:
 
 def columns_read(plans: list[str], table: str) -> set[str]:
     scans = re.findall(r"FileScan parquet \[(.*?)\].*?Location: .*?\[(.*?)\]", "\n".join(plans), re.DOTALL)
-    return {name for names, path in scans if path.endswith(f"/{table}.parquet") for name in re.findall(r"(\w+)#", names)}
+    outputs = ",".join(output for output, path in scans if path.endswith(f"/{table}.parquet"))
+    return set(re.findall(r"(\w+)#", outputs))
 
 
 @pytest.fixture

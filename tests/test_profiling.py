@@ -101,7 +101,8 @@ def test_damaged_labels_merge_into_the_commonest_sound_one(cells_of):
 def test_merging_recovers_the_true_districts_laboratories_and_drugs(spark, medium_dir):
     canonical = profiles.merge_label_variants(spark, medium_dir).where("label = canonical AND label != ''")
     sizes = dict(canonical.groupBy("column_name").count().collect())
-    assert (sizes["comuna"], sizes["diagnostico_principal"], sizes["laboratorio"], sizes["medicamento"]) == (60, 72, 7, 40)
+    true_sizes = {"comuna": 60, "diagnostico_principal": 72, "laboratorio": 7, "medicamento": 40}
+    assert {name: sizes[name] for name in true_sizes} == true_sizes
 
 
 def test_the_audit_stores_the_same_reports_as_the_single_queries(spark, odd_dir, tmp_path):

@@ -25,14 +25,17 @@ def test_a_file_changes_only_what_it_names(tmp_path, name):
     assert DEFAULTS.imputacion_categorica["genero"] == "Desconocido"
 
 
-@pytest.mark.parametrize("overrides", [{"estrategia_nulos": "mode"}, {"umbral_outliers_iqr": -1}, {"estrategia": "mean"}])
+@pytest.mark.parametrize(
+    "overrides", [{"estrategia_nulos": "mode"}, {"umbral_outliers_iqr": -1}, {"estrategia": "mean"}]
+)
 def test_wrong_parameters_are_refused(overrides):
     with pytest.raises(ValueError):
         DEFAULTS.overlay(overrides)
 
 
 def test_column_lists_may_name_new_columns_and_absent_ones(table):
-    settings = DEFAULTS.overlay({"columnas_numericas": {"pacientes": ["peso", "talla"]}, "columnas_imputacion": ["peso"]})
+    amounts = {"pacientes": ["peso", "talla"]}
+    settings = DEFAULTS.overlay({"columnas_numericas": amounts, "columnas_imputacion": ["peso"]})
     patients = table("fila bigint, id_paciente string, peso string", [(0, "1", "~60"), (1, "2", None), (2, "3", "80")])
     cleaned = Cleaning.of({"pacientes": patients}, settings, [PATIENTS]).cleaned(PATIENTS)
     assert_rows(cleaned, [(0, "1", 60.0), (1, "2", 70.0), (2, "3", 80.0)])

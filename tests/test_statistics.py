@@ -28,6 +28,7 @@ SHAPES = [
     [*(1 + np.arange(3000) * 2.0**-52).tolist(), 1.001],
     [*[42.0] * 1000, *random.uniform(41.99, 42.01, 2000).tolist()],
 ]
+QUANTILES = {i: pytest.approx(np.quantile(values, PROBABILITIES), rel=1e-14, abs=0) for i, values in enumerate(SHAPES)}
 
 
 @pytest.fixture(scope="module")
@@ -40,8 +41,7 @@ def series(table):
 def test_quantiles_of_series(series, monkeypatch, fan_out):
     monkeypatch.setattr(distributions, "FAN_OUT", fan_out)
     spread = Distributions(series)
-    expected = {i: pytest.approx(np.quantile(values, PROBABILITIES), rel=1e-12, abs=0) for i, values in enumerate(SHAPES)}
-    assert spread.quantiles(PROBABILITIES) == expected
+    assert spread.quantiles(PROBABILITIES) == QUANTILES
     thirds = {i: [len(values) // 3] for i, values in enumerate(SHAPES)}
     assert spread.values_at(thirds) == {i: {rank: sorted(SHAPES[i])[rank]} for i, (rank,) in thirds.items()}
 
@@ -49,8 +49,7 @@ def test_quantiles_of_series(series, monkeypatch, fan_out):
 def test_quantiles_of_groups(series, either_size):
     counts = series.groupBy("series", "value").agg(F.sum("n").alias("n"))
     found = group_quantiles(counts, ["series"], {f"p{i}": p for i, p in enumerate(PROBABILITIES)}).collect()
-    expected = {i: pytest.approx(np.quantile(values, PROBABILITIES), rel=1e-14, abs=0) for i, values in enumerate(SHAPES)}
-    assert {row[0]: list(row[1:]) for row in found} == expected
+    assert {row[0]: list(row[1:]) for row in found} == QUANTILES
 
 
 RULES = [RepairRule(strategy, multiplier) for strategy in ("median", "mean", None) for multiplier in (None, 0.0, 1.5)]
@@ -61,7 +60,7 @@ columns_with_gaps = st.lists(st.none() | st.integers(-8, 8).map(lambda n: n**3 /
 @given(columns_with_gaps)
 def test_every_repair_rule(table, values):
     rules = {f"rule_{i}": rule for i, rule in enumerate(RULES)}
-    frame = table("value double", [(value,) for value in values]).select(*(F.col("value").alias(name) for name in rules))
+    frame = table("value double", zip(values)).select(*(F.col("value").alias(name) for name in rules))
     (repairs,) = repair.fit_repairs([(frame, rules)])
     expected = zip(*(brute_force.repair(values, rule.strategy, rule.multiplier) for rule in RULES))
     assert_rows(repair.apply_repairs(frame, repairs), expected)
@@ -70,7 +69,8 @@ def test_every_repair_rule(table, values):
 def test_filling_first_narrows_the_fences(table):
     frame = table("v double", [(1.0,), (2.0,), (3.0,), (6.0,), (None,)])
     assert_rows(repair.replace_outliers(frame, ["v", "absent"]), [(1.0,), (2.0,), (3.0,), (6.0,), (None,)])
-    assert_rows(repair.repair_columns(frame, ["v"], RepairRule("median", 1.5)), [(1.0,), (2.0,), (3.0,), (2.5,), (2.5,)])
+    repaired = repair.repair_columns(frame, ["v"], RepairRule("median", 1.5))
+    assert_rows(repaired, [(1.0,), (2.0,), (3.0,), (2.5,), (2.5,)])
 
 
 def test_repair_within_many_groups(table, either_size):
@@ -86,7 +86,7 @@ def test_repair_within_many_groups(table, either_size):
         return "missing" if after is None else "filled" if before is None else "kept" if before == after else "outlier"
 
     frame = table("fila int, kind int, v double", [(i, *cell) for i, cell in enumerate(cells)])
-    expected = [(i, kind, after, action(before, after)) for i, ((kind, before), after) in enumerate(zip(cells, repaired))]
+    expected = [(i, kind, repaired[i], action(before, repaired[i])) for i, (kind, before) in enumerate(cells)]
     assert_rows(repair.repair_within_groups(frame, "kind", "v", "fila"), expected)
 
 

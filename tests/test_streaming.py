@@ -54,7 +54,8 @@ def test_a_late_message_updates_its_own_utc_day(deliver, set_option):
     set_option("spark.sql.session.timeZone", "America/Santiago")
     sound = [message(i, "1", "1", specialty=" ") for i in range(10)]
     monitor = deliver(QualityMonitor, *sound[:9], message(10, "1", "1"))
-    assert_rows(monitor.results().where("estado = 'FALLO'"), [(date(2025, 10, 1), "especialidad", 10, 1, 10.0, "FALLO")])
+    failures = monitor.results().where("estado = 'FALLO'")
+    assert_rows(failures, [(date(2025, 10, 1), "especialidad", 10, 1, 10.0, "FALLO")])
     monitor = deliver(QualityMonitor, *sound, message(11, "1", "1", received=datetime(2025, 10, 2, tzinfo=UTC)))
     days = monitor.results().where("column_name = 'especialidad'").select("arrival_day", "n_messages", "estado")
     assert_rows(days, [(date(2025, 10, 1), 11, "OK"), (date(2025, 10, 2), 1, "FALLO")])

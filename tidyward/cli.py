@@ -130,8 +130,8 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("landing_dir", help="folder in which the files land")
     stream.add_argument("output_dir", help="folder for the job's tables and progress")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with one batch per interval such as '1 minute'")
-    stream.add_argument("--history", metavar="FOLDER", help="for clean_visits: raw tables to freeze its statistics from")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every, say, '1 minute'")
+    stream.add_argument("--history", metavar="FOLDER", help="for clean_visits: raw tables to fit its statistics on")
 
     query = add_command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="a name that the command 'list' prints")

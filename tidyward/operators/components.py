@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyward.operators.columns import stack
-from tidyward.operators.joins import rollup
+from tidyward.operators.joins import repeated_keys
 from tidyward.operators.skew import HotKeys, find_hot_keys, spread_join
 from tidyward.sources.scratch import materialize
 
@@ -59,7 +59,7 @@ def link_rows(frame: DataFrame, order: str, links: Sequence[str]) -> DataFrame:
     rows = tied = materialize(frame)
     anchors = [f"_first_{position}" for position in range(len(links))]
     for link, anchor in zip(links, anchors):
-        firsts = rollup(rows, link, {anchor: F.min(order), "_n": F.count("*")}).where("_n > 1").drop("_n")
+        firsts = repeated_keys(rows, link, order, anchor)
         tied = spread_join(tied, firsts, link, "left", spread_by=order, hot=find_hot_keys(rows, link))
     tied = materialize(tied.withColumn("group", F.coalesce(anchors[0], order)))
     edges = stack(tied.select(F.col("group").alias("a"), F.col(anchor).alias("b")) for anchor in anchors)

@@ -54,7 +54,7 @@ def interpolate(probability: float, size: int, value_at: Callable[[int], float])
     """The quantile of ``size`` sorted values, linear between the two around position ``probability * (size - 1)``."""
     below, above = map(value_at, ranks_around(probability, size))
     gap, share = above - below, probability * (size - 1) % 1
-    # Stepping from the nearer of the two rounds as NumPy and pandas do.
+    # Stepping from the nearer neighbour gives the same last digit as NumPy and pandas.
     return below + gap * share if share < 0.5 else above - gap * (1 - share)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidyward.functions.names import as_column, distinct_names, quoted
 from tidyward.functions.numbers import or_zero, rounded
 from tidyward.operators.columns import present
-from tidyward.operators.ordering import in_position_order, top_per_group, with_ordinal
+from tidyward.operators.ordering import top_per_group, with_ordinal
 from tidyward.operators.outliers import population_sd
 from tidyward.operators.skew import spread_join
 from tidyward.sources.datasets import read_dataset, write_dataset

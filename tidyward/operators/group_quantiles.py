@@ -42,7 +42,8 @@ def _order_statistics(counts: DataFrame, keys: Sequence[str], ranks: Sequence[Co
     The ranks are zero-based expressions over ``size``, the number of values, and ``missing``, that of nulls.
     """
     value, part, n = F.col("value"), F.col("part"), F.col("n")
-    levels = [value] if is_small(counts) else [magnitude_bin(value, COARSE_BINS), magnitude_bin(value, FINE_BINS), value]
+    coarse, fine = magnitude_bin(value, COARSE_BINS), magnitude_bin(value, FINE_BINS)
+    levels = [value] if is_small(counts) else [coarse, fine, value]
     group = Window.partitionBy(*keys)
     n_values = F.sum(F.when(part.isNotNull(), n).otherwise(0))
     holders = (

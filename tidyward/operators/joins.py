@@ -75,6 +75,11 @@ def rollup(children: DataFrame, key: str, measures: Mapping[str, Column]) -> Dat
     return grouped.agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
+def repeated_keys(frame: DataFrame, key: str, order: str, first: str) -> DataFrame:
+    """The non-null keys that several rows have, each with the lowest ``order`` among those in the column ``first``."""
+    return rollup(frame, key, {first: F.min(quoted(order)), "_n": F.count("*")}).where("_n > 1").drop("_n")
+
+
 def attach_rollups(
     parents: DataFrame, key: str, rollups: Sequence[DataFrame], order: str, hot: HotKeys | None = None
 ) -> DataFrame:

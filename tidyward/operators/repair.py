@@ -33,7 +33,7 @@ def fences(q1, q3, multiplier: float = IQR_MULTIPLIER):
 
 @dataclass(frozen=True)
 class RepairRule:
-    """How to repair a column: fill nulls by ``strategy``, then replace outliers by ``multiplier``. None skips a step."""
+    """Fill a column's nulls by ``strategy``, then replace its outliers by ``multiplier``. None skips a step."""
 
     strategy: str | None = "median"
     multiplier: float | None = None

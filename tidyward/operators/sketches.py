@@ -24,6 +24,11 @@ HLL_LOG_REGISTERS = 14
 MAX_BROADCAST_WORDS = 4_000_000
 
 
+def _bit_of(number: Column) -> Column:
+    """The 64-bit word in which only the bit at ``number`` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+
+
 def approx_quantiles(values: DataFrame, percents: Sequence[int]) -> DataFrame:
     """``series, percent, n_values, estimate`` for a table of unweighted series, in one pass."""
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
@@ -68,6 +73,14 @@ def heavy_hitters(items: DataFrame, share: float) -> DataFrame:
     )
 
 
+def distinct_floor(value: Column) -> Column:
+    """Aggregate to a number up to 64 that is never above the count of distinct non-null values.
+
+    Each value sets one bit of a word, which proves a column varied far more cheaply than estimating the count does.
+    """
+    return or_zero(F.bit_count(F.bit_or(F.when(value.isNotNull(), _bit_of(F.hash(value))))))
+
+
 def distinct_sketch(value: Column) -> Column:
     """Aggregate non-null bigints to a mergeable HyperLogLog sketch."""
     return F.hll_sketch_agg(value, HLL_LOG_REGISTERS)
@@ -103,7 +116,7 @@ class PresenceMap:
     def __init__(self, parent: DataFrame, key: str):
         self._key = key
         self._word = F.shiftright(quoted(key), 6)
-        self._bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), as_column(key).bitwiseAND(63).cast("int"))
+        self._bit = _bit_of(as_column(key))
         words = self._ids(parent).groupBy(self._word.alias("_word")).agg(F.bit_or(self._bit).alias("_present"))
         self._words = materialize(words)
         self._fits_broadcast = self._words.count() <= MAX_BROADCAST_WORDS

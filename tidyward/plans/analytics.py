@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyward.functions.numbers import amount, or_zero, percent, rounded, whole_number
+from tidyward.functions.numbers import or_zero, percent, rounded, whole_number
 from tidyward.functions.phones import phone_number
 from tidyward.functions.text import clean_label, empty_to_null
+from tidyward.operators.columns import parse_amounts
 from tidyward.operators.components import link_rows
 from tidyward.operators.group_quantiles import group_quantiles
 from tidyward.operators.joins import rollup, with_group_totals
 from tidyward.operators.ordering import with_position
+from tidyward.operators.spellings import rewrite_spellings
 from tidyward.operators.summaries import category_drift
 from tidyward.plans.hospital import ORDER, PATIENTS, UNKNOWN
 from tidyward.plans.transform import VISIT_MONTH, VISIT_YEAR
@@ -92,16 +94,19 @@ def dose_comparison(prescriptions: DataFrame) -> DataFrame:
     )
 
 
-def known_specialty() -> Column:
-    """The raw ``especialidad`` as cleaning spells it, with null and empty text as unknown."""
-    return F.coalesce(empty_to_null(clean_label("especialidad")), F.lit(UNKNOWN))
+def known_label(text: str) -> Column:
+    """A raw label as cleaning spells it, with null and empty text as unknown."""
+    return F.coalesce(empty_to_null(clean_label(text)), F.lit(UNKNOWN))
 
 
 def feed_drift(visits: DataFrame, feed: DataFrame) -> DataFrame:
     """Per specialty: share and median cost in the raw visits and in the feed, where a redelivery counts once."""
-    columns = (known_specialty().alias("especialidad"), amount("costo").alias("costo"))
     messages = feed.select(ORDER, "especialidad", "costo").distinct()
-    return category_drift(visits.select(*columns), messages.select(*columns), "especialidad", "costo")
+    old, new = (
+        rewrite_spellings(parse_amounts(rows, ["costo"]), ["especialidad"], known_label, source)
+        for rows, source in ((visits, visits), (messages, feed))
+    )
+    return category_drift(old, new, "especialidad", "costo")
 
 
 def patient_record_groups(patients: DataFrame) -> DataFrame:

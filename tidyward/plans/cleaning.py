@@ -10,7 +10,7 @@ fitted on the stored amounts, and what then remains to be done is a filter and a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -121,21 +121,21 @@ class Cleaning:
         *,
         parents: Mapping[Table, DataFrame] | None = None,
         only: Collection[str] | None = None,
-        trace: Callable[[Table], Column] | None = None,
+        trace: Mapping[Table, Column] | None = None,
     ) -> Cleaning:
         """Clean ``tables``.
 
         Args:
             parents: tables that are cleaned already. Of other ancestors, ``raw`` must hold at least the ids.
             only: clean and store just these raw columns.
-            trace: gives a struct over a table's raw columns, which is stored with each row as ``trace``.
+            trace: per table, a struct over its raw columns, which is stored with each row as ``trace``.
         """
         screened: dict[Table, DataFrame] = {}
         kept = dict(parents or {})
 
         def store(table: Table) -> DataFrame:
             rows = screen(raw, table, kept.get(table.parent))
-            rows = rows.withColumn("trace", trace(table)) if trace else rows
+            rows = rows.withColumn("trace", trace[table]) if trace else rows
             if only is not None:
                 own_id = [table.key] if any(child.parent == table for child in tables) else []
                 rows = rows.drop(*set(raw[table.name].columns).difference(only, own_id))

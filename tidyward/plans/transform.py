@@ -18,7 +18,7 @@ from tidyward.operators.features import LabelCodes, OneHot, Scaler, bin_labels,
 from tidyward.operators.joins import attach_rollups, rollup, store_with_group_totals, with_group_totals
 from tidyward.operators.repair import apply_repairs
 from tidyward.operators.skew import HotKeys, find_hot_keys, spread_join
-from tidyward.plans.cleaning import amount_columns, first_rows, fit_amounts, tidy_values
+from tidyward.plans.cleaning import first_rows, fit_amounts, tidy_values
 from tidyward.plans.hospital import EXAMS, ORDER, PATIENTS, PRESCRIPTIONS, TABLES, UNKNOWN, VISITS, Table, Tables
 from tidyward.plans.settings import DEFAULTS, Settings
 from tidyward.plans.warehouse import PATIENT_ORDER, ROW_KEY
@@ -132,8 +132,9 @@ def repair_for_joining(
     tidy: Mapping[Table, DataFrame], settings: Settings = DEFAULTS
 ) -> tuple[dict[Table, DataFrame], HotIds]:
     """Repair the amounts of tidied and stored tables, and find the hot ids of the visits among them."""
-    visits = tidy[VISITS]
-    repairs, hot = side_by_side(visits.sparkSession, partial(fit_amounts, tidy, settings), partial(find_hot_ids, visits))
+    repairs, hot = side_by_side(
+        tidy[VISITS].sparkSession, partial(fit_amounts, tidy, settings), partial(find_hot_ids, tidy[VISITS])
+    )
     return {table: apply_repairs(rows, repairs[table]) for table, rows in tidy.items()}, hot
 
 

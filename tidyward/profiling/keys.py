@@ -11,8 +11,10 @@ from tidyward.functions.names import as_column, quoted
 from tidyward.functions.numbers import or_zero, percent, whole_number
 from tidyward.operators.columns import data_columns, stack
 from tidyward.operators.dedup import drop_null_keys
+from tidyward.operators.joins import repeated_keys
 from tidyward.operators.ordering import in_position_order, top_per_group
 from tidyward.operators.sketches import heavy_hitters
+from tidyward.operators.skew import spread_join
 from tidyward.profiling.cells import Cells, ColumnRef, tally
 from tidyward.profiling.structure import cells_of_row, table_profile
 
@@ -77,22 +79,21 @@ def duplicate_key_conflicts(tables: Mapping[str, DataFrame], keys: Mapping[str,
     """Per column: among the repeated ids, how many have differing values, and how many lose one to a null first row."""
 
     def measure(table: str, frame: DataFrame) -> DataFrame:
-        key, position = keys[table], as_column(order)
+        key, is_first = keys[table], as_column(order) == F.col("_first")
         names = [name for name in data_columns(frame, order) if name != key]
 
         def findings(name: str) -> Column:
-            first_with_value = F.min(F.when(F.isnotnull(name), position))
-            return F.array(F.min(name) != F.max(name), first_with_value > F.min(position))
+            starts_with_null = F.bool_or(is_first & F.isnull(name))
+            return F.array(F.min(name) != F.max(name), starts_with_null & F.isnotnull(F.max(name)))
 
         def totals(place: int, name: str) -> Column:
             conflict, loss = (F.count_if(F.get(F.get("findings", place), kind)) for kind in (0, 1))
             return F.struct(F.lit(table), F.lit(name), F.count("*"), conflict, loss)
 
         return (
-            drop_null_keys(frame, key)
+            spread_join(frame, repeated_keys(frame, key, order, "_first"), key, "inner", spread_by=order)
             .groupBy(quoted(key))
-            .agg(F.count("*").alias("n_rows"), F.array(*(findings(quoted(name)) for name in names)).alias("findings"))
-            .where("n_rows > 1")
+            .agg(F.array(*(findings(quoted(name)) for name in names)).alias("findings"))
             .agg(F.array(*(totals(place, name) for place, name in enumerate(names))).alias("columns"))
         )
 

@@ -21,13 +21,15 @@ UNPARSEABLE_EXAMPLES = 5
 HISTOGRAM_BINS = 30
 
 
-def _unparseable() -> Column:
-    return F.isnotnull("text") & F.isnull(plain_number("text"))
+def _non_numbers(cells: Cells) -> DataFrame:
+    """``series, text, n`` for null and the distinct texts that are no plain number. Ordinary ones are not parsed."""
+    is_no_number = F.isnull("text") | (~is_ordinary_decimal("text") & F.isnull(plain_number("text")))
+    return cells.weighted().where(is_no_number).groupBy("series", "text").agg(F.sum("n").alias("n"))
 
 
 def unparseable_texts(cells: Cells) -> DataFrame:
     """``series, text, n`` for the distinct non-null texts that are no plain number."""
-    return cells.weighted().where(_unparseable()).groupBy("series", "text").agg(F.sum("n").alias("n"))
+    return _non_numbers(cells).where(F.isnotnull("text"))
 
 
 def numeric_parse_audit(cells: Cells, n_examples: int = UNPARSEABLE_EXAMPLES) -> DataFrame:
@@ -35,14 +37,15 @@ def numeric_parse_audit(cells: Cells, n_examples: int = UNPARSEABLE_EXAMPLES) ->
 
     A single such cell makes the reading ``forced``: the whole column is then read by its first unsigned numbers.
     """
-    n_unparseable = tally(_unparseable())
-    forced = n_unparseable > 0
-    n_null_after = F.when(forced, tally(F.isnull(first_number("text")))).otherwise(tally(F.isnull("text")))
-    per_column = cells.weighted().groupBy("series")
-    totals = per_column.agg(
-        n_unparseable.alias("n_unparseable"), forced.alias("forced"), n_null_after.alias("n_null_after")
+    texts = materialize(_non_numbers(cells))
+    n_unparseable = tally(F.isnotnull("text"))
+    # Every plain number has a first number, so under either reading the gaps are among these texts.
+    totals = texts.groupBy("series").agg(
+        n_unparseable.alias("n_unparseable"),
+        (n_unparseable > 0).alias("forced"),
+        tally(F.isnull(first_number("text"))).alias("n_null_after"),
     )
-    examples = most_frequent_texts(unparseable_texts(cells), n_examples)
+    examples = most_frequent_texts(texts.where(F.isnotnull("text")), n_examples)
     report = totals.join(F.broadcast(examples), "series", "left").select(
         "series", "n_unparseable", F.coalesce("examples", F.array()).alias("examples"), "forced", "n_null_after"
     )

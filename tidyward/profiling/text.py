@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidyward.functions.numbers import percent
 from tidyward.functions.text import CONTROL, SPACE, clean_label, fingerprint, label, repair_encoding, strip
 from tidyward.operators.ordering import in_position_order, top_per_group
-from tidyward.operators.sketches import distinct_sketch
+from tidyward.operators.sketches import distinct_floor, distinct_sketch
 from tidyward.profiling.cells import Cells, tally
 from tidyward.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ ODD_CHARACTER = rf"[^\p{{L}}\p{{N}}{SPACE}_\-./,+()]"
 
 
 def _normalized() -> Column:
-    """The cell's label. Most distinct texts are ids, dates and amounts, whose digits and punctuation stay as they are."""
+    """The cell's label. Most distinct texts are ids, dates and amounts, which stay as they are."""
     return F.when(F.col("text").rlike(r"^[!-@]*\z"), F.col("text")).otherwise(label("text"))
 
 
@@ -86,19 +86,17 @@ def _commonest_values(counts: DataFrame, threshold: int, limit: int) -> DataFram
         F.sum("n").alias("n_rows"), F.count("text").alias("n_spellings")
     )
     listed = top_per_group(values, ["series"], [F.desc("n_rows"), "value"], max(threshold + 2, limit))
-    column = Window.partitionBy("series")
-    return listed.withColumns(
-        {"low_cardinality": F.sum("n_spellings").over(column) <= threshold, "n_listed_rows": F.sum("n_rows").over(column)}
-    )
+    n_spellings, n_rows = (F.sum(name).over(Window.partitionBy("series")) for name in ("n_spellings", "n_rows"))
+    return listed.withColumns({"low_cardinality": n_spellings <= threshold, "n_listed_rows": n_rows})
 
 
 def value_distribution(cells: Cells, threshold: int = LOW_CARDINALITY) -> DataFrame:
     """For each low-cardinality column: the rows per normalised value, and their percentage of all rows.
 
-    A sketch first rules out the columns that are far above the threshold, so their texts are never shuffled.
+    A first scan rules out the columns that are certainly above the threshold, so their texts are never shuffled.
     """
-    estimates = cells.weighted().groupBy("series").agg(F.approx_count_distinct("text")).collect()
-    candidates = cells.only(cells.columns[series] for series, estimate in estimates if estimate <= 2 * threshold)
+    floors = cells.weighted().groupBy("series").agg(distinct_floor(F.col("text"))).collect()
+    candidates = cells.only(cells.columns[series] for series, at_least in floors if at_least <= threshold)
     listed = _commonest_values(candidates.counts(), threshold, 0).where(F.col("low_cardinality") & F.isnotnull("value"))
     return cells.named(listed.select("series", "value", "n_rows", percent("n_rows", "n_listed_rows").alias("pct")))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidyward.functions.dates import mixed_date
 from tidyward.functions.numbers import plain_number
 from tidyward.functions.text import SPACE, label, strip
+from tidyward.operators.sketches import distinct_floor
 from tidyward.profiling.cells import Cells, tally
 from tidyward.profiling.numeric import unparseable_texts
 from tidyward.profiling.text import most_frequent_texts
@@ -35,7 +36,7 @@ def _first_look(cells: Cells) -> DataFrame:
     numeric_type = F.when(F.bool_and(number == F.rint(number)), "INT").otherwise("FLOAT")
     mostly_dates = tally(F.isnotnull("day")) * 100 >= n_values * DATE_PERCENT
     # Different numbers or days are different values, so a column with plenty of either is no category.
-    variety = F.approx_count_distinct(F.coalesce(number, F.unix_date("day")))
+    variety = distinct_floor(F.coalesce(number, F.unix_date("day")))
     answers = "|".join(word for pair in BOOLEAN_PAIRS for word in pair)
     is_answer = F.col("text").rlike(rf"(?iu)^{SPACE}*+(?:{answers}){SPACE}*+\z")
     parsed = (
@@ -49,7 +50,7 @@ def _first_look(cells: Cells) -> DataFrame:
         F.when(is_numeric, numeric_type).alias("numeric_type"),
         F.when(is_numeric, n_values - n_numbers).alias("n_unconvertible"),
         (~is_numeric & mostly_dates).alias("is_datetime"),
-        ((n_values > CATEGORY_CELLS) & (variety <= 2 * CATEGORY_VALUES)).alias("may_be_category"),
+        ((n_values > CATEGORY_CELLS) & (variety <= CATEGORY_VALUES)).alias("may_be_category"),
         F.greatest(*(F.bool_and(F.col("word").isin(*pair)) for pair in BOOLEAN_PAIRS)).alias("is_boolean"),
     )
 

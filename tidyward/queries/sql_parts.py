@@ -19,7 +19,12 @@ COLUMNS = {
 }
 OWN_IDS = {table: names[0] for table, names in COLUMNS.items()}
 PARENTS = {"consultas": "pacientes", "examenes": "consultas", "medicamentos": "consultas"}
-AMOUNTS = {"costo": "consultas", "resultado": "examenes", "duracion_dias": "medicamentos", "costo_unitario": "medicamentos"}
+AMOUNTS = {
+    "costo": "consultas",
+    "resultado": "examenes",
+    "duracion_dias": "medicamentos",
+    "costo_unitario": "medicamentos",
+}
 
 IS_AMOUNT = f"column_name IN {tuple(AMOUNTS)}"
 IS_ID = "starts_with(column_name, 'id_')"
@@ -74,7 +79,8 @@ def first_number(text: str) -> str:
 
 def key(text: str) -> str:
     exact = f"try_cast({strip(text)} AS DECIMAL(38, 18))"
-    return f"CASE WHEN regexp_full_match({strip(text)}, '{NUMBER}') AND {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT) END"
+    is_whole = f"regexp_full_match({strip(text)}, '{NUMBER}') AND {exact} % 1 = 0"
+    return f"CASE WHEN {is_whole} THEN try_cast({exact} AS BIGINT) END"
 
 
 def day(text: str) -> str:

@@ -9,7 +9,8 @@ WITH rows AS (
     )
 )
 SELECT id AS id_consulta,
-    CASE WHEN NOT fed THEN 'kept' WHEN bool_and(fed) OVER (PARTITION BY id) THEN 'inserted' ELSE 'updated' END AS action,
+    CASE WHEN NOT fed THEN 'kept' WHEN bool_and(fed) OVER (PARTITION BY id) THEN 'inserted'
+        ELSE 'updated' END AS action,
     * EXCLUDE (id, fed, id_consulta)
 FROM rows WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY fed DESC, if(fed, -fila, fila)) = 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,7 +66,7 @@ def read_export(spark: SparkSession, path: str, order: str, line_breaks: bool =
     rows = spark.read.options(**_DIALECT, multiLine=line_breaks).csv(path)
     names = sorted((file.rpartition("/")[2] for file in rows.inputFiles()), key=unquote)
     numbers_per_file = 2**62 // max(len(names), 1)
-    starts = small_frame(spark, [(name, i * numbers_per_file) for i, name in enumerate(names)], "_file string, _start long")
+    starts = small_frame(spark, zip(names, count(0, numbers_per_file)), "_file string, _start bigint")
     # A task reads fewer rows than a split has bytes, so the numbers of one split stay below those of the next.
     in_file = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << ROW_BITS)
     texts = (unless_marker(as_column(name)).alias(name) for name in rows.columns)
