@@ -68,6 +68,14 @@ def exams_out_of_range(exams: DataFrame) -> DataFrame:
     )
 
 
+def unit_consistency(exams: DataFrame) -> DataFrame:
+    """Per exam type and unit, null being one: the cleaned exams, their mean result and their share of the type."""
+    per_unit = exams.groupBy("tipo_examen", "unidad")
+    units = materialize(per_unit.agg(F.count("*").alias("n_exams"), F.avg("resultado").alias("mean_result")))
+    totalled = with_group_totals(units, "tipo_examen", {"n_of_type": F.sum("n_exams")}, "unidad")
+    return totalled.withColumn("share", F.col("n_exams") / F.col("n_of_type")).drop("n_of_type")
+
+
 def dose_comparison(prescriptions: DataFrame) -> DataFrame:
     """Per drug and unit, with grams counted as milligrams: range and median of the dose, mean days and mean price."""
     in_grams, dose = F.col("dosis_unidad") == "g", F.col("dosis_valor")

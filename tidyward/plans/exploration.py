@@ -11,10 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyward.functions.dates import age_in_years, mixed_date
-from tidyward.functions.numbers import first_number, plain_number, quantity_and_unit, range_bounds
+from tidyward.functions.numbers import first_number, plain_number, quantity_and_unit, range_bounds, whole_number
 from tidyward.functions.text import is_missing, strip
 from tidyward.operators.columns import stack
-from tidyward.plans.hospital import AMOUNT_COLUMNS, DATE_COLUMNS, ID_COLUMNS, KEYS, ORDER, PARENT_IDS, Tables
+from tidyward.operators.joins import rollup
+from tidyward.operators.skew import spread_join
+from tidyward.plans.hospital import (
+    AMOUNT_COLUMNS,
+    DATE_COLUMNS,
+    EXAMS,
+    ID_COLUMNS,
+    KEYS,
+    ORDER,
+    PARENT_IDS,
+    VISITS,
+    Table,
+    Tables,
+)
 from tidyward.plans.settings import DEFAULTS, Settings
 from tidyward.plans.warehouse import ISSUE_REGISTER, Dataset, Warehouse
 from tidyward.profiling import dates, keys, numeric, structure, text, types
@@ -68,6 +81,34 @@ def business_range_audit(cells: Cells, today: date) -> DataFrame:
     return numeric.range_audit(cells, measures)
 
 
+def date_order_audit(raw: Tables) -> DataFrame:
+    """Count the visits dated before their patient's birth, and the exams dated before their visit.
+
+    A date that was written month first often still reads as a valid day, so only such a comparison can expose it:
+    ``n_fixed_by_swap`` counts the early rows that would be in order with day and month exchanged. A parent with
+    several rows counts with its earliest date.
+    """
+    date_columns = dict(DATE_COLUMNS)
+    day, earliest = F.col("day"), F.col("earliest")
+    swapped = F.when(F.day(day) <= 12, F.make_date(F.year(day), F.day(day), F.month(day)))
+
+    def dated(table: Table, key: str) -> DataFrame:
+        parsed = (whole_number(key).alias("id"), mixed_date(date_columns[table.name]).alias("day"))
+        return raw[table.name].select(ORDER, *parsed)
+
+    def audit(child: Table) -> DataFrame:
+        key = child.parent.key
+        parents = rollup(dated(child.parent, key), "id", {"earliest": F.min(day)})
+        return spread_join(dated(child, key), parents, "id", "inner", spread_by=ORDER).agg(
+            F.lit(child.name).alias("table_name"),
+            F.count(day < earliest).alias("n_compared"),
+            F.count_if(day < earliest).alias("n_before_parent"),
+            F.count_if((day < earliest) & (swapped >= earliest)).alias("n_fixed_by_swap"),
+        )
+
+    return stack(map(audit, (VISITS, EXAMS)))
+
+
 def _cell_problems(cells: Cells) -> DataFrame:
     """The problems that can be told from a single cell, counted in one scan."""
     is_parent_id = cells.among(PARENT_IDS)

@@ -108,6 +108,11 @@ def exams_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.exams_out_of_range(cleaned_table(spark, data_dir, EXAMS, needed))
 
 
+def unit_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units in which each exam type is reported, which shows where a mean of results mixes them."""
+    return analytics.unit_consistency(cleaned_table(spark, data_dir, EXAMS, ["tipo_examen", "unidad", "resultado"]))
+
+
 def dose_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doses, durations and prices per drug, with grams and milligrams on one scale."""
     needed = ["medicamento", "dosis", "duracion_dias", "costo_unitario"]

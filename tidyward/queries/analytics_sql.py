@@ -99,6 +99,13 @@ SELECT tipo_examen, laboratorio, count(*) AS n_exams, {count_if("usable")} AS n_
 FROM (SELECT *, resultado IS NOT NULL AND val_ref_min <= val_ref_max AS usable FROM examenes_cleaned) GROUP BY 1, 2
 """
 
+UNIT_CONSISTENCY = f"""
+{WITH_CLEANED}
+SELECT tipo_examen, unidad, count(*) AS n_exams, avg(resultado) AS mean_result,
+    n_exams / sum(n_exams) OVER (PARTITION BY tipo_examen) AS share
+FROM examenes_cleaned GROUP BY 1, 2
+"""
+
 DOSE_COMPARISON = f"""
 {WITH_CLEANED}
 SELECT medicamento, if(dosis_unidad = 'ml', 'ml', 'mg') AS unit, count(*) AS n_prescriptions, min(dose) AS dose_min,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyward.plans import exploration
 from tidyward.plans.exploration import NUMERIC_COLUMNS
-from tidyward.plans.hospital import DATE_COLUMNS, KEYS, LABEL_COLUMNS, ORDER, PARENT_IDS, read_raw
+from tidyward.plans.hospital import DATE_COLUMNS, EXAMS, KEYS, LABEL_COLUMNS, ORDER, PARENT_IDS, read_raw
 from tidyward.plans.warehouse import ISSUE_REGISTER
 from tidyward.profiling import dates, keys, numeric, structure, text, types
 from tidyward.profiling.numeric import NumericProfile
@@ -56,6 +56,11 @@ def missing_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.missing_mask(read_raw(spark, data_dir), ORDER)
 
 
+def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map of the gaps, counted per set of columns that are missing together."""
+    return structure.missing_patterns(read_raw(spark, data_dir), ORDER)
+
+
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated rows and repeated ids in each raw table."""
     return keys.duplicate_profile(read_raw(spark, data_dir), KEYS, ORDER)
@@ -147,6 +152,11 @@ def date_profile(spark: SparkSession, data_dir: str, today: date = REPORT_DATE)
     return dates.date_profile(raw_cells(spark, data_dir, DATE_COLUMNS), today)
 
 
+def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits precede their patient's birth and how many exams their visit, a sign of misread dates."""
+    return exploration.date_order_audit(read_raw(spark, data_dir, EXAMS.lineage()))
+
+
 def year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Births, visits and exams per calendar year."""
     return dates.year_counts(raw_cells(spark, data_dir, DATE_COLUMNS))

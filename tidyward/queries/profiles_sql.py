@@ -49,6 +49,17 @@ SELECT table_name, fila, coalesce(string_agg(gap::INT::VARCHAR, '' ORDER BY plac
 FROM gaps GROUP BY 1, 2
 """
 
+MISSING_PATTERNS = f"""
+{WITH_CELLS}
+SELECT table_name, missing_columns, count(*) AS n_rows, min(fila) AS first_fila, max(fila) AS last_fila
+FROM (
+    SELECT table_name, fila,
+        coalesce(string_agg(column_name, ', ' ORDER BY place) FILTER ({sql.missing("text")}), '') AS missing_columns
+    FROM cells GROUP BY 1, 2
+)
+GROUP BY 1, 2
+"""
+
 DUPLICATE_PROFILE = union(
     f"""
     SELECT '{table}' AS table_name, '{names[0]}' AS id_column, count(*) AS n_rows,
@@ -267,6 +278,21 @@ SELECT {_COLUMN}, count(d) AS n_valid, count(text) - count(d) AS n_unparseable,
 FROM days GROUP BY 1, 2
 """
 
+DATE_ORDER_AUDIT = union(
+    f"""
+    SELECT '{child}' AS table_name, count(*) AS n_compared, {count_if("own < earliest")} AS n_before_parent,
+        {count_if("own < earliest AND try_strptime(strftime(own, '%Y-%d-%m'), '%Y-%m-%d') >= earliest")}
+            AS n_fixed_by_swap
+    FROM (SELECT {sql.key(link)} AS id, {sql.day(own_date)} AS own FROM {child})
+    JOIN (SELECT {sql.key(link)} AS id, min({sql.day(parent_date)}) AS earliest FROM {parent} GROUP BY 1) USING (id)
+    WHERE own IS NOT NULL AND earliest IS NOT NULL
+    """
+    for child, own_date, link, parent, parent_date in (
+        ("consultas", "fecha", "id_paciente", "pacientes", "fecha_nacimiento"),
+        ("examenes", "fecha_examen", "id_consulta", "consultas", "fecha"),
+    )
+)
+
 YEAR_COUNTS = f"""
 {_WITH_DAYS}
 SELECT {_COLUMN}, year(d)::INT AS calendar_year, count(*) AS n_rows FROM days WHERE d IS NOT NULL GROUP BY ALL
