@@ -26,7 +26,16 @@ def test_a_file_changes_only_what_it_names(tmp_path, name):
 
 
 @pytest.mark.parametrize(
-    "overrides", [{"estrategia_nulos": "mode"}, {"umbral_outliers_iqr": -1}, {"estrategia": "mean"}]
+    "overrides",
+    [
+        {"estrategia": "mean"},
+        {"estrategia_nulos": "mode"},
+        {"umbral_outliers_iqr": -1},
+        {"umbral_outliers_iqr": "3"},
+        {"columnas_outliers": "costo"},
+        {"columnas_fecha": ["fecha"]},
+        {"columnas_fecha": {"consultas": "fecha"}},
+    ],
 )
 def test_wrong_parameters_are_refused(overrides):
     with pytest.raises(ValueError):

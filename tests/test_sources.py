@@ -1,5 +1,6 @@
 """CSV round trips, file order, delivered lines and versioned tables."""
 
+import csv
 import random
 from datetime import date
 from types import SimpleNamespace
@@ -49,19 +50,36 @@ def test_foreign_files_are_never_replaced(spark, tmp_path, file_format, target):
     assert (tmp_path / "pacientes.csv").read_text() == "id\n1\n"
 
 
-def test_an_export_without_line_breaks_is_split_and_keeps_its_order(spark, tmp_path, set_option):
-    set_option("spark.sql.files.maxPartitionBytes", 2000)
-    set_option("spark.sql.files.openCostInBytes", 0)
-    for name, numbers in (("a.csv", range(5000)), ("b.csv", range(5000, 5020)), ("c.csv", range(5020, 6000))):
-        (tmp_path / name).write_text("n\n" + "".join(f"{number}\n" for number in numbers))
-    export = read_export(spark, str(tmp_path), "fila", line_breaks=False).withColumn("task", F.spark_partition_id())
-    rows = sorted(export.collect())
-    assert [int(row.n) for row in rows] == list(range(6000))
-    assert len({row.fila for row in rows}) == 6000
-    assert len({row.task for row in rows}) > 10
+@pytest.fixture(params=["whole", "split"])
+def either_reader(request, monkeypatch, set_option):
+    """Run a test with each file read by one task, and again with all files cut into small splits."""
+    if request.param == "split":
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr("tidyward.sources.csv.LARGE_FILE_BYTES", 0)
+        set_option("spark.sql.files.maxPartitionBytes", 5000)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_with_line_breaks_survive_any_cut(spark, tmp_path, either_reader, caplog, line_end):
+    source = random.Random(4)
+    pieces = [*'"",,\n\n \\é\x00x']
+    rows = [(str(i), *("".join(source.choices(pieces, k=source.randint(1, 8))) for _ in "ab")) for i in range(3000)]
+    rows[1000] = ("1000", "a note that is longer than a split\n" * 500, "x")
+    with (tmp_path / "export.csv").open("w", encoding="utf-8", newline=line_end) as file:
+        csv.writer(file, lineterminator="\n").writerows([("n", "a.b", "año"), *rows])
+    export = read_export(spark, str(tmp_path / "export.csv"), "fila")
+    assert export.columns == ["fila", "n", "a.b", "año"]
+    assert [row[1:] for row in sorted(export.collect())] == rows
+    assert "stray quotes" not in caplog.text
+
+
+def test_stray_quotes_merge_no_rows(spark, tmp_path, either_reader):
+    (tmp_path / "export.csv").write_text('n,note\n1,5" tall\n2,plain\n3,6" tall\n4,"two\nlines"\n')
+    notes = [row.note for row in sorted(read_export(spark, str(tmp_path), "fila").collect())]
+    assert notes == ['5" tall', "plain", '6" tall', "two\nlines"]
 
 
-def test_an_export_is_read_as_text_in_file_order(spark, tmp_path):
+def test_an_export_is_read_as_text_in_file_order(spark, tmp_path, either_reader):
     (tmp_path / "b ñ.csv").write_text("id,note\n" + "".join(f"b{i},NA\n" for i in range(500)))
     (tmp_path / "a.csv").write_bytes('﻿id,note\r\n007," two\nlines "\r\n\r\na2\r\n'.encode())
     (tmp_path / "c.csv").write_text('id,note\nc,"say ""hi"""\n')

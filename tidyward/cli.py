@@ -35,13 +35,12 @@ SHOWN_WIDTH = 60
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Diagnose, clean, transform and validate the raw tables."""
-    options = {"stage": args.stage, "from_step": args.from_step, "line_breaks": args.line_breaks}
-    run(spark, args.input_dir, args.output_dir, args.settings, args.today, **options)
+    run(spark, args.input_dir, args.output_dir, args.settings, args.today, stage=args.stage, from_step=args.from_step)
 
 
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Profile the raw tables, store the reports and show the problems found."""
-    raw = read_raw(spark, args.input_dir, line_breaks=args.line_breaks)
+    raw = read_raw(spark, args.input_dir)
     reports = explore(raw, Warehouse(spark, args.output_dir), args.today, args.settings)
     reports[ISSUE_REGISTER.name].drop("descripcion").show(SHOWN_ROWS, SHOWN_WIDTH)
 
@@ -50,7 +49,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply new and corrected visits to the stored final table, which is built from the raw tables on first use."""
     store = FinalTableStore(spark, args.output_dir, args.settings)
     if not store.exists():
-        store.build(read_raw(spark, args.input_dir, line_breaks=args.line_breaks), args.today)
+        store.build(read_raw(spark, args.input_dir), args.today)
     store.refresh(spark.read.schema(hospital.FEED_SCHEMA).parquet(args.feed), args.today)
 
 
@@ -58,7 +57,7 @@ def _append(spark: SparkSession, args: Namespace) -> None:
     """Add delivered files to the stored prescriptions, which are loaded from the raw table on first use."""
     store = PrescriptionStore(spark, args.output_dir)
     if not store.prescriptions.exists():
-        store.load(read_table(spark, args.input_dir, PRESCRIPTIONS.name, args.line_breaks))
+        store.load(read_table(spark, args.input_dir, PRESCRIPTIONS.name))
     store.append(Delivery.read(spark, args.delivery, hospital.PRESCRIPTION_COLUMNS))
 
 
@@ -111,12 +110,6 @@ def build_parser() -> ArgumentParser:
     batch.add_argument("input_dir", help="folder with the raw tables, as <table>.csv or <table>.parquet")
     batch.add_argument("output_dir", help="folder for the results")
     batch.add_argument("--today", type=date.fromisoformat, default=date.today(), help="the day to count ages to")
-    batch.add_argument(
-        "--no-line-breaks",
-        dest="line_breaks",
-        action="store_false",
-        help="no field of the raw CSV files holds a line break, so a large file may be split among tasks",
-    )
 
     runner = add_command("run", _run, batch)
     runner.add_argument("--stage", choices=STAGES, help="run only this stage")

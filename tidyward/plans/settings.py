@@ -59,8 +59,16 @@ class Settings:
     def __post_init__(self):
         if self.estrategia_nulos not in STRATEGIES:
             raise ValueError(f"unknown estrategia_nulos {self.estrategia_nulos!r}; choose from {STRATEGIES}")
-        if min(self.umbral_outliers_iqr, self.umbral_outliers_z) < 0:
-            raise ValueError("outlier thresholds must not be negative")
+        for threshold in (self.umbral_outliers_iqr, self.umbral_outliers_z):
+            if not isinstance(threshold, int | float) or threshold < 0:
+                raise ValueError(f"an outlier threshold is a number from 0 up, not {threshold!r}")
+        per_table = (self.columnas_fecha, self.columnas_categoricas, self.columnas_numericas)
+        if not all(isinstance(setting, Mapping) for setting in (*per_table, self.imputacion_categorica)):
+            raise ValueError("dates, labels and amounts are listed per table, and fill values per column")
+        listed = (names for setting in per_table for names in setting.values())
+        for names in (*listed, self.columnas_imputacion, self.columnas_outliers):
+            if not isinstance(names, list | tuple):
+                raise ValueError(f"columns are given as a list, not as {names!r}")
 
     def overlay(self, overrides: Mapping[str, Any]) -> Settings:
         """These settings with ``overrides`` laid over them. A mapping is merged by key, anything else replaced."""

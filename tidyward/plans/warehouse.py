@@ -48,7 +48,7 @@ class Warehouse:
 
     def path(self, dataset: Dataset) -> str:
         """The dataset's folder."""
-        return f"{self.folder}/{dataset.layer}/{dataset.name}"
+        return f"{self.folder.rstrip('/')}/{dataset.layer}/{dataset.name}"
 
     def write(self, dataset: Dataset, frame: DataFrame) -> DataFrame:
         """Replace the dataset and return a scan of it. CSV files leave out the order columns."""

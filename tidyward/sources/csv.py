@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import count
 from urllib.parse import unquote
 
@@ -11,7 +12,10 @@ from pyspark.sql.types import StructType
 
 from tidyward.functions.names import as_column
 from tidyward.sources.files import check_replaceable
-from tidyward.sources.scratch import small_frame
+from tidyward.sources.lines import file_name, join_continued_lines, number_lines, scan_lines
+from tidyward.sources.scratch import is_small, small_frame
+
+log = logging.getLogger(__name__)
 
 # Words that stand for a missing value in raw files.
 MISSING_MARKERS = (
@@ -19,8 +23,9 @@ MISSING_MARKERS = (
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# A file with quoted line breaks is read by one task, so written files are kept to this many rows.
+# Written files are kept to a number of rows that one task can read back. Raw files beyond this size are split.
 ROWS_PER_FILE = 1_000_000
+LARGE_FILE_BYTES = 2**30
 
 # The list of an export's files is broadcast up to this length.
 MAX_BROADCAST_FILES = 1_000_000
@@ -29,7 +34,8 @@ MAX_BROADCAST_FILES = 1_000_000
 ROW_BITS = 33
 
 # Quotes are doubled. Left to its default, the last option would drop a NUL character that stands next to a quote.
-_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"header": True, "encoding": "UTF-8", **_QUOTING}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -55,23 +61,41 @@ def unless_marker(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
-def read_export(spark: SparkSession, path: str, order: str, line_breaks: bool = True) -> DataFrame:
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    lengths = spark.read.format("binaryFile").load(path).select("length")
+    return not lengths.where(F.col("length") > LARGE_FILE_BYTES).isEmpty()
+
+
+def _read_in_splits(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The rows of the files with ``_file`` and ``_place``, parsed record by record; None if the records are unclear."""
+    records = join_continued_lines(number_lines(scan_lines(spark.read, path)))
+    if records is None:
+        log.warning("%s has stray quotes, so each of its files is read by one task", path)
+        return None
+    line = F.col("linea")
+    text = F.when(line.endswith("\r"), F.regexp_replace(line, r"\r(?=\n|\z)", "")).otherwise(line)
+    fields = F.from_csv(text, schema.toDDL(), _QUOTING).alias("fields")
+    parsed = records.where((F.col("line_no") > 1) & (text != "")).select("archivo", "line_no", fields)
+    return parsed.select(F.col("archivo").alias("_file"), F.col("line_no").alias("_place"), "fields.*")
+
+
+def read_export(spark: SparkSession, path: str, order: str) -> DataFrame:
     """Read a raw export, one file or a folder of them, with every column as text and markers as null.
 
-    The added bigint column ``order`` rises with the file's name and the row's place in the file.
+    The first line of each file is its header. The added bigint column ``order`` rises with the file's name and the
+    row's place in the file.
 
-    If fields may hold quoted ``line_breaks``, files are read in parallel but cannot be split, so a large export must
-    come as many files. Without them, a file of any size is split among the tasks.
+    Fields may hold quoted line breaks, which makes Spark's reader give each file to one task. If a file is too large
+    for that, the export is split into records first.
     """
-    rows = spark.read.options(**_DIALECT, multiLine=line_breaks).csv(path)
-    names = sorted((file.rpartition("/")[2] for file in rows.inputFiles()), key=unquote)
-    numbers_per_file = 2**62 // max(len(names), 1)
-    starts = small_frame(spark, zip(names, count(0, numbers_per_file)), "_file string, _start bigint")
-    # A task reads fewer rows than a split has bytes, so the numbers of one split stay below those of the next.
-    in_file = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << ROW_BITS)
-    texts = (unless_marker(as_column(name)).alias(name) for name in rows.columns)
-    return (
-        rows.withColumns({"_file": F.col("_metadata.file_name"), "_in_file": in_file})
-        .join(F.broadcast(starts) if len(names) <= MAX_BROADCAST_FILES else starts, "_file", "left")
-        .select((F.col("_start") + F.col("_in_file")).alias(order), *texts)
+    rows = spark.read.options(**_DIALECT, multiLine=True).csv(path)
+    is_large = not is_small(rows) and _has_large_file(spark, path)
+    placed = _read_in_splits(spark, path, rows.schema) if is_large else None
+    if placed is None:
+        placed = rows.withColumns({"_file": file_name(), "_place": F.monotonically_increasing_id() % (1 << ROW_BITS)})
+    names = sorted(unquote(file.rpartition("/")[2]) for file in rows.inputFiles())
+    starts = small_frame(spark, zip(names, count(0, 2**62 // max(len(names), 1))), "_file string, _start bigint")
+    return placed.join(F.broadcast(starts) if len(names) <= MAX_BROADCAST_FILES else starts, "_file", "left").select(
+        (F.col("_start") + F.col("_place")).alias(order),
+        *(unless_marker(as_column(name)).alias(name) for name in rows.columns),
     )

@@ -9,44 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tidyward.functions.names import quoted
 from tidyward.sources.csv import unless_marker
 from tidyward.sources.datasets import write_dataset
-from tidyward.sources.scratch import materialize
-
-# A field is quoted, with inner quotes doubled, or else starts with anything but a quote and runs to the next comma.
-FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-
-
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, line_separator: str = "\n") -> DataFrame:
-    """The lines of all files in ``folder``, each with its file's name and the offset of its split."""
-    return reader.text(folder, lineSep=line_separator).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("archivo"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("linea"),
-    )
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Turn the result of ``scan_lines`` into ``archivo, line_no, linea``, counting from 1 in each file.
-
-    A task numbers its split on its own; only the line counts of a file's splits meet in one place, to give each
-    split its offset.
-    """
-    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
-    through_split = Window.partitionBy("archivo").orderBy("split")
-    offsets = (
-        lines.groupBy("archivo", "split")
-        .agg(F.count("*").alias("n"), F.max("serial").alias("last"))
-        .select("archivo", "split", (F.sum("n").over(through_split) - F.col("last")).alias("offset"))
-    )
-    return lines.join(offsets, ["archivo", "split"]).select(
-        "archivo", (F.col("serial") + F.col("offset")).alias("line_no"), "linea"
-    )
+from tidyward.sources.lines import FIELD, number_lines, scan_lines
 
 
 def _unquoted(field: Column) -> Column:

@@ -14,8 +14,9 @@ from tidyward.sources import files
 from tidyward.sources.datasets import MissingDataset, is_stored, read_dataset, write_dataset
 from tidyward.sources.scratch import small_frame
 
-# A keyed table is compacted when readers would have to merge more versions than this.
+# A table is compacted when readers would have to merge more versions than this by key, or to list more than that.
 MAX_LIVE_VERSIONS = 32
+MAX_APPENDED_VERSIONS = 1024
 
 _FOLDER_NAME = re.compile(r"(\d+)-(snapshot|changes)")
 
@@ -67,7 +68,7 @@ class VersionedTable:
         """Add ``rows``, whose keys must be unique and not null, and return them as stored."""
         version = self._next() if version is None else version
         stored = self._write(rows.withColumn("_version", F.lit(version).cast("bigint")), version, "changes")
-        if self.key and len(self._live()) > MAX_LIVE_VERSIONS:
+        if len(self._live()) > (MAX_LIVE_VERSIONS if self.key else MAX_APPENDED_VERSIONS):
             self.compact()
         return stored.drop("_version")
 

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidyward.plans.hospital import PRESCRIPTION_COLUMNS, PRESCRIPTIONS
 from tidyward.session import side_by_side
-from tidyward.sources.deliveries import Delivery, number_lines, scan_lines
+from tidyward.sources.deliveries import Delivery
+from tidyward.sources.lines import number_lines, scan_lines
 from tidyward.sources.versions import VersionedTable
 from tidyward.streaming import feeds
 
