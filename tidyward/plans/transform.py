@@ -23,7 +23,7 @@ from tidyward.plans.hospital import EXAMS, ORDER, PATIENTS, PRESCRIPTIONS, TABLE
 from tidyward.plans.settings import DEFAULTS, Settings
 from tidyward.plans.warehouse import PATIENT_ORDER, ROW_KEY
 from tidyward.session import for_each, side_by_side
-from tidyward.sources.scratch import materialize
+from tidyward.sources.scratch import is_small, materialize
 
 VISIT_KEYS = (VISITS.key, PATIENTS.key)
 PATIENT_TRAITS = ("fecha_nacimiento", "genero", "prevision", "comuna")
@@ -249,7 +249,11 @@ class FinalTable:
     def of(cls, context: VisitContext, visits: DataFrame, hot: HotIds, today: date) -> FinalTable:
         """Store the featurised visits with their patient's totals, then fit scaling, codes and flags on them."""
         features = derive_features(context.integrate(visits, hot), today)
-        stored = store_with_group_totals(features, PATIENTS.key, _patient_measures(), ORDER, hot[PATIENTS.key])
+        if is_small(visits):
+            # Few visits are joined by broadcast, which leaves no shuffle for a window to reuse.
+            stored = with_group_totals(materialize(features), PATIENTS.key, _patient_measures(), ORDER)
+        else:
+            stored = store_with_group_totals(features, PATIENTS.key, _patient_measures(), ORDER, hot[PATIENTS.key])
         fits = (partial(fit, stored) for fit in (scale, fit_codes, fit_flags))
         scaled, codes, one_hot = side_by_side(visits.sparkSession, *fits)
         return cls(codes.transform(_round_mean_cost(scaled), ORDER), one_hot)
