@@ -10,6 +10,7 @@ from tests import brute_force
 from tidyward.functions import dates, numbers, phones, text
 from tidyward.functions.names import distinct_names
 
+# Made-up fragments, from which deliberately damaged numbers, labels, dates and phones are put together.
 NUMBER_PIECES = [*"0000179..eE+- $~,d\t\n\xa0٣", "aprox", " APROX", "inf", "000000000", "922337203685477580"]
 LABEL_PIECES = [*"aBzÉéñÑü  -'(.2_$\\\t\n\x00\x07\x1c\x85\x9d\xa0́ ³中"]
 DATE_PIECES = ["2024", "1900", "0000", "0001", "1582", "24", "02", "2", "10", "13", "29", "31", "0", " 7", "7\n"]

@@ -56,9 +56,10 @@ def test_a_model_beats_the_mean_of_the_specialty(features, warehouse, learn, tar
     assert_rows(warehouse.read(Dataset(f"{learn.__name__}_errors")), [(len(tested), model_error, baseline_error)])
 
 
-def test_held_out_costs_never_enter_training(visits, warehouse):
+def test_neither_held_out_costs_nor_an_earlier_model_enter_the_predictions(visits, warehouse):
     training = [(0, EARLY, "a", 30.0, 10.0, 0), (1, None, "b", 30.0, 20.0, 0), (2, EARLY, "a", 30.0, None, 0)]
     later = [(3, LATE, "a", 30.0, 1e9, 0), (4, LATE, "unseen", None, 1e9, 0), (5, LATE, None, -3.0, 1e9, 0)]
+    models.visit_cost_model(visits(later), date(2026, 1, 1), warehouse)
     scored = models.visit_cost_model(visits(training + later), LATE, warehouse)
     predictions = {row.fila: row.prediction for row in scored.collect()}
     assert predictions == pytest.approx({0: 10, 1: 20, 3: 10, 4: 15, 5: 15}, abs=0.01)

@@ -1,5 +1,6 @@
 """Every query that has a SQL statement gives DuckDB's result, on dirty tables with odd rows and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -16,23 +17,25 @@ def sql_of(name: str) -> str | None:
 
 STATED_IN_SQL = [name for name in QUERIES if sql_of(name)]
 
-# The reports that have rows even when the tables have none, and the jobs that fit something first.
-MEANINGFUL_WHEN_EMPTY = """
-    apply_fitted_features before_after block_means business_range_audit categorical_profile cleaning_audit
-    cleaning_impact correlation_matrix date_format_census date_profile diagnostic_report duplicate_key_conflicts
-    duplicate_profile feed_drift histogram impute_mean null_profile numeric_parse_audit orphan_report pivot_mean
-    schema_check structure_profile top_values type_suggestions validation_report value_distribution zscore_range
-""".split()
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, empty_dir):
+    """Run the selected cases a few at a time. On tables this small, each keeps just one thread busy with planning."""
+    folders = {"dirty": odd_dir, "empty": empty_dir}
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_dirty_tables(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), sql_of(name), odd_dir)
+    def compare(name: str, tables: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), sql_of(name), folders[tables])
+
+    cases = [test.callspec.params for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", MEANINGFUL_WHEN_EMPTY)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), sql_of(name), empty_dir)
+@pytest.mark.parametrize("tables", ["dirty", "empty"])
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize(

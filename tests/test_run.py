@@ -134,6 +134,7 @@ def test_a_stopped_run_resumes_to_the_same_datasets(spark, raw_dir, finished, tm
         if step.name == "clean_visits":
             remains = tmp_path / "intermediate" / "consultas_cleaned"
             remains.mkdir(parents=True)
+            # A made-up, half-written file.
             (remains / "part-00000.csv").write_text('id_consulta\n10.0,"cut off')
             raise ConnectionError
 

@@ -1,4 +1,7 @@
-"""CSV round trips, file order, delivered lines and versioned tables."""
+"""CSV files written and read back, file order, delivered lines and versioned tables.
+
+All file contents are made up, and some are deliberately broken.
+"""
 
 import csv
 import random

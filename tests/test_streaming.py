@@ -92,6 +92,7 @@ def test_an_exam_is_released_once_whenever_its_visit_comes(spark, table, tmp_pat
 def test_each_landed_file_is_loaded_once(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
+    # Made-up files; one line is deliberately cut off.
     for wave in ({"b.csv": 'id\n1,a\n\nNA,b\n2,"cut off\n'}, {"a.csv": "id\n1,a\n", "c.csv": "id\n"}):
         for name, text in wave.items():
             (landing / name).write_text(text)

@@ -21,6 +21,7 @@ from tidyward.operators.skew import spread_join
 from tidyward.plans.hospital import ORDER
 from tidyward.plans.transform import AGE_EDGES, SCALED_COLUMNS, scale
 from tidyward.plans.warehouse import ROW_KEY, Dataset, Warehouse
+from tidyward.sources.files import check_replaceable
 from tidyward.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -99,6 +100,7 @@ def _learn(task: Task, visits: DataFrame, test_from: date, warehouse: Warehouse)
             task.learner,
         ]
         path = warehouse.path(Dataset(task.name, "models"))
+        check_replaceable(warehouse.spark, path, own_names="{metadata,stages}")
         Pipeline(stages=stages).fit(training).write().overwrite().save(path)
         scored = PipelineModel.load(path).transform(rows).withColumn(task.output, task.score)
     scored = materialize(scored.select(*ROW_KEY, "held_out", task.target, task.output, "especialidad"))

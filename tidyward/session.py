@@ -18,22 +18,34 @@ Action = Callable[[], Any]
 
 MAX_CONCURRENT_ACTIONS = 8
 
-SESSION_OPTIONS = {
-    "spark.sql.session.timeZone": "UTC",
+# Options that are fixed once a session has started.
+STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
-    # The JVM only interprets longer methods. Cleaning a very wide table is faster in split ones.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One run generates several hundred classes, many of them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Noting the Python line behind every expression doubles the time that building a wide plan takes.
+    # Noting the Python line behind every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Options that apply unless the cluster or the caller has set them. No result depends on either group.
+DEFAULT_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The JVM only interprets longer methods. Cleaning a very wide table is faster in split ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Two streams remember every message number, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tidyward").config(map={**SESSION_OPTIONS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tidyward").config(map={**STARTUP_OPTIONS, **(options or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_OPTIONS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 @contextmanager

@@ -25,12 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
+def check_replaceable(spark: SparkSession, path: str, own_names: str = "{part-*,_*,.*}") -> None:
     """Raise unless ``path`` is free or a folder of Spark's own output, so that a mistyped path destroys nothing."""
     system, location = locate(spark, path)
     if not system.exists(location):
         return
-    written_by_spark = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_*,.*}")
+    written_by_spark = spark._jvm.org.apache.hadoop.fs.GlobFilter(own_names)
     n_own = len(system.listStatus(location, written_by_spark)) if system.isDirectory(location) else 0
     if n_own < len(system.listStatus(location)):
         raise FileExistsError(f"{path} holds files that are not the output of an earlier run; choose another folder")

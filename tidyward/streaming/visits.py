@@ -1,7 +1,7 @@
 """Jobs on the stream of visit messages: cleaning, daily null-rate checks and running totals per patient.
 
 A message may come again at any time, so no job uses a watermark; the two that drop redeliveries keep one small state
-entry per message number. On a cluster, give them the RocksDB state store.
+entry per message number. They need the RocksDB state store at scale, which ``build_session`` chooses.
 """
 
 from __future__ import annotations
