@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyward.functions.names import ColumnLike, as_column
+from tidyward.session import shuffle_partitions
 from tidyward.sources.scratch import is_small
 
 # A key is hot if it has this many rows and would fill half of an average shuffle partition on its own. It is then
@@ -62,7 +63,7 @@ def find_hot_keys(frame: DataFrame, key: ColumnLike) -> HotKeys:
         .orderBy(F.desc("n_rows"), F.desc("is_total"))
         .take(1 + MAX_HOT_KEYS)
     )
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(frame.sparkSession)
     hottest = [row for row in counts[1:] if row.n_rows >= max(HOT_KEY_ROWS, counts[0].n_rows / partitions / 2)]
     if not hottest:
         return NO_HOT_KEYS
@@ -70,6 +71,16 @@ def find_hot_keys(frame: DataFrame, key: ColumnLike) -> HotKeys:
     return HotKeys(tuple(row.key for row in hottest), slices)
 
 
+def counted_hot_keys(groups: DataFrame, key: str) -> HotKeys:
+    """The keys worth slicing, given one row per ``key`` with its exact ``n_rows``."""
+    large = groups.where(F.col("n_rows") >= 2 * ROWS_PER_SLICE).select(as_column(key).alias("key"), "n_rows")
+    hottest = large.orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS)
+    if not hottest:
+        return NO_HOT_KEYS
+    slices = min(math.ceil(hottest[0].n_rows / ROWS_PER_SLICE), shuffle_partitions(groups.sparkSession))
+    return HotKeys(tuple(row.key for row in hottest), slices)
+
+
 def spread_join(
     left: DataFrame,
     right: DataFrame | Sequence[DataFrame],

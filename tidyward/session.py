@@ -48,6 +48,11 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session deals out a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[[Action], Future]]:
     """Give a function that starts a Spark action and returns at once, so that the cluster is not left idle.

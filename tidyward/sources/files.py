@@ -36,24 +36,34 @@ def check_replaceable(spark: SparkSession, path: str, own_names: str = "{part-*,
         raise FileExistsError(f"{path} holds files that are not the output of an earlier run; choose another folder")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     system, location = locate(spark, path)
     draft = location.suffix(".draft")
     stream = system.create(draft, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, location):
         raise OSError(f"could not create {path}")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all."""
+    publish_bytes(spark, path, text.encode())

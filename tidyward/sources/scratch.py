@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -38,16 +38,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tidyward-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _new_table_path(spark: SparkSession) -> str:
+    folder = _temporary_folder.get()
+    return f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "table")
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder and return a scan of it.
 
     The table survives lost executors, cuts the lineage, lets later passes read only the columns they need, and
     gives the planner a true size to choose joins by. Inside ``temporary_tables`` it lasts until that block ends.
     """
-    spark, folder = frame.sparkSession, _temporary_folder.get()
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, _new_table_path(frame.sparkSession))
+
+
+def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, then remove the tables that it materialized on the way."""
+    path = _new_table_path(spark)
+    with temporary_tables(spark):
+        return _store(build(), path)
 
 
 @contextmanager
