@@ -1,0 +1,38 @@
+"""Connected components of the links between documents."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tidyward.llm.workers import Columns, map_batches
+from tidyward.operators.components import connected_components
+
+# Spark contracts the graph until it has this few edges. One task then spares the last passes.
+FINISH_EDGES = 500_000
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Hook every tree to its least neighbour and flatten the trees, until no edge joins two."""
+    ends = [np.stack([batch["a"], batch["b"]]) for batch in batches]
+    if not ends:
+        return
+    nodes, (a, b) = np.unique(np.hstack(ends), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, roots[a], roots[b])
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    yield {"node": nodes, "leader": nodes[roots]}
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node, leader`` for the nodes of the links ``a, b``. Two nodes share a leader if a path joins them."""
+
+    def finish(edges: DataFrame) -> DataFrame:
+        return map_batches(edges.coalesce(1), _label_remainder, "node bigint, leader bigint")
+
+    return connected_components(links, finish, FINISH_EDGES)
