@@ -12,11 +12,14 @@ from tidyward.llm.top_k import SCORE_LIMIT, quantize, top_k
 SCHEMA = "vec_id bigint, vector array<bigint>, slot string, score string"
 
 
+def usable(rows) -> list[tuple]:
+    return [(vec_id, vector) for vec_id, vector in rows if None not in (vec_id, vector, *(vector or ()))]
+
+
 def by_sorting(queries, candidates, k) -> Counter:
-    queries, candidates = ([(i, v) for i, v in rows if None not in (i, v, *(v or ()))] for rows in (queries, candidates))
     found = Counter()
-    for query_id, query in queries:
-        products = ((sum(a * b for a, b in zip(query, vector)), i) for i, vector in candidates if i != query_id)
+    for query_id, query in usable(queries):
+        products = ((sum(a * b for a, b in zip(query, other)), i) for i, other in usable(candidates) if i != query_id)
         best = sorted((-max(-SCORE_LIMIT, min(score, SCORE_LIMIT)), i) for score, i in products)[:k]
         found.update((query_id, rank, i, -score) for rank, (score, i) in enumerate(best, 1))
     return found

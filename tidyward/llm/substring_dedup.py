@@ -35,7 +35,7 @@ from tidyward.llm.arrays import (
 )
 from tidyward.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, unpack
 from tidyward.llm.suffix_array import common_prefixes, suffix_array
-from tidyward.llm.workers import Columns, map_batches, map_groups
+from tidyward.llm.workers import Columns, map_batches, map_groups, release_shuffles
 from tidyward.operators.skew import counted_hot_keys, spread_join
 from tidyward.sources.scratch import materialize, materialize_outcome
 
@@ -212,6 +212,7 @@ def mark_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     if not 1 <= min_bytes <= BLOCK_WINDOWS:
         raise ValueError(f"a window has 1 to {BLOCK_WINDOWS} bytes, not {min_bytes}")
     routes = materialize_outcome(docs.sparkSession, lambda: _route_passages(docs, min_bytes))
+    release_shuffles(docs.sparkSession)
     rows = keyed_rows(docs)
     # Asking for the whole row makes the shuffle of this join the same as that of the last, so Spark runs it once.
     sources = rows.join(routes, "key").withColumn("text", F.col("row.text").cast("string"))

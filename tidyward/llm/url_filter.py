@@ -30,7 +30,7 @@ def _reversed_host(host: str) -> Column:
 
 def _usable_rules(rules: DataFrame) -> DataFrame:
     """One rule per host and path, which blocks if any of its rows does."""
-    rules = rules.select(ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
+    rules = rules.withColumns({"host": ascii_lower(F.col("host")), "path": F.coalesce("path", F.lit(""))})
     can_fit = ~F.col("host").rlike("[/?#]") & ~F.col("path").rlike("[?#]") & F.col("verdict").isin("allow", "block")
     return rules.where(can_fit).groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
 

@@ -1,4 +1,4 @@
-"""Getting this package to the Python workers, and running Arrow functions there."""
+"""Getting this package to the executors, running Arrow functions there, and freeing their disks."""
 
 from __future__ import annotations
 
@@ -42,6 +42,14 @@ def ship_library(spark: SparkSession) -> None:
         _ship_once(spark.sparkContext)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let the executors drop the shuffle files of finished jobs now, before the next large shuffle needs the disk.
+
+    Spark frees them when the driver collects garbage, which by itself may take half an hour.
+    """
+    spark._jvm.System.gc()
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     n_rows = len(next(iter(columns.values())))
     arrays = [columns.get(field.name, pa.nulls(n_rows)) for field in schema]
