@@ -1,6 +1,6 @@
 """A toxicity classifier over bags of subwords (Joulin et al., "Bag of tricks for efficient text classification").
 
-A text's bag holds the character n-grams of all its words. Their vectors are averaged and fed to a linear softmax, and
+A text's bag holds its words and their character n-grams. Their vectors are averaged and fed to a linear softmax, and
 vectors and softmax are trained together. A misspelt word keeps most of its n-grams, and so most of its meaning.
 
 A few insults make a long text toxic, and the chance n-grams of the other words would drown them in the average. So
@@ -31,69 +31,84 @@ HASH_BITS = 23
 
 # The bounds of training: labelled texts per class, and n-grams with a vector of their own.
 MAX_EXAMPLES = 4_000
-MAX_GRAMS = 1_024
+MAX_GRAMS = 2_048
 
-# An n-gram is tied to the label if its G statistic is this high (one degree of freedom, p < 0.0001), and it is in
-# this many times as large a share of the toxic texts as of the others.
-MIN_EVIDENCE = 15.1
+# An n-gram is tied to the label if the texts that have it give this G statistic (one degree of freedom, p < 0.001),
+# and its mean share of a toxic bag is this many times that of a clean one.
+MIN_EVIDENCE = 10.8
 MIN_LIFT = 10
 
+# Shares are summed in whole units, so that the order of summing cannot matter.
+SHARE_UNITS = 10**9
+
 DIMENSIONS = 8
 STEPS = 600
 LEARNING_RATE = 0.05
-WEIGHT_DECAY = 1e-5
+WEIGHT_DECAY = 1e-4
 
 # The share of a bag at which an n-gram starts to count. It scales the steps of the vectors, not the model.
 TYPICAL_SHARE = 1e-3
 
-_SEPARATORS = byte_class(ASCII_SPACE + string.punctuation.encode().translate(None, b"@$*"))
+_SEPARATORS = byte_class(ASCII_SPACE + string.punctuation.encode())
 
 
 def _grams(words: pa.Array) -> Ragged:
-    """The hashed character n-grams of each word, its edges marked by spaces."""
+    """The hashes of each word itself and of its character n-grams, with spaces marking its edges."""
     data, offsets = Ragged.of_bytes(words)
     spaced = np.insert(data, offsets, ord(" ")).tobytes().decode(errors="replace").lower()
     characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
     edges = np.flatnonzero(characters == ord(" "))
-    n = edges[-1]
-    room = np.repeat(edges[1:], np.diff(edges)) - np.arange(n) + 1
+    n, widths = edges[-1], np.diff(edges)
     characters = np.append(characters, np.zeros(GRAM_LENGTHS[-1], np.uint32))
-    hashes, grams = np.zeros(n, np.uint64), np.empty((n, len(GRAM_LENGTHS)), np.int32)
+    room = np.repeat(edges[1:], widths) - np.arange(n) + 1
+
+    hashes, grams = np.zeros(n, np.uint64), np.empty((n, len(GRAM_LENGTHS) + 1), np.int32)
     for length in range(1, GRAM_LENGTHS[-1] + 1):
         hashes = scramble(hashes + characters[length - 1 : length - 1 + n])
         if length in GRAM_LENGTHS:
             grams[:, GRAM_LENGTHS.index(length)] = hashes >> (64 - HASH_BITS)
-    fits = room[:, None] >= np.array(GRAM_LENGTHS)
-    counts = sum(np.maximum(np.diff(edges) + 2 - length, 0) for length in GRAM_LENGTHS)
-    return Ragged(grams[fits], offsets_of(counts))
+    placed = scramble(scramble((room << 21 | characters[:n]).view(np.uint64)))
+    grams[edges[:-1], -1] = Ragged(placed, edges).sums() >> (64 - HASH_BITS)
+    fits = room[:, None] >= np.array([*GRAM_LENGTHS, n + 2])
+    fits[edges[:-1], -1] = True
+    return Ragged(grams[fits], offsets_of(1 + sum(np.maximum(widths + 2 - length, 0) for length in GRAM_LENGTHS)))
 
 
-def _count_texts_per_gram(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """Per n-gram and label: the texts of a slice that have it, and the sum of its shares of their bags."""
     for rows, texts in text_slices(batches):
         words, labels = Words.between(texts, _SEPARATORS), np.asarray(rows["label"])
-        grams, found = _grams(words.distinct), []
+        grams, cells, shares = _grams(words.distinct), [], []
         for run in bounded_runs(texts.lengths, 2**18, len(rows)):
             codes = words.codes.take(np.arange(run.start, run.stop))
             bags = grams.take(codes.values).joined(codes.offsets)
-            pairs = np.sort(bags.owners << HASH_BITS | bags.values)
-            pairs = pairs[run_starts(pairs)]
-            found.append((pairs % 2**HASH_BITS * 2 + labels[run][pairs >> HASH_BITS]).astype(np.int32))
-        cells, counts = np.unique(np.concatenate(found), return_counts=True)
-        yield {"gram": cells // 2, "toxic": counts * (cells % 2), "clean": counts * (1 - cells % 2)}
+            pairs, counts = np.unique(bags.owners << HASH_BITS | bags.values, return_counts=True)
+            cells.append((pairs % 2**HASH_BITS * 2 + labels[run][pairs >> HASH_BITS]).astype(np.int32))
+            shares.append((counts * SHARE_UNITS // bags.lengths[pairs >> HASH_BITS]).astype(np.int32))
+        encoded = pa.array(np.concatenate(cells)).dictionary_encode()
+        gram, label = np.divmod(encoded.dictionary, 2)
+        share = np.bincount(encoded.indices, np.concatenate(shares))
+        yield {"gram": gram, "label": label, "n_texts": np.bincount(encoded.indices), "share": share}
 
 
 def _telling_grams(examples: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
     """The n-grams whose presence says most for toxicity."""
     if not (n_toxic and n_clean):
         return np.zeros(0, np.int32)
-    counts = map_batches(examples, _count_texts_per_gram, "gram int, toxic bigint, clean bigint")
-    counts = counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = map_batches(examples, _count_grams, "gram int, label int, n_texts bigint, share double")
+    counts = counts.groupBy("gram").agg(
+        F.expr("sum(n_texts * label) AS toxic"),
+        F.expr("sum(n_texts * (1 - label)) AS clean"),
+        F.expr("sum(share * label) AS toxic_share"),
+        F.expr("sum(share * (1 - label)) AS clean_share"),
+    )
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + clean) / (n_toxic + n_clean)
     cells = [(toxic, n_toxic * share), (clean, n_clean * share)]
     cells += [(n_toxic - toxic, n_toxic * (1 - share)), (n_clean - clean, n_clean * (1 - share))]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    telling = counts.where((toxic * n_clean >= MIN_LIFT * clean * n_toxic) & (evidence >= MIN_EVIDENCE))
+    is_lifted = F.col("toxic_share") / n_toxic >= MIN_LIFT * F.col("clean_share") / n_clean
+    telling = counts.where(is_lifted & (toxic / n_toxic > clean / n_clean) & (evidence >= MIN_EVIDENCE))
     return np.array([row.gram for row in telling.orderBy(evidence.desc(), "gram").take(MAX_GRAMS)], np.int32)
 
 
@@ -109,18 +124,18 @@ class Vocabulary:
         table[self.grams] = np.arange(1, len(self.grams) + 1)
         return table
 
-    def bags(self, texts: Ragged) -> np.ndarray:
-        """A matrix with the share of each vector in the bag of each text. An empty bag counts as all other n-grams."""
+    def bags(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The vectors in the bag of each text, and the share of each. An empty bag counts as all other n-grams."""
         words, width = Words.between(texts, _SEPARATORS), len(self.grams) + 1
         grams = _grams(words.distinct)
         vectors = self._vector_of[grams.values]
         own = np.flatnonzero(vectors)
         found = words.spell(Ragged(vectors[own], np.searchsorted(own, grams.offsets)))
-        sizes = words.totals(grams.lengths)
-        counts = np.bincount(found.owners * width + found.values, minlength=len(sizes) * width).astype(np.float32)
-        shares = counts.reshape(-1, width) / np.maximum(sizes, 1).astype(np.float32)[:, None]
-        shares[:, 0] = 1 - shares.sum(axis=1)
-        return shares
+        sizes, others = np.maximum(words.totals(grams.lengths), 1), np.arange(len(texts.offsets)) * width
+        cells, counts = np.unique(np.append(found.owners * width + found.values, others[:-1]), return_counts=True)
+        bounds = np.searchsorted(cells, others)
+        counts[bounds[:-1]] = sizes - found.lengths
+        return Ragged(cells % width, bounds), counts / sizes[cells // width]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -165,10 +180,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
 
 def _bag_rows(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[Columns]:
     for rows, texts in text_slices(batches):
-        bags = vocabulary.bags(texts)
-        row, vector = np.nonzero(bags)
-        cells = {"vector": vector, "share": bags[row, vector]}
-        yield cells | {name: rows[name].take(row) for name in ("doc_id", "label")}
+        bags, shares = vocabulary.bags(texts)
+        cells = {"vector": bags.values, "share": shares}
+        yield cells | {name: rows[name].take(bags.owners) for name in ("doc_id", "label")}
 
 
 @dataclass(frozen=True)
@@ -191,7 +205,7 @@ class ToxicityModel:
             examples = materialize(_labelled_sample(docs, labels, max_examples))
             sizes = dict(examples.groupBy("label").count().collect())
             vocabulary = Vocabulary(_telling_grams(examples, sizes.get(1, 0), sizes.get(0, 0)))
-            schema = "doc_id bigint, label int, vector int, share float"
+            schema = "doc_id bigint, label int, vector int, share double"
             cells = map_batches(examples, partial(_bag_rows, vocabulary=vocabulary), schema).toArrow()
         ids, rows = np.unique(cells["doc_id"].to_numpy(), return_inverse=True)
         bags, targets = np.zeros((len(ids) + 1, len(vocabulary.grams) + 1), np.float32), np.zeros(len(ids) + 1, int)
@@ -201,7 +215,8 @@ class ToxicityModel:
 
     def probabilities(self, texts: Ragged) -> np.ndarray:
         """How likely each text is toxic."""
-        hidden = self.vocabulary.bags(texts).astype(np.float64) @ self.vectors
+        bags, shares = self.vocabulary.bags(texts)
+        hidden = Ragged(self.vectors[bags.values] * shares[:, None], bags.offsets).sums()
         return _softmax(hidden @ self.weights + self.bias)[:, 1]
 
     def score(self, docs: DataFrame) -> DataFrame:
