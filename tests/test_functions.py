@@ -73,6 +73,9 @@ def test_whole_numbers_are_exact_at_any_length(evaluate):
         "0." + "0" * 60 + "7e61": 7,
         "-0.0e99999999999999": 0,
         "1e-99999999": None,
+        "1e2147483647": None,
+        "12e2147483646": None,
+        "1e19": None,
         "1e99999999": None,
         "1e99999999999999999999": None,
     }
@@ -125,3 +128,8 @@ def test_damaged_spellings_share_a_fingerprint(evaluate):
 
 def test_names_that_differ_only_in_case_are_kept_apart():
     assert distinct_names(["a", "A", "a_2", "b"], taken=["B"]) == ["a", "A_2", "a_2_2", "b_2"]
+
+
+def test_only_letters_change_their_case(evaluate):
+    cases = {"grado-Ⅱ": "Grado-Ⅱ", "GRADO ⅱb": "Grado ⅱB", "ⓐ. Ⓐx .ⅳ": "ⓐ. ⒶX .ⅳ", "a \u0345": "A \u0345"}
+    assert evaluate(text.label, cases) == evaluate(text.clean_label, cases) == list(cases.values())

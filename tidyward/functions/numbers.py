@@ -86,12 +86,13 @@ def whole_number(text: ColumnLike) -> Column:
     """
     text = as_column(text).cast("string")
     is_candidate = text.rlike(_padded_number(_AT_MOST_19_SIGNIFICANT_DIGITS))
-    is_large_enough = F.abs(strip(text).try_cast("double")) >= 1
+    # Even ``try_cast`` to a decimal fails on a huge exponent, so the size is tested as a double first.
+    is_in_range = F.abs(strip(text).try_cast("double")).between(1, 1e19)
     fixed_point = strip(text).try_cast("decimal(38, 19)").cast("string")
     # The last cast refuses a candidate that still has a fraction.
     digits = (
         F.when(text.rlike(_ORDINARY_WHOLE), F.substring_index(text, ".", 1))
-        .when(is_candidate & is_large_enough, F.substring_index(fixed_point, "." + "0" * 19, 1))
+        .when(is_candidate & is_in_range, F.substring_index(fixed_point, "." + "0" * 19, 1))
         .when(text.rlike(_padded_number(_ONLY_ZEROS)), "0")
     )
     return digits.try_cast("bigint")

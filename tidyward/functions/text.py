@@ -23,6 +23,8 @@ CONTROL_CHARACTERS = "".join(chr(code) for code in (*range(0x20), *range(0x7F, 0
 # The range !-@ holds the ASCII digits and most punctuation.
 _SPACED_WORDS = r"^(?! )(?:\p{L}*+[!-@]*+ (?!\z))*+\p{L}*+[!-@]*+\z"
 
+_SMALL_NON_LETTER = r"[\p{IsLowercase}&&\P{L}]"
+
 # Accented Latin letters and the bare letters they decompose to.
 _BARE_LETTERS = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -69,8 +71,14 @@ def without_controls(text: ColumnLike) -> Column:
 
 
 def _title_case(text: Column) -> Column:
-    """``initcap`` starts a word only after a space, so one is put before each run of letters and then taken out."""
-    return F.regexp_replace(F.initcap(F.regexp_replace(text, r"\p{L}+", " $0")), r" (?=\p{L})", "")
+    """``initcap`` raises what follows a space and lowers all else, so marks are put in to steer it and then taken out.
+
+    A space goes before each run of letters. Roman numerals and circled letters are no letters and must keep their
+    case, so a space goes before the capital ones and a dot before the small ones.
+    """
+    spaced = F.regexp_replace(text, r"\p{L}+|\p{IsUppercase}", " $0")
+    marked = F.regexp_replace(spaced, _SMALL_NON_LETTER, ".$0")
+    return F.regexp_replace(F.initcap(marked), rf" (?=[\p{{L}}\p{{IsUppercase}}])|\.(?={_SMALL_NON_LETTER})", "")
 
 
 def _initcap_or(text: Column, general: Column) -> Column:

@@ -49,7 +49,8 @@ def missing(text: str) -> str:
 
 def label(text: str) -> str:
     runs = rf"regexp_extract_all({strip(text)}, '\p{{L}}+|\P{{L}}+')"
-    joined = f"array_to_string(list_transform({runs}, lambda run: upper(run[1]) || lower(run[2:])), '')"
+    recased = r"if(regexp_matches(run, '\p{L}'), upper(run[1]) || lower(run[2:]), run)"
+    joined = f"array_to_string(list_transform({runs}, lambda run: {recased}), '')"
     return f"CASE WHEN {text} IS NOT NULL THEN coalesce({joined}, '') END"
 
 
