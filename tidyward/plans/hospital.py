@@ -11,7 +11,7 @@ from tidyward.session import for_each
 from tidyward.sources import files
 from tidyward.sources.csv import read_export
 from tidyward.sources.datasets import MissingDataset
-from tidyward.sources.scratch import materialize
+from tidyward.sources.scratch import materialize_outcome
 
 # A row's place in its export: unique and rising with file order. It is not a data column.
 ORDER = "fila"
@@ -113,7 +113,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if files.exists(spark, f"{folder}/{name}.parquet"):
         return spark.read.parquet(f"{folder}/{name}.parquet")
     if files.exists(spark, f"{folder}/{name}.csv"):
-        return materialize(read_export(spark, f"{folder}/{name}.csv", ORDER))
+        return materialize_outcome(spark, lambda: read_export(spark, f"{folder}/{name}.csv", ORDER))
     raise MissingDataset(f"{folder} has neither {name}.parquet nor {name}.csv")
 
 

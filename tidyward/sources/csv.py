@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import logging
+import csv
+import re
+from collections.abc import Sequence
 from itertools import count
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidyward.functions.names import as_column
-from tidyward.sources.files import check_replaceable
-from tidyward.sources.lines import file_name, join_continued_lines, number_lines, scan_lines
-from tidyward.sources.scratch import is_small, small_frame
-
-log = logging.getLogger(__name__)
+from tidyward.functions.names import distinct_names
+from tidyward.operators.skew import counted_hot_keys, spread_join
+from tidyward.sources.files import check_replaceable, read_bytes
+from tidyward.sources.lines import INSIDE_QUOTES, join_continued_lines, number_lines, scan_lines
+from tidyward.sources.scratch import materialize, small_frame
 
 # Words that stand for a missing value in raw files.
 MISSING_MARKERS = (
@@ -25,13 +25,20 @@ MISSING_MARKERS = (
 
 # Written files are kept to a number of rows that one task can read back. Raw files beyond this size are split.
 ROWS_PER_FILE = 1_000_000
-LARGE_FILE_BYTES = 2**30
+LARGE_FILE_BYTES = 2**25
+
+# The header of an export is looked for in this much of its first file.
+HEAD_LINES = 1_000
+HEAD_BYTES = 2**16
 
 # The list of an export's files is broadcast up to this length.
 MAX_BROADCAST_FILES = 1_000_000
 
-# monotonically_increasing_id() keeps a task's row count in its lowest 33 bits.
-ROW_BITS = 33
+# In a raw export, a quote counts only at the start of a field, and text after its partner is kept as it stands. A
+# record ends at any line break outside quotes.
+_RAW_FIELD = rf'(?:"{INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
+_RAW_RECORD = rf"(?=[^\r\n]){_RAW_FIELD}(?:,{_RAW_FIELD})*+"
+_QUOTED_PARTS = rf'(?s)^"({INSIDE_QUOTES})"?(.*)'
 
 # Quotes are doubled. Left to its default, the last option would drop a NUL character that stands next to a quote.
 _QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -61,41 +68,79 @@ def unless_marker(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    lengths = spark.read.format("binaryFile").load(path).select("length")
-    return not lengths.where(F.col("length") > LARGE_FILE_BYTES).isEmpty()
+def _export_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True)
+
+
+def _header(spark: SparkSession, files: Sequence[str]) -> tuple[list[str], str]:
+    """The column names of the first file that has any, and a line break at which that file can be split."""
+    for file in files:
+        unglobbed = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)
+        lines = spark.read.text(unglobbed).take(HEAD_LINES)
+        if names := next(filter(None, csv.reader(f"{line.value}\n" for line in lines)), None):
+            head = read_bytes(spark, file, HEAD_BYTES)
+            line_break = "\r" if head.count(b"\r") > 2 * head.count(b"\n") else "\n"
+            return distinct_names(name or f"_c{place}" for place, name in enumerate(names)), line_break
+    return [], "\n"
+
+
+def _records_of_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """``archivo, place, record`` after the header of each file, which one task reads."""
+    files = _export_reader(spark).text(path, wholetext=True)
+    text = F.when(F.col("value").startswith("﻿"), F.substr("value", F.lit(2))).otherwise(F.col("value"))
+    records = F.regexp_extract_all(text, F.lit(_RAW_RECORD), 0)
+    placed = files.select(F.col("_metadata.file_path").alias("archivo"), F.posexplode(records).alias("place", "record"))
+    return placed.where("place > 0")
+
+
+def _records_of_splits(spark: SparkSession, path: str, line_break: str) -> DataFrame:
+    """The same records from files that are split at ``line_break``. Lines keep their own breaks, of whatever kind."""
+    stretches = scan_lines(_export_reader(spark), path, F.col("_metadata.file_path"), line_break)
+    lines = F.regexp_extract_all(F.concat("linea", F.lit(line_break)), F.lit(r"[^\r\n]*+(?:\r\n|[\r\n])"), 0)
+    numbered = number_lines(stretches.withColumn("linea", F.explode(lines)))
+    is_filled = ~F.col("linea").isin("\n", "\r", "\r\n")
+    per_file = numbered.where(is_filled).groupBy("archivo")
+    headers = materialize(per_file.agg(F.min("line_no").alias("header"), F.count("*").alias("n_rows")))
+    hot = counted_hot_keys(headers, "archivo")
+    records = spread_join(join_continued_lines(numbered), headers, "archivo", "inner", spread_by="line_no", hot=hot)
+    return records.where(is_filled & (F.col("line_no") > F.col("header"))).select(
+        "archivo", F.col("line_no").alias("place"), F.col("linea").alias("record")
+    )
+
+
+def _fields(record: Column) -> Column:
+    """A record's fields with their quotes. Line breaks at its end lie outside quotes, or in one that never closes."""
+    bare = F.rtrim(record, F.lit("\r\n"))
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), bare), F.lit(f",({_RAW_FIELD})"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(bare, ","))
 
 
-def _read_in_splits(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The rows of the files with ``_file`` and ``_place``, parsed record by record; None if the records are unclear."""
-    records = join_continued_lines(number_lines(scan_lines(spark.read, path)))
-    if records is None:
-        log.warning("%s has stray quotes, so each of its files is read by one task", path)
-        return None
-    line = F.col("linea")
-    text = F.when(line.endswith("\r"), F.regexp_replace(line, r"\r(?=\n|\z)", "")).otherwise(line)
-    fields = F.from_csv(text, schema.toDDL(), _QUOTING).alias("fields")
-    parsed = records.where((F.col("line_no") > 1) & (text != "")).select("archivo", "line_no", fields)
-    return parsed.select(F.col("archivo").alias("_file"), F.col("line_no").alias("_place"), "fields.*")
+def _cell(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, _QUOTED_PARTS, part) for part in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unless_marker(unquoted)).otherwise(unless_marker(field))
 
 
 def read_export(spark: SparkSession, path: str, order: str) -> DataFrame:
-    """Read a raw export, one file or a folder of them, with every column as text and markers as null.
+    """Read a raw export, one file or all files under a folder, with every column as text and markers as null.
 
-    The first line of each file is its header. The added bigint column ``order`` rises with the file's name and the
-    row's place in the file.
+    The first record of each file is its header, and empty lines are skipped. Missing fields are null and surplus ones
+    ignored. Quoted line breaks are kept as they are. The added bigint column ``order`` rises with the file's path and
+    the row's place in the file.
 
-    Fields may hold quoted line breaks, which makes Spark's reader give each file to one task. If a file is too large
-    for that, the export is split into records first.
+    If a file is too large for one task, the export is stored as lines and split into records from there.
+    The rows are the same either way.
     """
-    rows = spark.read.options(**_DIALECT, multiLine=True).csv(path)
-    is_large = not is_small(rows) and _has_large_file(spark, path)
-    placed = _read_in_splits(spark, path, rows.schema) if is_large else None
-    if placed is None:
-        placed = rows.withColumns({"_file": file_name(), "_place": F.monotonically_increasing_id() % (1 << ROW_BITS)})
-    names = sorted(unquote(file.rpartition("/")[2]) for file in rows.inputFiles())
-    starts = small_frame(spark, zip(names, count(0, 2**62 // max(len(names), 1))), "_file string, _start bigint")
-    return placed.join(F.broadcast(starts) if len(names) <= MAX_BROADCAST_FILES else starts, "_file", "left").select(
-        (F.col("_start") + F.col("_place")).alias(order),
-        *(unless_marker(as_column(name)).alias(name) for name in rows.columns),
-    )
+    listing = _export_reader(spark).format("binaryFile").load(path)
+    files = sorted(listing.select("path", "_metadata.file_path", "length").collect())
+    names, line_break = _header(spark, [file.path for file in files])
+    if any(file.length > LARGE_FILE_BYTES for file in files):
+        records = _records_of_splits(spark, path, line_break)
+    else:
+        records = _records_of_whole_files(spark, path)
+    starts = zip((file.file_path for file in files), count(0, 2**62 // max(len(files), 1)))
+    starts = small_frame(spark, starts, "archivo string, start bigint")
+    rows = records.join(F.broadcast(starts) if len(files) <= MAX_BROADCAST_FILES else starts, "archivo", "left")
+    cells = (_cell(F.get("fields", place)).alias(name) for place, name in enumerate(names))
+    split = rows.withColumn("fields", _fields(F.col("record")))
+    return split.select((F.col("start") + F.col("place")).alias(order), *cells)

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from tidyward.functions.names import quoted
 from tidyward.sources.csv import unless_marker
 from tidyward.sources.datasets import write_dataset
-from tidyward.sources.lines import FIELD, number_lines, scan_lines
+from tidyward.sources.lines import INSIDE_QUOTES, name_within, number_lines, scan_lines
+
+# A sound field is quoted, or else starts with anything but a quote and runs to the next comma.
+FIELD = rf'(?:"{INSIDE_QUOTES}"|(?!")[^,]*+)'
 
 
 def _unquoted(field: Column) -> Column:
@@ -37,7 +40,8 @@ class Delivery:
     @classmethod
     def read(cls, spark: SparkSession, folder: str, columns: Sequence[str], line_separator: str = "\n") -> Delivery:
         """Read the files in ``folder``, whose fields are ``columns`` by position."""
-        return cls.parse(number_lines(scan_lines(spark.read, folder, line_separator)), columns)
+        lines = scan_lines(spark.read, folder, name_within(spark, folder), line_separator)
+        return cls.parse(number_lines(lines), columns)
 
     @classmethod
     def parse(cls, numbered: DataFrame, columns: Sequence[str]) -> Delivery:

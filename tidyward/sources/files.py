@@ -36,12 +36,12 @@ def check_replaceable(spark: SparkSession, path: str, own_names: str = "{part-*,
         raise FileExistsError(f"{path} holds files that are not the output of an earlier run; choose another folder")
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+def read_bytes(spark: SparkSession, path: str, limit: int = 2**31 - 1) -> bytes:
+    """The content of a small file, or the first ``limit`` bytes of any."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readNBytes(limit))
     finally:
         stream.close()
 

@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tidyward.operators.ordering import in_position_order, with_ordinal
+from tidyward.sources.files import locate
 from tidyward.sources.scratch import is_small, materialize
 
-# A field is quoted, with inner quotes doubled, or else starts with anything but a quote and runs to the next comma.
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+)'
+# What stands between the quotes of a field: inner quotes are doubled.
+INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 
-# The first and the last line of a record that has line breaks inside its quotes.
-_OPENING_LINE = rf'^(?:{FIELD},)*+"{_INSIDE_QUOTES}\z'
-_CLOSING_LINE = rf'^{_INSIDE_QUOTES}"(?:,{FIELD})*+\r?\z'
+# A line that leaves a quote open. Only a quote at the start of a field opens one; any other is ordinary text.
+_ENDS_INSIDE = rf'^(?:(?:"{INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{INSIDE_QUOTES}\z'
 
+# One task follows the quotes through this many lines, and only a summary of each such block is chained per file.
+LINES_PER_BLOCK = 100_000
 
-def file_name() -> Column:
-    """The name of the file that a scanned row comes from."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
+def name_within(spark: SparkSession, folder: str) -> Column:
+    """The path below ``folder`` of the file that a scanned row comes from: its bare name unless it lies deeper."""
+    system, location = locate(spark, folder)
+    leading_folders = rf"^[^/]*(?://[^/]*)?/(?:[^/]*/){{0,{system.makeQualified(location).depth()}}}"
+    relative = F.regexp_replace("_metadata.file_path", leading_folders, "")
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, line_separator: str = "\n") -> DataFrame:
-    """The lines of all files in ``folder``, each with its file's name and the offset of its split."""
+
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, name: Column, line_separator: str = "\n"
+) -> DataFrame:
+    """The lines of all files in ``folder``, each with its file's unique ``name`` and the offset of its split."""
     return reader.text(folder, lineSep=line_separator).select(
-        file_name().alias("archivo"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("linea")
+        name.alias("archivo"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("linea")
     )
 
 
@@ -49,25 +56,55 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def join_continued_lines(numbered: DataFrame) -> DataFrame | None:
-    """Make each record that spans several lines one ``linea``, under the number of its first line.
+def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn the effect of each step on the quote state into that of all steps up to it.
 
-    Such a record begins and ends on a line with an odd number of quotes, so those lines pair up in order. If a stray
-    quote keeps them from doing so, only a reader that starts at the top can tell the records, and the result is None.
+    An effect is whether the step ends inside quotes, ``from_outside`` and ``from_inside``. It keeps the state, flips
+    it, or sets it, so a chain of them comes down to the last that sets it and the flips after that.
     """
-    line, line_no = F.col("linea"), F.col("line_no")
-    odd = numbered.where(F.regexp_count(line, F.lit('"')) % 2 == 1).select(
-        "archivo", line_no, line.rlike(_OPENING_LINE).alias("opens"), line.rlike(_CLOSING_LINE).alias("closes")
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    flipped = steps.withColumn("flipped", F.count_if(outside & ~inside).over(order) % 2 == 1)
+    last_set = F.last(F.when(outside == inside, outside != F.col("flipped")), ignorenulls=True).over(order)
+    starts = {"from_outside": F.lit(False), "from_inside": F.lit(True)}
+    return flipped.withColumns({name: F.coalesce(last_set, at) != F.col("flipped") for name, at in starts.items()})
+
+
+def _quote_turns(numbered: DataFrame) -> DataFrame:
+    """The lines that leave a quote open or, if they ``close``, end a record that began on an earlier line."""
+    line = F.col("linea")
+    effects = numbered.where(line.contains('"')).select(
+        "archivo",
+        "line_no",
+        F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block"),
+        line.rlike(_ENDS_INSIDE).alias("from_outside"),
+        F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE).alias("from_inside"),
     )
-    place = F.col("place")
-    pairs = with_ordinal(odd, ["archivo", line_no], "place").groupBy("archivo", F.shiftright(place, 1).alias("pair"))
-    fits = F.when(place % 2 == 0, F.col("opens")).otherwise(F.col("closes"))
-    spans = materialize(
-        pairs.agg(F.min(line_no).alias("first"), F.max(line_no).alias("last"), F.count_if(fits).alias("n_fitting"))
+    in_block = Window.partitionBy("archivo", "block").orderBy("line_no")
+    in_file = Window.partitionBy("archivo").orderBy("block")
+    lines = materialize(_chained(effects, in_block))
+    at_end = (F.max_by(name, "line_no").alias(name) for name in ("from_outside", "from_inside"))
+    blocks = _chained(lines.groupBy("archivo", "block").agg(*at_end), in_file)
+    starts = blocks.select("archivo", "block", F.lag("from_outside", 1, False).over(in_file).alias("starts_inside"))
+
+    after = F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    before = F.coalesce(F.lag(after).over(in_block), "starts_inside")
+    states = lines.join(starts, ["archivo", "block"]).withColumns({"close": before, "open": after})
+    return states.where(F.col("close") != F.col("open")).select("archivo", "line_no", "close")
+
+
+def join_continued_lines(numbered: DataFrame) -> DataFrame:
+    """Make each record that spans several lines one ``linea``, under the number of its first line.
+
+    The lines must still have their line breaks. A quote that is never closed runs to the end of its file.
+    """
+    line_no, close = F.col("line_no"), F.col("close")
+    turns = with_ordinal(_quote_turns(numbered), ["archivo", line_no], "place")
+    spans = turns.groupBy("archivo", (F.col("place") - close.cast("int")).alias("pair")).agg(
+        F.min(line_no).alias("first"), F.max(F.when(close, line_no)).alias("last")
     )
-    if not spans.where("n_fitting < 2").isEmpty():
-        return None
-    members = spans.select("archivo", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    spans = materialize(spans.join(numbered.groupBy("archivo").agg(F.max(line_no).alias("n_lines")), "archivo"))
+    covered = F.explode(F.sequence("first", F.coalesce("last", "n_lines"))).alias("line_no")
+    members = spans.select("archivo", "first", covered)
     parts = numbered.join(members, ["archivo", "line_no"]).groupBy("archivo", "first")
-    joined = parts.agg(F.array_join(in_position_order(line, "line_no"), "\n"))
+    joined = parts.agg(F.array_join(in_position_order("linea", "line_no"), ""))
     return numbered.join(members, ["archivo", "line_no"], "left_anti").union(joined)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidyward.plans.hospital import PRESCRIPTION_COLUMNS, PRESCRIPTIONS
 from tidyward.session import side_by_side
 from tidyward.sources.deliveries import Delivery
-from tidyward.sources.lines import number_lines, scan_lines
+from tidyward.sources.lines import name_within, number_lines, scan_lines
 from tidyward.sources.versions import VersionedTable
 from tidyward.streaming import feeds
 
@@ -32,7 +32,8 @@ class FileIngest:
 
     def start(self, landing_dir: str, every: str | None = None, line_separator: str = "\n") -> StreamingQuery:
         """Start or resume watching ``landing_dir``. Files must appear there whole, as they do when moved in."""
-        lines = scan_lines(feeds.landing_reader(self._spark), landing_dir, line_separator)
+        name = name_within(self._spark, landing_dir)
+        lines = scan_lines(feeds.landing_reader(self._spark), landing_dir, name, line_separator)
         return feeds.start(feeds.per_batch(lines, self._load), self._folder, every)
 
     def _load(self, lines: DataFrame, batch: int) -> None:
