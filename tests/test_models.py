@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -56,7 +57,19 @@ def test_a_model_beats_the_mean_of_the_specialty(features, warehouse, learn, tar
     assert_rows(warehouse.read(Dataset(f"{learn.__name__}_errors")), [(len(tested), model_error, baseline_error)])
 
 
-def test_neither_held_out_costs_nor_an_earlier_model_enter_the_predictions(visits, warehouse):
+@pytest.mark.parametrize("n_specialties", [10, 1_000])
+@pytest.mark.parametrize("learn", [models.visit_cost_model, models.abnormal_result_model])
+def test_where_only_the_specialty_matters_a_model_is_level_with_its_mean(visits, warehouse, learn, n_specialties):
+    chance, size = np.random.default_rng(n_specialties), 40_000
+    specialties, ages = chance.integers(n_specialties, size=size), chance.uniform(0, 99, size)
+    levels, draws = chance.random(n_specialties)[specialties], chance.random(size)
+    cells = zip(range(size), cycle([EARLY, EARLY, LATE]), map(str, specialties), ages, levels * 1e5 + draws * 2e3)
+    learn(visits([(*row, int(flag)) for row, flag in zip(cells, draws < levels)]), LATE, warehouse)
+    errors = warehouse.read(Dataset(f"{learn.__name__}_errors")).first()
+    assert errors.model_mse == pytest.approx(errors.baseline_mse, rel=1e-9)
+
+
+def test_neither_held_out_costs_nor_an_earlier_model_enter_the_predictions(visits, warehouse, either_size):
     training = [(0, EARLY, "a", 30.0, 10.0, 0), (1, None, "b", 30.0, 20.0, 0), (2, EARLY, "a", 30.0, None, 0)]
     later = [(3, LATE, "a", 30.0, 1e9, 0), (4, LATE, "unseen", None, 1e9, 0), (5, LATE, None, -3.0, 1e9, 0)]
     models.visit_cost_model(visits(later), date(2026, 1, 1), warehouse)

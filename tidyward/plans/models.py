@@ -3,73 +3,47 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyward.functions.numbers import or_zero
+from tidyward.operators.effects import Effects
 from tidyward.operators.skew import spread_join
 from tidyward.plans.hospital import ORDER
 from tidyward.plans.transform import AGE_EDGES, SCALED_COLUMNS, scale
 from tidyward.plans.warehouse import ROW_KEY, Dataset, Warehouse
-from tidyward.sources.files import check_replaceable
-from tidyward.sources.scratch import materialize
+from tidyward.sources.scratch import materialize, materialize_outcome
 
 log = logging.getLogger(__name__)
 
-# The categories that a visit's cost is predicted from, besides the patient's age.
-COST_CATEGORIES = ("especialidad", "prevision", "genero", "grupo_etario")
-
-# What stands in for a missing or impossible age.
-TYPICAL_AGE = 45.0
-
-# Only this many of the commonest categories get a coefficient of their own.
-MAX_CATEGORIES = 512
-
-# Visits with this many exams or more share one coefficient.
-MANY_EXAMS = 5
-
 N_SEGMENTS = 5
 SEGMENT_MEANS = Dataset("visit_segments", "models")
 
 
 @dataclass(frozen=True)
 class Task:
-    """Predict ``target`` into the column ``output``; ``score`` takes it from what the fitted ``learner`` adds."""
+    """Predict ``target`` into ``output``: the specialty's mean, corrected for the decade of age and for ``traits``."""
 
     name: str
     target: str
     output: str
-    learner: LinearRegression | LogisticRegression
-    score: Column
-    categories: Sequence[str]
+    traits: Sequence[str]
+    bounds: tuple[float, float] = (-math.inf, math.inf)
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns of the featurised visits that the task reads."""
+        return [*ROW_KEY, "fecha", "especialidad", "edad", *self.traits, self.target]
 
-def _model_inputs(categories: Sequence[str]) -> dict[str, Column]:
-    """Categories as ``column=value`` tokens, where null is a value and unseen ones are ignored, and a usable age."""
-    tokens = F.array(*(F.concat_ws("=", F.lit(name), name) for name in categories))
-    is_possible = F.col("edad").between(AGE_EDGES[0], AGE_EDGES[-1])
-    return {"tokens": tokens, "age": F.when(is_possible, F.rint("edad")).otherwise(TYPICAL_AGE)}
 
-
-def _weighted_examples(task: Task, training: DataFrame) -> DataFrame:
-    """Merge rows with equal inputs into one of greater weight, so that the learner's passes do not grow with the data.
-
-    The fit stays the same if a regression gets their mean target and a classifier gets one row per class.
-    """
-    weight = F.count("*").alias("weight")
-    if isinstance(task.learner, LogisticRegression):
-        return training.groupBy("tokens", "age", task.target).agg(weight)
-    return training.groupBy("tokens", "age").agg(F.avg(task.target).alias(task.target), weight)
+VISIT_COST = Task("visit_cost_model", "costo", "prediction", ("prevision", "genero"))
+ABNORMAL_RESULT = Task("abnormal_result_model", "resultado_fuera_rango", "probability", ("n_examenes",), (0.0, 1.0))
 
 
 def held_out_errors(scored: DataFrame, target: str, output: str) -> DataFrame:
@@ -85,48 +59,36 @@ def held_out_errors(scored: DataFrame, target: str, output: str) -> DataFrame:
     )
 
 
+def _score(task: Task, visits: DataFrame, test_from: date, warehouse: Warehouse) -> DataFrame:
+    rows = materialize(visits.select(*task.inputs)).withColumns(
+        {
+            "held_out": F.coalesce(F.col("fecha") >= test_from, F.lit(False)),
+            "decade": F.when(F.col("edad").between(AGE_EDGES[0], AGE_EDGES[-1]), F.floor(F.col("edad") / 10)),
+        }
+    )
+    fitted = Effects.fit(rows.where(~F.col("held_out")), task.target, "especialidad", ["decade", *task.traits], ORDER)
+    loaded = replace(fitted, totals=warehouse.write(Dataset(task.name, "models"), fitted.totals))
+    guess, (low, high) = F.col(task.output), task.bounds
+    bounded = F.when(guess < low, low).when(guess > high, high).otherwise(guess).alias(task.output)
+    return loaded.predict(rows, task.output, ORDER).select(*ROW_KEY, "held_out", task.target, bounded, "especialidad")
+
+
 def _learn(task: Task, visits: DataFrame, test_from: date, warehouse: Warehouse) -> DataFrame:
     """Train on the visits before ``test_from``, save the model, score all visits with the loaded copy, store errors."""
-    held_out = F.coalesce(F.col("fecha") >= test_from, F.lit(False)).alias("held_out")
-    stored = materialize(visits.select(*ROW_KEY, held_out, task.target, *task.categories, "edad"))
-    rows = stored.withColumns(_model_inputs(task.categories))
-    training = materialize(_weighted_examples(task, rows.where(~F.col("held_out"))))
-    if training.isEmpty():
-        scored = rows.withColumn(task.output, F.lit(None).cast("double"))
-    else:
-        stages = [
-            CountVectorizer(inputCol="tokens", outputCol="flags", vocabSize=MAX_CATEGORIES),
-            VectorAssembler(inputCols=["flags", "age"], outputCol="features"),
-            task.learner,
-        ]
-        path = warehouse.path(Dataset(task.name, "models"))
-        check_replaceable(warehouse.spark, path, own_names="{metadata,stages}")
-        Pipeline(stages=stages).fit(training).write().overwrite().save(path)
-        scored = PipelineModel.load(path).transform(rows).withColumn(task.output, task.score)
-    scored = materialize(scored.select(*ROW_KEY, "held_out", task.target, task.output, "especialidad"))
+    scored = materialize_outcome(warehouse.spark, lambda: _score(task, visits, test_from, warehouse))
     errors = warehouse.write(Dataset(f"{task.name}_errors"), held_out_errors(scored, task.target, task.output))
     log.info("%s: %s", task.name, errors.first().asDict())
     return scored.drop("especialidad")
 
 
 def visit_cost_model(features: DataFrame, test_from: date, warehouse: Warehouse) -> DataFrame:
-    """Predict a visit's cost from its specialty and its patient's traits, by ridge regression."""
-    learner = LinearRegression(labelCol="costo", weightCol="weight", regParam=1e-3, solver="normal")
-    task = Task("visit_cost_model", "costo", "prediction", learner, F.col("prediction"), COST_CATEGORIES)
-    return _learn(task, features.where(F.isnotnull("costo")), test_from, warehouse)
+    """Predict a visit's cost from its specialty and its patient's age, insurer and gender."""
+    return _learn(VISIT_COST, features.where(F.isnotnull("costo")), test_from, warehouse)
 
 
 def abnormal_result_model(features: DataFrame, test_from: date, warehouse: Warehouse) -> DataFrame:
-    """Predict how likely a visit with exams is to get the high-result flag, by logistic regression.
-
-    The inputs are specialty, age and number of exams. In cross-validation, insurer and gender only added noise.
-    """
-    target = "resultado_fuera_rango"
-    learner = LogisticRegression(labelCol=target, weightCol="weight", regParam=0.02, tol=1e-4)
-    probability = or_zero(F.get(vector_to_array(F.col("probability")), 1))
-    task = Task("abnormal_result_model", target, "probability", learner, probability, ("especialidad", "exams"))
-    visits = features.where("n_examenes > 0").withColumn("exams", F.least("n_examenes", F.lit(MANY_EXAMS)))
-    return _learn(task, visits, test_from, warehouse)
+    """Predict how likely a visit with exams is to get the high-result flag, from specialty, age and number of exams."""
+    return _learn(ABNORMAL_RESULT, features.where("n_examenes > 0"), test_from, warehouse)
 
 
 def _fit_segments(points: DataFrame, n_segments: int) -> KMeansModel:

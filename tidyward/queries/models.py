@@ -19,7 +19,7 @@ def visit_cost_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn visit cost from specialty and patient traits, store the model and its errors, and score every visit."""
-    visits = featurised_visits(spark, data_dir, [*ROW_KEY, "fecha", "edad", *models.COST_CATEGORIES, "costo"])
+    visits = featurised_visits(spark, data_dir, models.VISIT_COST.inputs)
     return models.visit_cost_model(visits, test_from, warehouse_at(spark, output_dir))
 
 
@@ -27,8 +27,7 @@ def abnormal_result_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn which visits with exams get the high-result flag, store the model and its errors, and score them all."""
-    needed = [*ROW_KEY, "fecha", "edad", "especialidad", "n_examenes", "resultado_fuera_rango"]
-    visits = featurised_visits(spark, data_dir, needed)
+    visits = featurised_visits(spark, data_dir, models.ABNORMAL_RESULT.inputs)
     return models.abnormal_result_model(visits, test_from, warehouse_at(spark, output_dir))
 
 
