@@ -134,3 +134,20 @@ def test_clipped_costs_per_specialty(spark, odd_dir):
         costs.setdefault(brute_force.label(specialty), []).extend(readable_amounts([cost]))
     expected = [(specialty, *brute_force.clip_by_zscore(values)) for specialty, values in costs.items() if values]
     assert_rows(analytics.zscore_clipping(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("size", [300_000, 3_000_000])
+def test_repeated_repair_keeps_few_bins_however_many_values_differ(spark, monkeypatch, size):
+    held, in_order = [], distributions._in_order
+    monkeypatch.setattr(distributions, "_in_order", lambda *bins: held.append(sum(map(len, bins))) or in_order(*bins))
+    values = spark.range(size).select(F.lit(0).alias("series"), F.exp(F.randn(1)).alias("value"), F.lit(1).alias("n"))
+    expected = brute_force.repair_until_stable(values.toArrow()["value"].to_numpy())
+    assert_rows(outliers.repair_until_stable(values).drop("series"), expected)
+    assert max(held) < 200_000
+
+
+def test_merging_the_bins_after_each_repair_changes_nothing(table, monkeypatch):
+    monkeypatch.setattr(distributions, "MAX_KEPT_BINS", 0)
+    values = (1_000 + np.random.default_rng(1).lognormal(0, 1.2, 2_001)).round(2)
+    found = outliers.repair_until_stable(table("series int, value double, n int", [(0, value, 1) for value in values]))
+    assert_rows(found.drop("series"), brute_force.repair_until_stable(values))

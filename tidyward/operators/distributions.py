@@ -26,6 +26,12 @@ NULL_BIN = -(2**31)
 # The most parts that one pass splits a bin into.
 FAN_OUT = 16_384
 
+# Moved values gather in bins under this number, each with a single value.
+MOVED_BIN = NULL_BIN + 1
+
+# After a move, a series with more bins than this goes back to its first-pass bins.
+MAX_KEPT_BINS = 20_000
+
 
 def magnitude_bin(value: Column, bins_per_e_fold: float) -> Column:
     """A bin number that never falls as ``value`` rises. Bins have equal relative width, and 0 has its own."""
@@ -58,16 +64,28 @@ def interpolate(probability: float, size: int, value_at: Callable[[int], float])
     return below + gap * share if share < 0.5 else above - gap * (1 - share)
 
 
+def _in_order(*bins: pd.DataFrame) -> pd.DataFrame:
+    return pd.concat(bins, ignore_index=True).sort_values(["low", "high"])
+
+
+def _merged(bins: pd.DataFrame) -> pd.DataFrame:
+    """Join the neighbouring parts of each first-pass bin. Moved values stay apart, since no pass could find them."""
+    begins = (bins["bin"] != bins["bin"].shift()) | (bins["bin"] == MOVED_BIN)
+    rules = {"series": "first", "bin": "first", "low": "min", "high": "max", "size": "sum", "total": "sum"}
+    return bins.groupby(begins.cumsum().to_numpy()).agg(rules)
+
+
 class Distributions:
     """Histograms of the series in a table of ``series`` (int), ``value`` (finite double or null) and weight ``n``.
 
     The table is scanned once per pass, so it should be stored. There must be few series; for groups that
     come from the data, use ``tidyward.operators.group_quantiles``. A caller that will ask again near its earlier
-    questions saves passes with a ``margin``: that many bins on either side of a wanted one are split along with it.
+    questions saves passes with a ``margin``: that many bins on either side of a wanted one are split along with it,
+    and all of them into fewer parts, so that a pass returns no more rows.
     """
 
     def __init__(self, values: DataFrame, margin: int = 0):
-        self._margin = margin
+        self._margin, self._fan_out = margin, max(2, FAN_OUT // (2 * margin + 1))
         first_bin = magnitude_bin(F.col("value"), BINS_PER_E_FOLD).cast("int")
         self._values = values.withColumn("bin", F.coalesce(first_bin, F.lit(NULL_BIN)))
         bins = self._summarize(self._values.groupBy("series", "bin"))
@@ -125,12 +143,13 @@ class Distributions:
         self._split_until_single(moves, cut_bins)
         moved = {}
         for series, (low, target, high) in moves.items():
-            bins = self._bins[series].copy()
+            bins = self._bins[series]
             outside = (bins["high"] < low) | (bins["low"] > high)
-            bins.loc[outside, ["low", "high"]] = target
-            bins.loc[outside, "total"] = bins["size"][outside] * target
-            self._bins[series] = bins.sort_values("low")
-            moved[series] = int(bins["size"][outside].sum())
+            moved[series] = size = int(bins["size"][outside].sum())
+            if size:
+                gathered = (series, MOVED_BIN, target, target, size, size * target)
+                bins = _in_order(bins[~outside], pd.DataFrame([gathered], columns=bins.columns))
+            self._bins[series] = _merged(bins) if len(bins) > MAX_KEPT_BINS else bins
         return moved
 
     def _split_until_single(self, series: Iterable[int], wanted: Callable[[int], pd.DataFrame]) -> None:
@@ -141,8 +160,7 @@ class Distributions:
                 return
             parts = self._split(pd.concat(picks.values()))
             for one, bins in picks.items():
-                pieces = [self._bins[one].drop(bins.index), parts[parts["series"] == one]]
-                self._bins[one] = pd.concat(pieces, ignore_index=True).sort_values("low")
+                self._bins[one] = _in_order(self._bins[one].drop(bins.index), parts[parts["series"] == one])
 
     def _worth_splitting(self, series: int, wanted: pd.DataFrame) -> pd.DataFrame:
         """Those of the ``wanted`` bins that hold different values, with their margin."""
@@ -159,8 +177,8 @@ class Distributions:
             "series int, bin int, start double, end double, members bigint",
         )
         value, start, end = F.col("value"), F.col("start"), F.col("end")
-        step = F.floor((value - start) / (end - start) * FAN_OUT)
-        part = F.when(F.col("members") <= FAN_OUT, value).otherwise(step).alias("part")
+        step = F.floor((value - start) / (end - start) * self._fan_out)
+        part = F.when(F.col("members") <= self._fan_out, value).otherwise(step).alias("part")
         inside = self._values.join(F.broadcast(ranges), ["series", "bin"]).where(value.between(start, end))
         return self._summarize(inside.groupBy("series", "bin", "start", part))
 
