@@ -4,14 +4,17 @@ All file contents are made up, and some are deliberately broken.
 """
 
 import csv
+import io
 import random
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tidyward.operators.joins import matching
 from tidyward.session import side_by_side
 from tidyward.sources import scratch, versions
 from tidyward.sources.csv import read_export
@@ -59,11 +62,12 @@ def either_reader(request, monkeypatch, set_option):
     if request.param == "split":
         request.getfixturevalue("as_if_large")
         monkeypatch.setattr("tidyward.sources.csv.LARGE_FILE_BYTES", 0)
+        monkeypatch.setattr("tidyward.sources.lines.LINES_PER_BLOCK", 50)
         set_option("spark.sql.files.maxPartitionBytes", 5000)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_with_line_breaks_survive_any_cut(spark, tmp_path, either_reader, caplog, line_end):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_records_with_line_breaks_survive_any_cut(spark, tmp_path, either_reader, line_end):
     source = random.Random(4)
     pieces = [*'"",,\n\n \\é\x00x']
     rows = [(str(i), *("".join(source.choices(pieces, k=source.randint(1, 8))) for _ in "ab")) for i in range(3000)]
@@ -72,8 +76,35 @@ def test_records_with_line_breaks_survive_any_cut(spark, tmp_path, either_reader
         csv.writer(file, lineterminator="\n").writerows([("n", "a.b", "año"), *rows])
     export = read_export(spark, str(tmp_path / "export.csv"), "fila")
     assert export.columns == ["fila", "n", "a.b", "año"]
-    assert [row[1:] for row in sorted(export.collect())] == rows
-    assert "stray quotes" not in caplog.text
+    as_written = [tuple(cell.replace("\n", line_end) for cell in row) for row in rows]
+    assert [row[1:] for row in sorted(export.collect())] == as_written
+
+
+def test_line_breaks_of_every_kind_and_files_in_subfolders(spark, tmp_path, either_reader):
+    files = {
+        "a [1].csv": ("\na,b\n1,x\n2,y\n", ["x", "y"]),
+        "b.csv": ("a,b\r1,x\r2,y\r", ["x", "y"]),
+        "c.csv": ('a,b\r\n1,x\r\n2,"u\r\nv"', ["x", "u\r\nv"]),
+        "d.csv": ('a,b\n1,"x\r\ny"\r\n2,z\r\n', ["x\r\ny", "z"]),
+        "day=1/part-0.csv": ('"a","b"\n1,"p"q,surplus\n2,"never\nclosed\n', ["pq", "never\nclosed"]),
+        "empty.csv": ("", []),
+        "site=a/part-0.csv": ('a,b\n1,"\n"\n2,""\n', ["\n", None]),
+        "site=b/part-0.csv": ("a,b\n1,r\n2\n", ["r", None]),
+    }
+    for name, (text, _) in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    rows = sorted(read_export(spark, str(tmp_path), "fila").collect())
+    assert [row[1:] for row in rows] == [row for _, cells in files.values() for row in zip("12", cells)]
+    assert len({row.fila for row in rows}) == len(rows)
+
+
+def test_any_jumble_of_quotes_reads_as_in_plain_python(spark, tmp_path, either_reader):
+    text = "a,b,c\n" + "".join(random.Random(6).choices([*'"",,,\n\n\rxyé ', '5" tall'], k=30_000)) + '\n"\nx"\nend'
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    expected = [tuple(cell or None for cell in [*record, "", ""][:3]) for record in records]
+    assert [row[1:] for row in sorted(read_export(spark, str(tmp_path), "fila").collect())] == expected
 
 
 def test_stray_quotes_merge_no_rows(spark, tmp_path, either_reader):
@@ -114,6 +145,14 @@ def test_line_numbers_run_on_across_the_splits_of_a_file(spark, tmp_path, set_op
     assert records.where("line_no = n").count() == records.count() == 6940
 
 
+def test_delivered_files_of_one_name_stay_apart(spark, tmp_path):
+    for site in "ab":
+        (tmp_path / f"site={site}").mkdir()
+        (tmp_path / f"site={site}" / "part-0.csv").write_text(f"n\n{site}\n")
+    records = Delivery.read(spark, str(tmp_path), ["n"]).records()
+    assert_rows(records, [("site=a/part-0.csv", 2, "a"), ("site=b/part-0.csv", 2, "b")])
+
+
 def test_a_long_quoted_field_is_read_whole(table):
     line = '"' + 'a,""' * 50_000 + '",end'
     numbered = table("archivo string, line_no bigint, linea string", [("f", 2, line)])
@@ -132,6 +171,19 @@ def test_changes_replace_rows_by_key_and_are_compacted(spark, table, tmp_path, m
         assert_rows(stored.read(), current.items())
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
     assert_rows(stored.read(before=2), [(1, "first"), (2, "a"), (3, "a")])
+    assert [Path(folder).name[9:] for folder in stored.superseded()] == ["0-snapshot", *(f"{n}-changes" for n in "123")]
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, table, tmp_path, as_if_large, set_option):
+    set_option("spark.sql.adaptive.enabled", False)
+    stored = VersionedTable(spark, str(tmp_path), ["id"], sorted_by="id", exists_if="v >= 0")
+    stored.replace(spark.range(2_000_000).selectExpr("id * 7919 % 2000000 AS id", "0 AS v"))
+    stored.add(table("id bigint, v int", [(5, 1), (6, -1)]))
+    found = matching(stored.read(), table("id bigint", zip([4, 5, 6, None, *range(1_500_000, 1_500_300)])), "id")
+    assert sorted(found.collect()) == [(4, 0), (5, 1), *((key, 0) for key in range(1_500_000, 1_500_300))]
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    assert 300 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 100_000
 
 
 def test_a_replayed_version_is_stored_once(spark, table, tmp_path):
@@ -180,3 +232,9 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
+
+
+def test_only_own_scratch_tables_are_discarded(spark, tmp_path, scratch_files):
+    before, given = scratch_files(), write_dataset(spark.range(3), str(tmp_path))
+    scratch.discard(scratch.materialize(given).union(given))
+    assert (scratch_files(), given.count()) == (before, 3)

@@ -61,7 +61,7 @@ def test_a_late_message_updates_its_own_utc_day(deliver, set_option):
     assert_rows(days, [(date(2025, 10, 1), 11, "OK"), (date(2025, 10, 2), 1, "FALLO")])
 
 
-def test_corrections_take_amounts_back_without_residue(deliver):
+def test_corrections_take_amounts_back_without_residue(deliver, either_size):
     job = deliver(PatientTotals, message(1, "1", "1", "0.1"), message(2, "2", "1", "1e20"), message(5, "3", "2", "7"))
     assert_rows(job.totals(), [(1, 2, 1e20, 5e19), (2, 1, 7.0, 7.0)])
     moved, orphaned, overtaken = message(6, "2.0", "3"), message(7, "3", "s/n"), message(0, "1", "4", "9")
@@ -69,7 +69,7 @@ def test_corrections_take_amounts_back_without_residue(deliver):
     assert_rows(job.totals(), [(1, 1, 0.1, 0.1), (3, 1, 0.0, None)])
 
 
-def test_an_exam_is_released_once_whenever_its_visit_comes(spark, table, tmp_path):
+def test_an_exam_is_released_once_whenever_its_visit_comes(spark, table, tmp_path, either_size):
     schema = "fila bigint, id_consulta string"
 
     def arrive(**rows):

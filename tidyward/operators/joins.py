@@ -12,7 +12,10 @@ from tidyward.functions.numbers import or_zero
 from tidyward.operators.columns import coerce_keys, rewrite
 from tidyward.operators.dedup import drop_null_keys
 from tidyward.operators.skew import HotKeys, spread_join
-from tidyward.sources.scratch import materialize
+from tidyward.sources.scratch import is_small, materialize
+
+# The ids of a batch are described to a scan by at most this many ranges.
+MAX_ID_RANGES = 128
 
 
 def distinct_ids(frame: DataFrame, key: str) -> DataFrame:
@@ -20,12 +23,40 @@ def distinct_ids(frame: DataFrame, key: str) -> DataFrame:
     return drop_null_keys(coerce_keys(frame.select(quoted(key)), [key]), key).distinct()
 
 
+def _covering_ranges(ids: DataFrame, key: str) -> list[tuple[int, int]]:
+    """At most ``MAX_ID_RANGES`` ranges that hold all the ids, and as few other numbers as a simple grid allows."""
+    value, shifts = as_column(key), range(0, 64, 4)
+    sizes = ids.agg(*(F.approx_count_distinct(F.shiftright(value, shift)) for shift in shifts)).first()
+    promising = (shift for shift, size in zip(shifts, sizes) if size <= MAX_ID_RANGES)
+    grids = (ids.groupBy(F.shiftright(value, shift)).agg(F.min(value), F.max(value)) for shift in promising)
+    cells = next(cells for grid in grids if len(cells := grid.take(MAX_ID_RANGES + 1)) <= MAX_ID_RANGES)
+    return [(low, high) for _, low, high in cells]
+
+
+def _within(value: Column, ranges: Sequence[tuple[int, int]]) -> Column:
+    if len(ranges) <= 1:
+        return value.between(*ranges[0]) if ranges else F.lit(False)
+    return _within(value, ranges[: len(ranges) // 2]) | _within(value, ranges[len(ranges) // 2 :])
+
+
+def near(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``stored`` whose bigint ``key`` occurs in ``batch``, and perhaps others.
+
+    The filter reaches the scan, which skips all other pages of a table that was written in key order.
+    """
+    if is_small(stored):
+        return stored
+    ids = drop_null_keys(coerce_keys(batch.select(quoted(key)), [key]), key)
+    return stored.where(_within(as_column(key), _covering_ranges(ids, key)))
+
+
 def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``stored`` whose unique bigint ``key`` occurs in ``batch``.
 
     Narrowing a large table like this before an outer or anti join means that a small batch never shuffles it.
     """
-    return stored.join(distinct_ids(batch, key), key, "left_semi").select(*map(quoted, stored.columns))
+    found = near(stored, batch, key).join(distinct_ids(batch, key), key, "left_semi")
+    return found.select(*map(quoted, stored.columns))
 
 
 def _join_parent_ids(

@@ -20,6 +20,9 @@ SMALL_TABLE_BYTES = 10 * 2**20
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
+# The paths of the scratch tables that this process wrote and has not removed, by their unique last part.
+_own_tables: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -45,9 +48,18 @@ def _new_table_path(spark: SparkSession) -> str:
 
 def _store(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
+    _own_tables[path.rpartition("/")[2]] = path
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = locate(spark, folder)
+    system.delete(location, True)
+    for name, path in list(_own_tables.items()):
+        if path.startswith(folder):
+            _own_tables.pop(name, None)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder and return a scan of it.
 
@@ -76,8 +88,15 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _temporary_folder.reset(outer)
-        system, location = locate(spark, folder)
-        system.delete(location, True)
+        _remove(spark, folder)
+
+
+def discard(*frames: DataFrame) -> None:
+    """Remove the tables that ``materialize`` wrote and these frames scan. Any other input of theirs is left alone."""
+    for frame in frames:
+        for name in {file.split("/")[-2] for file in frame.inputFiles()}:
+            if name in _own_tables:
+                _remove(frame.sparkSession, _own_tables[name])
 
 
 def is_small(frame: DataFrame) -> bool:

@@ -29,12 +29,17 @@ class VersionedTable:
     write costs in proportion to the new rows, not to the table. A version counts once its write has finished and is
     never touched again, so a streaming job that passes its batch number as ``version`` can replay a batch safely.
     There must be one writer at a time. Given a ``schema``, the table reads as empty until its first write.
+
+    Rows are written in order of ``sorted_by``, so that a scan for a few of its values skips the others. Given the SQL
+    condition ``exists_if``, adding a row that fails it deletes that key.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     schema: str | None = None
+    sorted_by: str | None = None
+    exists_if: str | None = None
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any version, or any below ``before``, is complete."""
@@ -54,11 +59,12 @@ class VersionedTable:
         if self.key and len(folders) > 1:
             changes = last_per_key(changes, self.key, "_version")
         changes = changes.drop("_version")
+        added = changes.where(self.exists_if) if self.exists_if else changes
         if snapshot is None:
-            return changes
+            return added
         if self.key:
             snapshot = snapshot.join(changes.select(*self.key), list(self.key), "left_anti")
-        return changes.unionByName(snapshot)
+        return added.unionByName(snapshot)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -76,8 +82,19 @@ class VersionedTable:
         """Store the newest version as a snapshot as well, so that readers no longer merge changes."""
         self.replace(self.read(), version=max(self._live()))
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the newest version needs, for a retention job to expire."""
+        newest = max(self._live(), default=0)
+        needed = {*self._live().values(), *self._live(before=newest).values()}
+        names = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
+        return sorted({f"{self.path}/{name[0]}" for name in names if int(name[1]) < newest} - needed)
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
         folder = f"{self.path}/{version:010d}-{kind}"
+        if self.sorted_by:
+            # A sort across tasks computes the rows twice, which only pays for a snapshot.
+            sort = rows.orderBy if kind == "snapshot" else rows.sortWithinPartitions
+            rows = sort(self.sorted_by, *self.key)
         return read_dataset(self.spark, folder) if is_stored(self.spark, folder) else write_dataset(rows, folder)
 
     def _next(self) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyward.functions.numbers import whole_number
-from tidyward.operators.joins import distinct_ids, drop_orphans, flag_parents, matching
+from tidyward.operators.joins import distinct_ids, drop_orphans, flag_parents, matching, near
 from tidyward.plans.hospital import ORDER, VISITS
 from tidyward.sources.scratch import materialize
 from tidyward.sources.versions import VersionedTable
@@ -18,14 +18,17 @@ class OrphanWatch:
     """Releases each exam once its visit has been seen, whichever of the two comes first. Nothing expires.
 
     A stream-to-stream join would keep every exam in state for good, with all exams of a standing order in one
-    partition. Instead, two tables are only appended to: the visit ids seen, and a log in which an exam stands once
-    with its status on arrival and, if it had to wait, once more when it is released.
+    partition. Instead, tables hold the visit ids seen, the exams still waiting, and those that are settled. The first
+    two are kept in order of visit id, and a batch reads only the parts that its own ids fall in.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._visit_ids = VersionedTable(spark, f"{folder}/visit_ids")
-        self._log = VersionedTable(spark, f"{folder}/exam_log")
+        self._visit_ids = VersionedTable(spark, f"{folder}/visit_ids", schema="visit_id bigint", sorted_by="visit_id")
+        self._waiting = VersionedTable(
+            spark, f"{folder}/waiting_exams", ["visit_id", ORDER], sorted_by="visit_id", exists_if="status = 'waiting'"
+        )
+        self._settled = VersionedTable(spark, f"{folder}/settled_exams")
 
     def start(self, exams: DataFrame, visits: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume watching the two streams of raw rows."""
@@ -37,30 +40,25 @@ class OrphanWatch:
 
     def released(self) -> DataFrame:
         """The exams whose visit has arrived, each once, with their whole-number ``visit_id``."""
-        return self._log.read().where("status = 'released'")
+        return self._settled.read().where("status = 'released'")
 
     def exams(self) -> DataFrame:
         """Every exam so far with its current ``status``: ``released``, ``waiting`` or ``no_id``."""
-        log = self._log.read()
-        released = log.where("status = 'released'")
-        return released.unionByName(log.where("status != 'released'").join(released.select(ORDER), ORDER, "left_anti"))
+        return self._settled.read().unionByName(self._waiting.read())
 
     def _apply(self, arrivals: DataFrame, batch: int) -> None:
         arrivals = materialize(arrivals)
-        new_ids = distinct_ids(arrivals.where(F.isnull("exam")), "visit_id")
-        has_history = self._log.exists(before=batch)
-        if has_history:
-            known_ids = materialize(matching(self._visit_ids.read(before=batch), arrivals, "visit_id"))
-            new_ids = new_ids.join(known_ids, "visit_id", "left_anti")
+        known_ids = materialize(matching(self._visit_ids.read(before=batch), arrivals, "visit_id"))
+        new_ids = distinct_ids(arrivals.where(F.isnull("exam")), "visit_id").join(known_ids, "visit_id", "left_anti")
         new_ids = self._visit_ids.add(new_ids, batch)
 
         exams = arrivals.where(F.isnotnull("exam")).select("exam.*", "visit_id")
-        flagged = flag_parents(exams, "visit_id", new_ids.union(known_ids) if has_history else new_ids, ORDER)
+        flagged = flag_parents(exams, "visit_id", new_ids.union(known_ids), ORDER)
         status = F.when(F.isnull("visit_id"), "no_id").when(F.col("has_parent"), "released").otherwise("waiting")
-        entries = flagged.withColumn("status", status).drop("has_parent")
-        if has_history:
-            # An id is new only once, so an exam that waited for it is released only once.
-            held = self._log.read(before=batch).where("status = 'waiting'")
-            freed = drop_orphans(held, "visit_id", new_ids, ORDER)
-            entries = entries.unionByName(freed.withColumn("status", F.lit("released")))
-        self._log.add(entries, batch)
+        exams = materialize(flagged.withColumn("status", status).drop("has_parent"))
+
+        held = self._waiting.read(before=batch) if self._waiting.exists(before=batch) else exams.limit(0)
+        freed = drop_orphans(near(held, new_ids, "visit_id"), "visit_id", new_ids, ORDER)
+        freed = materialize(freed.withColumn("status", F.lit("released")))
+        self._waiting.add(exams.where("status = 'waiting'").unionByName(freed), batch)
+        self._settled.add(exams.where("status != 'waiting'").unionByName(freed), batch)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidyward.functions import sums
 from tidyward.functions.numbers import amount, or_zero, percent, whole_number
 from tidyward.operators.checks import FAILED, NULL_PERCENT_LIMIT, in_words
 from tidyward.operators.dedup import drop_null_keys, last_per_key
@@ -36,7 +37,10 @@ SECONDS_PER_DAY = 86_400
 
 DAILY_SCHEMA = "arrival_day date, column_name string, n_messages bigint, n_null bigint, pct_null double, estado string"
 CURRENT_VISIT_SCHEMA = f"{ORDER} bigint, {VISITS.key} bigint, {PATIENTS.key} bigint, costo double"
-TOTALS_SCHEMA = f"{PATIENTS.key} bigint, n_visits bigint, total_cost double, mean_cost double"
+TOTALS_SCHEMA = (
+    f"{PATIENTS.key} bigint, n_visits bigint, total_cost double, mean_cost double, "
+    f"ledger array<struct<band: int, n_visits: bigint, n_costs: bigint, units: {sums.UNITS_TYPE}>>"
+)
 
 
 class VisitCleaner:
@@ -143,14 +147,16 @@ class QualityMonitor:
 class PatientTotals:
     """Keeps each patient's visits and spending current, where a correction may move a visit to another patient.
 
-    A batch writes only the visits and the patients that it changes. Their totals are summed anew from the current
-    visits rather than adjusted, so taking an amount back leaves no rounding residue.
+    A batch reads and writes only the visits and the patients that it changes, however many visits those patients have.
+    Each patient's ``ledger`` holds exact sums, so taking an amount back leaves no rounding residue.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._visits = VersionedTable(spark, f"{folder}/current_visits", [VISITS.key], CURRENT_VISIT_SCHEMA)
-        self._totals = VersionedTable(spark, f"{folder}/patient_totals", [PATIENTS.key], TOTALS_SCHEMA)
+        self._visits = VersionedTable(spark, f"{folder}/current_visits", [VISITS.key], CURRENT_VISIT_SCHEMA, VISITS.key)
+        self._totals = VersionedTable(
+            spark, f"{folder}/patient_totals", [PATIENTS.key], TOTALS_SCHEMA, PATIENTS.key, exists_if="n_visits > 0"
+        )
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following ``feed``. A visit's message with the highest number counts, whenever it comes."""
@@ -160,25 +166,40 @@ class PatientTotals:
 
     def totals(self) -> DataFrame:
         """One row per patient with at least one current visit."""
-        return self._totals.read().where(F.isnotnull("n_visits"))
+        return self._totals.read().drop("ledger")
 
     def _changed_visits(self, messages: DataFrame, batch: int) -> DataFrame:
-        """The batch's messages that become current, each with the patient that the visit had before."""
+        """The batch's messages that become current, each with the ``former`` version of its visit."""
         newest = last_per_key(drop_null_keys(messages, VISITS.key), [VISITS.key], ORDER)
         former = matching(self._visits.read(before=batch), messages, VISITS.key)
-        former = former.select(VISITS.key, ORDER, PATIENTS.key).toDF(VISITS.key, "former_order", "former_patient")
-        is_newer = F.isnull("former_order") | (F.col(ORDER) > F.col("former_order"))
-        return newest.join(former, VISITS.key, "left").where(is_newer).select(*newest.columns, "former_patient")
+        former = former.select(VISITS.key, F.struct(ORDER, PATIENTS.key, "costo").alias("former"))
+        is_newer = F.isnull("former") | (F.col(ORDER) > F.col("former")[ORDER])
+        return newest.join(former, VISITS.key, "left").where(is_newer).select(*newest.columns, "former")
+
+    @staticmethod
+    def _entries(visits: DataFrame, sign: int) -> DataFrame:
+        """What adding the visits, or taking them back, does to the ledgers."""
+        cost = F.col("costo") * sign
+        return drop_null_keys(visits, PATIENTS.key).select(
+            PATIENTS.key,
+            sums.band_of(cost).alias("band"),
+            F.lit(sign).alias("n_visits"),
+            F.when(cost.isNotNull(), sign).alias("n_costs"),
+            sums.to_units(cost).alias("units"),
+        )
 
     def _apply(self, messages: DataFrame, batch: int) -> None:
         changed = self._visits.add(self._changed_visits(messages, batch), batch)
-        patients = changed.select(F.explode(F.array(PATIENTS.key, "former_patient")).alias(PATIENTS.key))
-        touched = distinct_ids(patients, PATIENTS.key)
-        their_visits = self._visits.read().groupBy(PATIENTS.key)
-        totals = their_visits.agg(
-            F.count("*").alias("n_visits"),
-            or_zero(F.sum("costo")).alias("total_cost"),
-            F.avg("costo").alias("mean_cost"),
+        entries = self._entries(changed, 1).unionByName(self._entries(changed.select("former.*"), -1))
+        earlier = matching(self._totals.read(before=batch), entries, PATIENTS.key)
+        amounts = ("n_visits", "n_costs", "units")
+        per_band = entries.unionByName(earlier.select(PATIENTS.key, F.inline("ledger"))).groupBy(PATIENTS.key, "band")
+        ledgers = per_band.agg(*(F.sum(name).alias(name) for name in amounts))
+        total_cost = or_zero(F.sum(sums.from_units(F.col("units"), F.col("band"))))
+        totals = ledgers.groupBy(PATIENTS.key).agg(
+            F.sum("n_visits").alias("n_visits"),
+            total_cost.alias("total_cost"),
+            F.try_divide(total_cost, F.sum("n_costs")).alias("mean_cost"),
+            F.collect_list(F.struct("band", *amounts)).alias("ledger"),
         )
-        # A patient left without visits gets a row of nulls, which hides the earlier totals.
-        self._totals.add(touched.join(matching(totals, patients, PATIENTS.key), PATIENTS.key, "left"), batch)
+        self._totals.add(totals, batch)
