@@ -152,8 +152,6 @@ def issue_register(cells: Cells, categorical_profile: DataFrame | None = None) -
 
 def _row_reports(raw: Tables) -> Reports:
     return {
-        "duplicate_profile": partial(keys.duplicate_profile, raw, KEYS, ORDER),
-        "duplicate_key_rows": partial(keys.duplicate_key_rows, raw, KEYS, ORDER),
         "structure_profile": partial(structure.structure_profile, raw, ORDER),
         "head_tail": partial(structure.head_tail, raw, ORDER),
     }
@@ -163,6 +161,8 @@ def _cell_reports(cells: Cells, today: date) -> Reports:
     days = cells.only(DATE_COLUMNS)
     return {
         "categorical_profile": partial(text.categorical_profile, cells),
+        "duplicate_profile": partial(keys.duplicate_profile, cells, KEYS),
+        "duplicate_key_rows": partial(keys.duplicate_key_rows, cells, KEYS),
         "type_suggestions": partial(types.type_suggestions, cells),
         "top_values": partial(text.top_values, cells),
         "value_distribution": partial(text.value_distribution, cells),

@@ -67,8 +67,13 @@ class Cells:
         return F.col("series").isin(list(self.only(columns).columns))
 
     def with_stored_counts(self) -> Cells:
-        """Count every column's distinct texts once and store them; later reports read these instead of the tables."""
-        return self if self.stored_counts is not None else replace(self, stored_counts=materialize(self.counts()))
+        """Count every column's distinct texts once and store them; later reports read these instead of the tables.
+
+        They are stored column after column, so that a report on a few columns skips the pages of the others.
+        """
+        if self.stored_counts is not None:
+            return self
+        return replace(self, stored_counts=materialize(self.first_cells().sortWithinPartitions("series")))
 
     def rows(self) -> DataFrame:
         """One row per cell: ``series``, ``text`` and the row's order."""
@@ -88,18 +93,33 @@ class Cells:
 
         Every column has at least a row of weight 0, so that reports also list the columns of an empty table.
         """
-        if self.stored_counts is not None:
-            return self.counts()
+        return self._padded().drop("first") if self.stored_counts is None else self.counts()
+
+    def _padded(self) -> DataFrame:
         padding = self.spark.range(0, 1, 1, 1).select(
-            F.explode(F.lit(list(self.columns)).cast("array<int>")), F.lit(None), F.lit(0)
+            F.explode(F.lit(list(self.columns)).cast("array<int>")), F.lit(None), F.lit(0), F.lit(None)
         )
-        return self.rows().select("series", "text", F.lit(1).alias("n")).union(padding)
+        cells = self.rows().select("series", "text", F.lit(1).alias("n"), as_column(self.order).alias("first"))
+        return cells.union(padding)
 
-    def counts(self) -> DataFrame:
-        """Like ``weighted``, with exactly one row per column and distinct text."""
+    def first_cells(self) -> DataFrame:
+        """The rows of ``counts``, each with the order of the ``first`` row that has the text."""
         if self.stored_counts is not None:
             return self.stored_counts.where(self.among(self.columns.values()))
-        return self.weighted().groupBy("series", "text").agg(F.sum("n").alias("n"))
+        return self._padded().groupBy("series", "text").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+
+    def counts(self) -> DataFrame:
+        """Like ``weighted``, with exactly one row per column and distinct text."""
+        return self.first_cells().drop("first")
+
+    def up_to(self, last_rows: Mapping[int, int | None]) -> Cells:
+        """The listed series, with each table cut after the last row that one of them needs. None needs all rows."""
+        tables = dict(self.tables)
+        for table, frame in self.tables.items():
+            needed = [last for series, last in last_rows.items() if self.columns[series][0] == table]
+            if needed and None not in needed:
+                tables[table] = frame.where(as_column(self.order) <= max(needed))
+        return Cells(tables, self.order, {series: self.columns[series] for series in last_rows})
 
     def texts(self) -> DataFrame:
         """The rows of ``counts`` whose text is not null."""

@@ -24,18 +24,13 @@ ORPHAN_EXAMPLES = 8
 HOT_KEY_SHARE = 0.01
 
 
-def duplicate_profile(tables: Mapping[str, DataFrame], keys: Mapping[str, str], order: str) -> DataFrame:
+def duplicate_profile(cells: Cells, keys: Mapping[str, str]) -> DataFrame:
     """Per table: surplus copies of whole rows and of non-null id texts, also as percentages of its rows."""
-    surplus_ids = stack(
-        frame.agg(
-            F.lit(table).alias("table_name"),
-            F.lit(keys[table]).alias("id_column"),
-            (F.count(quoted(keys[table])) - F.count_distinct(quoted(keys[table]))).alias("duplicate_ids"),
-        )
-        for table, frame in tables.items()
-    )
+    surplus = (tally(F.isnotnull("text")) - F.count("text")).alias("duplicate_ids")
+    per_column = cells.only(keys.items()).counts().groupBy("series").agg(surplus)
+    surplus_ids = cells.named(per_column).withColumnRenamed("column_name", "id_column")
     return (
-        table_profile(tables, order)
+        table_profile(cells.tables, cells.order)
         .join(F.broadcast(surplus_ids), "table_name")
         .select("table_name", "id_column", "n_rows", F.col("n_duplicates").alias("duplicate_rows"), "duplicate_ids")
         .withColumns({f"pct_{name}": percent(name, "n_rows") for name in ("duplicate_rows", "duplicate_ids")})
@@ -43,17 +38,14 @@ def duplicate_profile(tables: Mapping[str, DataFrame], keys: Mapping[str, str],
 
 
 def duplicate_key_rows(
-    tables: Mapping[str, DataFrame],
-    keys: Mapping[str, str],
-    order: str,
-    n_ids: int = REPEATED_ID_EXAMPLES,
-    n_rows: int = REPEATED_ROW_EXAMPLES,
+    cells: Cells, keys: Mapping[str, str], n_ids: int = REPEATED_ID_EXAMPLES, n_rows: int = REPEATED_ROW_EXAMPLES
 ) -> DataFrame:
     """Per table: the first row of its earliest repeated ids (kind ``key``) and the earliest rows with one (``row``).
 
     The k earliest rows with a repeated id can only carry the k earliest repeated ids, so just those few ids are
     broadcast back to the rows.
     """
+    tables, order, limit = cells.tables, cells.order, max(n_ids, n_rows)
     rows = stack(
         drop_null_keys(frame, keys[table]).select(
             F.lit(table).alias("table_name"),
@@ -63,9 +55,9 @@ def duplicate_key_rows(
         )
         for table, frame in tables.items()
     )
-    ids = rows.groupBy("table_name", "id_text").agg(F.count("*").alias("n_rows"), F.min(quoted(order)).alias("first"))
-    limit = max(n_ids, n_rows)
-    earliest = top_per_group(ids.where("n_rows > 1"), ["table_name"], ["first"], limit).drop("position")
+    repeated = cells.only(keys.items()).first_cells().where("n > 1 AND text IS NOT NULL")
+    earliest = cells.named(top_per_group(repeated, ["series"], ["first"], limit))
+    earliest = earliest.selectExpr("table_name", "text AS id_text", "n AS n_rows", "first")
     kinds = F.when(as_column(order) == F.col("first"), F.lit(["key", "row"])).otherwise(F.lit(["row"]))
     candidates = rows.join(F.broadcast(earliest), ["table_name", "id_text"]).withColumn("kind", F.explode(kinds))
     return (

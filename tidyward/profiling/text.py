@@ -108,6 +108,18 @@ def top_values(cells: Cells, threshold: int = LOW_CARDINALITY, limit: int = TOP_
     return cells.named(top.select("series", "position", "value", "n_rows"))
 
 
+def _first_cells_where(cells: Cells, condition: Column, limit: int) -> DataFrame:
+    """Each column's first cells whose text meets ``condition``.
+
+    They lie no later than the first cell of the ``limit``-th such text, so stored counts tell how far to read.
+    """
+    if cells.stored_counts is not None:
+        earliest = top_per_group(cells.first_cells().where(condition), ["series"], ["first"], limit)
+        last_rows = earliest.groupBy("series").agg(F.max(F.when(F.col("position") == limit, F.col("first"))))
+        cells = cells.up_to(dict(last_rows.collect()))
+    return top_per_group(cells.rows().where(condition), ["series"], [cells.order], limit)
+
+
 def string_quality(cells: Cells, n_examples: int = UNTIDY_EXAMPLES) -> DataFrame:
     """Per column with text: cells with stray spaces, uniform case or odd characters, and the first untidy cells."""
     text = F.col("text")
@@ -122,7 +134,7 @@ def string_quality(cells: Cells, n_examples: int = UNTIDY_EXAMPLES) -> DataFrame
         tally(_only_case(text, "Ll", "Lu")).alias("n_lower"),
         tally(text.rlike(ODD_CHARACTER)).alias("n_odd"),
     )
-    untidy = top_per_group(cells.rows().where(_has_edge_space(text) | is_upper), ["series"], [cells.order], n_examples)
+    untidy = _first_cells_where(cells, _has_edge_space(text) | is_upper, n_examples)
     examples = untidy.groupBy("series").agg(in_position_order("text").alias("examples"))
     report = (
         counts.withColumn("mixed_case", (F.col("n_upper") > 0) & (F.col("n_upper") < F.col("n_values")))

@@ -63,12 +63,12 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated rows and repeated ids in each raw table."""
-    return keys.duplicate_profile(read_raw(spark, data_dir), KEYS, ORDER)
+    return keys.duplicate_profile(raw_cells(spark, data_dir), KEYS)
 
 
 def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first repeated ids of each table and the first rows that carry one."""
-    return keys.duplicate_key_rows(read_raw(spark, data_dir), KEYS, ORDER)
+    return keys.duplicate_key_rows(raw_cells(spark, data_dir), KEYS)
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
