@@ -1,5 +1,6 @@
 """De-duplication, ordering, features, summaries and checks on rows written out by hand."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -12,6 +13,8 @@ from tidyward.operators.checks import Inspection
 from tidyward.operators.features import LabelCodes, OneHot, Scaler
 from tidyward.operators.ordering import with_ordinal
 from tidyward.plans import transform
+from tidyward.plans.analysis import COST_CROSS_TABLE, cost_cross_table
+from tidyward.plans.warehouse import Warehouse
 
 
 def test_the_first_row_is_chosen_by_order_and_the_key_by_exact_text(table):
@@ -116,16 +119,27 @@ def test_flags_of_values_that_differ_only_in_case_get_different_names(table):
     assert_rows(flagged, [("a.B", True, False), ("a.b", False, True)])
 
 
-def test_cross_table_in_both_forms(table, set_option):
+def test_cross_table_in_both_forms(table):
     cells = [("r2", "b", 1.0), ("r2", "b", 4.0), ("r1", "a.1", 3.5), (None, "c", 9.0), ("r3", None, 9.0)]
     rows = table("r string, c string, v double", cells)
     cross = summaries.CrossTable.of_means(rows, "r", "c", "v")
     assert_rows(cross.long(), [("r1", "a.1", 4.0, 1), ("r1", "b", 0.0, 0), ("r2", "a.1", 0.0, 0), ("r2", "b", 2.0, 2)])
     assert cross.wide().columns == ["r", "a.1", "b"]
     assert cross.wide().collect() == [("r1", 4.0, 0.0), ("r2", 0.0, 2.0)]
-    set_option("spark.sql.pivotMaxValues", 1)
-    with pytest.raises(ValueError, match="too many"):
-        summaries.CrossTable.of_means(rows, "r", "c", "v")
+
+
+def test_a_cross_table_too_wide_for_one_dataset_keeps_every_cell(spark, table, set_option, tmp_path, either_size):
+    set_option("spark.sql.pivotMaxValues", 3)
+    cells = [("xy"[i % 2], insurer, float(i + 1)) for i, insurer in enumerate("abcde")]
+    rows = table("especialidad string, prevision string, costo_total double", cells)
+    warehouse = Warehouse(spark, str(tmp_path))
+    gaps = [("yx"[i % 2], insurer, 0.0, 0) for i, insurer in enumerate("abcde")]
+    assert_rows(cost_cross_table(rows, warehouse), [(*cell, 1) for cell in cells] + gaps)
+    second_block = replace(COST_CROSS_TABLE, name=f"{COST_CROSS_TABLE.name}_2")
+    assert_rows(warehouse.read(COST_CROSS_TABLE), [("x", 1.0, 0.0, 3.0), ("y", 0.0, 2.0, 0.0)])
+    assert_rows(warehouse.read(second_block), [("x", 0.0, 5.0), ("y", 4.0, 0.0)])
+    cost_cross_table(rows.where("prevision < 'c'"), warehouse)
+    assert warehouse.read(second_block).columns == ["especialidad"]
 
 
 def test_a_short_last_block_counts_like_a_full_one(table):

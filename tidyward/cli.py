@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import SparkSession
 
 from tidyward.plans import hospital
+from tidyward.plans.analysis import analyse
 from tidyward.plans.exploration import explore
 from tidyward.plans.hospital import EXAMS, PRESCRIPTIONS, VISITS, read_raw, read_table
 from tidyward.plans.incremental import FinalTableStore, PrescriptionStore
@@ -45,6 +46,12 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
     reports[ISSUE_REGISTER.name].drop("descripcion").show(SHOWN_ROWS, SHOWN_WIDTH)
 
 
+def _analyse(spark: SparkSession, args: Namespace) -> None:
+    """Make the standard reports on a stored final table, without reading the raw tables again."""
+    reports = analyse(args.final_table, Warehouse(spark, args.output_dir))
+    reports["group_summary"].orderBy("position").show(SHOWN_ROWS, SHOWN_WIDTH)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply new and corrected visits to the stored final table, which is built from the raw tables on first use."""
     store = FinalTableStore(spark, args.output_dir, args.settings)
@@ -119,6 +126,10 @@ def build_parser() -> ArgumentParser:
     add_command("refresh", _refresh, batch).add_argument("feed", help="Parquet file or folder of visit messages")
     add_command("append", _append, batch).add_argument("delivery", help="prescription CSV file, or a folder of them")
 
+    analysis = add_command("analyse", _analyse)
+    analysis.add_argument("final_table", help="the folder primary/dataset_final of a run")
+    analysis.add_argument("output_dir", help="folder for the reports")
+
     stream = add_command("stream", _stream, tuned)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("landing_dir", help="folder in which the files land")

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from tidyward.functions.names import as_column, distinct_names, quoted
 from tidyward.functions.numbers import or_zero, rounded
-from tidyward.operators.features import list_categories
 from tidyward.operators.group_quantiles import group_quantiles
 from tidyward.operators.joins import rollup
 from tidyward.operators.ordering import with_ordinal, with_position
 from tidyward.operators.outliers import population_sd
+from tidyward.operators.skew import spread_join
 from tidyward.sources.scratch import materialize
 
 BLOCK_ROWS = 100
 
+# The wide form of a cross-table comes in blocks of this many columns, or of ``spark.sql.pivotMaxValues`` if less.
+HEADINGS_PER_BLOCK = 1_000
+
 
 def mean_by_category(frame: DataFrame, category: str, column: str) -> DataFrame:
     """Per non-null category: ``n_values``, ``mean_value`` and its ``position`` by rising mean, nulls last."""
@@ -28,38 +31,49 @@ def mean_by_category(frame: DataFrame, category: str, column: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class CrossTable:
-    """Means over the full grid of two labels. ``by_row`` has one row per ``row`` label and its ``cells`` as a map."""
+    """Means over the full grid of two labels, each of which may have any number of values.
+
+    ``cells`` holds the filled cells. ``headings`` holds the sorted ``column`` labels, as an array per ``block``.
+    """
 
     row: str
     column: str
-    headings: Sequence[str]
-    by_row: DataFrame
+    cells: DataFrame
+    headings: DataFrame
+    n_blocks: int
 
     @classmethod
     def of_means(cls, frame: DataFrame, row: str, column: str, value: str, decimals: int = 0) -> CrossTable:
-        """Average ``value`` where both labels are present. The headings are bounded by ``spark.sql.pivotMaxValues``."""
-        labels = [quoted(row), quoted(column)]
-        cell = F.struct(rounded(F.avg(quoted(value)), decimals).alias("mean"), F.count("*").alias("n"))
-        cells = materialize(frame.groupBy(*labels).agg(cell.alias("cell"))).na.drop(subset=labels)
-        limit = int(frame.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-        headings = list_categories(cells, {column: as_column(column)}, limit)[column]
-        if headings is None:
-            raise ValueError(f"{column!r} has more than {limit} values, too many to give each a column")
-        as_map = F.map_from_entries(F.collect_list(F.struct(quoted(column), "cell")))
-        return cls(row, column, headings, cells.groupBy(quoted(row)).agg(as_map.alias("cells")))
+        """Average ``value`` where both labels are present."""
+        labels = [as_column(row).alias("label"), as_column(column).alias("heading")]
+        measures = rounded(F.avg(quoted(value)), decimals).alias("mean_value"), F.count("*").alias("n_rows")
+        cells = materialize(frame.groupBy(*labels).agg(*measures)).na.drop(subset=["label", "heading"])
+        width = min(HEADINGS_PER_BLOCK, int(frame.sparkSession.conf.get("spark.sql.pivotMaxValues")))
+        numbered = with_ordinal(cells.select("heading").distinct(), ["heading"], "place")
+        blocks = numbered.groupBy(F.floor(F.col("place") / width).alias("block"))
+        headings = materialize(blocks.agg(F.sort_array(F.collect_list("heading")).alias("headings")))
+        return cls(row, column, cells, headings, headings.count())
 
     def long(self) -> DataFrame:
         """One row per cell with ``mean_value`` and ``n_rows``, both 0 for an empty cell."""
-        cell = F.try_element_at("cells", quoted(self.column))
-        grid = self.by_row.withColumn(self.column, F.explode(F.lit(self.headings).cast("array<string>")))
-        return grid.withColumns({"mean_value": or_zero(cell["mean"]), "n_rows": or_zero(cell["n"])}).drop("cells")
-
-    def wide(self) -> DataFrame:
-        """One row per row label and one column of means per heading, both in code-point order."""
-        means = (or_zero(F.try_element_at("cells", F.lit(heading))["mean"]) for heading in self.headings)
-        names = distinct_names(self.headings, taken=[self.row])
-        columns = (mean.alias(name) for mean, name in zip(means, names))
-        return self.by_row.select(quoted(self.row), *columns).orderBy(quoted(self.row))
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(self.n_blocks - 1))).alias("block")
+        stretches = self.cells.select("label").distinct().select("label", every_block)
+        grid = spread_join(stretches, self.headings, "block", "inner", spread_by="label")
+        grid = grid.select("label", F.explode("headings").alias("heading"))
+        return grid.join(self.cells, ["label", "heading"], "left").select(
+            F.col("label").alias(self.row),
+            F.col("heading").alias(self.column),
+            *(or_zero(name).alias(name) for name in ("mean_value", "n_rows")),
+        )
+
+    def wide(self, block: int = 0) -> DataFrame:
+        """One row per row label and one column of means per heading of a block, both in code-point order."""
+        listed = self.headings.where(F.col("block") == block).first()
+        headings = listed.headings if listed else []
+        entries = F.collect_list(F.when(F.col("heading").isin(headings), F.struct("heading", "mean_value")))
+        by_label = self.cells.groupBy("label").agg(F.map_from_entries(entries).alias("means")).orderBy("label")
+        means = (or_zero(F.try_element_at("means", F.lit(heading))) for heading in headings)
+        return by_label.select("label", *means).toDF(*distinct_names([self.row, *headings]))
 
 
 def block_means(frame: DataFrame, column: str, order: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -12,11 +12,11 @@ from tidyward.operators import columns, outliers, summaries
 from tidyward.operators.correlation import correlate_joined
 from tidyward.operators.features import Scaler
 from tidyward.operators.joins import count_null_safe_matches
-from tidyward.plans import analytics
+from tidyward.plans import analysis, analytics
 from tidyward.plans.exploration import raw_age
 from tidyward.plans.hospital import EXAMS, FEED, ORDER, PATIENTS, PRESCRIPTIONS, UNKNOWN, VISITS, read_table
 from tidyward.plans.transform import VISIT_KEYS, VISIT_MONTH, VISIT_YEAR
-from tidyward.plans.warehouse import ROW_KEY, Dataset
+from tidyward.plans.warehouse import ROW_KEY
 from tidyward.queries.inputs import (
     REPORT_DATE,
     cleaned_table,
@@ -29,8 +29,6 @@ from tidyward.queries.inputs import (
 )
 from tidyward.sources.scratch import materialize
 
-COST_CROSS_TABLE = Dataset("costo_por_especialidad_y_prevision", file_format="csv")
-
 
 def mean_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean raw visit cost per specialty, cheapest first."""
@@ -65,23 +63,19 @@ def correlation_matrix(spark: SparkSession, data_dir: str, today: date = REPORT_
 
 def group_summary(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Per specialty of the final table: patients, costs, mean age and share of visits with exams, dearest first."""
-    needed = ["especialidad", PATIENTS.key, "costo_total", "edad", "n_examenes"]
-    return analytics.specialty_summary(featurised_visits(spark, data_dir, needed, today))
+    return analytics.specialty_summary(featurised_visits(spark, data_dir, analysis.SUMMARY_COLUMNS, today))
 
 
 def pivot_mean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mean total cost by specialty and insurer: written in wide form, returned with one row per cell."""
-    needed = ["especialidad", "prevision", "costo_total"]
-    table = summaries.CrossTable.of_means(featurised_visits(spark, data_dir, needed), *needed)
-    warehouse_at(spark, output_dir).write(COST_CROSS_TABLE, table.wide())
-    return table.long().withColumnRenamed("mean_value", "mean_cost")
+    visits = featurised_visits(spark, data_dir, analysis.CROSS_TABLE_COLUMNS)
+    return analysis.cost_cross_table(visits, warehouse_at(spark, output_dir))
 
 
 def block_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean total cost per consecutive block of 100 rows of the final table, and the mean of those means."""
     costs = featurised_visits(spark, data_dir, [*ROW_KEY, "costo_total"])
-    blocks = summaries.block_means(costs, "costo_total", ROW_KEY)
-    return blocks.withColumnsRenamed({"first_order": "first_fila", "mean_value": "mean_cost"})
+    return analysis.cost_blocks(costs, ROW_KEY).withColumnRenamed("first_order", "first_fila")
 
 
 def zscore_range(spark: SparkSession, data_dir: str) -> DataFrame:
