@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tidyward.operators import skew
 from tidyward.operators.skew import HotKeys
 from tidyward.plans import transform
+from tidyward.plans.run import run
+from tidyward.plans.warehouse import Warehouse
 from tidyward.queries import analytics, features, profiles, steps
 
 
@@ -35,12 +38,12 @@ def plans_of(spark, small_dir, as_if_large, set_option, monkeypatch):
         plans.append(plan_of(writer._df))
         write(writer, path)
 
-    def run(query) -> list[str]:
+    def execute(query) -> list[str]:
         result = query(spark, small_dir)
         return [*plans, plan_of(result)]
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return run
+    return execute
 
 
 @pytest.mark.parametrize("hot", [HotKeys(), HotKeys((1,), 8)], ids=["even", "skewed"])
@@ -75,3 +78,31 @@ def test_a_child_table_needs_only_the_ids_of_its_ancestors(plans_of):
 def test_a_profile_of_all_columns_is_one_scan_and_one_shuffle(plans_of):
     (plan,) = plans_of(profiles.null_profile)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (4, 1)
+
+
+def test_the_final_table_leaves_only_the_table_that_it_scans(spark, small_dir, tmp_path, scratch_files, either_size):
+    before = scratch_files()
+    final = features.final_dataset(spark, small_dir, str(tmp_path))
+    (left,) = scratch_files() - before
+    assert final.count() > 0 and all(left.name in file for file in final.inputFiles())
+
+
+def test_only_reports_on_whole_rows_go_back_to_the_raw_tables(spark, small_dir, tmp_path, as_if_large, monkeypatch):
+    scanning, write = [], Warehouse.write
+
+    def record(warehouse, dataset, frame):
+        if any("consultas.parquet" in file for file in frame.inputFiles()):
+            scanning.append(dataset.name)
+        return write(warehouse, dataset, frame)
+
+    monkeypatch.setattr(Warehouse, "write", record)
+    profiles.exploration_run(spark, small_dir, str(tmp_path))
+    about_rows = {"duplicate_key_rows", "duplicate_profile", "head_tail", "structure_profile"}
+    assert set(scanning) == about_rows | {"string_quality"}
+
+
+def test_a_run_looks_for_the_hot_values_of_each_id_once(spark, small_dir, tmp_path, as_if_large, monkeypatch):
+    searches, is_small = [], skew.is_small
+    monkeypatch.setattr(skew, "is_small", lambda frame: searches.append(frame) or is_small(frame))
+    run(spark, small_dir, str(tmp_path))
+    assert len(searches) == 4

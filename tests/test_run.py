@@ -13,7 +13,8 @@ from tidyward.cli import main
 from tidyward.plans.hospital import EXAM_SCHEMA
 from tidyward.plans.incremental import FinalTableStore, PrescriptionStore
 from tidyward.plans.run import STEPS, inventory, run
-from tidyward.plans.warehouse import Warehouse
+from tidyward.plans.settings import DEFAULTS
+from tidyward.plans.warehouse import RUN_LOG, Dataset, Warehouse
 from tidyward.sources.datasets import MissingDataset
 from tidyward.streaming.exams import OrphanWatch
 from tidyward.streaming.visits import VisitCleaner
@@ -122,6 +123,43 @@ def test_the_reports(finished):
     assert read_files(finished / "reporting" / "reporte_validacion", "estado") == [("INFO",)] * 3 + [("OK",)] * 18
 
 
+def test_the_log_tells_what_each_step_did(spark, finished):
+    entries = Warehouse(spark, str(finished)).read(RUN_LOG).where("n > 0")
+    assert_rows(
+        entries.where("table_name IN ('consultas', 'dataset_final')").drop("table_name"),
+        [
+            ("read", "", 6, None, None),
+            ("duplicate", "id_consulta", 1, None, None),
+            ("bad_date", "fecha", 1, None, None),
+            ("fill", "costo", 1, 250.0, None),
+            ("fill", "especialidad", 1, None, "Desconocido"),
+            ("fill", "diagnostico_principal", 1, None, DEFAULTS.imputacion_categorica["diagnostico_principal"]),
+            ("outlier", "costo", 1, 250.0, None),
+            ("orphan", "id_paciente", 1, None, None),
+            ("kept", "", 4, None, None),
+            ("rows", "", 4, None, None),
+            ("patients", "", 2, None, None),
+            ("one_hot", "especialidad", 3, None, None),
+            ("one_hot", "grupo_etario", 2, None, None),
+            ("columns_present", "", 12, None, None),
+            ("checks_passed", "", 6, None, None),
+        ],
+    )
+
+
+def test_the_analysis_needs_only_the_stored_final_table(spark, finished, tmp_path):
+    final = shutil.copytree(finished / "primary" / "dataset_final", tmp_path / "final")
+    main(["analyse", str(final), str(tmp_path)])
+    read = Warehouse(spark, str(tmp_path)).read
+    assert_rows(read(Dataset("block_means")), [(0, 4, 222.5, 222.5)])
+    assert_rows(read(Dataset("zscore_range")).select("n_values", "mean_value"), [(4, 200.0)])
+    assert_rows(read(Dataset("group_summary")).where("position = 3"), [("Cardiología", 1, 180.0, 260.0, 40.0, 50.0, 3)])
+    assert (read(Dataset("pivot_mean")).count(), read(Dataset("complete_cases")).count()) == (6, 4)
+    assert read_files(final) == read_files(finished / "primary" / "dataset_final")
+    with pytest.raises(SystemExit):
+        main(["analyse", str(tmp_path / "nowhere"), str(tmp_path)])
+
+
 def test_control_totals_and_untouched_inputs(spark, raw_dir, finished):
     totals = inventory(Warehouse(spark, str(finished)))
     assert totals.count() == 12
@@ -141,6 +179,7 @@ def test_a_stopped_run_resumes_to_the_same_datasets(spark, raw_dir, finished, tm
     with pytest.raises(ConnectionError, match="clean_visits"):
         run(spark, str(raw_dir), str(tmp_path), today=TODAY, before_step=crash)
     before = part_files(tmp_path)
+    assert_rows(Warehouse(spark, str(tmp_path)).read(RUN_LOG).select("table_name").distinct(), [("pacientes",)])
     with pytest.raises(MissingDataset, match="consultas_cleaned"):
         run(spark, str(raw_dir), str(tmp_path), stage="transform")
     run(spark, str(raw_dir), str(tmp_path), today=TODAY, from_step="clean_visits")

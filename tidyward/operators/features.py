@@ -119,10 +119,7 @@ class LabelCodes:
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str], unknown: str) -> LabelCodes:
         """Find the values of all listed columns that the table has."""
-        values = {name: F.coalesce(quoted(name), F.lit(unknown)) for name in present(frame, columns)}
-        listed = list_categories(frame, values, MAX_LISTED_CATEGORIES)
-        too_long = {name: build_dictionary(frame, values[name]) for name, texts in listed.items() if texts is None}
-        return cls({**listed, **too_long}, unknown)
+        return fit_encodings(frame, columns, [], unknown)[0]
 
     def transform(self, frame: DataFrame, order: str) -> DataFrame:
         """Add ``<column>_encoded``, the value's zero-based place; null for a value that was not fitted."""
@@ -163,3 +160,22 @@ class OneHot:
         flags = (F.equal_null(quoted(name), F.lit(text)) for name, text in pairs)
         names = distinct_names((f"{name}_{text}" for name, text in pairs), taken=frame.columns)
         return frame.select("*", *(flag.alias(name) for flag, name in zip(flags, names)))
+
+
+def fit_encodings(
+    frame: DataFrame, coded: Sequence[str], flagged: Sequence[str], unknown: str
+) -> tuple[LabelCodes, OneHot]:
+    """Fit the codes of some columns and the flags of others in one scan."""
+    to_code = {name: F.coalesce(quoted(name), F.lit(unknown)) for name in present(frame, coded)}
+    to_flag = {name: as_column(name) for name in present(frame, flagged)}
+    listed = list_categories(frame, to_code | to_flag, max(MAX_LISTED_CATEGORIES, MAX_ONE_HOT))
+
+    def is_within(name: str, limit: int) -> bool:
+        return listed[name] is not None and len(listed[name]) <= limit
+
+    codes = {
+        name: listed[name] if is_within(name, MAX_LISTED_CATEGORIES) else build_dictionary(frame, value)
+        for name, value in to_code.items()
+    }
+    flags = {name: listed[name] if is_within(name, MAX_ONE_HOT) else None for name in to_flag}
+    return LabelCodes(codes, unknown), OneHot(flags)

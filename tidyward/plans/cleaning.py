@@ -87,16 +87,17 @@ def find_hot_parents(raw: Tables, table: Table) -> HotKeys:
     return find_hot_keys(raw[table.name], whole_number(table.parent.key))
 
 
-def screen(raw: Tables, table: Table, cleaned_parent: DataFrame | None = None) -> DataFrame:
+def screen(raw: Tables, table: Table, cleaned_parent: DataFrame | None = None, hot: HotKeys | None = None) -> DataFrame:
     """The first raw row of each id, with ``has_parent``: whether cleaning keeps it.
 
-    Without ``cleaned_parent``, the parent's ids are derived from the raw tables.
+    Without ``cleaned_parent``, the parent's ids are derived from the raw tables. ``hot`` are those among
+    the parent ids that ``find_hot_parents`` would find.
     """
     rows = first_rows(raw[table.name], table)
     if table.parent is None:
         return rows.withColumn("has_parent", F.lit(True))
     parent = kept_ids(raw, table.parent) if cleaned_parent is None else cleaned_parent
-    return flag_parents(rows, table.parent.key, parent, ORDER, find_hot_parents(raw, table))
+    return flag_parents(rows, table.parent.key, parent, ORDER, hot or find_hot_parents(raw, table))
 
 
 def kept_ids(raw: Tables, table: Table) -> DataFrame:
@@ -122,6 +123,7 @@ class Cleaning:
         parents: Mapping[Table, DataFrame] | None = None,
         only: Collection[str] | None = None,
         trace: Mapping[Table, Column] | None = None,
+        hot_parents: Mapping[Table, HotKeys] | None = None,
     ) -> Cleaning:
         """Clean ``tables``.
 
@@ -129,12 +131,13 @@ class Cleaning:
             parents: tables that are cleaned already. Of other ancestors, ``raw`` must hold at least the ids.
             only: clean and store just these raw columns.
             trace: per table, a struct over its raw columns, which is stored with each row as ``trace``.
+            hot_parents: the hot parent ids of the tables for which they are known already.
         """
         screened: dict[Table, DataFrame] = {}
         kept = dict(parents or {})
 
         def store(table: Table) -> DataFrame:
-            rows = screen(raw, table, kept.get(table.parent))
+            rows = screen(raw, table, kept.get(table.parent), (hot_parents or {}).get(table))
             rows = rows.withColumn("trace", trace[table]) if trace else rows
             if only is not None:
                 own_id = [table.key] if any(child.parent == table for child in tables) else []

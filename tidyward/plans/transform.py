@@ -14,7 +14,7 @@ from tidyward.functions.dates import age_in_years
 from tidyward.functions.names import as_column, quoted
 from tidyward.functions.numbers import or_zero, rounded
 from tidyward.operators.columns import coerce_keys, empty_text_to_null, present, rewrite
-from tidyward.operators.features import LabelCodes, OneHot, Scaler, bin_labels, threshold_flag
+from tidyward.operators.features import LabelCodes, OneHot, Scaler, bin_labels, fit_encodings, threshold_flag
 from tidyward.operators.joins import attach_rollups, rollup, store_with_group_totals, with_group_totals
 from tidyward.operators.repair import apply_repairs
 from tidyward.operators.skew import HotKeys, find_hot_keys, spread_join
@@ -23,7 +23,7 @@ from tidyward.plans.hospital import EXAMS, ORDER, PATIENTS, PRESCRIPTIONS, TABLE
 from tidyward.plans.settings import DEFAULTS, Settings
 from tidyward.plans.warehouse import PATIENT_ORDER, ROW_KEY
 from tidyward.session import for_each, side_by_side
-from tidyward.sources.scratch import is_small, materialize
+from tidyward.sources.scratch import discard, is_small, materialize
 
 VISIT_KEYS = (VISITS.key, PATIENTS.key)
 PATIENT_TRAITS = ("fecha_nacimiento", "genero", "prevision", "comuna")
@@ -219,10 +219,9 @@ def fit_flags(features: DataFrame) -> OneHot:
     return OneHot.fit(features, FLAGGED_COLUMNS)
 
 
-def encode(features: DataFrame) -> DataFrame:
-    """Add the codes, and one boolean column per specialty and age band."""
-    codes, one_hot = side_by_side(features.sparkSession, partial(fit_codes, features), partial(fit_flags, features))
-    return one_hot.as_columns(codes.transform(features, ORDER))
+def fit_codes_and_flags(features: DataFrame) -> tuple[LabelCodes, OneHot]:
+    """``fit_codes`` and ``fit_flags`` in one scan."""
+    return fit_encodings(features, CODED_COLUMNS, FLAGGED_COLUMNS, UNKNOWN)
 
 
 def _patient_measures() -> dict[str, Column]:
@@ -233,9 +232,9 @@ def _round_mean_cost(visits: DataFrame) -> DataFrame:
     return rewrite(visits, ["costo_promedio_consulta"], lambda name: rounded(F.col(name), 2))
 
 
-def add_patient_totals(features: DataFrame) -> DataFrame:
+def add_patient_totals(features: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add to each visit its patient's total spending, number of visits and mean cost."""
-    return _round_mean_cost(with_group_totals(features, PATIENTS.key, _patient_measures(), ORDER))
+    return _round_mean_cost(with_group_totals(features, PATIENTS.key, _patient_measures(), ORDER, hot))
 
 
 @dataclass(frozen=True)
@@ -254,15 +253,17 @@ class FinalTable:
             stored = with_group_totals(materialize(features), PATIENTS.key, _patient_measures(), ORDER)
         else:
             stored = store_with_group_totals(features, PATIENTS.key, _patient_measures(), ORDER, hot[PATIENTS.key])
-        fits = (partial(fit, stored) for fit in (scale, fit_codes, fit_flags))
-        scaled, codes, one_hot = side_by_side(visits.sparkSession, *fits)
+        fits = (partial(fit, stored) for fit in (scale, fit_codes_and_flags))
+        scaled, (codes, one_hot) = side_by_side(visits.sparkSession, *fits)
         return cls(codes.transform(_round_mean_cost(scaled), ORDER), one_hot)
 
     @classmethod
     def from_raw(cls, raw: Tables, today: date, settings: Settings = DEFAULTS) -> FinalTable:
         """Clean, integrate and featurise the raw tables without writing the datasets in between."""
         tables, hot = prepare_joins(raw, settings)
-        return cls.of(VisitContext.of(tables), tables[VISITS], hot, today)
+        final = cls.of(VisitContext.of(tables), tables[VISITS], hot, today)
+        discard(*tables.values())
+        return final
 
     def with_flag_columns(self) -> DataFrame:
         """The table as it is exported, with columns such as ``grupo_etario_Adulto mayor``."""

@@ -36,6 +36,7 @@ BEFORE_AFTER = Dataset("comparacion_antes_despues", file_format="csv")
 VALIDATION_REPORT = Dataset("reporte_validacion", file_format="csv")
 SCHEMA_RESULTS = Dataset("resultado_esquema")
 INTEGRITY_RESULTS = Dataset("resultado_integridad")
+RUN_LOG = Dataset("run_log")
 ISSUE_REGISTER = Dataset("issue_register", file_format="csv")
 
 

@@ -11,9 +11,10 @@ from tidyward.operators.checks import Check, Inspection
 from tidyward.plans import transform, validation
 from tidyward.plans.cleaning import Cleaning
 from tidyward.plans.hospital import TABLES, VISITS, read_raw
+from tidyward.plans.run import run
 from tidyward.plans.transform import FinalTable
-from tidyward.plans.warehouse import BEFORE_AFTER, DIAGNOSTIC_REPORT, FINAL, ROW_KEY, VALIDATION_REPORT
-from tidyward.queries.inputs import REPORT_DATE, featurised_visits, warehouse_at
+from tidyward.plans.warehouse import BEFORE_AFTER, DIAGNOSTIC_REPORT, FINAL, ROW_KEY, RUN_LOG, VALIDATION_REPORT
+from tidyward.queries.inputs import REPORT_DATE, featurised_visits, output_folder, warehouse_at
 from tidyward.session import side_by_side
 from tidyward.sources.scratch import materialize, temporary_tables
 
@@ -71,3 +72,8 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether visit id, patient id and specialty are each null in under a tenth of the featurised visits."""
     return _check(spark, data_dir, validation.NULL_CHECKS)
+
+
+def run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = REPORT_DATE) -> DataFrame:
+    """Run all stages and return the run's log: what each step dropped, filled and replaced, and how the run ended."""
+    return run(spark, data_dir, output_folder(spark, output_dir), today=today).read(RUN_LOG)
