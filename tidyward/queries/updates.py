@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyward.plans.hospital import FEED, VISITS, read_raw, read_table
-from tidyward.plans.incremental import FinalTableStore, FittedFeatures, VisitStore
+from tidyward.plans.incremental import FinalTableStore, FittedFeatures, VisitStore, final_table_changes
 from tidyward.queries.inputs import REPORT_DATE, cleaned_table, output_folder, raw_table
 
 # The columns of the final table that show the effects of a refresh.
@@ -46,6 +46,17 @@ def refresh_final_dataset(
     return store.final.read().select(*REFRESH_COLUMNS)
 
 
+def final_dataset_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = REPORT_DATE
+) -> DataFrame:
+    """The rows of the model-ready table that the feed adds, removes or changes, and the columns that it changes."""
+    store = FinalTableStore(spark, output_folder(spark, output_dir))
+    store.build(read_raw(spark, data_dir), today)
+    before = store.final.read()
+    store.refresh(read_table(spark, data_dir, FEED), today)
+    return final_table_changes(before, store.final.read())
+
+
 def apply_fitted_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the cost scaler and specialty codes on cleaned history, and apply them unchanged to the feed."""
     fitted = FittedFeatures(spark, output_folder(spark, output_dir))

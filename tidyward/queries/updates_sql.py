@@ -16,14 +16,40 @@ FROM rows WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY fed DESC, if(fed, -fila, fila)) = 1
 """
 
-REFRESH_FINAL_DATASET = f"""
+_WITH_REFRESHED = f"""
 WITH merged AS (SELECT * EXCLUDE action REPLACE (id_consulta::VARCHAR AS id_consulta) FROM ({VISITS_UPSERT})),
 {sql.cleaning(visits="merged")}, {sql.TRANSFORMATION}
+"""
+
+REFRESH_FINAL_DATASET = f"""
+{_WITH_REFRESHED}
 SELECT id_consulta, fila_paciente, id_paciente, especialidad, costo, n_examenes, n_medicamentos, costo_total,
     costo_total_scaled, prevision_encoded, especialidad_onehot, gasto_total_paciente, n_consultas_paciente
 FROM final
 """
 
+_EXACT_COLUMNS = (
+    "id_paciente", "id_medico", "fecha", "especialidad", "diagnostico_principal", "diagnostico_secundario",
+    "fecha_nacimiento", "genero", "prevision", "comuna", "n_examenes", "n_medicamentos",
+)
+_DIFFERENCES = [f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in _EXACT_COLUMNS] + [
+    f"""if(coalesce(abs(o.{name} - n.{name}) > 1e-9 * greatest(abs(o.{name}), abs(n.{name}), 1),
+        o.{name} IS DISTINCT FROM n.{name}), '{name}', NULL)"""
+    for name in ("costo", "resultado_promedio", "costo_medicamentos")
+]
+
+FINAL_DATASET_CHANGES = f"""
+WITH o AS (
+    {sql.WITH_FINAL} SELECT *, row_number() OVER (PARTITION BY id_consulta, fila_paciente ORDER BY fila) AS nth
+    FROM features
+), n AS ({_WITH_REFRESHED} SELECT *, 1 AS nth FROM features)
+SELECT CASE WHEN o.fila IS NULL THEN 'added' WHEN n.fila IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    coalesce(o.fila, n.fila) AS fila, fila_paciente, id_consulta,
+    if(change = 'changed', list_sort(list_distinct([{", ".join(_DIFFERENCES)}])), []) AS changed_columns,
+    o.costo_total AS costo_total_old, n.costo_total AS costo_total_new
+FROM o FULL JOIN n USING (id_consulta, fila_paciente, nth) WHERE change <> 'changed' OR len(changed_columns) > 0
+"""
+
 APPLY_FITTED_FEATURES = f"""
 {sql.WITH_CLEANED},
 fitted AS (
