@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_rows import ODD_ROWS
+from tests.sizes import large_table_paths
 from tidyward.session import build_session
 from tidyward.sources import scratch
 
@@ -51,10 +52,10 @@ def set_option(spark):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, set_option):
-    """Take the paths meant for large tables: nothing counts as small, and nothing is broadcast for its size."""
-    monkeypatch.setattr(scratch, "SMALL_TABLE_BYTES", -1)
-    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+def as_if_large(spark):
+    """Take the paths meant for large tables."""
+    with large_table_paths(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

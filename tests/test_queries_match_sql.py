@@ -1,4 +1,4 @@
-"""Every query that has a SQL statement gives DuckDB's result, on dirty tables with odd rows and on empty ones."""
+"""Every query with a SQL statement gives DuckDB's result: on odd rows, on none, and on the paths for large tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -7,6 +7,7 @@ from importlib.util import find_spec
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.sizes import large_table_paths
 from tidyward.queries.catalog import QUERIES
 
 
@@ -21,18 +22,22 @@ STATED_IN_SQL = [name for name in QUERIES if sql_of(name)]
 @pytest.fixture(scope="module")
 def comparisons(request, spark, odd_dir, empty_dir):
     """Run the selected cases a few at a time. On tables this small, each keeps just one thread busy with planning."""
-    folders = {"dirty": odd_dir, "empty": empty_dir}
+    folders = {"dirty": odd_dir, "empty": empty_dir, "large": odd_dir}
 
     def compare(name: str, tables: str) -> None:
         assert_matches_sql(QUERIES[name](spark, folders[tables]), sql_of(name), folders[tables])
 
+    def run_all(*kinds: str) -> dict:
+        with ThreadPoolExecutor(6) as pool:
+            return {(c["name"], c["tables"]): pool.submit(compare, **c) for c in cases if c["tables"] in kinds}
+
     cases = [test.callspec.params for test in request.session.items if request.fixturename in test.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    outcomes = run_all("dirty", "empty")
+    with large_table_paths(spark):
+        return outcomes | run_all("large")
 
 
-@pytest.mark.parametrize("tables", ["dirty", "empty"])
+@pytest.mark.parametrize("tables", ["dirty", "empty", "large"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
