@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyward.llm.arrays import Ragged, bounded_runs, offsets_of, run_starts, scramble, text_slices
+from tidyward.llm.arrays import Ragged, bounded_runs, offsets_of, scramble, text_slices
 from tidyward.llm.documents import doc_id, whole_text
 from tidyward.llm.words import ASCII_SPACE, Words, byte_class
 from tidyward.llm.workers import Columns, map_batches, ship_library
