@@ -10,7 +10,8 @@ near-duplicate stage, and no documents give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from tidyward.llm import queries
 from tidyward.llm.documents import edit_texts, unpack, whole_row
 from tidyward.llm.jaccard_join import drop_near_duplicates
 from tidyward.llm.line_dedup import remove_repeated_lines
-from tidyward.llm.packing import pack_documents
+from tidyward.llm.packing import assemble_sequences, pack_documents
 from tidyward.llm.substring_dedup import remove_repeated_spans
-from tidyward.sources.scratch import materialize_outcome
+from tidyward.session import build_session
+from tidyward.sources.scratch import materialize_outcome, temporary_tables
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -72,3 +74,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize_outcome(spark, lambda: stage(spark, result_of(n_stages - 1), sf_dir))
 
     return result_of(len(STAGES))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("input_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    with temporary_tables(spark):
+        assemble_sequences(run(spark, args.input_dir)).write.parquet(args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
