@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.texts import AWKWARD_TEXTS
+from tidyward.llm.documents import edit_texts
 from tidyward.llm.line_dedup import remove_repeated_lines
 from tidyward.sources import scratch
 
@@ -50,7 +51,7 @@ def test_odd_rows(documents):
 def test_a_very_long_text_that_repeats_itself(documents):
     half = "\n".join(f"line {i}" for i in range(40_000))
     docs = documents([(1, f"{half}\n{half}"), (2, "same\n" * 5_000)])
-    assert texts_after(docs) == Counter([(1, half), (2, "same\n")])
+    assert sorted(edit_texts(docs, remove_repeated_lines).collect()) == documents([(1, half), (2, "same\n")]).collect()
 
 
 def test_other_columns_pass_through_and_nothing_runs_in_python(documents, monkeypatch):

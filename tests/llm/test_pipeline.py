@@ -46,8 +46,12 @@ def test_every_stage_takes_an_empty_table(spark, table, small_dir):
         assert stage(spark, frame_of(table, []), small_dir).collect() == []
 
 
-def test_a_run_keeps_most_documents_and_only_its_last_table(spark, small_dir, scratch_files):
+def test_the_command_packs_most_documents_tightly_and_leaves_no_table(spark, small_dir, tmp_path, scratch_files):
     before = scratch_files()
-    kept = corpus_pipeline.run(spark, small_dir).select("doc_id").distinct().count()
-    assert 0.7 < kept / queries.read_table(spark, small_dir, "documents").count() < 1
-    assert sum(path.is_dir() for path in scratch_files() - before) == 1
+    corpus_pipeline.main([small_dir, str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    kept = {doc_id for sequence in sequences for doc_id in sequence.doc_ids}
+    assert 0.7 < len(kept) / queries.read_table(spark, small_dir, "documents").count() < 1
+    lengths = [len(sequence.ids) for sequence in sequences]
+    assert max(lengths) <= 1024 and sum(lengths) > 0.98 * 1024 * len(lengths)
+    assert not any(path.is_dir() for path in scratch_files() - before)

@@ -79,6 +79,16 @@ def _repeated_lines(docs: DataFrame, width: int) -> DataFrame:
     return lines.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 
+def _without_lines(text: Column, numbers: Column) -> Column:
+    """The text less some lines. They are bound to a lambda's variable, so that no plan splits it once per line."""
+
+    def rejoin(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+
+    return F.transform(F.array(F.split(text, "\n")), rejoin)[0]
+
+
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Every row with its later repeated runs deleted from ``text``, and their line numbers as ``removed_lines``.
 
@@ -93,13 +103,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     if min_lines < 1:
         raise ValueError(f"a run has at least one line, not {min_lines}")
     deletions = materialize_outcome(docs.sparkSession, lambda: _repeated_lines(docs, min_lines))
-    removed, lines, text = F.col("removed"), F.col("lines"), F.col("row.text")
-    rows = keyed_rows(docs).join(deletions, "key", "left")
-    rows = rows.withColumn("lines", F.when(removed.isNotNull(), F.split(text, "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    edited = F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+    removed, text = F.col("removed"), F.col("row.text")
     return unpack(
-        rows,
-        text=F.when(removed.isNull(), text).otherwise(edited),
+        keyed_rows(docs).join(deletions, "key", "left"),
+        text=F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)),
         removed_lines=F.coalesce(removed, F.array().cast("array<int>")),
     )
