@@ -17,7 +17,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``position``.
 
-    Spark applies a limit on ``row_number`` in every map task before the shuffle (a partial ``WindowGroupLimit``), so
+    Spark applies a limit of up to 1,000 in every map task before the shuffle (a partial ``WindowGroupLimit``), so
     even a group that holds most of the table sends at most ``limit`` rows per task.
     """
     window = Window.partitionBy(*map(quoted, groups)).orderBy(*map(as_column, order))

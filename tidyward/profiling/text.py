@@ -5,11 +5,14 @@ Texts are counted first and normalised afterwards, so a label is title-cased onc
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyward.functions.numbers import percent
 from tidyward.functions.text import CONTROL, SPACE, clean_label, fingerprint, label, repair_encoding, strip
+from tidyward.operators.joins import with_group_totals
 from tidyward.operators.ordering import in_position_order, top_per_group
 from tidyward.operators.sketches import distinct_floor, distinct_sketch
 from tidyward.profiling.cells import Cells, tally
@@ -144,11 +147,15 @@ def string_quality(cells: Cells, n_examples: int = UNTIDY_EXAMPLES) -> DataFrame
     return cells.named(report)
 
 
+def _with_totals_per(rows: DataFrame, text: str, measures: Mapping[str, Column], spread_by: str) -> DataFrame:
+    """Add the aggregates over the rows of the same series that agree in the column ``text``, however many they are."""
+    return with_group_totals(rows.withColumn("_group", F.concat_ws(":", "series", text)), "_group", measures, spread_by)
+
+
 def label_variants(cells: Cells) -> DataFrame:
     """Per column and raw spelling: the label that cleaning gives it, its rows, and its share of that label's rows."""
     spellings = materialize(cells.texts().withColumn("label", clean_label("text")))
-    labels = spellings.groupBy("series", "label").agg(F.count("*").alias("n_variants"), F.sum("n").alias("total"))
-    report = spellings.join(labels, ["series", "label"]).select(
+    report = _with_totals_per(spellings, "label", {"n_variants": F.count("*"), "total": F.sum("n")}, "text").select(
         "series",
         F.col("text").alias("raw_text"),
         "label",
@@ -177,10 +184,10 @@ def merge_label_variants(cells: Cells) -> DataFrame:
             F.bool_and(damaged).alias("damaged"),
         )
     )
-    groups = labels.groupBy("series", "fingerprint").agg(
-        F.min_by("label", F.struct("damaged", -F.col("n_rows"), "label")).alias("canonical"),
-        F.count("*").alias("n_labels_merged"),
-        F.sum("n_rows").alias("n_rows_merged"),
-    )
-    report = labels.join(groups, ["series", "fingerprint"])
+    measures = {
+        "canonical": F.min_by("label", F.struct("damaged", -F.col("n_rows"), "label")),
+        "n_labels_merged": F.count("*"),
+        "n_rows_merged": F.sum("n_rows"),
+    }
+    report = _with_totals_per(labels, "fingerprint", measures, "label")
     return cells.named(report.select("series", "label", "canonical", "n_rows", "n_labels_merged", "n_rows_merged"))
