@@ -125,7 +125,7 @@ class Vocabulary:
         return table
 
     def bags(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
-        """The vectors in the bag of each text, and the share of each. An empty bag counts as all other n-grams."""
+        """The vectors in each text's bag, 0 always first, and the share of each. An empty bag is all vector 0."""
         words, width = Words.between(texts, _SEPARATORS), len(self.grams) + 1
         grams = _grams(words.distinct)
         vectors = self._vector_of[grams.values]
@@ -143,22 +143,26 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def _train(bags: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimise the cross-entropy with Adam, over the vectors, the weights and the bias together."""
-    random, targets = np.random.default_rng(0), np.eye(2, dtype=np.float32)[labels]
-    scale = np.full((bags.shape[1], 1), 1 / TYPICAL_SHARE, np.float32)
+def _train(bags: Ragged, shares: np.ndarray, labels: np.ndarray, n_vectors: int) -> tuple[np.ndarray, ...]:
+    """Minimise the cross-entropy with Adam, over the vectors, the weights and the bias together.
+
+    Averaging commutes with the linear layer, and a softmax over two classes depends only on the lead of one. So a step
+    averages one number per vector, and spreads one number per text back.
+    """
+    scale, contrast, owners = np.full((n_vectors, 1), 1 / TYPICAL_SHARE), np.array([-1.0, 1.0]), bags.owners
     scale[0] = 1
-    vectors = np.zeros((bags.shape[1], DIMENSIONS), np.float32)
-    weights, bias = random.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)
+    vectors, bias = np.zeros((n_vectors, DIMENSIONS)), np.zeros(2)
+    weights = np.random.default_rng(0).normal(0, 0.1, (DIMENSIONS, 2))
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in (vectors, weights, bias)]
     for step in range(1, STEPS + 1):
-        hidden = bags @ (scale * vectors)
-        errors = (_softmax(hidden @ weights + bias) - targets) / len(labels)
-        errors[np.abs(errors) < 1e-20] = 0
+        lead_per_vector = scale * vectors @ weights @ contrast
+        leads = Ragged(lead_per_vector[bags.values] * shares, bags.offsets).sums() + bias @ contrast
+        errors = (_softmax(np.outer(leads, [0, 1]))[:, 1] - labels) / len(labels)
+        pull = np.outer(np.bincount(bags.values, errors[owners] * shares, n_vectors), contrast)
         gradients = (
-            scale * (errors.T @ bags).T @ weights.T + WEIGHT_DECAY * vectors,
-            hidden.T @ errors + WEIGHT_DECAY * weights,
-            errors.sum(axis=0),
+            scale * pull @ weights.T + WEIGHT_DECAY * vectors,
+            (scale * vectors).T @ pull + WEIGHT_DECAY * weights,
+            errors.sum() * contrast,
         )
         for values, gradient, (mean, square) in zip((vectors, weights, bias), gradients, moments):
             mean += 0.1 * (gradient - mean)
@@ -205,13 +209,14 @@ class ToxicityModel:
             examples = materialize(_labelled_sample(docs, labels, max_examples))
             sizes = dict(examples.groupBy("label").count().collect())
             vocabulary = Vocabulary(_telling_grams(examples, sizes.get(1, 0), sizes.get(0, 0)))
-            schema = "doc_id bigint, label int, vector int, share double"
+            schema = "doc_id bigint, label int, vector bigint, share double"
             cells = map_batches(examples, partial(_bag_rows, vocabulary=vocabulary), schema).toArrow()
-        ids, rows = np.unique(cells["doc_id"].to_numpy(), return_inverse=True)
-        bags, targets = np.zeros((len(ids) + 1, len(vocabulary.grams) + 1), np.float32), np.zeros(len(ids) + 1, int)
-        bags[rows, cells["vector"].to_numpy()], targets[rows] = cells["share"].to_numpy(), cells["label"].to_numpy()
-        bags[-1, 0] = 1
-        return cls(vocabulary, *_train(bags, targets))
+        empty_text = pa.Table.from_pylist([{"label": 0, "vector": 0, "share": 1.0}], cells.schema)
+        cells = pa.concat_tables([cells.sort_by([("doc_id", "ascending"), ("vector", "ascending")]), empty_text])
+        targets, vectors, shares = (cells[name].to_numpy() for name in ("label", "vector", "share"))
+        starts = np.flatnonzero(vectors == 0)
+        bags = Ragged(vectors, np.append(starts, len(vectors)))
+        return cls(vocabulary, *_train(bags, shares, targets[starts], len(vocabulary.grams) + 1))
 
     def probabilities(self, texts: Ragged) -> np.ndarray:
         """How likely each text is toxic."""
