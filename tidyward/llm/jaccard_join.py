@@ -23,7 +23,7 @@ from tidyward.llm.arrays import Ragged
 from tidyward.llm.documents import keep_documents
 from tidyward.llm.graph import components
 from tidyward.llm.shingles import SHINGLE_BITS, shingle_sets
-from tidyward.llm.workers import Columns, map_batches
+from tidyward.llm.workers import Columns, map_batches, release_shuffles
 from tidyward.operators import skew
 from tidyward.operators.skew import counted_hot_keys, spread_join
 from tidyward.sources.scratch import materialize, materialize_outcome
@@ -98,7 +98,9 @@ class _Join:
         digest = F.when(n_shared == F.col("size"), F.md5(F.col("shared").cast("string")))
         columns = {"set_id": F.coalesce(digest, F.col("node").cast("string")), "shared": F.col("shared")}
         sets = shingle_sets(self.docs, self.width)
-        return materialize(sets.withColumns({name: F.when(can_link, value) for name, value in columns.items()}))
+        stored = materialize(sets.withColumns({name: F.when(can_link, value) for name, value in columns.items()}))
+        release_shuffles(self.docs.sparkSession)
+        return stored
 
     @cached_property
     def sets(self) -> DataFrame:
