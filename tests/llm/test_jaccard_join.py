@@ -92,6 +92,14 @@ def test_a_large_group_costs_a_few_checks_per_member_and_one_stays(documents, mo
     assert sum(checked) < 5 * len(rows)
 
 
+def test_texts_that_only_share_a_template_never_meet(documents):
+    template = " ".join(f"word{i}" for i in range(170))
+    rows = [(i, " ".join([template, *(f"own{i}-{j}" for j in range(30))])) for i in range(100)]
+    join = jaccard_join._Join.of(documents(rows), 5, 0.8)
+    assert join.ordered.count() == len(rows)
+    assert join.cross_meetings(join.ordered.selectExpr("*", "node AS leader")).isEmpty()
+
+
 def test_a_graph_too_large_for_one_task_is_contracted_first(table, monkeypatch):
     monkeypatch.setattr(graph, "FINISH_EDGES", 30)
     leaders = dict(graph.components(table("a bigint, b bigint", [(i, i + 2) for i in range(200)])).collect())

@@ -68,9 +68,9 @@ def _count_rows() -> Column:
     return F.count("*").alias("n_rows")
 
 
-def _with_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def _with_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Join rows that have a ``node`` to the stored, counted ``groups`` of their key."""
-    return spread_join(rows, groups, key, how, spread_by="node", hot=counted_hot_keys(groups, key))
+    return spread_join(rows, groups, key, "inner", spread_by="node", hot=counted_hot_keys(groups, key))
 
 
 @dataclass(frozen=True)
@@ -90,6 +90,11 @@ class _Join:
     def _reaches(self, part: Column, whole: Column) -> Column:
         return part * self.threshold.denominator >= whole * self.threshold.numerator
 
+    def _needed(self, sizes: Column) -> Column:
+        """The least overlap of two similar sets whose sizes add up to ``sizes``."""
+        numerator, scale = self.threshold.numerator, sum(self.threshold.as_integer_ratio())
+        return F.call_function("div", sizes * numerator + scale - 1, F.lit(scale))
+
     @cached_property
     def rows(self) -> DataFrame:
         """The shingle sets. Those that share enough to have a link get a ``set_id``, which is equal for equal sets."""
@@ -140,9 +145,8 @@ class _Join:
     def candidates(self, meetings: DataFrame) -> DataFrame:
         """The distinct pairs ``a < b`` among the meetings of an ``entry`` with an ``other`` that pass the filters."""
         x, y = F.col("entry"), F.col("other")
-        numerator, denominator = self.threshold.as_integer_ratio()
-        sizes, scale = x["size"] + y["size"], numerator + denominator
-        needed = F.call_function("div", sizes * numerator + scale - 1, F.lit(scale))
+        sizes = x["size"] + y["size"]
+        needed = self._needed(sizes)
         by_length = self._reaches(F.least(x["size"], y["size"]), F.greatest(x["size"], y["size"]))
         by_position = F.least(x["n_tokens"] - x["place"], y["n_tokens"] - y["place"]) >= needed
         odd_parts = sum(F.bit_count(x["parity"][word].bitwiseXOR(y["parity"][word])) for word in range(PARITY_WORDS))
@@ -171,16 +175,22 @@ class _Join:
         return _with_groups(entries, materialize(lists.where("n_rows > 1")), "token")
 
     def cross_meetings(self, led_sets: DataFrame) -> DataFrame:
-        """Every two entries of a token that have different ``leader``s.
+        """Every two entries of a token that have different ``leader``s and may be similar.
 
-        Only entries outside a token's largest group look for partners, and long lists are searched in slices.
+        An entry that would fail the positional filter even against the token's smallest set meets nobody, which spares
+        the pairs of texts that merely share a template. Only entries outside a token's largest group look for
+        partners, and long lists are searched in slices.
         """
-        entries = self.prefixes(led_sets, "leader")
-        groups = entries.groupBy("token", "leader").count()
+        entries, entry = self.prefixes(led_sets, "leader"), F.col("entry")
+        groups = entries.groupBy("token", "leader").agg(_count_rows(), F.min(entry["size"]).alias("smallest"))
         lists = groups.groupBy("token").agg(
-            F.sum("count").alias("n_rows"), F.max_by("leader", "count").alias("main"), F.count("*").alias("n_groups")
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_groups"),
+            F.max_by("leader", "n_rows").alias("main"),
+            F.min("smallest").alias("smallest"),
         )
-        entries = _with_groups(entries, materialize(lists.where("n_groups > 1")), "token")
+        has_a_chance = entry["n_tokens"] - entry["place"] >= self._needed(entry["size"] + F.col("smallest"))
+        entries = _with_groups(entries, materialize(lists.where("n_groups > 1")), "token").where(has_a_chance)
         n_slices, is_main = F.ceil(F.col("n_rows") / skew.ROWS_PER_SLICE), F.col("leader") == F.col("main")
         seekers = entries.where(~is_main).select(
             "token",
