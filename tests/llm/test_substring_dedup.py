@@ -58,7 +58,7 @@ def test_odd_rows_periodic_texts_and_the_least_length(documents):
     shared, short = prose(1, 100).encode("ascii", "ignore").decode(), prose(2, 100).encode("ascii", "ignore").decode()
     rows = [(1, f"<{shared[:200]}>"), (2, f"[{shared[:200]}]"), (3, f"<{short[:199]}>"), (4, f"[{short[:199]}]")]
     rows += [(5, "z" * 201), (6, "y" * 200), (7, "abc" * 40_000), (8, short[200:300]), (9, short[300:400])]
-    rows += [(10, short[200:400]), (11, prose(3, 25) * 3), *odd_rows()]
+    rows += [(10, short[200:400]), (11, prose(3, 25) * 3), *[(None, prose(4, 50))] * 9, *odd_rows()]
     assert_spans(documents(rows), rows, 200)
 
 

@@ -122,8 +122,15 @@ def _route_passages(docs: DataFrame, min_bytes: int) -> DataFrame:
     return shared.groupBy("key").agg(F.collect_set(route).alias("passages"))
 
 
+def _at_most_twice(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Two of each set of repeated rows. They share their spans, and two are enough to find those."""
+    numbered = pa.Table.from_struct_array(rows["key"]).append_column("row", pa.array(np.arange(len(rows))))
+    ends = numbered.group_by(rows["key"].type.names, use_threads=False).aggregate([("row", "min"), ("row", "max")])
+    return rows if len(ends) == len(rows) else rows.take(np.union1d(ends["row_min"], ends["row_max"]))
+
+
 def _cut_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
+    for batch in map(_at_most_twice, batches):
         data, offsets = Ragged.of_bytes(batch["text"])
         passages, owners = batch["passages"].flatten(), np.asarray(pc.list_parent_indices(batch["passages"]))
         starts, lengths = offsets[owners] + np.asarray(passages.field("start")), np.asarray(passages.field("length"))
