@@ -19,7 +19,7 @@ from tidyward.llm.arrays import ranges
 from tidyward.llm.workers import Columns, map_batches
 from tidyward.session import shuffle_partitions
 
-# The driver sees at most this many keys, each cut to this many bytes, to choose the borders of the ranges.
+# The borders of the ranges are chosen from a bounded sample of keys, each cut to this many bytes.
 SAMPLES_PER_RANGE = 20
 MAX_RANGES = 20_000
 BORDER_BYTES = 256

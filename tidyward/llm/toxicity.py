@@ -9,38 +9,34 @@ only n-grams that are clearly tied to the label get a vector of their own, and a
 
 from __future__ import annotations
 
-import string
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyward.llm.arrays import Ragged, bounded_runs, offsets_of, scramble, text_slices
+from tidyward.llm.arrays import Ragged, text_slices
 from tidyward.llm.documents import doc_id, whole_text
-from tidyward.llm.words import ASCII_SPACE, Words, byte_class
+from tidyward.llm.subwords import Vocabulary, count_grams
 from tidyward.llm.workers import Columns, map_batches, ship_library
 from tidyward.session import shuffle_partitions
 from tidyward.sources.scratch import materialize, temporary_tables
 
-GRAM_LENGTHS = range(3, 7)
-HASH_BITS = 23
-
 # The bounds of training: labelled texts per class, and n-grams with a vector of their own.
 MAX_EXAMPLES = 4_000
 MAX_GRAMS = 2_048
 
+EXAMPLES_PER_TASK = 500
+
 # An n-gram is tied to the label if the texts that have it give this G statistic (one degree of freedom, p < 0.001),
 # and its mean share of a toxic bag is this many times that of a clean one.
 MIN_EVIDENCE = 10.8
 MIN_LIFT = 10
 
-# Shares are summed in whole units, so that the order of summing cannot matter.
-SHARE_UNITS = 10**9
-
 DIMENSIONS = 8
 STEPS = 600
 LEARNING_RATE = 0.05
@@ -49,53 +45,12 @@ WEIGHT_DECAY = 1e-4
 # The share of a bag at which an n-gram starts to count. It scales the steps of the vectors, not the model.
 TYPICAL_SHARE = 1e-3
 
-_SEPARATORS = byte_class(ASCII_SPACE + string.punctuation.encode())
-
-
-def _grams(words: pa.Array) -> Ragged:
-    """The hashes of each word itself and of its character n-grams, with spaces marking its edges."""
-    data, offsets = Ragged.of_bytes(words)
-    spaced = np.insert(data, offsets, ord(" ")).tobytes().decode(errors="replace").lower()
-    characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
-    edges = np.flatnonzero(characters == ord(" "))
-    n, widths = edges[-1], np.diff(edges)
-    characters = np.append(characters, np.zeros(GRAM_LENGTHS[-1], np.uint32))
-    room = np.repeat(edges[1:], widths) - np.arange(n) + 1
-
-    hashes, grams = np.zeros(n, np.uint64), np.empty((n, len(GRAM_LENGTHS) + 1), np.int32)
-    for length in range(1, GRAM_LENGTHS[-1] + 1):
-        hashes = scramble(hashes + characters[length - 1 : length - 1 + n])
-        if length in GRAM_LENGTHS:
-            grams[:, GRAM_LENGTHS.index(length)] = hashes >> (64 - HASH_BITS)
-    placed = scramble(scramble((room << 21 | characters[:n]).view(np.uint64)))
-    grams[edges[:-1], -1] = Ragged(placed, edges).sums() >> (64 - HASH_BITS)
-    fits = room[:, None] >= np.array([*GRAM_LENGTHS, n + 2])
-    fits[edges[:-1], -1] = True
-    return Ragged(grams[fits], offsets_of(1 + sum(np.maximum(widths + 2 - length, 0) for length in GRAM_LENGTHS)))
-
-
-def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    """Per n-gram and label: the texts of a slice that have it, and the sum of its shares of their bags."""
-    for rows, texts in text_slices(batches):
-        words, labels = Words.between(texts, _SEPARATORS), np.asarray(rows["label"])
-        grams, cells, shares = _grams(words.distinct), [], []
-        for run in bounded_runs(texts.lengths, 2**18, len(rows)):
-            codes = words.codes.take(np.arange(run.start, run.stop))
-            bags = grams.take(codes.values).joined(codes.offsets)
-            pairs, counts = np.unique(bags.owners << HASH_BITS | bags.values, return_counts=True)
-            cells.append((pairs % 2**HASH_BITS * 2 + labels[run][pairs >> HASH_BITS]).astype(np.int32))
-            shares.append((counts * SHARE_UNITS // bags.lengths[pairs >> HASH_BITS]).astype(np.int32))
-        encoded = pa.array(np.concatenate(cells)).dictionary_encode()
-        gram, label = np.divmod(encoded.dictionary, 2)
-        share = np.bincount(encoded.indices, np.concatenate(shares))
-        yield {"gram": gram, "label": label, "n_texts": np.bincount(encoded.indices), "share": share}
-
 
 def _telling_grams(examples: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
     """The n-grams whose presence says most for toxicity."""
     if not (n_toxic and n_clean):
         return np.zeros(0, np.int32)
-    counts = map_batches(examples, _count_grams, "gram int, label int, n_texts bigint, share double")
+    counts = map_batches(examples, count_grams, "gram int, label int, n_texts bigint, share double")
     counts = counts.groupBy("gram").agg(
         F.expr("sum(n_texts * label) AS toxic"),
         F.expr("sum(n_texts * (1 - label)) AS clean"),
@@ -112,32 +67,6 @@ def _telling_grams(examples: DataFrame, n_toxic: int, n_clean: int) -> np.ndarra
     return np.array([row.gram for row in telling.orderBy(evidence.desc(), "gram").take(MAX_GRAMS)], np.int32)
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The hashed n-grams that have a vector of their own. Vector 0 is that of all others."""
-
-    grams: np.ndarray
-
-    @cached_property
-    def _vector_of(self) -> np.ndarray:
-        table = np.zeros(2**HASH_BITS, np.int16)
-        table[self.grams] = np.arange(1, len(self.grams) + 1)
-        return table
-
-    def bags(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
-        """The vectors in each text's bag, 0 always first, and the share of each. An empty bag is all vector 0."""
-        words, width = Words.between(texts, _SEPARATORS), len(self.grams) + 1
-        grams = _grams(words.distinct)
-        vectors = self._vector_of[grams.values]
-        own = np.flatnonzero(vectors)
-        found = words.spell(Ragged(vectors[own], np.searchsorted(own, grams.offsets)))
-        sizes, others = np.maximum(words.totals(grams.lengths), 1), np.arange(len(texts.offsets)) * width
-        cells, counts = np.unique(np.append(found.owners * width + found.values, others[:-1]), return_counts=True)
-        bounds = np.searchsorted(cells, others)
-        counts[bounds[:-1]] = sizes - found.lengths
-        return Ragged(cells % width, bounds), counts / sizes[cells // width]
-
-
 def _softmax(logits: np.ndarray) -> np.ndarray:
     powers = np.exp(logits - logits.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)
@@ -179,7 +108,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     clean, toxic = (usable.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1))
     chosen = clean.limit(max_examples).unionByName(toxic.limit(max_examples))
     examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    return examples.repartition(min(shuffle_partitions(docs.sparkSession), 16))
+    n_tasks = math.ceil(2 * max_examples / EXAMPLES_PER_TASK)
+    return examples.repartition(min(n_tasks, shuffle_partitions(docs.sparkSession)))
 
 
 def _bag_rows(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[Columns]:

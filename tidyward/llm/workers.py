@@ -45,8 +45,8 @@ def ship_library(spark: SparkSession) -> None:
 def release_shuffles(spark: SparkSession) -> None:
     """Let the executors drop the shuffle files of finished jobs now, before the next large shuffle needs the disk.
 
-    Spark frees them when the driver collects garbage, which by itself may take half an hour. Its listeners hold on to
-    the latest query, so a trivial one goes first.
+    Spark frees them when the session's JVM collects garbage, which by itself may take half an hour. Its listeners hold
+    on to the latest query, so a trivial one goes first.
     """
     spark.range(1).isEmpty()
     spark._jvm.System.gc()
