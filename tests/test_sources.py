@@ -4,6 +4,7 @@ All file contents are made up, and some are deliberately broken.
 """
 
 import csv
+import gzip
 import io
 import random
 from datetime import date
@@ -99,6 +100,11 @@ def test_line_breaks_of_every_kind_and_files_in_subfolders(spark, tmp_path, eith
     assert len({row.fila for row in rows}) == len(rows)
 
 
+def test_a_compressed_export_is_unpacked(spark, tmp_path, either_reader):
+    (tmp_path / "export.csv.gz").write_bytes(gzip.compress(b'a,b\n1,"x\ny"\n'))
+    assert_rows(read_export(spark, str(tmp_path), "fila").select("a", "b"), [("1", "x\ny")])
+
+
 def test_any_jumble_of_quotes_reads_as_in_plain_python(spark, tmp_path, either_reader):
     text = "a,b,c\n" + "".join(random.Random(6).choices([*'"",,,\n\n\rxyé ', '5" tall'], k=30_000)) + '\n"\nx"\nend'
     (tmp_path / "export.csv").write_bytes(text.encode())

@@ -27,6 +27,10 @@ MISSING_MARKERS = (
 ROWS_PER_FILE = 1_000_000
 LARGE_FILE_BYTES = 2**25
 
+# Spark unpacks files with these suffixes, to about this many times their size.
+COMPRESSED_SUFFIXES = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
+COMPRESSION_RATIO = 10
+
 # The header of an export is looked for in this much of its first file.
 HEAD_LINES = 1_000
 HEAD_BYTES = 2**16
@@ -72,6 +76,10 @@ def _export_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
+def _is_large(file: str, stored_bytes: int) -> bool:
+    return stored_bytes * (COMPRESSION_RATIO if file.endswith(COMPRESSED_SUFFIXES) else 1) > LARGE_FILE_BYTES
+
+
 def _header(spark: SparkSession, files: Sequence[str]) -> tuple[list[str], str]:
     """The column names of the first file that has any, and a line break at which that file can be split."""
     for file in files:
@@ -87,7 +95,7 @@ def _header(spark: SparkSession, files: Sequence[str]) -> tuple[list[str], str]:
 def _records_of_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """``archivo, place, record`` after the header of each file, which one task reads."""
     files = _export_reader(spark).text(path, wholetext=True)
-    text = F.when(F.col("value").startswith("﻿"), F.substr("value", F.lit(2))).otherwise(F.col("value"))
+    text = F.when(F.col("value").startswith("\ufeff"), F.substr("value", F.lit(2))).otherwise(F.col("value"))
     records = F.regexp_extract_all(text, F.lit(_RAW_RECORD), 0)
     placed = files.select(F.col("_metadata.file_path").alias("archivo"), F.posexplode(records).alias("place", "record"))
     return placed.where("place > 0")
@@ -134,7 +142,7 @@ def read_export(spark: SparkSession, path: str, order: str) -> DataFrame:
     listing = _export_reader(spark).format("binaryFile").load(path)
     files = sorted(listing.select("path", "_metadata.file_path", "length").collect())
     names, line_break = _header(spark, [file.path for file in files])
-    if any(file.length > LARGE_FILE_BYTES for file in files):
+    if any(_is_large(file.path, file.length) for file in files):
         records = _records_of_splits(spark, path, line_break)
     else:
         records = _records_of_whole_files(spark, path)
