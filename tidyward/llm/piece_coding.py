@@ -24,7 +24,7 @@ from tidyward.llm.arrays import SLICE_BYTES, SLICE_ROWS, Ragged, bounded_runs, t
 from tidyward.llm.documents import doc_id, whole_text
 from tidyward.llm.piece_lattice import CHARACTERS_PER_SEARCH, MARK, Lattice
 from tidyward.llm.tokenizer import read_vocabulary
-from tidyward.llm.workers import Columns, map_batches, map_groups, ship_library
+from tidyward.llm.workers import Columns, map_batches, map_groups, prepare_workers
 from tidyward.sources.scratch import materialize
 
 CHUNK_SIZE = 2**15
@@ -150,7 +150,7 @@ class PieceCoder:
     def __init__(self, spark: SparkSession, model_path: str) -> None:
         lattice = Lattice(read_vocabulary(spark, model_path))
         lattice.check()
-        ship_library(spark)
+        prepare_workers(spark)
         self._n_pieces = len(lattice.pieces)
         self._model = spark.sparkContext.broadcast(lattice)
 

@@ -71,7 +71,7 @@ class Lattice:
         self._byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         self._trie = _Trie(self.ids)
         self._pairs = np.full(_PAIR_SLOTS, -1)
-        self._words = WordCache(lambda words: self._segment([word.decode() for word in words]))
+        self._words = WordCache()
 
     def __reduce__(self) -> tuple:
         return Lattice, (self._model,)
@@ -94,7 +94,7 @@ class Lattice:
         first, second, third = MARK.encode()
         marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
         words = Words.cut(normalized, marks[np.diff(marks, prepend=-4) > 3])
-        return words.spell(self._words.ids(words.distinct))
+        return words.spell(self._words.ids(words.distinct, self._segment))
 
     def decode(self, ids: Ragged) -> list[bytes]:
         """The UTF-8 text of each list of ids."""
@@ -166,7 +166,8 @@ class Lattice:
             symbols[place] += symbols.pop(place + 1)
         return symbols == wanted
 
-    def _segment(self, words: list[str]) -> Ragged:
+    def _segment(self, encoded_words: list[bytes]) -> Ragged:
+        words = [word.decode() for word in encoded_words]
         runs = bounded_runs(np.array(list(map(len, words))), CHARACTERS_PER_SEARCH, len(words))
         paths = [self._backtrace(words[run]) for run in runs]
         lengths = np.concatenate([path.lengths for path in paths])

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tidyward.llm.arrays import Ragged, offsets_of
 from tidyward.llm.words import ASCII_SPACE, WordCache, Words, byte_class
-from tidyward.llm.workers import ship_library
+from tidyward.llm.workers import prepare_workers
 from tidyward.sources.files import read_bytes
 
 WORDS_PER_CALL = 2_000
@@ -72,29 +72,29 @@ class BatchTokenizer:
     def __init__(self, definition: str) -> None:
         self._definition = definition
         self._by_word = _works_word_by_word(json.loads(definition))
+        self._cache = WordCache()
 
     @classmethod
     def broadcast(cls, spark: SparkSession, path: str) -> Broadcast:
         """Send the vocabulary at ``path`` to the executors, which need no copy of the file."""
-        ship_library(spark)
+        prepare_workers(spark)
         return spark.sparkContext.broadcast(cls(read_vocabulary(spark, path).decode()))
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text."""
         words = self._words(texts)
-        return words.spell(self._cache.ids(words.distinct))
+        return words.spell(self._word_ids(words))
 
     def count(self, texts: Ragged) -> np.ndarray:
         """The number of ids of each text."""
         words = self._words(texts)
-        return words.totals(self._cache.ids(words.distinct).lengths)
+        return words.totals(self._word_ids(words).lengths)
 
     def _words(self, texts: Ragged) -> Words:
         return Words.cut(texts, _word_cuts(texts.values) if self._by_word else texts.offsets)
 
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_together if self._by_word else self._encode_singly)
+    def _word_ids(self, words: Words) -> Ragged:
+        return self._cache.ids(words.distinct, self._encode_together if self._by_word else self._encode_singly)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

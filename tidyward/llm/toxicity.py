@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidyward.llm.arrays import Ragged, text_slices
 from tidyward.llm.documents import doc_id, whole_text
 from tidyward.llm.subwords import Vocabulary, count_grams
-from tidyward.llm.workers import Columns, map_batches, ship_library
+from tidyward.llm.workers import Columns, map_batches, prepare_workers
 from tidyward.session import shuffle_partitions
 from tidyward.sources.scratch import materialize, temporary_tables
 
@@ -159,7 +159,7 @@ class ToxicityModel:
 
         Nothing but the text counts, and a null text scores like an empty one. Other columns pass through.
         """
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
 
         @F.arrow_udf("double")
         def probability(column: pa.Array) -> pa.Array:

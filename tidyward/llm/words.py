@@ -65,18 +65,17 @@ class WordCache:
     MAX_WORDS = 340_000
     MAX_WORD_BYTES = 16
 
-    def __init__(self, encode: Callable[[list[bytes]], Ragged]) -> None:
-        self._encode = encode
+    def __init__(self) -> None:
         self._known: dict[bytes, bytes] = {}
 
-    def ids(self, distinct: pa.Array) -> Ragged:
-        """The 32-bit ids of each word. Unknown words are encoded together."""
+    def ids(self, distinct: pa.Array, encode: Callable[[list[bytes]], Ragged]) -> Ragged:
+        """The 32-bit ids of each word. Unknown words go to ``encode`` together."""
         words = distinct.to_numpy(zero_copy_only=False)
         packed = pa.array(map(self._known.get, words), pa.large_binary(), size=len(words))
         is_new = np.asarray(packed.is_null())
         if is_new.any():
             new_words = words[is_new].tolist()
-            encoded = self._encode(new_words).to_binary()
+            encoded = encode(new_words).to_binary()
             self._remember(new_words, encoded)
             places = np.where(is_new, len(words) + np.cumsum(is_new) - 1, np.arange(len(words)))
             packed = pa.concat_arrays([packed, encoded]).take(places)

@@ -15,11 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidyward.llm.arrays import SLICE_BYTES
 from tidyward.sources.files import locate, publish_bytes
 from tidyward.sources.scratch import new_folder
 
 PACKAGE = Path(__file__).parents[1]
 
+# Spark ends a batch after the row that passes this size, so most batches fit into one slice.
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = SLICE_BYTES * 9 // 10
+
 # Equally long arrays by column name. Columns of the schema that are left out become nulls.
 Columns = Mapping[str, Any]
 
@@ -36,8 +41,13 @@ def _ship_once(context: SparkContext) -> None:
     context.addPyFile(path)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this package. One that was loaded from an archive came with ``--py-files`` already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this package, and have them sent small batches unless the session names a size.
+
+    A package that was loaded from an archive came with ``--py-files`` already. A batch is held several times over
+    outside the heap, so Spark's default of 64 MB would cost an executor hundreds of megabytes.
+    """
+    spark.conf.set(BATCH_BYTES_OPTION, spark.conf.get(BATCH_BYTES_OPTION, f"{BATCH_BYTES}b"))
     if PACKAGE.is_dir():
         _ship_once(spark.sparkContext)
 
@@ -63,7 +73,7 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(frame: DataFrame, schema: str) -> pa.Schema:
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     large_types = frame.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     return to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large_types)
 
@@ -77,7 +87,13 @@ def map_batches(
 ) -> DataFrame:
     """The rows that ``function`` yields for the batches of each partition."""
     fields = _prepare(frame, schema)
-    return frame.mapInArrow(lambda batches: (_batch(columns, fields) for columns in function(batches)), schema)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # On one heap, Arrow and numpy reuse what the other has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
+        return (_batch(columns, fields) for columns in function(batches))
+
+    return frame.mapInArrow(work, schema)
 
 
 def map_groups(frame: DataFrame, key: str, function: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
