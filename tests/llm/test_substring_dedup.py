@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import odd_rows, prose
 from tidyward.llm import queries, substring_dedup
+from tidyward.llm.documents import edit_texts
 from tidyward.llm.substring_dedup import mark_repeated_spans, remove_repeated_spans
 from tidyward.llm.suffix_array import common_prefixes, suffix_array
 
@@ -68,6 +69,11 @@ def test_removal_cuts_whole_characters_and_keeps_other_columns(documents):
     assert sorted(remove_repeated_spans(docs, 5).drop("spans").collect()) == expected.collect()
 
 
+def test_a_filter_on_the_edited_text_does_not_edit_it_again(documents):
+    edited = edit_texts(documents([(1, "a")]), remove_repeated_spans)
+    assert edited._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_the_query_reports_what_remains(spark, small_dir):
     rows = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     expected = []

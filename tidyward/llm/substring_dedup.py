@@ -243,9 +243,10 @@ def outside_spans(text: Column, spans: Column, whole_characters: bool = False) -
         trim = (lambda piece: piece.decode(errors="ignore").encode()) if whole_characters else bytes
         return pa.array([b"".join(map(trim, pieces)) for pieces in _pieces_between(texts, cuts)], texts.type)
 
-    # Texts without spans stay in the JVM.
-    content, is_cut = text.cast("binary"), F.size(spans) > 0
-    remaining = F.when(is_cut, F.arrow_udf(join, "binary")(F.when(is_cut, content), spans)).otherwise(content)
+    # Texts without spans stay in the JVM. Were the function deterministic, a filter on its result would run it again,
+    # in a second worker.
+    content, is_cut, cut = text.cast("binary"), F.size(spans) > 0, F.arrow_udf(join, "binary").asNondeterministic()
+    remaining = F.when(is_cut, cut(F.when(is_cut, content), spans)).otherwise(content)
     return remaining.cast("string") if whole_characters else remaining
 
 
