@@ -64,5 +64,12 @@ def test_other_columns_pass_through_and_nothing_runs_in_python(documents, monkey
     assert not any(word in plans for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))
 
 
+def test_the_deletions_are_not_broadcast_and_the_texts_not_sorted(documents):
+    result = remove_repeated_lines(documents([(1, "a\nb\nc"), (2, "a\nb\nc")]))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan and "Sort" not in plan
+
+
 def test_no_documents(documents):
     assert not texts_after(documents([]))

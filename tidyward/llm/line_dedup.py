@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidyward.llm.documents import keyed_rows, keyed_texts, unpack
 from tidyward.operators.skew import counted_hot_keys, spread_join
-from tidyward.sources.scratch import is_small, materialize, materialize_outcome
+from tidyward.sources.scratch import materialize, materialize_outcome
 
 MIN_LINES = 3
 PADDING = " \t\r"
@@ -104,9 +104,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
         raise ValueError(f"a run has at least one line, not {min_lines}")
     deletions = materialize_outcome(docs.sparkSession, lambda: _repeated_lines(docs, min_lines))
     removed, text = F.col("removed"), F.col("row.text")
-    # Deletions whose stored size is small travel to the texts. Beyond that, the texts are shuffled once.
+    # Line numbers compress so well that their stored size cannot vouch for a broadcast. A hash join sorts no texts.
     return unpack(
-        keyed_rows(docs).join(F.broadcast(deletions) if is_small(deletions) else deletions, "key", "left"),
+        keyed_rows(docs).join(deletions.hint("shuffle_hash"), "key", "left"),
         text=F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)),
         removed_lines=F.coalesce(removed, F.array().cast("array<int>")),
     )
