@@ -30,3 +30,10 @@ def documents(table):
 def all_keys_hot(monkeypatch, as_if_large):
     """Salt every group of a few rows, and broadcast nothing for its size."""
     monkeypatch.setattr("tidyward.operators.skew.ROWS_PER_SLICE", 3)
+
+
+@pytest.fixture
+def tiny_parts(monkeypatch, set_option):
+    """Send the workers seven rows at a time, and hand every such batch of a group over by itself."""
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr("tidyward.llm.workers.PART_BYTES", 1)

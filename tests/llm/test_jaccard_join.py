@@ -15,6 +15,7 @@ from tests.compare import assert_rows
 from tests.llm.texts import odd_rows, prose, words
 from tidyward.llm import graph, jaccard_join
 from tidyward.llm.jaccard_join import drop_near_duplicates, hamming_bound, near_duplicate_groups, similar_pairs
+from tidyward.llm.shingles import shingle_sets
 
 
 def shingles(text, width) -> frozenset:
@@ -61,6 +62,14 @@ def test_groups_equal_brute_force(documents, all_keys_hot, width, threshold):
     assert Counter(map(tuple, found.collect())) == groups_by_brute_force(rows, width, threshold)
 
 
+def test_shared_shingles_are_found_where_a_bucket_arrives_part_by_part(documents, tiny_parts):
+    rows = [(i, f"{prose(i % 110, 12)} a passage that every text has") for i in range(150)]
+    sets = [shingles(text, 5) for _, text in rows]
+    counts = Counter(shingle for own in sets for shingle in own)
+    found = shingle_sets(documents(rows), 5).selectExpr("key.doc_id", "size", "size(shared)")
+    assert_rows(found, [(i, len(own), sum(counts[shingle] > 1 for shingle in own)) for i, own in enumerate(sets)])
+
+
 def test_pairs_equal_brute_force(documents):
     rows = drifting_copies(150)
     sets = [shingles(text, 5) for _, text in rows]

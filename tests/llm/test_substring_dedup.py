@@ -55,6 +55,14 @@ def test_equals_brute_force_where_anchors_are_spread_over_shards(documents, monk
     assert_spans(documents(rows), rows, width)
 
 
+def test_equals_brute_force_where_a_range_is_merged_part_by_part(documents, monkeypatch, tiny_parts):
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 60)
+    chance = random.Random(1)
+    rows = [(i, "".join(chance.choices("ab", k=40)) if i % 3 else "a passage that many share") for i in range(90)]
+    rows += [(100, "a row that comes again and again")] * 40
+    assert_spans(documents(rows), rows, 12)
+
+
 def test_odd_rows_periodic_texts_and_the_least_length(documents):
     shared, short = prose(1, 100).encode("ascii", "ignore").decode(), prose(2, 100).encode("ascii", "ignore").decode()
     rows = [(1, f"<{shared[:200]}>"), (2, f"[{shared[:200]}]"), (3, f"<{short[:199]}>"), (4, f"[{short[:199]}]")]

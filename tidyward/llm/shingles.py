@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tidyward.llm.arrays import SLICE_ROWS, Ragged, offsets_of, ranges, run_starts, scramble, text_slices
 from tidyward.llm.documents import KEY_TYPE, keyed_texts
+from tidyward.llm.repeats import Repeats, is_repeated
 from tidyward.llm.words import ASCII_SPACE, Words, byte_class
-from tidyward.llm.workers import Columns, map_batches, map_groups
+from tidyward.llm.workers import Columns, map_batches, stream_groups
 from tidyward.session import shuffle_partitions
 
 # A posting is one 64-bit word: the hash of a shingle, then the place of its document in the slice.
@@ -52,20 +53,15 @@ def _split(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (postings >> ROW_BITS).astype(np.int64), (postings & (2**ROW_BITS - 1)).astype(np.int16)
 
 
-def _is_repeated(ordered: np.ndarray) -> np.ndarray:
-    begins = run_starts(ordered)
-    return ~(begins & np.roll(begins, -1))
-
-
 def _deal_postings(batches: Iterable[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[Columns]:
     """A row per document, with the shingles ``known`` to be shared within its slice, and a row per filled bucket.
 
-    A slice sends each shingle once, so one that most documents have does not swell its bucket.
+    A slice sends each shingle once, however many of its documents have it.
     """
     for rows, texts in text_slices(batches):
         postings, nodes = _postings(texts, width), np.asarray(rows["node"])
         shingles, owners = _split(postings)
-        shared = _is_repeated(shingles)
+        shared = is_repeated(shingles)
         by_owner = shingles[shared][np.argsort(owners[shared], kind="stable")]
         yield {
             "bucket": scramble(nodes.view(np.uint64)) % n_buckets,
@@ -81,16 +77,20 @@ def _deal_postings(batches: Iterable[pa.RecordBatch], width: int, n_buckets: int
         yield {"bucket": buckets[starts], "node": np.full(len(starts), nodes[0]), "postings": packed}
 
 
-def _match_postings(bucket: pa.Table) -> Iterator[Columns]:
-    """``node, shingle`` for the shingles that came from several slices. Document rows pass through."""
-    parcels, documents = bucket.filter(bucket["postings"].is_valid()), bucket.filter(bucket["postings"].is_null())
-    yield {name: documents[name].combine_chunks() for name in documents.column_names}
-    data, offsets = Ragged.of_bytes(parcels["postings"].combine_chunks())
-    shingles, owners = _split(data.view(np.uint64))
-    order = np.argsort(shingles)
-    shared = np.sort(order[_is_repeated(shingles[order])])
-    first_nodes = np.asarray(parcels["node"])[np.searchsorted(offsets // 8, shared, "right") - 1]
-    yield {"node": first_nodes + owners[shared], "shingle": shingles[shared]}
+def _match_postings(bucket: Iterable[pa.Table]) -> Iterator[Columns]:
+    """``node, shingle`` for the shingles that came from several slices. Document rows pass through.
+
+    One shingle may come from every slice of the corpus, so only the bucket's distinct ones are held.
+    """
+    repeats = Repeats(np.int64)
+    for part in bucket:
+        parcels, documents = part.filter(part["postings"].is_valid()), part.filter(part["postings"].is_null())
+        yield {name: documents[name].combine_chunks() for name in documents.column_names}
+        packed = Ragged.of_bytes(parcels["postings"].combine_chunks())
+        shingles, owners = _split(packed.values.view(np.uint64))
+        nodes = np.repeat(np.asarray(parcels["node"]), packed.lengths // 8) + owners
+        shared = repeats.add(shingles, pa.StructArray.from_arrays([nodes, shingles], ["node", "shingle"]))
+        yield dict(zip(shared.type.names, shared.flatten()))
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -106,7 +106,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     numbered = texts.sortWithinPartitions("key").withColumn("node", F.monotonically_increasing_id())
     deal = partial(_deal_postings, width=width, n_buckets=n_buckets)
     dealt = map_batches(numbered, deal, f"bucket int, {_DOCUMENT}, postings binary")
-    matched = map_groups(dealt, "bucket", _match_postings, f"{_DOCUMENT}, shingle bigint")
+    matched = stream_groups(dealt, "bucket", _match_postings, f"{_DOCUMENT}, shingle bigint")
     shared = F.array_union(F.first("known", ignorenulls=True), F.collect_list("shingle"))
     return matched.groupBy("node").agg(
         F.first("key", ignorenulls=True).alias("key"), F.max("size").alias("size"), F.sort_array(shared).alias("shared")

@@ -34,8 +34,9 @@ from tidyward.llm.arrays import (
     text_slices,
 )
 from tidyward.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, unpack
+from tidyward.llm.repeats import Repeats
 from tidyward.llm.suffix_array import common_prefixes, suffix_array
-from tidyward.llm.workers import Columns, map_batches, map_groups, release_shuffles
+from tidyward.llm.workers import Columns, map_batches, map_groups, release_shuffles, stream_groups
 from tidyward.operators.skew import counted_hot_keys, spread_join
 from tidyward.sources.scratch import materialize, materialize_outcome
 
@@ -49,6 +50,7 @@ OWN_SHARD_SHARE = 1 / 16
 # Anchors are found in blocks that fit the processor's cache. No passage has more windows than this.
 BLOCK_WINDOWS = 2**15
 
+_DIGEST = np.dtype("S16")
 _PLACE = f"key {KEY_TYPE}, start int"
 _ROUTE = "shard bigint, spread_anchor bigint, n_shards int"
 # With digests, a row is a sorted run of windows. Without, it lists spans that their own shard found repeated.
@@ -185,24 +187,28 @@ def _search_shard(shard: pa.Table, min_bytes: int) -> Iterator[Columns]:
         yield lists | {"range": filled + np.int64(shard["spread_anchor"][0].as_py())}
 
 
-def _merge_runs(rows: pa.Table) -> Iterator[Columns]:
-    """The settled spans among ``rows``, and the windows of each run that another run has too."""
-    runs, settled = rows.filter(rows["high"].is_valid()), rows.filter(rows["high"].is_null())
-    high, low = (Ragged.of_lists(runs[name]).values for name in ("high", "low"))
-    merged = np.sort(high)
-    alike = np.flatnonzero(np.searchsorted(merged, high, "right") - np.searchsorted(merged, high) > 1)
-    digests = np.column_stack([high[alike], low[alike]]).view("V16").ravel()
-    _, classes, sizes = np.unique(digests, return_inverse=True, return_counts=True)
-    for found in (pc.list_flatten(settled["spans"]), pc.list_flatten(runs["spans"]).take(alike[sizes[classes] > 1])):
-        yield dict(zip(found.type.names, found.combine_chunks().flatten()))
+def _merge_runs(parts: Iterable[pa.Table]) -> Iterator[Columns]:
+    """The settled spans of a range, and the windows of each run that another run has too.
+
+    One window may come from every shard of its anchor, so only the range's distinct ones are held.
+    """
+    merged = Repeats(_DIGEST)
+    for rows in parts:
+        runs, settled = rows.filter(rows["high"].is_valid()), rows.filter(rows["high"].is_null())
+        digests = np.column_stack([Ragged.of_lists(runs[name]).values for name in ("high", "low")]).view(_DIGEST)
+        windows, spans = (pc.list_flatten(table["spans"]).combine_chunks() for table in (runs, settled))
+        for found in (spans, merged.add(digests.ravel(), windows)):
+            yield dict(zip(found.type.names, found.flatten()))
 
 
 def _unite(spans: DataFrame) -> DataFrame:
     """``key, spans`` with overlapping and touching spans made one.
 
-    With starts and ends sorted apart, a gap follows the i-th end exactly if the next start lies beyond it.
+    With starts and ends sorted apart, a gap follows the i-th end exactly if the next start lies beyond it. Repeated
+    rows report the same spans, which are gathered once.
     """
-    bounds = [F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")]
+    distinct = F.collect_set(F.struct("start", "end"))
+    bounds = [F.sort_array(distinct[name]).alias(name) for name in ("start", "end")]
     starts = F.filter("start", lambda start, i: (i == 0) | (start > F.get("end", i - 1)))
     ends = F.filter("end", lambda end, i: (i == F.size("end") - 1) | (end < F.get("start", i + 1)))
     united = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
@@ -225,7 +231,7 @@ def mark_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     sources = rows.join(routes, "key").withColumn("text", F.col("row.text").cast("string"))
     passages = map_batches(sources, _cut_passages, f"{_ROUTE}, {_PLACE}, content binary")
     runs = map_groups(passages, "shard", partial(_search_shard, min_bytes=min_bytes), _RUN)
-    spans = _unite(map_groups(runs, "range", _merge_runs, f"{_PLACE}, end int"))
+    spans = _unite(stream_groups(runs, "range", _merge_runs, f"{_PLACE}, end int"))
     no_spans = F.array().cast("array<struct<start:int,end:int>>")
     return unpack(rows.join(spans, "key", "left"), spans=F.coalesce("spans", no_spans))
 

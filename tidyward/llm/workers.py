@@ -25,6 +25,9 @@ PACKAGE = Path(__file__).parents[1]
 BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = SLICE_BYTES * 9 // 10
 
+# A group of unknown size is handed over in parts of about this many bytes.
+PART_BYTES = 2**24
+
 # Equally long arrays by column name. Columns of the schema that are left out become nulls.
 Columns = Mapping[str, Any]
 
@@ -102,6 +105,31 @@ def map_groups(frame: DataFrame, key: str, function: Callable[[pa.Table], Iterab
     return frame.groupBy(key).applyInArrow(lambda group: _table(function(group), fields), schema)
 
 
+def _parts(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[pa.Table]:
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= part_bytes:
+            yield pa.Table.from_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def stream_groups(
+    frame: DataFrame, key: str, function: Callable[[Iterator[pa.Table]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Like ``map_groups``, for groups of any size: ``function`` gets each one part by part."""
+    fields, part_bytes = _prepare(frame, schema), PART_BYTES
+
+    # Spark tells from these annotations that it must not gather the group first.
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_batch(columns, fields) for columns in function(_parts(batches, part_bytes)))
+
+    return frame.groupBy(key).applyInArrow(work, schema)
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
