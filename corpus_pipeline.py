@@ -35,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of three or more lines that stood earlier in the corpus."""
+    """Delete the lines and runs of lines that stood earlier in the corpus."""
     return edit_texts(docs, remove_repeated_lines)
 
 

@@ -2,10 +2,11 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
-from tests.llm.texts import AWKWARD_TEXTS
+from tests.llm.texts import AWKWARD_TEXTS, prose
 from tidyward.llm.documents import edit_texts
 from tidyward.llm.line_dedup import remove_repeated_lines
 from tidyward.sources import scratch
@@ -16,9 +17,9 @@ def by_brute_force(rows, width):
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
-        for start in range(len(filled) - width + 1):
-            numbers, run = zip(*filled[start : start + width])
-            if run in seen:
+        for start, end in combinations(range(len(filled) + 1), 2):
+            numbers, run = zip(*filled[start:end])
+            if len(run) >= width and run in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
         edited.append((doc_id, "\n".join(line for i, line in enumerate(lines) if i not in removed), sorted(removed)))
@@ -29,7 +30,7 @@ def texts_after(frame, **options) -> Counter:
     return Counter((row.doc_id, row.text) for row in remove_repeated_lines(frame, **options).collect())
 
 
-@pytest.mark.parametrize("width", [1, 3, 5])
+@pytest.mark.parametrize("width", [1, 2, 3, 5])
 def test_equals_brute_force_on_few_distinct_lines(documents, all_keys_hot, width):
     chance = random.Random(width)
     pool = ["a", "b", " b\r", "c", "d", "é", "", " "]
@@ -40,7 +41,19 @@ def test_equals_brute_force_on_few_distinct_lines(documents, all_keys_hot, width
 
 def test_a_run_is_found_although_its_lines_first_stood_apart(documents):
     rows = [(1, "a\nx\nb\ny\nc"), (2, "a\nb\nc"), (3, "new\n\na\n\nb\nc\n\nend"), (4, "a\nb\nother")]
-    assert texts_after(documents(rows)) == Counter([*rows[:2], (3, "new\n\n\nend"), rows[3]])
+    assert texts_after(documents(rows), min_lines=3) == Counter([*rows[:2], (3, "new\n\n\nend"), rows[3]])
+    assert texts_after(documents(rows)) == Counter([rows[0], (2, ""), (3, "new\n\n\nend"), (4, "other")])
+
+
+@pytest.mark.parametrize("text", ["a", prose(1, 300), "a\nb", "a\n\n \nb"], ids=["short", "long", "two", "spaced"])
+def test_a_copy_of_one_or_two_lines_goes_alone_and_among_other_lines(documents, text):
+    rows = [(1, text), (2, text), (3, f"before\n{text}\nafter")]
+    assert texts_after(documents(rows)) == Counter([rows[0], (2, ""), (3, "before\nafter")])
+
+
+def test_a_common_line_stays_only_where_it_first_stood(documents, all_keys_hot):
+    rows = [(i, f"Menu\nown {i}\n Menu\r") for i in range(30)]
+    assert texts_after(documents(rows)) == Counter([(0, "Menu\nown 0"), *((i, f"own {i}") for i in range(1, 30))])
 
 
 def test_odd_rows(documents):

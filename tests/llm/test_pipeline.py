@@ -41,6 +41,12 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tabl
         assert sum(len(piece.ids) for piece in packed) == sum(len(encode(row.text)) + 1 for row in docs.collect())
 
 
+def test_the_line_stage_cuts_copies_of_one_or_two_lines(spark, table, small_dir):
+    rows = [(1, prose(1, 80)), (2, "a\n\nb"), (3, prose(1, 80)), (4, "a\n\nb"), (5, "own\nb")]
+    kept = corpus_pipeline.cut_repeated_lines(spark, frame_of(table, rows), small_dir)
+    assert Counter(kept.collect()) == Counter(frame_of(table, [*rows[:2], (5, "own")]).collect())
+
+
 def test_every_stage_takes_an_empty_table(spark, table, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame_of(table, []), small_dir).collect() == []

@@ -1,8 +1,9 @@
 """Deleting runs of lines that stood earlier in the corpus, with built-in functions only.
 
-Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks the least line hash of every window of ``min_lines`` lines.
+Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks the least line hash of every window of two or more lines.
 Equal windows pick the same line, so every repeated run has a fingerprint in common with its first occurrence, and
-only the positions of repeated fingerprints need a closer look.
+only the positions of repeated fingerprints need a closer look. A run of one line fills no window, so each line is also
+looked up by its own digest.
 """
 
 from __future__ import annotations
@@ -14,10 +15,15 @@ from tidyward.llm.documents import keyed_rows, keyed_texts, unpack
 from tidyward.operators.skew import counted_hot_keys, spread_join
 from tidyward.sources.scratch import materialize, materialize_outcome
 
-MIN_LINES = 3
+MIN_LINES = 1
 PADDING = " \t\r"
 
 
+def _bare_lines() -> Column:
+    """The lines of ``text`` without their padding."""
+    return F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(PADDING)))
+
+
 def _window_starts(hashes: Column, width: int) -> Column:
     """Where a window fits into an array, counting from 1."""
     last = F.size(hashes) - width + 1
@@ -26,7 +32,7 @@ def _window_starts(hashes: Column, width: int) -> Column:
 
 def _fingerprints(texts: DataFrame, width: int) -> DataFrame:
     """One row per window minimum, with the ``hashes`` and ``numbers`` of the lines that a window around it reaches."""
-    lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(PADDING)))
+    lines = _bare_lines()
     hashed = F.transform(
         lines, lambda line, i: F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), i.alias("number")))
     )
@@ -70,10 +76,24 @@ def _extend(matches: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _repeated_lines(docs: DataFrame, width: int) -> DataFrame:
+def _single_lines(texts: DataFrame) -> DataFrame:
+    """Every non-blank line as a run by itself. The line feed keeps its digest apart from those of windows."""
+    lines = texts.select("key", F.posexplode(_bare_lines()).alias("line", "bare")).where(F.col("bare") != "")
+    return lines.select(
+        F.md5(F.concat("bare", F.lit("\n"))).alias("run"),
+        F.struct("key", "line").alias("place"),
+        F.col("line").alias("last_line"),
+    )
+
+
+def _repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:
     """``key, removed``: the sorted numbers of the lines to delete, for the documents that have any."""
-    matches = _join_repeated(_fingerprints(keyed_texts(docs), width), "fingerprint")
-    runs = _join_repeated(_extend(matches, width), "run", F.min("place").alias("first_place"))
+    # Only a window of two or more lines tells whether the blank lines between them lie inside a repeated run.
+    texts, width = keyed_texts(docs), max(min_lines, 2)
+    candidates = _extend(_join_repeated(_fingerprints(texts, width), "fingerprint"), width)
+    if min_lines == 1:
+        candidates = candidates.unionByName(_single_lines(texts))
+    runs = _join_repeated(candidates, "run", F.min("place").alias("first_place"))
     later = runs.where(F.col("place") != F.col("first_place"))
     lines = later.select("place.key", F.explode(F.sequence("place.line", "last_line")).alias("line"))
     return lines.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
@@ -92,9 +112,10 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Every row with its later repeated runs deleted from ``text``, and their line numbers as ``removed_lines``.
 
-    A line goes if it lies in ``min_lines`` consecutive lines that also start earlier: in the same document or in one
-    with a smaller id. So the first occurrence of a line always stays. Lines end at line feeds and count from 0. They
-    are compared by 64-bit hash, without padding. Blank lines do not count, and go only from the inside of a run.
+    A line goes if it lies in ``min_lines`` or more consecutive lines that also start earlier: in the same document or
+    in one with a smaller id. So the first occurrence of a line always stays, and by default no other does. Lines end at
+    line feeds and count from 0. They are compared without padding: alone by 128-bit digest, in longer runs by a 64-bit
+    hash each. Blank lines do not count, and go only from the inside of a run.
 
     Null and empty texts stay as they are, and a text that is deleted entirely becomes empty. Null ids come first, equal
     ids are ordered by a hash of the text, and repeated rows are one document and are edited alike. Other columns pass

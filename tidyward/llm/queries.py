@@ -66,7 +66,7 @@ def fit_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that stood earlier in the corpus."""
+    """Each document without the lines and runs of lines that stood earlier in the corpus."""
     edited = remove_repeated_lines(_texts(spark, data_dir))
     return edited.withColumn("n_removed_lines", F.size("removed_lines").cast("bigint"))
 

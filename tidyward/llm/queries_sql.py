@@ -8,11 +8,14 @@ WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, (generate_subscripts(parts, 1) - 1)::INT AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ), runs AS (
-    SELECT doc_id, number, max(number) OVER three AS last, list(bare) OVER three AS run
+    SELECT doc_id, number, bare, max(number) OVER two AS last, list(bare) OVER two AS run
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare FROM lines) WHERE bare <> ''
-    WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    WINDOW two AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING)
 ), later AS (
-    SELECT * FROM runs WHERE len(run) = 3 QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
+    SELECT doc_id, number, last FROM runs WHERE len(run) = 2
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
+    UNION ALL
+    SELECT doc_id, number, number FROM runs QUALIFY row_number() OVER (PARTITION BY bare ORDER BY doc_id, number) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(number, last + 1)) AS number, true AS goes FROM later
 ), edited AS (
