@@ -13,9 +13,11 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_rows
 from tests.llm.texts import odd_rows, prose, words
-from tidyward.llm import graph, jaccard_join
+from tidyward.llm import jaccard_join
 from tidyward.llm.jaccard_join import drop_near_duplicates, hamming_bound, near_duplicate_groups, similar_pairs
 from tidyward.llm.shingles import shingle_sets
+from tidyward.operators.components import connected_components
+from tidyward.sources import scratch
 
 
 def shingles(text, width) -> frozenset:
@@ -109,9 +111,16 @@ def test_texts_that_only_share_a_template_never_meet(documents):
     assert join.cross_meetings(join.ordered.selectExpr("*", "node AS leader")).isEmpty()
 
 
-def test_a_graph_too_large_for_one_task_is_contracted_first(table, monkeypatch):
-    monkeypatch.setattr(graph, "FINISH_EDGES", 30)
-    leaders = dict(graph.components(table("a bigint, b bigint", [(i, i + 2) for i in range(200)])).collect())
+def test_even_a_few_links_are_not_gathered_in_one_task(documents, monkeypatch):
+    frames, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda frame, path: frames.append(frame) or store(frame, path))
+    groups = near_duplicate_groups(documents([(i, prose(1, 100 + i)) for i in range(3)]))
+    assert [row.component_id for row in groups.collect()] == [0, 0, 0]
+    assert not any("Repartition 1," in frame._jdf.queryExecution().analyzed().toString() for frame in frames)
+
+
+def test_two_long_chains_get_one_leader_each(table):
+    leaders = dict(connected_components(table("a bigint, b bigint", [(i, i + 2) for i in range(200)])).collect())
     assert len(leaders) == 202
     assert len({(node % 2, leader) for node, leader in leaders.items()}) == len(set(leaders.values())) == 2
 

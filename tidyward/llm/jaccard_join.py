@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from tidyward.llm.arrays import Ragged
 from tidyward.llm.documents import keep_documents
-from tidyward.llm.graph import components
 from tidyward.llm.shingles import SHINGLE_BITS, shingle_sets
 from tidyward.llm.workers import Columns, map_batches, release_shuffles
 from tidyward.operators import skew
+from tidyward.operators.components import connected_components
 from tidyward.operators.skew import counted_hot_keys, spread_join
 from tidyward.sources.scratch import materialize, materialize_outcome
 
@@ -205,10 +205,10 @@ class _Join:
         """``node, leader`` of the sets that have a link."""
         tried = materialize(self.candidates(self.pivot_meetings()))
         links = materialize(self.verified(tried))
-        leaders = components(links)
+        leaders = connected_components(links)
         led_sets = self.ordered.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
         untried = materialize(self.candidates(self.cross_meetings(led_sets)).join(tried, ["a", "b"], "left_anti"))
-        return leaders if untried.isEmpty() else components(links.unionByName(self.verified(untried)))
+        return leaders if untried.isEmpty() else connected_components(links.unionByName(self.verified(untried)))
 
     def members(self, groups: DataFrame) -> DataFrame:
         """``key, size, first, group_size`` of every row, given the ``group`` of each ``set_id``."""

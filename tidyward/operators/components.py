@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,6 @@ from tidyward.operators.joins import repeated_keys
 from tidyward.operators.skew import HotKeys, find_hot_keys, spread_join
 from tidyward.sources.scratch import materialize, materialize_outcome
 
-Finish = Callable[[DataFrame], DataFrame]
-
 
 def _follow(frame: DataFrame, column: str, moves: DataFrame, spread_by: str, hot: HotKeys | None) -> DataFrame:
     """Replace the nodes in ``column`` by their ``leader`` in ``moves``; nodes not listed there stay."""
@@ -22,25 +20,23 @@ def _follow(frame: DataFrame, column: str, moves: DataFrame, spread_by: str, hot
     return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
-def connected_components(edges: DataFrame, finish: Finish | None = None, finish_edges: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, leader`` for the nodes of the bigint pairs ``a, b``. Two nodes share a leader if a path joins them.
 
     In each pass every node moves to its neighbour of lowest hash, or stays, and edges that become loops disappear.
     A fresh hash per pass shrinks any graph by a constant share in expectation, so even one long chain needs only
     logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     Nodes that only have loops get no row.
-
-    ``finish`` can save the last passes: it labels the graph that is left once that has at most ``finish_edges`` edges.
     """
-    return materialize_outcome(edges.sparkSession, lambda: _contract(edges, finish, finish_edges if finish else 0))
+    return materialize_outcome(edges.sparkSession, lambda: _contract(edges))
 
 
-def _contract(edges: DataFrame, finish: Finish | None, finish_edges: int) -> DataFrame:
+def _contract(edges: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     both_ways = F.inline(F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b"))))
     edges = materialize(edges.where(a != b).select(both_ways).distinct())
     passes = []
-    while edges.count() > 2 * finish_edges:
+    while edges.count() > 0:
         hubs = find_hot_keys(edges, "a")
         choices = edges.select(a.alias("node"), F.explode(F.array(a, b)).alias("choice"))
         lowest = F.min_by("choice", F.xxhash64(F.lit(len(passes)), "choice"))
@@ -52,7 +48,7 @@ def _contract(edges: DataFrame, finish: Finish | None, finish_edges: int) -> Dat
         edges = materialize(moved.where(a != b).select(a, b).distinct())
 
     # A name that a pass gave out and the next pass does not list belongs to a finished component.
-    leaders = finish(edges) if finish else edges.select(a.alias("node"), b.alias("leader"))
+    leaders = edges.select(a.alias("node"), b.alias("leader"))
     for moves, hubs in reversed(passes):
         leaders = _follow(moves, "leader", leaders, "node", hubs)
     return leaders
