@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tidyward.operators import skew
 from tidyward.operators.skew import HotKeys
 from tidyward.plans import transform
+from tidyward.plans.cleaning import Cleaning
+from tidyward.plans.hospital import VISITS, read_raw
 from tidyward.plans.run import run
 from tidyward.plans.warehouse import Warehouse
 from tidyward.queries import analytics, features, profiles, steps
@@ -50,7 +52,7 @@ def plans_of(spark, small_dir, as_if_large, set_option, monkeypatch):
 def test_the_final_table_shuffles_a_visit_three_times(plans_of, monkeypatch, hot):
     monkeypatch.setattr(transform, "find_hot_keys", lambda *_: hot)
     *tidied, joined, result = plans_of(features.final_dataset)
-    assert list(map(shuffles_of_main_input, [*tidied, joined, result])) == [1, 1, 1, 1, 2, 0]
+    assert list(map(shuffles_of_main_input, [*tidied, joined, result])) == [0, 0, 0, 0, 2, 0]
     assert "SortMergeJoin" not in result
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", "\n".join([*tidied, joined, result]))
 
@@ -106,3 +108,8 @@ def test_a_run_looks_for_the_hot_values_of_each_id_once(spark, small_dir, tmp_pa
     monkeypatch.setattr(skew, "is_small", lambda frame: searches.append(frame) or is_small(frame))
     run(spark, small_dir, str(tmp_path))
     assert len(searches) == 4
+
+
+def test_cleaning_shuffles_no_whole_rows(plans_of):
+    *stored, _ = plans_of(lambda spark, folder: Cleaning.of(read_raw(spark, folder)).cleaned(VISITS))
+    assert [shuffles_of_main_input(plan) for plan in stored if "AS has_parent" in plan] == [0, 0, 0, 0]
