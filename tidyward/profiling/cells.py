@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +12,15 @@ from pyspark.sql import functions as F
 from tidyward.functions.names import as_column, quoted
 from tidyward.functions.numbers import or_zero
 from tidyward.operators.columns import data_columns, stack, text_columns
-from tidyward.sources.scratch import materialize, small_frame
+from tidyward.profiling.chunks import count_in_chunks
+from tidyward.sources.scratch import is_small, materialize, small_frame
 
 # A column, as (table name, column name).
 ColumnRef = tuple[str, str]
 
+# A task holds the distinct texts that it counts in memory, so there is one task for this many cells.
+CELLS_PER_TASK = 2_000_000
+
 
 def tally(condition: Column) -> Column:
     """Aggregate weighted cells to the number that meet ``condition``."""
@@ -75,17 +80,24 @@ class Cells:
             return self
         return replace(self, stored_counts=materialize(self.first_cells().sortWithinPartitions("series")))
 
-    def rows(self) -> DataFrame:
-        """One row per cell: ``series``, ``text`` and the row's order."""
-        parts = []
+    def _chosen_texts(self) -> Iterator[tuple[DataFrame, dict[int, Column]]]:
+        """Each table that has chosen columns, and those columns as text by series."""
         for table, frame in self.tables.items():
             chosen = {series: name for series, (owner, name) in self.columns.items() if owner == table}
             if chosen:
                 texts = text_columns(frame)
-                values = (quoted(name) if name in texts else as_column(name).cast("string") for name in chosen.values())
-                cells = frame.select(quoted(self.order), F.posexplode(F.array(*values)).alias("place", "text"))
-                series = F.get(F.lit(list(chosen)), "place").alias("series")
-                parts.append(cells.select(series, "text", quoted(self.order)))
+                yield frame, {
+                    series: as_column(name) if name in texts else as_column(name).cast("string")
+                    for series, name in chosen.items()
+                }
+
+    def rows(self) -> DataFrame:
+        """One row per cell: ``series``, ``text`` and the row's order."""
+        parts = []
+        for frame, texts in self._chosen_texts():
+            cells = frame.select(quoted(self.order), F.posexplode(F.array(*texts.values())).alias("place", "text"))
+            series = F.get(F.lit(list(texts)), "place").alias("series")
+            parts.append(cells.select(series, "text", quoted(self.order)))
         return stack(parts or [small_frame(self.spark, [], f"series int, text string, {quoted(self.order)} bigint")])
 
     def weighted(self) -> DataFrame:
@@ -95,23 +107,48 @@ class Cells:
         """
         return self._padded().drop("first") if self.stored_counts is None else self.counts()
 
-    def _padded(self) -> DataFrame:
-        padding = self.spark.range(0, 1, 1, 1).select(
+    def _padding(self) -> DataFrame:
+        return self.spark.range(0, 1, 1, 1).select(
             F.explode(F.lit(list(self.columns)).cast("array<int>")), F.lit(None), F.lit(0), F.lit(None)
         )
+
+    def _padded(self) -> DataFrame:
         cells = self.rows().select("series", "text", F.lit(1).alias("n"), as_column(self.order).alias("first"))
-        return cells.union(padding)
+        return cells.union(self._padding())
+
+    def _is_small(self) -> bool:
+        return all(is_small(frame) for frame, _ in self._chosen_texts())
+
+    def _dealt(self, key: Column) -> DataFrame:
+        """``series, text, n, first, key``, dealt by series and ``key`` among as many tasks as the cells need."""
+        chosen = list(self._chosen_texts())
+        sizes = stack(frame.select(F.lit(len(texts)).alias("n")) for frame, texts in chosen)
+        (n_cells,) = sizes.agg(or_zero(F.sum("n"))).first()
+        n_tasks = max(math.ceil(n_cells / CELLS_PER_TASK), self.spark.sparkContext.defaultParallelism)
+        counts = stack(count_in_chunks(frame, texts, self.order) for frame, texts in chosen).union(self._padding())
+        return counts.withColumn("key", key).repartition(n_tasks, "series", "key")
 
     def first_cells(self) -> DataFrame:
         """The rows of ``counts``, each with the order of the ``first`` row that has the text."""
         if self.stored_counts is not None:
             return self.stored_counts.where(self.among(self.columns.values()))
-        return self._padded().groupBy("series", "text").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+        cells = self._padded() if self._is_small() else self._dealt(F.col("text")).withColumn("text", F.col("key"))
+        return cells.groupBy("series", "text").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
 
     def counts(self) -> DataFrame:
         """Like ``weighted``, with exactly one row per column and distinct text."""
         return self.first_cells().drop("first")
 
+    def counts_by(self, value: Column) -> DataFrame:
+        """The rows of ``counts`` with a ``value`` computed from ``text``, ready to be grouped by series and value.
+
+        For large tables one shuffle serves both groupings, and a task's share of it does not grow with the tables.
+        """
+        if self.stored_counts is not None or self._is_small():
+            return self.counts().withColumn("value", value)
+        counted = self._dealt(value).groupBy("series", "key", "text").agg(F.sum("n").alias("n"))
+        return counted.select("series", "text", "n", F.col("key").alias("value"))
+
     def up_to(self, last_rows: Mapping[int, int | None]) -> Cells:
         """The listed series, with each table cut after the last row that one of them needs. None needs all rows."""
         tables = dict(self.tables)

@@ -1,6 +1,6 @@
 """Cardinality, frequencies, spelling variants and stray characters of text columns.
 
-Texts are counted first and normalised afterwards, so a label is title-cased once per spelling, not once per row.
+Texts are counted first and normalised afterwards, so a label is title-cased once per count, not once per row.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyward.functions.numbers import percent
+from tidyward.functions.numbers import or_zero, percent
 from tidyward.functions.text import CONTROL, SPACE, clean_label, fingerprint, label, repair_encoding, strip
 from tidyward.operators.joins import with_group_totals
 from tidyward.operators.ordering import in_position_order, top_per_group
@@ -50,12 +50,15 @@ def most_frequent_texts(counts: DataFrame, limit: int) -> DataFrame:
 
 def categorical_profile(cells: Cells, threshold: int = LOW_CARDINALITY) -> DataFrame:
     """Per column: exact distinct counts before and after normalising. If they differ, its spelling is inconsistent."""
-    n_raw, n_normalized = F.count("text"), F.count_distinct(_normalized())
-    per_column = cells.counts().groupBy("series")
-    report = per_column.agg(
+    per_value = cells.counts_by(_normalized()).groupBy("series", "value")
+    values = per_value.agg(
+        F.count("text").alias("n_spellings"), F.count_if(_has_edge_space(F.col("text"))).alias("n_padded")
+    )
+    n_raw, n_normalized = or_zero(F.sum("n_spellings")), F.count("value")
+    report = values.groupBy("series").agg(
         n_raw.alias("n_raw"),
         n_normalized.alias("n_normalized"),
-        (F.count_if(_has_edge_space(F.col("text"))) > 0).alias("has_edge_space"),
+        (F.count_if(F.col("n_padded") > 0) > 0).alias("has_edge_space"),
         (n_raw != n_normalized).alias("inconsistent"),
         (n_raw <= threshold).alias("low_cardinality"),
     )
