@@ -52,3 +52,7 @@ def test_a_task_counts_one_chunk_at_a_time(spark, set_option, monkeypatch):
 
 def test_distinct_counts_take_more_tasks_for_more_rows(spark, cells_of):
     assert_tasks_grow(spark, cells_of, text.categorical_profile)
+
+
+def test_top_values_take_more_tasks_for_more_rows(spark, cells_of):
+    assert_tasks_grow(spark, cells_of, text.top_values)

@@ -88,9 +88,7 @@ def _commonest_values(counts: DataFrame, threshold: int, limit: int) -> DataFram
     Each value but null has a spelling, so the first ``threshold + 2`` values are enough to tell that. A column of low
     cardinality has no more than those, so for it ``n_listed_rows`` is the number of all its rows.
     """
-    values = counts.groupBy("series", _normalized().alias("value")).agg(
-        F.sum("n").alias("n_rows"), F.count("text").alias("n_spellings")
-    )
+    values = counts.groupBy("series", "value").agg(F.sum("n").alias("n_rows"), F.count("text").alias("n_spellings"))
     listed = top_per_group(values, ["series"], [F.desc("n_rows"), "value"], max(threshold + 2, limit))
     n_spellings, n_rows = (F.sum(name).over(Window.partitionBy("series")) for name in ("n_spellings", "n_rows"))
     return listed.withColumns({"low_cardinality": n_spellings <= threshold, "n_listed_rows": n_rows})
@@ -103,13 +101,14 @@ def value_distribution(cells: Cells, threshold: int = LOW_CARDINALITY) -> DataFr
     """
     floors = cells.weighted().groupBy("series").agg(distinct_floor(F.col("text"))).collect()
     candidates = cells.only(cells.columns[series] for series, at_least in floors if at_least <= threshold)
-    listed = _commonest_values(candidates.counts(), threshold, 0).where(F.col("low_cardinality") & F.isnotnull("value"))
+    counts = candidates.counts_by(_normalized())
+    listed = _commonest_values(counts, threshold, 0).where(F.col("low_cardinality") & F.isnotnull("value"))
     return cells.named(listed.select("series", "value", "n_rows", percent("n_rows", "n_listed_rows").alias("pct")))
 
 
 def top_values(cells: Cells, threshold: int = LOW_CARDINALITY, limit: int = TOP_VALUES) -> DataFrame:
     """For each high-cardinality column: its most frequent normalised values, ties in code-point order."""
-    listed = _commonest_values(cells.texts(), threshold, limit)
+    listed = _commonest_values(cells.counts_by(_normalized()).where(F.isnotnull("text")), threshold, limit)
     top = listed.where(~F.col("low_cardinality") & (F.col("position") <= limit))
     return cells.named(top.select("series", "position", "value", "n_rows"))
 
