@@ -10,7 +10,7 @@ from tests.test_physical_plans import plan_of, shuffles_of_main_input
 from tidyward.operators.skew import HotKeys
 from tidyward.plans import transform
 from tidyward.plans.run import run
-from tidyward.plans.warehouse import ENCODED, FEATURES, FINAL, INTEGRATED, SCALED, Warehouse
+from tidyward.plans.warehouse import ENCODED, FEATURES, FINAL, INTEGRATED, ROW_KEY, SCALED, Warehouse
 
 TODAY = date(2026, 1, 1)
 
@@ -37,7 +37,7 @@ def assert_same_visits(found: Warehouse, expected: Warehouse) -> None:
     order = ["id_consulta", "id_paciente", "id_medico", "fecha", "especialidad", "costo", *transform.PATIENT_TRAITS]
     order += ["diagnostico_principal", "diagnostico_secundario"]
     for dataset in (INTEGRATED, FEATURES, SCALED, ENCODED, FINAL):
-        ours, theirs = (warehouse.read(dataset).orderBy(order).toPandas() for warehouse in (found, expected))
+        ours, theirs = (side.read(dataset).drop(*ROW_KEY).orderBy(order).toPandas() for side in (found, expected))
         if dataset == FINAL:
             # Rounding ties may go either way.
             assert (ours.pop("costo_promedio_consulta") - theirs.pop("costo_promedio_consulta")).abs().max() < 0.011
@@ -52,3 +52,11 @@ def test_patient_totals_need_no_shuffle_of_the_encoded_rows(
         found = run(spark, small_dir, str(tmp_path), today=TODAY)
     assert shuffles[FINAL] == 0
     assert_same_visits(found, expected)
+
+
+def test_a_transformation_from_cleaned_files_spares_that_shuffle_too(spark, small_dir, tmp_path, expected, shuffles):
+    with large_table_paths(spark):
+        run(spark, small_dir, str(tmp_path), today=TODAY, stage="cleaning")
+        found = run(spark, small_dir, str(tmp_path), today=TODAY, stage="transform")
+    assert shuffles[FINAL] == 0
+    assert_same_visits(found, expected)
