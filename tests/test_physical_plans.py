@@ -12,7 +12,7 @@ from tidyward.plans.cleaning import Cleaning
 from tidyward.plans.hospital import VISITS, read_raw
 from tidyward.plans.run import run
 from tidyward.plans.warehouse import Warehouse
-from tidyward.queries import analytics, features, profiles, steps
+from tidyward.queries import analytics, cleaning, features, profiles, steps
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -113,3 +113,8 @@ def test_a_run_looks_for_the_hot_values_of_each_id_once(spark, small_dir, tmp_pa
 def test_cleaning_shuffles_no_whole_rows(plans_of):
     *stored, _ = plans_of(lambda spark, folder: Cleaning.of(read_raw(spark, folder)).cleaned(VISITS))
     assert [shuffles_of_main_input(plan) for plan in stored if "AS has_parent" in plan] == [0, 0, 0, 0]
+
+
+def test_suspect_rows_are_set_apart_without_shuffling_the_sound_ones(plans_of):
+    plans = plans_of(cleaning.cleaning_quarantine)
+    assert [shuffles_of_main_input(plan) for plan in plans if "AS orphaned" in plan] == [0, 0, 0, 0]
