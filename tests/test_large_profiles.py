@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.sizes import large_table_paths
 from tests.test_physical_plans import plan_of
+from tidyward.plans.exploration import issue_register
 from tidyward.profiling import text
 from tidyward.profiling.cells import Cells
 from tidyward.profiling.chunks import count_in_chunks
@@ -56,3 +57,7 @@ def test_distinct_counts_take_more_tasks_for_more_rows(spark, cells_of):
 
 def test_top_values_take_more_tasks_for_more_rows(spark, cells_of):
     assert_tasks_grow(spark, cells_of, text.top_values)
+
+
+def test_the_issue_list_takes_more_tasks_for_more_rows(spark, cells_of):
+    assert_tasks_grow(spark, cells_of, issue_register)
