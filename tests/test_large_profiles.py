@@ -61,3 +61,8 @@ def test_top_values_take_more_tasks_for_more_rows(spark, cells_of):
 
 def test_the_issue_list_takes_more_tasks_for_more_rows(spark, cells_of):
     assert_tasks_grow(spark, cells_of, issue_register)
+
+
+@pytest.mark.parametrize("report", [text.categorical_profile, text.top_values])
+def test_reports_from_stored_counts_take_more_tasks_for_more_rows(spark, cells_of, report):
+    assert_tasks_grow(spark, cells_of, lambda cells: report(cells.with_stored_counts()))

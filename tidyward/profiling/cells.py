@@ -125,7 +125,10 @@ class Cells:
         sizes = stack(frame.select(F.lit(len(texts)).alias("n")) for frame, texts in chosen)
         (n_cells,) = sizes.agg(or_zero(F.sum("n"))).first()
         n_tasks = max(math.ceil(n_cells / CELLS_PER_TASK), self.spark.sparkContext.defaultParallelism)
-        counts = stack(count_in_chunks(frame, texts, self.order) for frame, texts in chosen).union(self._padding())
+        if self.stored_counts is None:
+            counts = stack(count_in_chunks(frame, texts, self.order) for frame, texts in chosen).union(self._padding())
+        else:
+            counts = self.first_cells()
         return counts.withColumn("key", key).repartition(n_tasks, "series", "key")
 
     def first_cells(self) -> DataFrame:
@@ -144,7 +147,7 @@ class Cells:
 
         For large tables one shuffle serves both groupings, and a task's share of it does not grow with the tables.
         """
-        if self.stored_counts is not None or self._is_small():
+        if self._is_small():
             return self.counts().withColumn("value", value)
         counted = self._dealt(value).groupBy("series", "key", "text").agg(F.sum("n").alias("n"))
         return counted.select("series", "text", "n", F.col("key").alias("value"))
