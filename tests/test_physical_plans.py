@@ -12,7 +12,7 @@ from tidyward.plans.cleaning import Cleaning
 from tidyward.plans.hospital import VISITS, read_raw
 from tidyward.plans.run import run
 from tidyward.plans.warehouse import Warehouse
-from tidyward.queries import analytics, cleaning, features, profiles, steps
+from tidyward.queries import analytics, cleaning, features, profiles, steps, updates
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -118,3 +118,10 @@ def test_cleaning_shuffles_no_whole_rows(plans_of):
 def test_suspect_rows_are_set_apart_without_shuffling_the_sound_ones(plans_of):
     plans = plans_of(cleaning.cleaning_quarantine)
     assert [shuffles_of_main_input(plan) for plan in plans if "AS orphaned" in plan] == [0, 0, 0, 0]
+
+
+def test_a_refresh_shuffles_raw_visits_once_and_compiles_the_flags(plans_of, set_option):
+    set_option("spark.sql.debug.maxToStringFields", 100)
+    *stored, _ = plans_of(updates.refresh_final_dataset)
+    assert [shuffles_of_main_input(plan) for plan in stored if "kept AS action" in plan] == [1]
+    assert "AS especialidad_onehot" in stored[-1] and "lambdafunction" not in stored[-1]
