@@ -9,6 +9,7 @@ from tests.sizes import large_table_paths
 from tests.test_physical_plans import plan_of, shuffles_of_main_input
 from tidyward.operators.skew import HotKeys
 from tidyward.plans import transform
+from tidyward.plans.hospital import read_raw
 from tidyward.plans.run import run
 from tidyward.plans.warehouse import ENCODED, FEATURES, FINAL, INTEGRATED, ROW_KEY, SCALED, Warehouse
 
@@ -60,3 +61,13 @@ def test_a_transformation_from_cleaned_files_spares_that_shuffle_too(spark, smal
         found = run(spark, small_dir, str(tmp_path), today=TODAY, stage="transform")
     assert shuffles[FINAL] == 0
     assert_same_visits(found, expected)
+
+
+def test_the_final_table_is_sorted_before_it_is_widened(spark, small_dir, as_if_large, set_option):
+    set_option("spark.sql.debug.maxToStringFields", 100)
+    final = transform.FinalTable.from_raw(read_raw(spark, small_dir), TODAY)
+    in_order = final.in_row_order().with_flag_columns()
+    _, sort, before_sort = plan_of(in_order).partition("Exchange rangepartitioning")
+    assert sort and "_scaled" not in before_sort and "especialidad_" not in before_sort
+    assert in_order.columns == final.with_flag_columns().columns
+    assert in_order.collect() == final.with_flag_columns().orderBy(*ROW_KEY).collect()

@@ -67,7 +67,7 @@ def analyse(final_path: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     needed = dict.fromkeys([*order, "costo", *SUMMARY_COLUMNS, *CROSS_TABLE_COLUMNS, *CASE_COLUMNS])
     absent = dict.fromkeys(needed.keys() - {*order, *final.columns}, F.lit(None).cast("double"))
     with temporary_tables(warehouse.spark):
-        rows = materialize(final.withColumns(order | absent).select(*needed))
+        rows = materialize(final.withColumns(order | absent).select(*needed), dense=True)
         reports = {
             "zscore_range": lambda: summaries.zscore_range(rows, "costo"),
             "pivot_mean": lambda: cost_cross_table(rows, warehouse),
