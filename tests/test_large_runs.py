@@ -63,6 +63,29 @@ def test_a_transformation_from_cleaned_files_spares_that_shuffle_too(spark, smal
     assert_same_visits(found, expected)
 
 
+def test_frequent_labels_pass_through_the_joins_without_their_text(spark, table, monkeypatch):
+    visits = [(i, i, i % 1000, "Urgencia" if i % 7 else None) for i in range(2000)]
+    visits = table("fila bigint, id_consulta bigint, id_paciente bigint, especialidad string", visits)
+    context = transform.VisitContext(
+        table("id_paciente bigint, fila_paciente bigint, comuna string", [(i % 900, i, "Norte") for i in range(1000)]),
+        table("id_consulta bigint, n_examenes bigint", [(1, 2)]),
+        table("id_consulta bigint, n_medicamentos bigint", [(2, 3)]),
+    )
+    hot = dict.fromkeys(transform.VISIT_KEYS, HotKeys((1,), 4))
+    plain = context.integrate(visits, hot)
+    joined, join = [], transform.spread_join
+
+    def record(*args, **options):
+        joined.append(join(*args, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(transform, "spread_join", record)
+    with large_table_paths(spark):
+        found = context.integrate(visits, hot)
+        assert joined[0].select("especialidad", "comuna").distinct().collect() == [(None, None)]
+        assert found.schema == plain.schema and sorted(found.collect()) == sorted(plain.collect())
+
+
 def test_the_final_table_is_sorted_before_it_is_widened(spark, small_dir, as_if_large, set_option):
     set_option("spark.sql.debug.maxToStringFields", 100)
     final = transform.FinalTable.from_raw(read_raw(spark, small_dir), TODAY)
