exploration_run: let the reports share their scans

Symptom: The audit read 181.0 million rows to profile tables of 3.6 million, and shuffled every distinct text three times.
Evidence: Each report scanned the stored counts or numbers for its own per-column sums, the raw rows were counted five times, and top_values and categorical_profile each regrouped all texts by label (89 and 80 MB).
Fix: Take each intermediate result once: label totals in the counting shuffle, per-column sums and numeric figures in one scan each, and sizes, readings and date notations from the reports that hold them. Examples and z-score outliers are read only where they can lie.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2375 -> 1958 s, shuffle 3.91 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 8.38 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 338 -> 403 MB; at 6 GB of input CPU 9598 -> 7410 s, shuffle 24.56 -> 17.69 GB, spill 0.00 -> 0.00 GB, read 76.89 -> 53.08 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 675 -> 805 MB; with hot keys, at 1 GB of input CPU 2331 -> 1946 s, shuffle 3.91 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 8.36 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 338 -> 403 MB.

@@ -60,13 +60,14 @@ def raw_age(birth_text: str, today: date) -> Column:
     return age_in_years(mixed_date(birth_text), today)
 
 
-def histogram(cells: Cells, today: date, numeric_values: DataFrame | None = None) -> DataFrame:
-    """Histograms of the numeric columns and of patient age. Pass the ``numeric_values`` if they are already stored."""
+def histogram(cells: Cells, today: date, profile: NumericProfile | None = None) -> DataFrame:
+    """Histograms of the numeric columns and of patient age. Pass the ``profile`` of those columns if there is one."""
     numbers, births = cells.only(NUMERIC_COLUMNS), cells.only([BIRTH_DATE])
-    values = numeric.numeric_values(numbers) if numeric_values is None else numeric_values
+    values = numeric.numeric_values(numbers) if profile is None else profile.values
     ages = births.counts().select("series", raw_age("text", today).alias("value"), "n")
     names = {**numbers.columns, **{series: (table, "edad") for series, (table, _) in births.columns.items()}}
-    return numeric.histogram(values.union(ages), names)
+    extremes = None if profile is None else profile.extremes().union(ages.drop("n"))
+    return numeric.histogram(values.union(ages), names, extremes=extremes)
 
 
 def business_range_audit(cells: Cells, today: date) -> DataFrame:
@@ -109,8 +110,7 @@ def date_order_audit(raw: Tables) -> DataFrame:
     return stack(map(audit, (VISITS, EXAMS)))
 
 
-def _cell_problems(cells: Cells) -> DataFrame:
-    """The problems that can be told from a single cell, counted in one scan."""
+def _problem_figures(cells: Cells) -> list[Column]:
     is_parent_id = cells.among(PARENT_IDS)
     lower, upper = range_bounds("text")
     _, unit = quantity_and_unit("text")
@@ -122,17 +122,23 @@ def _cell_problems(cells: Cells) -> DataFrame:
         "Valor mixto": cells.among([("medicamentos", "dosis")]) & unit.isNotNull(),
         "Tipo texto": cells.among([("examenes", "valor_referencia")]) & lower.isNotNull() & upper.isNotNull(),
     }
-    counts = cells.weighted().groupBy("series").agg(*(tally(test).alias(kind) for kind, test in conditions.items()))
-    return cells.named(counts).unpivot(["table_name", "column_name"], None, "kind", "n_cases")
+    return [tally(test).alias(kind) for kind, test in conditions.items()]
+
+
+def _cell_problems(cells: Cells) -> DataFrame:
+    """The problems that can be told from a single cell, counted in one scan."""
+    return cells.named(cells.figures(_problem_figures)).unpivot(["table_name", "column_name"], None, "kind", "n_cases")
 
 
-def issue_register(cells: Cells, categorical_profile: DataFrame | None = None) -> DataFrame:
+def issue_register(
+    cells: Cells, categorical_profile: DataFrame | None = None, date_format_census: DataFrame | None = None
+) -> DataFrame:
     """One row per raw column and kind of problem that it has, with the number of cases and a suggested action.
 
-    Pass ``categorical_profile`` if that report is already stored.
+    Pass ``categorical_profile`` and ``date_format_census`` if those reports are already stored.
     """
     spellings = text.categorical_profile(cells) if categorical_profile is None else categorical_profile
-    notations = dates.date_format_census(cells.only(DATE_COLUMNS))
+    notations = dates.date_format_census(cells.only(DATE_COLUMNS)) if date_format_census is None else date_format_census
     column = ("table_name", "column_name")
     cases = (
         _cell_problems(cells)
@@ -157,9 +163,22 @@ def _row_reports(raw: Tables) -> Reports:
     }
 
 
+def _counted_cells(raw: Tables, structure_profile: DataFrame) -> Cells:
+    n_rows = dict(structure_profile.select("table_name", "n_rows").collect())
+    return text.with_stored_values(Cells.of(raw, ORDER, n_rows)).with_figures(
+        structure.null_figures,
+        keys.surplus_figures,
+        text.padding_figures,
+        text.variety_figures,
+        text.quality_figures,
+        _problem_figures,
+    )
+
+
 def _cell_reports(cells: Cells, today: date) -> Reports:
     days = cells.only(DATE_COLUMNS)
     return {
+        "numeric_parse_audit": partial(numeric.numeric_parse_audit, cells.only(NUMERIC_COLUMNS)),
         "categorical_profile": partial(text.categorical_profile, cells),
         "duplicate_profile": partial(keys.duplicate_profile, cells, KEYS),
         "duplicate_key_rows": partial(keys.duplicate_key_rows, cells, KEYS),
@@ -169,7 +188,6 @@ def _cell_reports(cells: Cells, today: date) -> Reports:
         "string_quality": partial(text.string_quality, cells),
         "orphan_report": partial(keys.orphan_report, cells, PARENT_IDS),
         "null_profile": partial(structure.null_profile, cells),
-        "numeric_parse_audit": partial(numeric.numeric_parse_audit, cells.only(NUMERIC_COLUMNS)),
         "business_range_audit": partial(business_range_audit, cells, today),
         "date_format_census": partial(dates.date_format_census, days),
         "date_profile": partial(dates.date_profile, days, today),
@@ -177,10 +195,10 @@ def _cell_reports(cells: Cells, today: date) -> Reports:
     }
 
 
-def _distribution_reports(cells: Cells, today: date, settings: Settings) -> Reports:
-    profile = NumericProfile.of(cells.only(NUMERIC_COLUMNS))
+def _distribution_reports(cells: Cells, parse_audit: DataFrame, today: date, settings: Settings) -> Reports:
+    profile = NumericProfile.of(cells.only(NUMERIC_COLUMNS), parse_audit).with_figures(settings.umbral_outliers_iqr)
     return {
-        "histogram": partial(histogram, cells, today, profile.values),
+        "histogram": partial(histogram, cells, today, profile),
         "numeric_summary": profile.summary,
         "outlier_counts": partial(profile.outlier_counts, settings.umbral_outliers_z, settings.umbral_outliers_iqr),
         "box_stats": partial(profile.box_stats, settings.umbral_outliers_iqr),
@@ -190,7 +208,8 @@ def _distribution_reports(cells: Cells, today: date, settings: Settings) -> Repo
 def explore(raw: Tables, warehouse: Warehouse, today: date, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
     """Profile the raw tables from every angle, replace the stored reports, and return them by name.
 
-    The distinct texts of every column are counted once; most reports read those counts instead of the tables.
+    The distinct texts of every column are counted once; most reports read those counts instead of the tables, and
+    those that only add up each column share one scan of them.
     """
     writes: dict[str, Future] = {}
 
@@ -203,10 +222,11 @@ def explore(raw: Tables, warehouse: Warehouse, today: date, settings: Settings =
             writes.update({name: start(partial(write, Dataset(name), build)) for name, build in reports.items()})
 
         publish(_row_reports(raw))
-        cells = Cells.of(raw, ORDER).with_stored_counts()
+        cells = _counted_cells(raw, writes["structure_profile"].result())
         publish(_cell_reports(cells, today))
-        publish(_distribution_reports(cells, today, settings))
-        issues = warehouse.write(ISSUE_REGISTER, issue_register(cells, writes["categorical_profile"].result()))
+        publish(_distribution_reports(cells, writes["numeric_parse_audit"].result(), today, settings))
+        stored = (writes[name].result() for name in ("categorical_profile", "date_format_census"))
+        issues = warehouse.write(ISSUE_REGISTER, issue_register(cells, *stored))
     return {**{name: written.result() for name, written in writes.items()}, ISSUE_REGISTER.name: issues}
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyward.functions.names import as_column, quoted
@@ -18,6 +20,9 @@ from tidyward.sources.scratch import is_small, materialize, small_frame
 # A column, as (table name, column name).
 ColumnRef = tuple[str, str]
 
+# Gives the named aggregates that a report takes over the weighted cells of each column.
+Figures = Callable[["Cells"], Sequence[Column]]
+
 # A task holds the distinct texts that it counts in memory, so there is one task for this many cells.
 CELLS_PER_TASK = 2_000_000
 
@@ -33,29 +38,56 @@ def per_series(constants: Mapping[int, str | float], data_type: str) -> Column:
     return F.get(F.lit(listed).cast(f"array<{data_type}>"), "series")
 
 
+def in_series(numbers: Iterable[int]) -> Column:
+    """Whether a row's ``series`` is listed. Unlike a long list, ranges let a scan skip the pages between them."""
+    listed = set(numbers)
+    starts, ends = (sorted(series for series in listed if series + step not in listed) for step in (-1, 1))
+    return reduce(or_, (F.col("series").between(*run) for run in zip(starts, ends)), F.lit(False))
+
+
 def with_names(report: DataFrame, columns: Mapping[int, ColumnRef]) -> DataFrame:
     """Replace the number in ``series`` by a leading ``table_name`` and ``column_name``."""
     table, name = (per_series({series: ref[part] for series, ref in columns.items()}, "string") for part in (0, 1))
     return report.select(table.alias("table_name"), name.alias("column_name"), "*").drop("series")
 
 
+def _added_up(cells: DataFrame, *keys: str) -> DataFrame:
+    return cells.groupBy(*keys).agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+
+
+def _with_value_totals(counts: DataFrame) -> DataFrame:
+    """Give one spelling of each ``value`` the totals of all. The value is kept only where it differs from the text."""
+    spellings, text, value = Window.partitionBy("series", "value"), F.col("text"), F.col("value")
+    is_lowest = text.eqNullSafe(F.min(text).over(spellings))
+    return counts.withColumns(
+        {
+            "other_value": F.when(value != text, value),
+            "n_rows": F.when(is_lowest, F.sum("n").over(spellings)),
+            "n_spellings": F.when(is_lowest, F.count(text).over(spellings)),
+        }
+    ).drop("value")
+
+
 @dataclass(frozen=True)
 class Cells:
     """A choice of columns from some tables. Each column goes by a small number, its ``series``, until the report.
 
-    ``order`` names the column that holds the row order in every table; it is never profiled.
+    ``order`` names the column that holds the row order in every table; it is never profiled. ``n_rows`` are the
+    sizes of the tables, if they are known.
     """
 
     tables: Mapping[str, DataFrame]
     order: str
     columns: Mapping[int, ColumnRef]
     stored_counts: DataFrame | None = None
+    n_rows: Mapping[str, int] | None = None
+    known_figures: Mapping[Figures, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, tables: Mapping[str, DataFrame], order: str) -> Cells:
+    def of(cls, tables: Mapping[str, DataFrame], order: str, n_rows: Mapping[str, int] | None = None) -> Cells:
         """All data columns of ``tables``."""
         columns = [(table, name) for table, frame in tables.items() for name in data_columns(frame, order)]
-        return cls(tables, order, dict(enumerate(columns)))
+        return cls(tables, order, dict(enumerate(columns)), n_rows=n_rows)
 
     @property
     def spark(self) -> SparkSession:
@@ -71,14 +103,37 @@ class Cells:
         """Whether a cell belongs to one of ``columns``."""
         return F.col("series").isin(list(self.only(columns).columns))
 
-    def with_stored_counts(self) -> Cells:
+    def with_stored_counts(self, value: Column | None = None) -> Cells:
         """Count every column's distinct texts once and store them; later reports read these instead of the tables.
 
-        They are stored column after column, so that a report on a few columns skips the pages of the others.
+        They are stored column after column, so that a report on a few columns skips the pages of the others. Given a
+        ``value`` that is computed from ``text`` and null only for null, the same shuffle yields ``stored_values``.
         """
         if self.stored_counts is not None:
             return self
-        return replace(self, stored_counts=materialize(self.first_cells().sortWithinPartitions("series")))
+        counts = self.first_cells() if value is None else _with_value_totals(self.counts_by(value))
+        return replace(self, stored_counts=materialize(counts.sortWithinPartitions("series")))
+
+    def stored_values(self) -> DataFrame | None:
+        """``series, value, n_rows, n_spellings`` per column and value, if the counts were stored with a value."""
+        if self.stored_counts is None or "n_spellings" not in self.stored_counts.columns:
+            return None
+        values = self.stored_counts.where(in_series(self.columns) & F.isnotnull("n_rows"))
+        return values.select("series", F.coalesce("other_value", "text").alias("value"), "n_rows", "n_spellings")
+
+    def with_figures(self, *wanted: Figures) -> Cells:
+        """Take the figures of several reports in one scan. They are one row per column."""
+        groups = {f"figures_{place}": figures for place, figures in enumerate(wanted)}
+        totals = self.figures(lambda cells: [F.struct(*figures(cells)).alias(name) for name, figures in groups.items()])
+        known = small_frame(self.spark, totals.collect(), totals.schema).coalesce(1)
+        by_report = {figures: known.select("series", f"{name}.*") for name, figures in groups.items()}
+        return replace(self, known_figures={**self.known_figures, **by_report})
+
+    def figures(self, wanted: Figures, distinct: bool = False) -> DataFrame:
+        """``series`` and the ``wanted`` figures of each column, over ``counts`` if ``distinct``, else ``weighted``."""
+        if wanted in self.known_figures:
+            return self.known_figures[wanted].where(in_series(self.columns))
+        return (self.counts() if distinct else self.weighted()).groupBy("series").agg(*wanted(self))
 
     def _chosen_texts(self) -> Iterator[tuple[DataFrame, dict[int, Column]]]:
         """Each table that has chosen columns, and those columns as text by series."""
@@ -119,12 +174,16 @@ class Cells:
     def _is_small(self) -> bool:
         return all(is_small(frame) for frame, _ in self._chosen_texts())
 
+    def _n_cells(self) -> int:
+        if self.n_rows is not None:
+            return sum(self.n_rows[table] for table, _ in self.columns.values())
+        sizes = stack(frame.select(F.lit(len(texts)).alias("n")) for frame, texts in self._chosen_texts())
+        return sizes.agg(or_zero(F.sum("n"))).first()[0]
+
     def _dealt(self, key: Column) -> DataFrame:
         """``series, text, n, first, key``, dealt by series and ``key`` among as many tasks as the cells need."""
         chosen = list(self._chosen_texts())
-        sizes = stack(frame.select(F.lit(len(texts)).alias("n")) for frame, texts in chosen)
-        (n_cells,) = sizes.agg(or_zero(F.sum("n"))).first()
-        n_tasks = max(math.ceil(n_cells / CELLS_PER_TASK), self.spark.sparkContext.defaultParallelism)
+        n_tasks = max(math.ceil(self._n_cells() / CELLS_PER_TASK), self.spark.sparkContext.defaultParallelism)
         if self.stored_counts is None:
             counts = stack(count_in_chunks(frame, texts, self.order) for frame, texts in chosen).union(self._padding())
         else:
@@ -134,23 +193,23 @@ class Cells:
     def first_cells(self) -> DataFrame:
         """The rows of ``counts``, each with the order of the ``first`` row that has the text."""
         if self.stored_counts is not None:
-            return self.stored_counts.where(self.among(self.columns.values()))
+            return self.stored_counts.where(in_series(self.columns)).select("series", "text", "n", "first")
         cells = self._padded() if self._is_small() else self._dealt(F.col("text")).withColumn("text", F.col("key"))
-        return cells.groupBy("series", "text").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+        return _added_up(cells, "series", "text")
 
     def counts(self) -> DataFrame:
         """Like ``weighted``, with exactly one row per column and distinct text."""
         return self.first_cells().drop("first")
 
     def counts_by(self, value: Column) -> DataFrame:
-        """The rows of ``counts`` with a ``value`` computed from ``text``, ready to be grouped by series and value.
+        """The rows of ``first_cells`` with a ``value`` computed from ``text``, to be grouped by series and value.
 
         For large tables one shuffle serves both groupings, and a task's share of it does not grow with the tables.
         """
         if self._is_small():
-            return self.counts().withColumn("value", value)
-        counted = self._dealt(value).groupBy("series", "key", "text").agg(F.sum("n").alias("n"))
-        return counted.select("series", "text", "n", F.col("key").alias("value"))
+            return self.first_cells().withColumn("value", value)
+        counted = _added_up(self._dealt(value), "series", "key", "text")
+        return counted.select("series", "text", "n", "first", F.col("key").alias("value"))
 
     def up_to(self, last_rows: Mapping[int, int | None]) -> Cells:
         """The listed series, with each table cut after the last row that one of them needs. None needs all rows."""

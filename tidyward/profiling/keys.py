@@ -17,6 +17,7 @@ from tidyward.operators.sketches import heavy_hitters
 from tidyward.operators.skew import spread_join
 from tidyward.profiling.cells import Cells, ColumnRef, tally
 from tidyward.profiling.structure import cells_of_row, table_profile
+from tidyward.sources.scratch import small_frame
 
 REPEATED_ID_EXAMPLES = 10
 REPEATED_ROW_EXAMPLES = 6
@@ -24,10 +25,14 @@ ORPHAN_EXAMPLES = 8
 HOT_KEY_SHARE = 0.01
 
 
+def surplus_figures(cells: Cells) -> list[Column]:
+    """A column's surplus copies of non-null texts, from one row per distinct text."""
+    return [(tally(F.isnotnull("text")) - F.count("text")).alias("duplicate_ids")]
+
+
 def duplicate_profile(cells: Cells, keys: Mapping[str, str]) -> DataFrame:
     """Per table: surplus copies of whole rows and of non-null id texts, also as percentages of its rows."""
-    surplus = (tally(F.isnotnull("text")) - F.count("text")).alias("duplicate_ids")
-    per_column = cells.only(keys.items()).counts().groupBy("series").agg(surplus)
+    per_column = cells.only(keys.items()).figures(surplus_figures, distinct=True)
     surplus_ids = cells.named(per_column).withColumnRenamed("column_name", "id_column")
     return (
         table_profile(cells.tables, cells.order)
@@ -43,9 +48,12 @@ def duplicate_key_rows(
     """Per table: the first row of its earliest repeated ids (kind ``key``) and the earliest rows with one (``row``).
 
     The k earliest rows with a repeated id can only carry the k earliest repeated ids, so just those few ids are
-    broadcast back to the rows.
+    broadcast back to the rows, which are read no further than the first row of the k-th.
     """
-    tables, order, limit = cells.tables, cells.order, max(n_ids, n_rows)
+    order, limit, ids = cells.order, max(n_ids, n_rows), cells.only(keys.items())
+    repeated = top_per_group(ids.first_cells().where("n > 1 AND text IS NOT NULL"), ["series"], ["first"], limit)
+    found = repeated.collect()
+    tables = ids.up_to({row.series: row["first"] for row in found if row.position == limit}).tables
     rows = stack(
         drop_null_keys(frame, keys[table]).select(
             F.lit(table).alias("table_name"),
@@ -55,8 +63,7 @@ def duplicate_key_rows(
         )
         for table, frame in tables.items()
     )
-    repeated = cells.only(keys.items()).first_cells().where("n > 1 AND text IS NOT NULL")
-    earliest = cells.named(top_per_group(repeated, ["series"], ["first"], limit))
+    earliest = cells.named(small_frame(cells.spark, found, repeated.schema))
     earliest = earliest.selectExpr("table_name", "text AS id_text", "n AS n_rows", "first")
     kinds = F.when(as_column(order) == F.col("first"), F.lit(["key", "row"])).otherwise(F.lit(["row"]))
     candidates = rows.join(F.broadcast(earliest), ["table_name", "id_text"]).withColumn("kind", F.explode(kinds))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from tidyward.operators.columns import stack
 from tidyward.operators.distributions import Distributions
 from tidyward.operators.outliers import Z_LIMIT
 from tidyward.operators.repair import IQR_MULTIPLIER, QUARTILES, fences
-from tidyward.profiling.cells import Cells, ColumnRef, per_series, tally, with_names
+from tidyward.profiling.cells import Cells, ColumnRef, in_series, per_series, tally, with_names
 from tidyward.profiling.text import most_frequent_texts
-from tidyward.sources.scratch import materialize
+from tidyward.sources.scratch import materialize, small_frame
 
 UNPARSEABLE_EXAMPLES = 5
 HISTOGRAM_BINS = 30
@@ -52,11 +52,16 @@ def numeric_parse_audit(cells: Cells, n_examples: int = UNPARSEABLE_EXAMPLES) ->
     return cells.named(report)
 
 
-def numeric_values(cells: Cells) -> DataFrame:
+def numeric_values(cells: Cells, parse_audit: DataFrame | None = None) -> DataFrame:
     """``series, value, n``, stored, under the reading that ``numeric_parse_audit`` reports for each column.
 
-    Which reading applies is known only after a whole scan, so that scan stores both wherever they may differ.
+    Pass ``parse_audit`` if that report is already stored. Otherwise which reading applies is known only after a whole
+    scan, so that scan stores both wherever they may differ.
     """
+    if parse_audit is not None:
+        is_forced = cells.among((row.table_name, row.column_name) for row in parse_audit.collect() if row.forced)
+        value = F.when(is_forced, first_number("text")).otherwise(plain_number("text"))
+        return materialize(cells.weighted().select("series", value.alias("value"), "n"))
     other = F.when(~is_ordinary_decimal("text"), F.struct(first_number("text").alias("value")))
     both = cells.weighted().select("series", "n", plain_number("text").alias("plain"), other.alias("extracted"))
     readings = materialize(both)
@@ -72,6 +77,7 @@ class NumericProfile:
     """Stored numeric series with their mean and exact quartiles, shared by the reports below.
 
     The four figures are expressions of ``series``. A series without values appears in no report.
+    ``known_figures`` are those that ``with_figures`` took, with the fences of ``multiplier``.
     """
 
     columns: Mapping[int, ColumnRef]
@@ -80,11 +86,13 @@ class NumericProfile:
     q1: Column
     median: Column
     q3: Column
+    multiplier: float = IQR_MULTIPLIER
+    known_figures: DataFrame | None = None
 
     @classmethod
-    def of(cls, cells: Cells) -> NumericProfile:
-        """Profile raw text columns."""
-        return cls.of_values(numeric_values(cells), cells.columns)
+    def of(cls, cells: Cells, parse_audit: DataFrame | None = None) -> NumericProfile:
+        """Profile raw text columns. Pass their ``parse_audit`` if that report is already stored."""
+        return cls.of_values(numeric_values(cells, parse_audit), cells.columns)
 
     @classmethod
     def of_values(cls, values: DataFrame, columns: Mapping[int, ColumnRef]) -> NumericProfile:
@@ -95,41 +103,25 @@ class NumericProfile:
         figures = (per_series({i: found[place] for i, found in centres.items()}, "double") for place in range(4))
         return cls(columns, values, *figures)
 
-    def _report(self, *measures: Column) -> DataFrame:
-        return with_names(self.values.groupBy("series").agg(*measures), self.columns)
-
     def _deviation(self, degrees_lost: int) -> Column:
         distance = F.col("value") - self.mean
         squares = F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.sum(distance * distance * F.col("n")))
         return F.sqrt(F.try_divide(squares, F.sum("n") - degrees_lost))
 
-    def summary(self) -> DataFrame:
-        """Per column: count, range, mean, exact median and sample standard deviation."""
-        return self._report(
-            F.sum("n").alias("n_values"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            self.mean.alias("mean_value"),
-            self.median.alias("median_value"),
-            self._deviation(1).alias("sample_sd"),
-        )
-
-    def outlier_counts(self, z_limit: float = Z_LIMIT, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
-        """Per column: the values beyond ``z_limit`` population deviations, and those beyond the quartile fences."""
-        deviation = per_series(dict(self.values.groupBy("series").agg(self._deviation(0)).collect()), "double")
-        value = F.col("value")
-        return self._report(
-            F.sum("n").alias("n_values"),
-            tally((deviation > 0) & (F.abs(value - self.mean) > deviation * z_limit)).alias("n_z_outliers"),
-            tally(~value.between(*fences(self.q1, self.q3, multiplier))).alias("n_iqr_outliers"),
-        )
-
-    def box_stats(self, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
-        """Per column: quartiles, whiskers (the extreme values within the fences) and the counts beyond them."""
+    def _figures(self, multiplier: float) -> DataFrame:
+        """What one scan tells of each series. Spark computes only the figures that a report selects."""
+        if self.known_figures is not None and multiplier == self.multiplier:
+            return self.known_figures
         value = F.col("value")
         low, high = fences(self.q1, self.q3, multiplier)
         inside = F.when(value.between(low, high), value)
-        return self._report(
+        return self.values.groupBy("series").agg(
+            F.sum("n").alias("n_values"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            self.mean.alias("mean_value"),
+            self._deviation(0).alias("population_sd"),
+            self._deviation(1).alias("sample_sd"),
             self.q1.alias("q1"),
             self.median.alias("median_value"),
             self.q3.alias("q3"),
@@ -137,17 +129,65 @@ class NumericProfile:
             F.max(inside).alias("whisker_high"),
             tally(value < low).alias("n_below"),
             tally(value > high).alias("n_above"),
+            tally(~value.between(low, high)).alias("n_iqr_outliers"),
         )
 
+    def with_figures(self, multiplier: float = IQR_MULTIPLIER) -> NumericProfile:
+        """Run the scan that the reports have in common now, so that several can be written from it."""
+        if self.known_figures is not None and multiplier == self.multiplier:
+            return self
+        figures = self._figures(multiplier)
+        known = small_frame(figures.sparkSession, figures.collect(), figures.schema)
+        return replace(self, multiplier=multiplier, known_figures=known)
+
+    def _report(self, figures: DataFrame, *names: str) -> DataFrame:
+        return with_names(figures.select("series", *names), self.columns).coalesce(1)
+
+    def extremes(self) -> DataFrame:
+        """``series, value`` for the lowest and the highest value of each series."""
+        ends = F.explode(F.array("min_value", "max_value"))
+        return self._figures(self.multiplier).select("series", ends.alias("value"))
+
+    def summary(self) -> DataFrame:
+        """Per column: count, range, mean, exact median and sample standard deviation."""
+        figures = self._figures(self.multiplier)
+        return self._report(figures, "n_values", "min_value", "max_value", "mean_value", "median_value", "sample_sd")
+
+    def outlier_counts(self, z_limit: float = Z_LIMIT, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
+        """Per column: the values beyond ``z_limit`` population deviations, and those beyond the quartile fences.
+
+        Only a series whose lowest or highest value is beyond that limit is read again.
+        """
+        figures = self.with_figures(multiplier).known_figures
+        deviation = per_series(dict(figures.select("series", "population_sd").collect()), "double")
+
+        def is_far(value: str) -> Column:
+            return (deviation > 0) & (F.abs(F.col(value) - self.mean) > deviation * z_limit)
+
+        reaching = figures.where(is_far("min_value") | is_far("max_value")).collect()
+        per_column = self.values.where(in_series(row.series for row in reaching)).groupBy("series")
+        far = per_column.agg(tally(is_far("value")).alias("n_z_outliers"))
+        counts = figures.join(F.broadcast(far), "series", "left").fillna({"n_z_outliers": 0})
+        return self._report(counts, "n_values", "n_z_outliers", "n_iqr_outliers")
+
+    def box_stats(self, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
+        """Per column: quartiles, whiskers (the extreme values within the fences) and the counts beyond them."""
+        figures = self._figures(multiplier)
+        return self._report(figures, "q1", "median_value", "q3", "whisker_low", "whisker_high", "n_below", "n_above")
+
 
-def histogram(values: DataFrame, columns: Mapping[int, ColumnRef], n_bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histogram(
+    values: DataFrame, columns: Mapping[int, ColumnRef], n_bins: int = HISTOGRAM_BINS, extremes: DataFrame | None = None
+) -> DataFrame:
     """Per series: counts in equal-width bins from its minimum to its maximum, empty bins included.
 
-    The last bin is closed, and a series of equal values is given the width 1. ``values`` is read twice.
+    The last bin is closed, and a series of equal values is given the width 1. ``values`` is read twice, unless some
+    of its rows are given as ``extremes``, among them the lowest and highest of each series.
     """
     values = values.where(F.isnotnull("value"))
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = values.groupBy("series").agg((F.min("value") - margin).alias("lo"), (F.max("value") + margin).alias("hi"))
+    ends = values if extremes is None else extremes
+    ranges = ends.groupBy("series").agg((F.min("value") - margin).alias("lo"), (F.max("value") + margin).alias("hi"))
     start, width = F.col("lo"), F.col("hi") - F.col("lo")
     steps = F.least(or_zero(F.try_divide(n_bins * (F.col("value") - start), width)), F.lit(n_bins - 1))
     place = F.col("bin")

@@ -48,21 +48,38 @@ def most_frequent_texts(counts: DataFrame, limit: int) -> DataFrame:
     return top.groupBy("series").agg(in_position_order("text").alias("examples"))
 
 
+def with_stored_values(cells: Cells) -> Cells:
+    """Store the counts with the totals of each normalised value, so that no report below shuffles the texts again."""
+    return cells.with_stored_counts(_normalized())
+
+
+def _value_totals(cells: Cells, *more: Column) -> DataFrame:
+    per_value = cells.counts_by(_normalized()).groupBy("series", "value")
+    return per_value.agg(F.sum("n").alias("n_rows"), F.count("text").alias("n_spellings"), *more)
+
+
+def _values(cells: Cells) -> DataFrame:
+    """``series, value, n_rows, n_spellings`` for each normalised value."""
+    stored = cells.stored_values()
+    return _value_totals(cells) if stored is None else stored
+
+
+def padding_figures(cells: Cells) -> list[Column]:
+    """Whether any text of a column begins or ends with a space."""
+    return [(F.count_if(_has_edge_space(F.col("text"))) > 0).alias("has_edge_space")]
+
+
 def categorical_profile(cells: Cells, threshold: int = LOW_CARDINALITY) -> DataFrame:
     """Per column: exact distinct counts before and after normalising. If they differ, its spelling is inconsistent."""
-    per_value = cells.counts_by(_normalized()).groupBy("series", "value")
-    values = per_value.agg(
-        F.count("text").alias("n_spellings"), F.count_if(_has_edge_space(F.col("text"))).alias("n_padded")
-    )
-    n_raw, n_normalized = or_zero(F.sum("n_spellings")), F.count("value")
-    report = values.groupBy("series").agg(
-        n_raw.alias("n_raw"),
-        n_normalized.alias("n_normalized"),
-        (F.count_if(F.col("n_padded") > 0) > 0).alias("has_edge_space"),
-        (n_raw != n_normalized).alias("inconsistent"),
-        (n_raw <= threshold).alias("low_cardinality"),
-    )
-    return cells.named(report)
+    distinct = or_zero(F.sum("n_spellings")).alias("n_raw"), F.count("value").alias("n_normalized")
+    if (values := cells.stored_values()) is None:
+        values = _value_totals(cells, *padding_figures(cells))
+        figures = values.groupBy("series").agg(*distinct, (F.count_if("has_edge_space") > 0).alias("has_edge_space"))
+    else:
+        figures = values.groupBy("series").agg(*distinct).join(F.broadcast(cells.figures(padding_figures)), "series")
+    n_raw = F.col("n_raw")
+    verdicts = {"inconsistent": n_raw != F.col("n_normalized"), "low_cardinality": n_raw <= threshold}
+    return cells.named(figures.withColumns(verdicts))
 
 
 def approx_distinct_profile(cells: Cells) -> DataFrame:
@@ -82,33 +99,36 @@ def approx_distinct_profile(cells: Cells) -> DataFrame:
     return cells.named(report)
 
 
-def _commonest_values(counts: DataFrame, threshold: int, limit: int) -> DataFrame:
+def _commonest_values(values: DataFrame, threshold: int, limit: int) -> DataFrame:
     """At least the ``limit`` commonest normalised values of each column, and whether it has ``low_cardinality``.
 
     Each value but null has a spelling, so the first ``threshold + 2`` values are enough to tell that. A column of low
     cardinality has no more than those, so for it ``n_listed_rows`` is the number of all its rows.
     """
-    values = counts.groupBy("series", "value").agg(F.sum("n").alias("n_rows"), F.count("text").alias("n_spellings"))
     listed = top_per_group(values, ["series"], [F.desc("n_rows"), "value"], max(threshold + 2, limit))
     n_spellings, n_rows = (F.sum(name).over(Window.partitionBy("series")) for name in ("n_spellings", "n_rows"))
     return listed.withColumns({"low_cardinality": n_spellings <= threshold, "n_listed_rows": n_rows})
 
 
+def variety_figures(cells: Cells) -> list[Column]:
+    """A lower bound on a column's distinct texts."""
+    return [distinct_floor(F.col("text")).alias("at_least")]
+
+
 def value_distribution(cells: Cells, threshold: int = LOW_CARDINALITY) -> DataFrame:
     """For each low-cardinality column: the rows per normalised value, and their percentage of all rows.
 
     A first scan rules out the columns that are certainly above the threshold, so their texts are never shuffled.
     """
-    floors = cells.weighted().groupBy("series").agg(distinct_floor(F.col("text"))).collect()
+    floors = cells.figures(variety_figures).collect()
     candidates = cells.only(cells.columns[series] for series, at_least in floors if at_least <= threshold)
-    counts = candidates.counts_by(_normalized())
-    listed = _commonest_values(counts, threshold, 0).where(F.col("low_cardinality") & F.isnotnull("value"))
+    listed = _commonest_values(_values(candidates), threshold, 0).where(F.col("low_cardinality") & F.isnotnull("value"))
     return cells.named(listed.select("series", "value", "n_rows", percent("n_rows", "n_listed_rows").alias("pct")))
 
 
 def top_values(cells: Cells, threshold: int = LOW_CARDINALITY, limit: int = TOP_VALUES) -> DataFrame:
     """For each high-cardinality column: its most frequent normalised values, ties in code-point order."""
-    listed = _commonest_values(cells.counts_by(_normalized()).where(F.isnotnull("text")), threshold, limit)
+    listed = _commonest_values(_values(cells).where(F.col("n_spellings") > 0), threshold, limit)
     top = listed.where(~F.col("low_cardinality") & (F.col("position") <= limit))
     return cells.named(top.select("series", "position", "value", "n_rows"))
 
@@ -125,21 +145,25 @@ def _first_cells_where(cells: Cells, condition: Column, limit: int) -> DataFrame
     return top_per_group(cells.rows().where(condition), ["series"], [cells.order], limit)
 
 
-def string_quality(cells: Cells, n_examples: int = UNTIDY_EXAMPLES) -> DataFrame:
-    """Per column with text: cells with stray spaces, uniform case or odd characters, and the first untidy cells."""
+def quality_figures(cells: Cells) -> list[Column]:
+    """A column's non-null cells, and those with stray spaces, uniform case or odd characters."""
     text = F.col("text")
-    is_upper = _only_case(text, "Lu", "Ll")
-    per_column = cells.weighted().where(text.isNotNull()).groupBy("series")
-    counts = per_column.agg(
-        F.sum("n").alias("n_values"),
+    return [
+        tally(text.isNotNull()).alias("n_values"),
         tally(text.startswith(" ")).alias("n_leading"),
         tally(text.endswith(" ")).alias("n_trailing"),
         tally(text.contains("  ")).alias("n_double"),
-        tally(is_upper).alias("n_upper"),
+        tally(_only_case(text, "Lu", "Ll")).alias("n_upper"),
         tally(_only_case(text, "Ll", "Lu")).alias("n_lower"),
         tally(text.rlike(ODD_CHARACTER)).alias("n_odd"),
-    )
-    untidy = _first_cells_where(cells, _has_edge_space(text) | is_upper, n_examples)
+    ]
+
+
+def string_quality(cells: Cells, n_examples: int = UNTIDY_EXAMPLES) -> DataFrame:
+    """Per column with text: cells with stray spaces, uniform case or odd characters, and the first untidy cells."""
+    text = F.col("text")
+    counts = cells.figures(quality_figures).where(F.col("n_values") > 0)
+    untidy = _first_cells_where(cells, _has_edge_space(text) | _only_case(text, "Lu", "Ll"), n_examples)
     examples = untidy.groupBy("series").agg(in_position_order("text").alias("examples"))
     report = (
         counts.withColumn("mixed_case", (F.col("n_upper") > 0) & (F.col("n_upper") < F.col("n_values")))
